@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -28,13 +32,25 @@ def create_marker(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist and have it removed when the application ends."""
-    store, location = _resolve(spark, path)
-    if store.exists(location):
-        raise FileExistsError(path)
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name inside ``parent``. It is removed when the application ends."""
+    folder = join(parent, f"treadline-{uuid.uuid4().hex}")
+    store, location = _resolve(spark, folder)
     store.mkdirs(location)
     store.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name inside ``parent``, and remove it at the end of the block."""
+    folder = create_temporary_folder(spark, parent)
+    store, location = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        store.delete(location, True)
+        store.cancelDeleteOnExit(location)
 
 
 def _resolve(spark: SparkSession, path: str):

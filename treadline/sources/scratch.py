@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -29,9 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared folder. It lasts until the application ends."""
-    folder = files.join(shared_folder(spark), f"treadline-{uuid.uuid4().hex}")
-    files.create_temporary_folder(spark, folder)
-    return folder
+    return files.create_temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,9 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this gives the optimizer the result's true size: a join broadcasts it when
     it is under the session's threshold, and otherwise shuffles both sides, so that skew can be split.
     """
-    path = files.join(scratch_folder(rows.sparkSession), "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, rows.sparkSession, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``rows`` materialized and read back through ``spark``, for the length of a block only."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield _written(rows, spark, folder)
 
 
 @contextmanager
@@ -53,3 +55,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    path = files.join(folder, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from treadline.operators.keyed import union_all
+from treadline.sources.scratch import staged
 from treadline.sources.stored import Mark, StoredTable
 from treadline.sources.tables import Warehouse
 
@@ -24,11 +25,21 @@ def start_stream(
 
     A batch that is replayed after a stop gets the same mark, by which stored tables skip what they have.
     """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if output_mode == "append":
+            write(batch, Mark(job, number))
+        else:
+            # An aggregation saves its state only if the whole batch is computed, which a write may skip.
+            # It also runs without adaptive execution, so the write reads the batch in the usual session.
+            with staged(batch, warehouse.spark) as rows:
+                write(rows, Mark(job, number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.checkpoint_path(job))
-        .foreachBatch(lambda batch, number: write(_in_session(warehouse.spark, batch), Mark(job, number)))
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start()
     )
@@ -40,12 +51,3 @@ def combined_with_stored(
     """One row for each key that ``arrived``, whose columns ``combine`` the new rows with the stored one."""
     by_key = union_all([arrived, table.lookup(arrived)]).groupBy(table.schema.key)
     return by_key.agg(*[aggregate(name).alias(name) for name, aggregate in combine.items()])
-
-
-def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """A batch as a DataFrame of ``spark``, by way of a union with nothing that the optimizer removes.
-
-    Batches come in the stream's private copy of the session, where a stateful query turns adaptive execution
-    off, and with it the splitting of skewed joins.
-    """
-    return spark.sql("SELECT 1 WHERE false").select().unionByName(batch, allowMissingColumns=True)
