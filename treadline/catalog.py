@@ -8,7 +8,7 @@ from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-AREAS = ("warehouse", "quality", "plans", "sales", "customers", "warranty", "telemetry", "streaming")
+AREAS = ("warehouse", "quality", "plans", "sales", "customers", "warranty", "telemetry", "service", "streaming")
 
 Job = Callable[..., DataFrame]
 

@@ -26,6 +26,7 @@ _ARGUMENT_FORMS = {
     "str | None": {},
     "int": {"type": int},
     "float": {"type": float},
+    "bool | None": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat},
     "date | None": {"type": date.fromisoformat},
     "Sequence[str]": {"nargs": "+"},

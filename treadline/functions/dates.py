@@ -18,11 +18,6 @@ def midnight(day: Column | date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
-def on_days(timestamp: str, first: date, last: date) -> Column:
-    """Whether a time falls on the days ``first`` to ``last``, in a form that Parquet scans can skip by."""
-    return (F.col(timestamp) >= midnight(first)) & (F.col(timestamp) < midnight(F.date_add(F.lit(last), 1)))
-
-
 def seconds_since(timestamp: str, origin: date) -> Column:
     """The exact seconds from midnight on ``origin``, as a decimal; no day is longer than another."""
     return (F.col(timestamp) - midnight(origin)).cast("decimal(18,6)")

@@ -1,14 +1,17 @@
-"""Connected components by randomized contraction (Boegeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomized contraction (after Boegeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the one among itself and its neighbors that draws the lowest hash. The
-graph shrinks by a constant factor per pass, so chains of any length take a logarithmic number of passes, and
-no step gathers a node's neighbors or a component in one task.
+In each pass every task links up the edges that it happens to hold, and every node merges into the one that
+draws the lowest hash among those it was linked to. The graph shrinks by at least a constant factor per pass, so
+chains of any length take a logarithmic number of passes at most. A task holds one input split of edges; no step
+gathers a node's neighbors or a component.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simplified(edges))
     merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merges.append(materialize(_lowest_neighbors(edges, seed)))
+    while not edges.isEmpty():
+        merges.append(materialize(_lowest_linked(edges, seed=len(merges))))
         edges = materialize(_simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
 
     # Composed from the last pass back, each join is only as large as the graph was in that pass.
-    components = edges.toDF("node", "component")
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        components = merge if merge is merges[-1] else _renamed(merge, "component", components)
+        components = _renamed(merge, "component", components)
     return components
 
 
@@ -41,10 +42,32 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbors(edges: DataFrame, seed: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab"]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+def _lowest_linked(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component``: the node with the lowest draw that any one task links it to."""
+
+    def link_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [batch.select([end, f"{end}_draw"]) for batch in batches for end in "ab"]
+        if not ends:
+            return
+        # All a ends, then all b ends. Nodes are numbered by their draws, so a lower number is a lower draw.
+        ends = pa.Table.from_batches(end.rename_columns(["node", "draw"]) for end in ends[::2] + ends[1::2])
+        by_draw = np.argsort(ends["draw"].to_numpy())
+        numbered = ends["node"].take(by_draw).combine_chunks().dictionary_encode()
+        numbers = np.empty_like(by_draw)
+        numbers[by_draw] = numbered.indices.to_numpy()
+        (a, b), nodes = np.split(numbers, 2), numbered.dictionary
+
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+
+    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    linked = drawn.mapInArrow(link_up, edges.toDF("node", "component").schema)
+    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "component"), "component"))
+    return linked.groupBy("node").agg(lowest["component"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 A plain window sorts each key in a single task, and the whole table if there is no key. Here a sample first
 shows which keys are too large for that. Their rows are cut into slices of consecutive values, the window
 runs per slice, and one summary row per slice carries counts, sums and neighbors across the cuts. Where no key
-is large, the plan is just the plain window.
+is large, the plan is just the plain window. Either way the rows are shuffled once.
 
 The cuts are constants of the plan, so a row's slice depends on nothing but its values and a retried task
 reproduces its output. The sample affects only how evenly the work is spread, never the result.
@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from treadline.session import parallelism
+from treadline.session import tasks_for
 
-MAX_SLICES = 4096
+MAX_SLICES = 8192
 _SLICES_PER_TASK = 4
 _SAMPLE_PER_SLICE = 24
 _SLICE = "_slice"
@@ -29,22 +29,31 @@ _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Step:
-    """A value computed along the order, in four parts."""
+    """A value computed along the order: within a slice, for a whole slice, over earlier slices, and combined.
+
+    It starts afresh with each key, and with each value of ``restart_on``, the leading columns of the order.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summarize_slice: Callable[[Column], Column]
     carry_between_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    restart_on: tuple[str, ...] = ()
 
 
-def row_number() -> Step:
+def row_number(*restart_on: str) -> Step:
     """The row's position from 1, as a bigint."""
-    return Step(lambda window: F.count("*").over(_so_far(window)), lambda _: F.count("*"), _sum_before, _add)
+    return replace(running_sum(F.lit(1)), restart_on=restart_on)
 
 
 def running_sum(value: Column) -> Step:
     """The sum of the non-null values up to and including this row."""
-    return Step(lambda window: F.sum(value).over(_so_far(window)), lambda _: F.sum(value), _sum_before, _add)
+    return Step(
+        lambda window: F.sum(value).over(_so_far(window)),
+        lambda position: F.sum(value),
+        lambda summary, window: F.sum(summary).over(_before(window)),
+        lambda own, carried: F.coalesce(own + carried, own, carried),
+    )
 
 
 def last_known(value: Column) -> Step:
@@ -83,6 +92,8 @@ class _Cuts:
 
     values: Column
     count: int
+    # Whether one row is repeated often enough to fill a slice.
+    has_large_copies: bool
     # Per number of leading columns, the hashes of the values that these columns have at the cuts.
     hashes: Mapping[int, list[int]]
 
@@ -90,64 +101,61 @@ class _Cuts:
         """Whether a cut may run through the group of rows that are equal in the ``leading`` columns."""
         return F.xxhash64(*leading).isin(self.hashes[len(leading)]) if leading else F.lit(True)
 
-    def slice_of(self, position: Column) -> Column:
-        """The number of cuts at or before ``position``, by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.values, passed + stride - 1) <= position
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+    def with_slice(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Add the number of cuts at or before ``position``, by a binary search of one projection per halving."""
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for bit in reversed(range(self.count.bit_length())):
+            reached = F.get(self.values, F.col(_SLICE) + (2**bit - 1)) <= position
+            rows = rows.withColumn(_SLICE, F.col(_SLICE) + F.when(reached, 2**bit).otherwise(0))
+        return rows
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows prepared by :func:`ordered`. Any number of scans share one shuffle."""
+    """Rows prepared by :func:`ordered`. A scan can build on the columns of an earlier one."""
 
-    _sliced: DataFrame
     _key: list[str]
     _order: list[str]
     _cuts: _Cuts | None
+    # The same rows twice: summaries don't need the shuffle that the windows do.
+    _for_windows: DataFrame
+    _for_summaries: DataFrame
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop(_SLICE)
+        return self._for_windows.drop(_SLICE)
 
-    def scan(self, restart_on: Sequence[str] = (), **steps: Step) -> OrderedRows:
-        """Add one column per step. Steps start afresh with each key and each value of ``restart_on``.
+    def scan(self, **steps: Step) -> OrderedRows:
+        """Add one column per step."""
+        scanned = self._for_windows.withColumns(
+            {name: step.within_slice(self._window(step.restart_on)) for name, step in steps.items()}
+        )
+        if self._cuts:
+            for restart_on in dict.fromkeys(step.restart_on for step in steps.values()):
+                alike = {name: step for name, step in steps.items() if step.restart_on == restart_on}
+                scanned = self._with_carries(scanned, [*self._key, *restart_on], alike)
+        return replace(self, _for_windows=scanned, _for_summaries=scanned)
 
-        ``restart_on`` must be the leading columns of the order.
-        """
+    def _window(self, restart_on: Sequence[str]) -> WindowSpec:
         if list(restart_on) != self._order[: len(restart_on)]:
             raise ValueError(f"{list(restart_on)} are not the leading columns of {self._order}")
-        group, order = [*self._key, *restart_on], self._order[len(restart_on) :]
-        window = Window.partitionBy(*([_SLICE] if self._cuts else []), *group).orderBy(*order)
-        scanned = self._sliced.withColumns({name: step.within_slice(window) for name, step in steps.items()})
-        if self._cuts:
-            scanned = self._with_carries(scanned, group, order, steps)
-        return replace(self, _sliced=scanned)
+        group = [*self._key, *([_SLICE] if self._cuts else []), *restart_on]
+        return Window.partitionBy(*group).orderBy(*self._order[len(restart_on) :])
 
-    def _with_carries(
-        self, scanned: DataFrame, group: list[str], order: list[str], steps: Mapping[str, Step]
-    ) -> DataFrame:
+    def _with_carries(self, scanned: DataFrame, group: list[str], steps: Mapping[str, Step]) -> DataFrame:
         summaries = (
-            self._sliced.where(self._cuts.divide(group))
-            .groupBy(*group, _SLICE)
-            .agg(*[step.summarize_slice(F.struct(*order)).alias(name) for name, step in steps.items()])
+            self._for_summaries.where(self._cuts.divide(group))
+            .groupBy(_SLICE, *group)
+            .agg(*[step.summarize_slice(F.struct(*self._order)).alias(name) for name, step in steps.items()])
         )
         across = Window.partitionBy(*group).orderBy(_SLICE)
-        carries = summaries.select(
-            *[F.col(name).alias(f"_carry_{name}") for name in (*group, _SLICE)],
-            *[step.carry_between_slices(F.col(name), across).alias(f"_carry_{name}") for name, step in steps.items()],
-        )
-        same_slice = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in (*group, _SLICE)]
+        carries = summaries.withColumns(
+            {name: step.carry_between_slices(F.col(name), across) for name, step in steps.items()}
+        ).toDF(*[f"_carry_{name}" for name in summaries.columns])
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in (_SLICE, *group)]
+        combined = {name: step.combine(F.col(name), F.col(f"_carry_{name}")) for name, step in steps.items()}
         # A cut adds at most two summary rows and there are fewer than MAX_SLICES cuts, at any data size.
-        return (
-            scanned.join(F.broadcast(carries), same_slice, "left")
-            .withColumns({name: step.combine(F.col(name), F.col(f"_carry_{name}")) for name, step in steps.items()})
-            .drop(*carries.columns)
-        )
+        return scanned.join(F.broadcast(carries), same_slice, "left").withColumns(combined).drop(*carries.columns)
 
 
 def ordered(
@@ -155,47 +163,52 @@ def ordered(
     key: Sequence[str],
     order: Sequence[str],
     *,
-    drop_copies: bool = False,
+    may_fold_copies: bool = False,
     sample_from: DataFrame | None = None,
     slices: int | None = None,
 ) -> OrderedRows:
     """Prepare ``rows`` for scans per ``key``, which may be empty, in ascending ``order`` with nulls first.
 
-    The order must not tie within a key, except between identical rows; ``drop_copies`` keeps one of those.
-    The rows are read again for the sample, so an expensive input should be materialized first, or
-    ``sample_from`` should name cheaper rows with the same large keys.
+    The order must not tie within a key, except between identical rows. No cut can separate those, so with
+    ``may_fold_copies`` they are reduced to one if any of them is repeated very often.
+
+    The rows are counted, sampled and summarized in passes of their own. So an expensive input should be
+    materialized first, or ``sample_from`` should name cheaper rows with the same large keys.
     """
     key, order = list(key), list(order)
-    slices = min(slices or _SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
-    cuts = _find_cuts(rows if sample_from is None else sample_from, key, order, slices)
-    if cuts:
-        large = rows.where(cuts.divide(key))
-        if drop_copies:
-            # No cut can separate copies, so those of large keys are folded on the map side.
-            large = large.distinct()
-        large = large.withColumn(_SLICE, cuts.slice_of(F.struct(*key, *order)))
-        rows = large.unionByName(rows.where(~cuts.divide(key)).withColumn(_SLICE, F.lit(0))) if key else large
-    if drop_copies:
-        window = Window.partitionBy(*([_SLICE] if cuts else []), *key).orderBy(*order)
-        is_copy = F.lag(F.struct(*order)).over(window) == F.struct(*order)
-        rows = rows.withColumn("_is_copy", is_copy).where("_is_copy IS NOT TRUE").drop("_is_copy")
-    return OrderedRows(rows, key, order, cuts)
-
-
-def _find_cuts(rows: DataFrame, key: list[str], order: list[str], slices: int) -> _Cuts | None:
+    population = rows if sample_from is None else sample_from
+    size = population.count()
+    tasks = tasks_for(rows.sparkSession, size)
+    cuts = _find_cuts(population, size, key, order, min(slices or _SLICES_PER_TASK * tasks, MAX_SLICES))
+    if cuts is None:
+        return OrderedRows(key, order, None, rows, rows)
+    if may_fold_copies and cuts.has_large_copies:
+        rows = rows.distinct()
+    # Each key starts at a task of its own, and its slices go to the following tasks in turn.
+    first_task = F.pmod(F.hash(*key), F.lit(tasks)) if key else F.lit(0)
+    sliced = cuts.with_slice(rows, F.struct(*key, *order)).withColumn(_SLICE, first_task + F.col(_SLICE))
+    return OrderedRows(key, order, cuts, sliced.repartitionById(tasks, _SLICE), sliced)
+
+
+def _find_cuts(rows: DataFrame, size: int, key: list[str], order: list[str], slices: int) -> _Cuts | None:
     """Take evenly spaced values from a sorted sample and keep those inside keys that span several."""
     columns = [*key, *order]
     positions = rows.select(F.struct(*columns).alias("position"))
     array_type = ArrayType(positions.schema["position"].dataType)
-    fraction = min(1.0, slices * _SAMPLE_PER_SLICE / max(rows.count(), 1))
+    fraction = min(1.0, slices * _SAMPLE_PER_SLICE / max(size, 1))
     sample = positions.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("position")).alias("sample"))
     spacing = F.greatest(F.ceil(F.size("sample") / slices), F.lit(_SAMPLE_PER_SLICE)).cast("int")
 
-    def is_cut(position: Column, index: Column) -> Column:
-        keep = (index > 0) & (index % spacing == 0)
-        for name in key:
-            keep &= position[name].eqNullSafe(F.get("sample", index - spacing)[name])
-        return keep
+    def spanning_a_slice(names: Sequence[str]) -> Column:
+        """The evenly spaced values that equal the one before them in ``names``."""
+
+        def is_kept(position: Column, index: Column) -> Column:
+            kept = (index > 0) & (index % spacing == 0)
+            for name in names:
+                kept &= position[name].eqNullSafe(F.get("sample", index - spacing)[name])
+            return kept
+
+        return F.filter("sample", is_kept)
 
     def parse(text: Column) -> Column:
         return F.sort_array(F.from_json(text, array_type, _FULL_PRECISION))
@@ -203,14 +216,15 @@ def _find_cuts(rows: DataFrame, key: list[str], order: list[str], slices: int) -
     def hashes(width: int) -> Column:
         return F.array_distinct(F.transform("cuts", lambda cut: F.xxhash64(*[cut[c] for c in columns[:width]])))
 
+    # The cuts return to the plan as one JSON text, which Spark folds into a constant.
     widths = range(max(len(key), 1), len(columns))
-    text, count, *leading = (
-        sample.select(F.to_json(F.filter("sample", is_cut), _FULL_PRECISION).alias("text"))
+    text, count, has_large_copies, *leading = (
+        sample.withColumn("text", F.to_json(spanning_a_slice(key), _FULL_PRECISION))
         .withColumn("cuts", parse(F.col("text")))
-        .select("text", F.size("cuts"), *[hashes(width) for width in widths])
+        .select("text", F.size("cuts"), F.size(spanning_a_slice(columns)) > 0, *map(hashes, widths))
         .first()
     )
-    return _Cuts(parse(F.lit(text)), count, dict(zip(widths, leading))) if count else None
+    return _Cuts(parse(F.lit(text)), count, has_large_copies, dict(zip(widths, leading))) if count else None
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -219,11 +233,3 @@ def _so_far(window: WindowSpec) -> WindowSpec:
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _sum_before(summary: Column, window: WindowSpec) -> Column:
-    return F.sum(summary).over(_before(window))
-
-
-def _add(own: Column, carried: Column) -> Column:
-    return F.coalesce(own + carried, own, carried)

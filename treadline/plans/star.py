@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treadline.operators.keyed import union_all
+from treadline.session import concurrently
 from treadline.sources.schemas import CORE_TABLES, TIRE_TELEMETRY, TableSchema
 from treadline.sources.tables import Tables
 
@@ -30,10 +31,9 @@ _RENAMED = {
 
 _READING_TYPES = list(TIRE_TELEMETRY.types.items())
 _READING_TYPES.insert(TIRE_TELEMETRY.columns.index("reading_ts") + 1, ("reading_date", "date"))
-FACT_TELEMETRY = TableSchema("fact_telemetry", dict(_READING_TYPES))
+FACT_TELEMETRY = TableSchema("fact_telemetry", dict(_READING_TYPES), day="reading_date")
 
-# In an order in which every view follows those it reads.
-VIEWS = {
+_DIMENSIONS_AND_FACTS = {
     **{view: f"SELECT * FROM {{{table}}}" for view, table in _RENAMED.items()},
     "fact_telemetry": f"""
         SELECT {", ".join(FACT_TELEMETRY.columns)}
@@ -45,6 +45,8 @@ VIEWS = {
                quantity, unit_price, line_total, total AS order_total, status, payment_method
         FROM {sales_order_items} JOIN {sales_orders} USING (order_id)
     """,
+}
+_AGGREGATES = {
     "v_monthly_sales_by_category": """
         SELECT year, month, category, sum(line_total) AS sales_revenue FROM {categorized_sales} GROUP BY ALL
     """,
@@ -54,6 +56,7 @@ VIEWS = {
     """,
     "v_tread_wear_trend": "SELECT * EXCEPT (readings) FROM {model_tread_by_month}",
 }
+VIEWS = {**_DIMENSIONS_AND_FACTS, **_AGGREGATES}
 
 # Relations that the views, reports and streams share, but that are not published.
 _PARTS = {
@@ -150,10 +153,12 @@ def publish_views(tables: Tables, prefix: str = "") -> list[str]:
     def bound(text: str) -> str:
         return text.format(**{name: relation(name) for name in _inputs(text)})
 
-    for table in CORE_TABLES:
-        tables.register(table, relation(table))
-    for view, text in VIEWS.items():
-        tables.spark.sql(f"CREATE OR REPLACE TEMP VIEW {relation(view)} AS {bound(text)}")
+    def create(view: str) -> None:
+        tables.spark.sql(f"CREATE OR REPLACE TEMP VIEW {relation(view)} AS {bound(VIEWS[view])}")
+
+    concurrently(tables.spark, lambda table: tables.register(table, relation(table)), CORE_TABLES)
+    concurrently(tables.spark, create, _DIMENSIONS_AND_FACTS)
+    concurrently(tables.spark, create, _AGGREGATES)
     return [relation(view) for view in VIEWS]
 
 
@@ -168,7 +173,7 @@ def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
             F.lit(len(view.columns)).alias("column_count"),
         )
 
-    return union_all(describe(name) for name in names)
+    return union_all(concurrently(spark, describe, names))
 
 
 def _inputs(text: str) -> list[str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,23 +38,38 @@ def audit_foreign_keys(
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and exact distinct values of every column, and whether it could serve as a key."""
-
-    def profile(name: str, table: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.count("*").alias("rows"),
-                (F.count("*") - F.count(column)).alias("null_rows"),
-                F.count_distinct(column).alias("distinct_values"),
-            )
-            for column in table.columns
-        ]
-        profiles = table.agg(F.array(*columns).alias("profiles"))
-        return profiles.select(F.lit(name).alias("table_name"), F.inline("profiles"))
-
-    profiles = union_all(profile(name, table) for name, table in tables.items())
-    return profiles.withColumn("is_unique_key", F.col("distinct_values") == F.col("rows"))
+    """Rows, nulls and exact distinct values of every column, and whether it could serve as a key.
+
+    All columns of one type are stacked and counted in one aggregation. Its keys are two fields wide, whereas
+    counting many distinct columns at once makes every key as wide as the table.
+    """
+    names, stacks = [], defaultdict(list)
+    for table_name, table in tables.items():
+        numbered = defaultdict(list)
+        for column, data_type in table.dtypes:
+            numbered[data_type].append(f"{len(names)}, `{column}`")
+            names.append([table_name, column])
+        for data_type, pairs in numbered.items():
+            stacks[data_type].append(table.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (pos, value)"))
+
+    def count(parts: list[DataFrame]) -> DataFrame:
+        values = union_all(parts).groupBy("pos", "value").agg(F.count("*").alias("rows"))
+        return values.groupBy("pos").agg(
+            F.sum("rows").alias("rows"),
+            _rows_where(F.col("value").isNull()).alias("null_rows"),
+            F.count("value").alias("distinct_values"),
+        )
+
+    counts = union_all(map(count, stacks.values()))
+    columns = counts.sparkSession.tvf.posexplode(F.from_json(F.lit(json.dumps(names)), "array<array<string>>"))
+    return columns.join(counts, "pos", "left").fillna(0).selectExpr(
+        "col[0] AS table_name",
+        "col[1] AS column_name",
+        "rows",
+        "null_rows",
+        "distinct_values",
+        "distinct_values = rows AS is_unique_key",
+    )
 
 
 def audit_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,11 +1,19 @@
-"""Spark settings that the jobs are designed for."""
+"""Spark settings that the jobs are designed for, and how work is spread over a session's cluster."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_ROWS_PER_TASK = 500_000
+
 # Without this, Spark leaves a skewed join unsplit whenever a later step reuses the join's partitioning,
 # as counting distinct orders after joining lines to their headers does.
 _ALWAYS_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -41,3 +49,19 @@ def split_skewed_joins(spark: SparkSession) -> None:
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of this session is spread over, at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to shuffle ``rows`` into: one per core, and more as far as the session allows."""
+    return min(max(rows // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism), parallelism(spark))
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``action`` to a few items at once, so that their Spark jobs share the cluster.
+
+    The jobs stay in the caller's job group. If one fails, its error is raised once all have ended.
+    """
+    items = list(items)
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [result.result() for result in results]

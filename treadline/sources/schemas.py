@@ -16,7 +16,8 @@ class TableSchema:
     """A table's columns in order, with their Spark types. The first ``key_width`` columns are its key.
 
     ``bookkeeping`` names further columns that jobs keep beside the stored rows, such as the change that a
-    row came from. Readers of the declared table don't see them.
+    row came from. Readers of the declared table don't see them. Those in ``derived`` are computed on every
+    write, by the SQL given there. ``day`` is the date column by which the table can be partitioned.
     """
 
     name: str
@@ -24,6 +25,8 @@ class TableSchema:
     key_width: int = 1
     defaults: Mapping[str, object] = field(default_factory=dict)
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
+    day: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -125,6 +128,7 @@ SALES_ORDERS = TableSchema(
         "status": "string",
     },
     bookkeeping={"line_count": "bigint"},
+    day="order_date",
 )
 
 SALES_ORDER_ITEMS = TableSchema(
@@ -159,7 +163,9 @@ TIRE_TELEMETRY = TableSchema(
         "tire_pressure_psi": SENSOR_VALUE,
         "location": "string",
     },
-    bookkeeping={"line_id": "bigint"},
+    bookkeeping={"line_id": "bigint", "reading_date": "date"},
+    derived={"reading_date": "date(reading_ts)"},
+    day="reading_date",
 )
 
 WARRANTY_CLAIMS = TableSchema(
@@ -173,6 +179,7 @@ WARRANTY_CLAIMS = TableSchema(
         "resolution": "string",
         "reimbursed_amount": MONEY,
     },
+    day="claim_date",
 )
 
 SERVICE_EVENTS = TableSchema(
@@ -186,6 +193,7 @@ SERVICE_EVENTS = TableSchema(
         "store_id": "string",
         "notes": "string",
     },
+    day="service_date",
 )
 
 ORDER_ITEM_CHANGES = TableSchema(
@@ -226,6 +234,8 @@ WHEEL_LOCATIONS = ("front_left", "front_right", "rear_left", "rear_right")
 # unit that sales, readings, claims and visits share; readings also tell the wheel.
 TIRE_SET = ["customer_id", "product_id"]
 WHEEL = [*TIRE_SET, "location"]
+# Times can tie, so the id decides which reading is the later one.
+READING_ORDER = ["reading_ts", "telemetry_id"]
 
 
 class ForeignKey(NamedTuple):

@@ -8,7 +8,7 @@ So every write goes to a new numbered folder and counts only once an empty marke
     sales_orders/_commits/00000001.load.3f2a91c0
     sales_orders/_commits/00000002.upsert.77b0e1d4.repricing-2
 
-Nothing is renamed or removed, so this holds on object stores too. A table has one writer at a time.
+No table folder is renamed or removed, so this holds on object stores too. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ DELETED = "_deleted"
 _VERSION = "_version"
 
 _LOAD, _APPEND, _UPSERT, _COMPACT = "load", "append", "upsert", "compact"
+_BY_DAY = "-by-day"
+
+# Per session, the temporary views that follow a stored table, and that table's folder.
+_FOLLOWERS: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
 
 
 class Mark(NamedTuple):
@@ -42,40 +47,38 @@ class Commit(NamedTuple):
 
     version: int
     kind: str
+    by_day: bool
     attempt: str
     mark: Mark | None
 
     @property
     def name(self) -> str:
-        name = f"{self.version:08d}.{self.kind}.{self.attempt}"
+        name = f"{self.version:08d}.{self.kind}{_BY_DAY if self.by_day else ''}.{self.attempt}"
         return f"{name}.{self.mark.job}-{self.mark.position}" if self.mark else name
 
     @classmethod
     def named(cls, name: str) -> Commit:
-        version, kind, attempt, *mark = name.split(".", 3)
-        job, _, position = "".join(mark).rpartition("-")
-        return cls(int(version), kind, attempt, Mark(job, int(position)) if mark else None)
+        version, kind, attempt, *rest = name.split(".", 3)
+        job, _, position = "".join(rest).rpartition("-")
+        mark = Mark(job, int(position)) if rest else None
+        return cls(int(version), kind.removesuffix(_BY_DAY), kind.endswith(_BY_DAY), attempt, mark)
 
 
 class StoredTable:
     """The table ``schema`` describes, in the folder of its name below ``root``.
 
-    ``view`` names a temporary view that is kept on the current rows. Reading has to overlay the upserts on
-    the older rows, so after ``max_upserts`` of them the table is written out whole again.
+    With ``by_day``, a load of a dated table gets one partition per day; by default it keeps the layout of the
+    load before. Reading has to overlay the upserts on the older rows, so after ``max_upserts`` of them the
+    table is written out whole again.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: TableSchema,
-        view: str | None = None,
-        max_upserts: int = 32,
+        self, spark: SparkSession, root: str, schema: TableSchema, by_day: bool | None = None, max_upserts: int = 32
     ):
         self.spark = spark
         self.schema = schema
         self.path = files.join(root, schema.name)
-        self._view = view
+        self._by_day = by_day
         self._max_upserts = max_upserts
         self._markers = files.join(self.path, "_commits")
         self._commits: list[Commit] = []
@@ -102,9 +105,8 @@ class StoredTable:
         rows = self._scan([commit for commit in commits if commit.kind != _UPSERT])
         if upserts:
             newer = self._scan(upserts)
-            if len(upserts) > 1:
-                newer = latest_per_key(newer, self.schema.key, [_VERSION])
-            rows = without_keys_of(rows, newer, self.schema.key).unionByName(newer)
+            latest = latest_per_key(newer, self.schema.key, [_VERSION]) if len(upserts) > 1 else newer
+            rows = without_keys_of(rows, newer, self.schema.key).unionByName(latest)
         rows = rows.drop(_VERSION)
         return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
 
@@ -122,11 +124,12 @@ class StoredTable:
         return with_keys_of(within_range_of(rows, wanted, on[0]), wanted, on) if self.exists() else rows
 
     def unknown(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """Those of ``rows`` whose key, or columns ``on``, the table has never held."""
+        """Those of ``rows`` whose key, or columns ``on``, the table has never held.
+
+        The known keys are looked up first, so a small batch never makes a large table shuffle.
+        """
         on = on or self.schema.key
-        if not self.exists():
-            return rows
-        return without_keys_of(rows, within_range_of(self.read(with_deleted=True), rows, on[0]), on)
+        return without_keys_of(rows, self.lookup(rows, on, with_deleted=True), on) if self.exists() else rows
 
     def upserted(self, after: int, through: int) -> DataFrame:
         """Every row that the upserts between two versions wrote, deletions included."""
@@ -137,6 +140,11 @@ class StoredTable:
         """The rows of one write, whether it is committed or only staged."""
         return self._scan([commit]).drop(_VERSION)
 
+    def publish(self, view: str) -> None:
+        """Make the table queryable as a temporary ``view``, which follows every later write in this session."""
+        self.read_declared().createOrReplaceTempView(view)
+        _FOLLOWERS.setdefault(self.spark, {})[view] = self.path
+
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
         self.commit(self._write(rows, _LOAD, mark))
@@ -149,8 +157,9 @@ class StoredTable:
         if staged.version != self._next_version():
             raise RuntimeError(f"{self.path} was changed by another writer")
         files.create_marker(self.spark, files.join(self._markers, staged.name))
-        if self._view:
-            self.read_declared().createOrReplaceTempView(self._view)
+        for view, path in list(_FOLLOWERS.get(self.spark, {}).items()):
+            if path == self.path:
+                self.publish(view)
 
     def insert_missing(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Append those of ``rows``, unique by key, whose key the table has never held, and return them.
@@ -176,36 +185,62 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of earlier loads and abandoned writes, which an operator may remove between jobs."""
         used = {commit.name for commit in self.history()} | {"_commits"}
-        return [files.join(self.path, n) for n in files.list_names(self.spark, self.path) if n not in used]
+        return [files.join(self.path, name) for name in files.list_names(self.spark, self.path) if name not in used]
 
     def _write_once(self, rows: DataFrame, kind: str, mark: Mark | None) -> DataFrame:
-        commit = next((commit for commit in self.history() if mark and commit.mark == mark), None)
+        history = self.history()
+        commit = next((commit for commit in history if mark and commit.mark == mark), None)
         if commit is None:
             commit = self._write(rows, kind, mark)
-            self.commit(commit)
+            # A job that runs again and finds nothing to do leaves the history as it is.
+            is_rerun = mark is None and any(earlier.kind == kind for earlier in history)
+            if not (is_rerun and self.rows_of(commit).isEmpty()):
+                self.commit(commit)
         return self.rows_of(commit)
 
     def _write(self, rows: DataFrame, kind: str, mark: Mark | None) -> Commit:
-        given = set(rows.columns)
-        missing = [name for name in self.schema.columns if name not in given]
+        values = {name: f"`{name}`" for name in rows.columns}
+        missing = [name for name in self.schema.columns if name not in values]
         if missing:
             raise ValueError(f"rows for {self.schema.name} lack the columns {missing}")
-        commit = Commit(self._next_version(), kind, uuid.uuid4().hex[:8], mark)
-        columns = [f"CAST(`{name}` AS {to}) AS `{name}`" for name, to in self._types.items() if name in given]
+        commit = Commit(self._next_version(), kind, self._is_by_day(kind), uuid.uuid4().hex[:8], mark)
+        values.update(self.schema.derived)
         if kind == _UPSERT:
-            columns.append(f"{commit.version}L AS {_VERSION}")
-        rows.selectExpr(*columns).write.parquet(files.join(self.path, commit.name))
+            values[_VERSION] = str(commit.version)
+        typed = rows.selectExpr(
+            *[f"CAST({values[name]} AS {to}) AS `{name}`" for name, to in self._types.items() if name in values]
+        )
+        # Rebalancing gives a day as few files as its size allows, and still splits a very large day.
+        writer = typed.hint("rebalance", self.schema.day).write if commit.by_day else typed.write
+        writer.parquet(files.join(self.path, commit.name), partitionBy=self.schema.day if commit.by_day else None)
         return commit
 
+    def _is_by_day(self, kind: str) -> bool:
+        """Only a load or a table's first write sets the layout. Upserts are small and never partitioned."""
+        if self.schema.day is None or kind == _UPSERT:
+            return False
+        history = self.history()
+        if self._by_day is not None and (kind == _LOAD or not history):
+            return self._by_day
+        return bool(history) and history[0].by_day
+
     def _next_version(self) -> int:
         return max((commit.version for commit in self.history()), default=0) + 1
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of writes that all have the same layout."""
         if not commits:
             nulls = ", ".join(f"CAST(NULL AS {to}) AS `{name}`" for name, to in self._types.items())
             return self.spark.sql(f"SELECT {nulls} WHERE false")
-        folders = [files.join(self.path, commit.name) for commit in commits]
-        return self.spark.read.schema(ddl(self._types)).parquet(*folders).fillna({DELETED: False})
+        # Without this option, Spark refuses to read several folders that each hold partitions.
+        reader = self.spark.read.schema(ddl(self._types)).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*[files.join(self.path, commit.name) for commit in commits])
+        return rows.selectExpr(*[f"{DELETED} <=> true AS {name}" if name == DELETED else name for name in self._types])
+
+
+def stop_following(spark: SparkSession, view: str) -> None:
+    """Release a view's name from the stored table that it followed, if any."""
+    _FOLLOWERS.get(spark, {}).pop(view, None)
 
 
 def _since_last(commits: list[Commit], kind: str) -> list[Commit]:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from treadline.session import parallelism, split_skewed_joins
 from treadline.sources import files
 from treadline.sources.schemas import DECLARED_TABLES, TableSchema
 from treadline.sources.scratch import scratch_folder
-from treadline.sources.stored import StoredTable
+from treadline.sources.stored import StoredTable, stop_following
 
 _STREAM_BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -30,10 +32,7 @@ class Tables(Mapping[str, DataFrame]):
         schema = DECLARED_TABLES[name]
         if self._is_plain(name):
             return self.spark.read.schema(schema.ddl).parquet(self._plain_path(name)).select(schema.columns)
-        stored = StoredTable(self.spark, self.root, schema)
-        if not stored.exists():
-            raise FileNotFoundError(f"{self.root} holds no table {name}")
-        return stored.read_declared()
+        return self._stored(name).read_declared()
 
     def __contains__(self, name: object) -> bool:
         return name in DECLARED_TABLES
@@ -44,6 +43,15 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(DECLARED_TABLES)
 
+    def on_days(self, name: str, first: date, last: date) -> DataFrame:
+        """A dated table's rows from ``first`` through ``last``. If it is stored by day, no other day is opened."""
+        schema = DECLARED_TABLES[name]
+        if self._is_plain(name):
+            rows = self[name].withColumns({column: F.expr(sql) for column, sql in schema.derived.items()})
+        else:
+            rows = self._stored(name).read()
+        return rows.where(F.col(schema.day).between(first, last)).select(schema.columns)
+
     def as_delivered(self, name: str) -> DataFrame:
         """A table with the columns and types that its files really have, for checking before a load."""
         return self.spark.read.parquet(self._plain_path(name)) if self._is_plain(name) else self[name]
@@ -69,8 +77,15 @@ class Tables(Mapping[str, DataFrame]):
             columns = ", ".join(f"CAST(`{column}` AS {to}) AS `{column}`" for column, to in types.items())
             path = self._plain_path(name).replace("`", "``")
             self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
+            stop_following(self.spark, view)
         else:
-            self[name].createOrReplaceTempView(view)
+            self._stored(name).publish(view)
+
+    def _stored(self, name: str) -> StoredTable:
+        table = StoredTable(self.spark, self.root, DECLARED_TABLES[name])
+        if not table.exists():
+            raise FileNotFoundError(f"{self.root} holds no table {name}")
+        return table
 
     def _plain_path(self, name: str) -> str:
         return files.join(self.root, f"{name}.parquet")
@@ -80,14 +95,17 @@ class Tables(Mapping[str, DataFrame]):
 
 
 class Warehouse(Tables):
-    """A folder of stored tables. Without a ``root`` it is a scratch folder that ends with the application."""
+    """A folder of stored tables. Without a ``root`` it is a scratch folder that ends with the application.
+
+    ``by_day`` partitions the dated tables that are loaded from now on, which pays once a day fills a file.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, by_day: bool | None = None):
         super().__init__(spark, root or scratch_folder(spark))
-        self._views: dict[str, str] = {}
+        self._by_day = by_day
 
     def table(self, schema: TableSchema) -> StoredTable:
-        return StoredTable(self.spark, self.root, schema, view=self._views.get(schema.name))
+        return StoredTable(self.spark, self.root, schema, self._by_day)
 
     def seeded(self, schema: TableSchema, source: Mapping[str, DataFrame]) -> StoredTable:
         """The stored table, first filled with a copy from ``source`` if it was never written."""
@@ -96,11 +114,6 @@ class Warehouse(Tables):
             table.replace(source[schema.name])
         return table
 
-    def register(self, name: str, view: str) -> None:
-        """Make a table queryable as ``view``, which follows every later write through this warehouse."""
-        super().register(name, view)
-        self._views[name] = view
-
     def checkpoint_path(self, job: str) -> str:
         """Where a stream keeps its progress: beside the tables it fills, so that the two stay together."""
         return files.join(self.root, "_checkpoints", job)

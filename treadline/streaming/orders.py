@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from treadline.functions.money import STANDARD_PRICES, PriceRules
 from treadline.functions.stats import ratio
-from treadline.operators.keyed import not_null, union_all
+from treadline.operators.keyed import not_null, union_all, within_range_of
 from treadline.plans.sales_model import METRIC_TYPES
 from treadline.plans.star import Star
 from treadline.sources.schemas import MONEY_TOTAL, SALES_ORDERS, TableSchema
@@ -92,7 +92,7 @@ def track_order_totals(
     orders = warehouse.table(SALES_ORDERS)
 
     def write(sums: DataFrame, mark: Mark) -> None:
-        touched = orders.read_declared().join(sums, "order_id")
+        touched = within_range_of(orders.read_declared(), sums, "order_id").join(sums, "order_id")
         orders.upsert(touched.withColumns(rules.amounts(F.col("line_sum"))), mark)
 
     return start_stream(sum_order_lines(lines), warehouse, "order_totals", write, every, "update")

@@ -15,9 +15,11 @@ from treadline.sources.tables import Tables, Warehouse
 from treadline.streaming import orders, readings, trips
 
 
-def stream_telemetry_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_telemetry_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
+) -> DataFrame:
     """Store arriving sensor readings in the telemetry fact, each exactly once."""
-    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
     readings.ingest_readings(source.stream("tire_telemetry"), warehouse).awaitTermination()
     return warehouse.table(FACT_TELEMETRY).read()
 

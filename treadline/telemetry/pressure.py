@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from treadline.operators.keyed import not_null
 from treadline.operators.ordered import following, ordered, running_sum
 from treadline.operators.quantiles import cumulate, histogram, percentile
-from treadline.sources.schemas import WHEEL
+from treadline.sources.schemas import READING_ORDER, WHEEL
 from treadline.sources.scratch import materialize
 
 PRESSURE = "tire_pressure_psi"
@@ -19,23 +19,23 @@ LOW_PRESSURE_PSI = 28
 
 def underinflation_episodes(telemetry: DataFrame, low_psi: int = LOW_PRESSURE_PSI) -> DataFrame:
     """Each unbroken run of a wheel's readings below ``low_psi``, and the time of the reading that ended it."""
-    order = ["reading_ts", "telemetry_id"]
-    readings = not_null(telemetry, *WHEEL, *order, PRESSURE).select(*WHEEL, *order, PRESSURE)
-    is_low = F.col(PRESSURE) < low_psi
+    needed = [*WHEEL, *READING_ORDER, PRESSURE]
+    readings = not_null(telemetry, *needed).select(needed)
+    is_low, position = F.col(PRESSURE) < low_psi, F.struct(*READING_ORDER)
+    in_order = ordered(readings, WHEEL, READING_ORDER, may_fold_copies=True, sample_from=telemetry)
     # The number of sound readings so far stands still during an episode, and so identifies it.
-    marked = ordered(readings, WHEEL, order, drop_copies=True).scan(
-        episode=running_sum((~is_low).cast("int")), next_ts=following(F.col("reading_ts"))
-    )
+    marked = in_order.scan(episode=running_sum((~is_low).cast("int")), after=following(position)).rows
+    is_last_copy = ~F.col("after.telemetry_id").eqNullSafe(F.col("telemetry_id"))
     return (
-        marked.rows.where(is_low)
+        marked.where(is_low & is_last_copy)
         .groupBy(*WHEEL, "episode")
         .agg(
-            F.min_by("telemetry_id", F.struct(*order)).alias("first_telemetry_id"),
+            F.min_by("telemetry_id", position).alias("first_telemetry_id"),
             F.min("reading_ts").alias("started_ts"),
             F.max("reading_ts").alias("last_low_ts"),
             F.count("*").alias("readings"),
             F.min(PRESSURE).alias("min_pressure_psi"),
-            F.max_by("next_ts", F.struct(*order)).alias("recovered_ts"),
+            F.max_by("after.reading_ts", position).alias("recovered_ts"),
         )
         .drop("episode")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,8 @@ def abnormal_wear(
 ) -> DataFrame:
     """Which models have lately been losing tread much faster than the others."""
     tables = Tables(spark, data_dir)
-    return wear.model_wear_rates(tables["tire_telemetry"], tables["products"], as_of, days, z_limit)
+    recent = tables.on_days("tire_telemetry", as_of - timedelta(days=days - 1), as_of)
+    return wear.model_wear_rates(recent, tables["products"], as_of, z_limit)
 
 
 def wear_per_thousand_miles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,8 @@ def wear_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tread_life_forecast(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The days until each wheel is worn out, going by its readings of the current year."""
-    return wear.forecast_tread_life(Tables(spark, data_dir)["tire_telemetry"], date(as_of.year, 1, 1), as_of)
+    recent = Tables(spark, data_dir).on_days("tire_telemetry", date(as_of.year, 1, 1), as_of)
+    return wear.forecast_tread_life(recent, as_of)
 
 
 def wheel_wear_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from treadline.functions.dates import date_of, on_days, seconds_since
+from treadline.functions.dates import date_of, seconds_since
 from treadline.functions.stats import latest_value, ratio, sensor_sum
 from treadline.operators.keyed import not_null
 from treadline.operators.ordered import ordered, previous
-from treadline.sources.schemas import TIRE_SET, WHEEL, WHEEL_LOCATIONS
+from treadline.sources.schemas import READING_ORDER, TIRE_SET, WHEEL, WHEEL_LOCATIONS
 
 DEPTH = "tread_depth_32nds"
 WORN_OUT_32NDS = 2
@@ -48,12 +48,9 @@ def depth_by_season(telemetry: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def model_wear_rates(
-    telemetry: DataFrame, products: DataFrame, as_of: date, days: int = 90, z_limit: float = 2.0
-) -> DataFrame:
-    """Each model's ``wear_per_day`` over the last ``days``, and whether it stands out among the models."""
-    recent = not_null(telemetry, DEPTH).where(on_days("reading_ts", as_of - timedelta(days=days - 1), as_of))
-    points = recent.join(products, "product_id").select(
+def model_wear_rates(recent: DataFrame, products: DataFrame, as_of: date, z_limit: float = 2.0) -> DataFrame:
+    """Each model's ``wear_per_day`` in the ``recent`` readings, and whether it stands out among the models."""
+    points = not_null(recent, "reading_ts", DEPTH).join(products, "product_id").select(
         "model_name", (seconds_since("reading_ts", as_of).cast("double") / _SECONDS_PER_DAY).alias("day"), DEPTH
     )
     slope = F.when(F.min("day") < F.max("day"), F.regr_slope(DEPTH, "day"))
@@ -71,12 +68,14 @@ def model_wear_rates(
 
 
 def depth_changes(telemetry: DataFrame, *columns: str) -> DataFrame:
-    """Each distinct reading of a wheel, with ``columns`` and the ``loss`` of depth since the reading before."""
-    needed = [*WHEEL, "reading_ts", "telemetry_id", DEPTH]
+    """A wheel's distinct readings but its first, with ``columns`` and the ``loss`` of depth since the one before."""
+    needed = [*WHEEL, *READING_ORDER, DEPTH]
     readings = not_null(telemetry, *needed).select(*needed, *columns)
-    in_order = ordered(readings, key=WHEEL, order=["reading_ts", "telemetry_id"], drop_copies=True)
-    changes = in_order.scan(depth_before=previous(F.col(DEPTH))).rows
-    return changes.withColumn("loss", F.col("depth_before") - F.col(DEPTH))
+    in_order = ordered(readings, WHEEL, READING_ORDER, may_fold_copies=True, sample_from=telemetry)
+    changes = in_order.scan(before=previous(F.struct("telemetry_id", DEPTH))).rows
+    # Copies of a reading follow each other, so only the first of them has another reading before it.
+    firsts = changes.where(F.col("before.telemetry_id") != F.col("telemetry_id"))
+    return firsts.withColumn("loss", F.col("before")[DEPTH] - F.col(DEPTH)).drop("before")
 
 
 def wear_steps(telemetry: DataFrame, *columns: str) -> DataFrame:
@@ -137,11 +136,11 @@ def _solve_if_unique(gram: np.ndarray, moments: np.ndarray) -> list[float | None
     return [None] * len(moments)
 
 
-def forecast_tread_life(telemetry: DataFrame, since: date, as_of: date) -> DataFrame:
+def forecast_tread_life(recent: DataFrame, as_of: date) -> DataFrame:
     """A wear line for each wheel with readings on three days or more, and its ``days_left`` until worn out."""
     readings = (
-        not_null(telemetry, *WHEEL)
-        .where(on_days("reading_ts", since, as_of) & plausible_depth())
+        not_null(recent, *WHEEL, "reading_ts")
+        .where(plausible_depth())
         .select("telemetry_id", *WHEEL, F.datediff(date_of("reading_ts"), F.lit(as_of)).alias("day"), DEPTH)
         .distinct()
     )
@@ -169,7 +168,7 @@ def latest_depth_by_wheel(telemetry: DataFrame, visits: DataFrame) -> DataFrame:
     """Each tire set's latest depth on its four wheels, their spread, and when it was last rotated."""
     location = F.col("location")
     latest = [
-        latest_value(F.when(location == wheel, F.col(DEPTH)), "reading_ts", "telemetry_id").alias(wheel)
+        latest_value(F.when(location == wheel, F.col(DEPTH)), *READING_ORDER).alias(wheel)
         for wheel in WHEEL_LOCATIONS
     ]
     all_four = F.expr(" AND ".join(f"{wheel} IS NOT NULL" for wheel in WHEEL_LOCATIONS))

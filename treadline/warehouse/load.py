@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treadline.functions.money import STANDARD_PRICES, PriceRules, money_sum
 from treadline.operators.keyed import union_all
+from treadline.session import concurrently
 from treadline.sources.schemas import CORE_TABLES, SALES_ORDER_ITEMS, SALES_ORDERS, TableSchema
 from treadline.sources.stored import Commit
 from treadline.sources.tables import Tables, Warehouse
@@ -59,15 +58,14 @@ def once_per_key(rows: DataFrame, schema: TableSchema) -> DataFrame:
 
 def checked_tables(source: Tables) -> dict[str, DataFrame]:
     """The nine core tables of ``source``, conformed and with each key once."""
-    return {
-        name: once_per_key(conform_table(source.as_delivered(name), schema), schema)
-        for name, schema in CORE_TABLES.items()
-    }
 
+    def checked(schema: TableSchema) -> DataFrame:
+        return once_per_key(conform_table(source.as_delivered(schema.name), schema), schema)
 
-def load_tables(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: PriceRules = STANDARD_PRICES
-) -> None:
+    return dict(zip(CORE_TABLES, concurrently(source.spark, checked, CORE_TABLES.values())))
+
+
+def load_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: PriceRules = STANDARD_PRICES) -> None:
     """Replace the nine stored core tables by ``tables``, with the order headers priced.
 
     The tables are written side by side, and none takes effect before all are written, so bad input or a
@@ -76,17 +74,17 @@ def load_tables(
     stored = {name: warehouse.table(schema) for name, schema in CORE_TABLES.items()}
     lines, orders = SALES_ORDER_ITEMS.name, SALES_ORDERS.name
 
-    @inheritable_thread_target(warehouse.spark)
-    def stage(name: str, rows: DataFrame) -> Commit:
-        return stored[name].stage(rows)
-
-    with ThreadPoolExecutor(len(stored)) as pool:
-        writes = {name: pool.submit(stage, name, tables[name]) for name in stored if name != orders}
-        priced = apply_order_totals(tables[orders], stored[lines].rows_of(writes[lines].result()), rules)
-        writes[orders] = pool.submit(stage, orders, priced.drop("line_count"))
-        staged = {name: write.result() for name, write in writes.items()}
-    for name, commit in staged.items():
-        stored[name].commit(commit)
+    def stage(name: str) -> dict[str, Commit]:
+        staged = {name: stored[name].stage(tables[name])}
+        if name == lines:
+            # The headers are priced from the lines as written, so the lines are checked only once.
+            priced = apply_order_totals(tables[orders], stored[lines].rows_of(staged[lines]), rules)
+            staged[orders] = stored[orders].stage(priced.drop("line_count"))
+        return staged
+
+    for staged in concurrently(warehouse.spark, stage, [name for name in stored if name != orders]):
+        for name, commit in staged.items():
+            stored[name].commit(commit)
 
 
 def summarize_tables(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,11 +13,8 @@ from treadline.sources.schemas import MONEY
 def number_order_lines(lines: DataFrame) -> DataFrame:
     """Each line's ``line_no`` in its order and ``line_serial`` in the table; lines without order come last."""
     keyed = lines.select("order_item_id", "order_id", F.col("order_id").isNull().alias("no_order"))
-    numbered = (
-        ordered(keyed, key=[], order=["no_order", "order_id", "order_item_id"])
-        .scan(line_serial=row_number())
-        .scan(restart_on=["no_order", "order_id"], line_no=row_number())
-    )
+    in_order = ordered(keyed, key=[], order=["no_order", "order_id", "order_item_id"])
+    numbered = in_order.scan(line_serial=row_number(), line_no=row_number("no_order", "order_id"))
     return numbered.rows.select("order_item_id", "order_id", "line_no", "line_serial")
 
 

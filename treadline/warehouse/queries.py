@@ -1,7 +1,8 @@
 """The warehouse jobs. Each reads ``data_dir``, writes stored tables below ``output_dir`` and reports.
 
 Without an ``output_dir`` the tables go to a scratch folder that lasts as long as the application. With one,
-every job can be run again or restarted after a stop, and leaves the same tables.
+every job can be run again or restarted after a stop, and leaves the same tables. The full loads can partition
+the dated tables ``by_day``; all later writes keep that layout.
 """
 
 from __future__ import annotations
@@ -34,18 +35,20 @@ from treadline.warehouse.pricing import apply_order_totals
 _log = logging.getLogger(__name__)
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
+) -> DataFrame:
     """Check and reload the nine core tables with priced orders; report each one's rows and money."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, by_day)
     load_tables(warehouse, checked_tables(Tables(spark, data_dir)))
     return summarize_tables(warehouse)
 
 
 def warehouse_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, view_prefix: str = ""
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None, view_prefix: str = ""
 ) -> DataFrame:
     """Load, price and publish the warehouse, then give its headline metrics by year and order status."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, by_day)
     load_tables(warehouse, checked_tables(Tables(spark, data_dir)))
     _log.info("Rows loaded into %s: %s", warehouse.root, dict(count_rows(warehouse).collect()))
     publish_views(warehouse, view_prefix)
