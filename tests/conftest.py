@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import Stops, write_tables
 from treadline.session import build_session
+from treadline.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +20,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, so that any dependence on the session's zone shows.
@@ -28,10 +28,20 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def stops():
+    stops = Stops(files.create_marker)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "create_marker", stops.create_marker)
+        yield stops
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -53,8 +63,13 @@ def large_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build(seed=1))
+def awkward_rows() -> dict[str, list[dict]]:
+    return awkward_tables.build(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_rows) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows)
 
 
 @pytest.fixture(scope="session")

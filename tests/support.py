@@ -1,15 +1,18 @@
-"""Building small tables, and comparing results."""
+"""Building small tables, stopping jobs halfway, and comparing results."""
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from treadline.catalog import Job, equivalent_sql
@@ -26,6 +29,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_CASES_AT_ONCE = 6
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -61,6 +65,75 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, name: str, rows: Rows) -> None:
+    """Add one more file to a table that arrives in parts."""
+    parts = folder / f"{name}.parquet"
+    parts.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), parts / f"part-{len(list(parts.iterdir())):03d}.parquet")
+
+
+class Stops:
+    """Stops jobs at the worst moment: after the files of a write are complete and before they count."""
+
+    def __init__(self, create_marker: Callable[[SparkSession, str], None]):
+        self._create_marker = create_marker
+        self._tables: set[Path] = set()
+
+    def create_marker(self, spark: SparkSession, path: str) -> None:
+        if Path(path).parents[1] in self._tables:
+            raise OSError("stopped by the test")
+        self._create_marker(spark, path)
+
+    @contextmanager
+    def at(self, table_folder: Path) -> Iterator[None]:
+        """Expect the block to be stopped as it commits to a table."""
+        self._tables.add(table_folder)
+        try:
+            with pytest.raises(Exception, match="stopped by the test"):
+                yield
+        finally:
+            self._tables.discard(table_folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, case: Callable[..., object]) -> Iterator[dict[str, Future]]:
+    """Start ``case`` with the parameters of each selected test that uses a fixture; the outcomes go by test name.
+
+    On small tables a Spark job keeps about one core busy, so running several at once saves most of the time.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(_CASES_AT_ONCE)
+    try:
+        yield {test.name: pool.submit(case, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; once the result has been collected, the one that adaptive execution ended up with."""
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()

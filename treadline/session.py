@@ -26,6 +26,8 @@ SETTINGS = {
     _ALWAYS_SPLIT_SKEWED_JOINS: "true",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load generates more classes than the default cache holds, and later stages would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state per wheel or per order outgrows the heap, so it is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
