@@ -104,7 +104,7 @@ def fit_weibull(lives: DataFrame) -> DataFrame:
 
     def bisect(log_shape: Column, halvings: Column) -> Column:
         shape, step = F.exp(log_shape), _LOG_SHAPE_RANGE * F.pow(0.5, halvings)
-        too_steep = power_sum(shape, times_log=True) > F.col("mean_failure") * power_sum(shape)
+        too_steep = power_sum(shape, times_log=True) > (F.col("mean_failure") + 1 / shape) * power_sum(shape)
         return F.when(too_steep, log_shape - step).otherwise(log_shape + step)
 
     solved = F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit(0.0), bisect)
