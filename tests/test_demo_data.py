@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, tuples
-from treadline.quality.audits import audit_foreign_keys, audit_order_lines
+from treadline.quality.audits import audit_foreign_keys, audit_order_lines, audit_order_totals
 from treadline.sources.tables import Warehouse
 from treadline.warehouse.calendar_days import build_calendar
 from treadline.warehouse.demo_data import DemoData, Volumes
@@ -83,7 +83,8 @@ def test_some_claims_pay_half_or_nothing(demo):
 
 def test_the_audits_find_nothing(demo):
     assert audit_foreign_keys(demo).where("null_rows + orphan_rows > 0").count() == 0
-    assert audit_order_lines(demo["sales_orders"], demo["sales_order_items"]).isEmpty()
+    for audit in (audit_order_lines, audit_order_totals):
+        assert audit(demo["sales_orders"], demo["sales_order_items"]).isEmpty()
 
 
 def test_line_ids_have_no_gaps(demo):

@@ -22,7 +22,12 @@ from treadline.telemetry.queries import driving_profile_clusters, wear_factor_re
 from treadline.telemetry.wear import fit_wear_factors
 from treadline.warranty.adjusted_rates import adjust_claim_rates
 from treadline.warranty.lifetimes import fit_weibull
-from treadline.warranty.queries import adjusted_claim_rates, claim_age_weibull_fit, claim_risk_model
+from treadline.warranty.queries import (
+    adjusted_claim_rates,
+    claim_age_weibull_fit,
+    claim_risk_model,
+    warranty_reserve,
+)
 from treadline.warranty.risk import score_claim_risk
 
 SALES = "sales_order_items JOIN sales_orders USING (order_id)"
@@ -67,7 +72,8 @@ def test_wear_factors_are_null_if_a_condition_never_varies(spark):
     assert {fit[1:] for fit in tuples(fit_wear_factors(readings))} == {(None, 19)}
 
 
-def test_weibull_fits_maximize_the_likelihood(spark, data_dir):
+def lives_by_category(data_dir: str) -> dict[str | None, list[tuple[int, bool]]]:
+    """Each tire set's days under observation, and whether a claim ended them."""
     lives = defaultdict(list)
     for category, days, failed in select(
         data_dir,
@@ -82,7 +88,11 @@ def test_weibull_fits_maximize_the_likelihood(spark, data_dir):
             SELECT category, coalesce(failed, DATE '2024-12-31') - start + 1, failed IS NOT NULL FROM ends""",
     ):
         lives[category].append((days, failed))
+    return lives
+
 
+def test_weibull_fits_maximize_the_likelihood(spark, data_dir):
+    lives = lives_by_category(data_dir)
     fits = tuples(claim_age_weibull_fit(spark, data_dir))
     assert Counter(fit[0] for fit in fits) == Counter(list(lives))
     for category, subjects, failures, shape, scale, first_year_share in fits:
@@ -102,6 +112,26 @@ def test_a_very_steep_weibull_does_not_overflow(spark):
     assert fits[1][3:] == (None, None, None)
 
 
+def test_the_reserve_adds_up_the_chances_of_all_claim_free_tire_sets(spark, awkward_dir):
+    lives = lives_by_category(awkward_dir)
+    payouts = dict(
+        select(
+            awkward_dir,
+            """SELECT category, avg(coalesce(reimbursed_amount, 0)) FROM warranty_claims NATURAL JOIN products
+               WHERE claim_date <= '2024-12-31' GROUP BY ALL""",
+        )
+    )
+    expected = []
+    for category, _, _, shape, scale, _ in tuples(claim_age_weibull_fit(spark, awkward_dir)):
+        ages, claims, cost = np.array([days for days, failed in lives[category] if not failed]), None, None
+        if shape:
+            now, then = (np.exp(-((days / scale) ** shape)) for days in (ages, ages + 100))
+            claims = float((1 - then / now).sum())
+            cost = claims * payouts[category]
+        expected.append((category, len(ages), claims, payouts.get(category), cost))
+    assert_same_rows(warranty_reserve(spark, awkward_dir, days=100), expected)
+
+
 def test_adjusted_rates_solve_their_equations(spark, data_dir):
     counts = select(
         data_dir,

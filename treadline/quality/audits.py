@@ -9,8 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treadline.functions.money import STANDARD_PRICES, PriceRules
 from treadline.operators.keyed import union_all
 from treadline.sources.schemas import CORE_TABLES, FOREIGN_KEYS, ForeignKey
+from treadline.warehouse.pricing import sum_order_lines
 
 
 def audit_foreign_keys(
@@ -93,5 +95,19 @@ def audit_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return checked.unpivot("order_id", list(issues), "issue", "line_count").where("line_count IS NOT NULL")
 
 
+def audit_order_totals(orders: DataFrame, lines: DataFrame, rules: PriceRules = STANDARD_PRICES) -> DataFrame:
+    """The orders whose stored amounts are not what their lines come to, and which are the ``wrong_amounts``."""
+    priced = rules.amounts(F.col("line_sum"))
+    wrong = [F.when(~F.col(name).eqNullSafe(amount), name) for name, amount in priced.items()]
+    checked = orders.join(sum_order_lines(lines), "order_id").select(
+        "order_id",
+        "line_count",
+        F.col("total").alias("stored_total"),
+        priced["total"].alias("priced_total"),
+        F.concat_ws(", ", *wrong).alias("wrong_amounts"),
+    )
+    return checked.where("wrong_amounts != ''")
+
+
 def _rows_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))

@@ -25,6 +25,12 @@ def order_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_order_lines(tables["sales_orders"], tables["sales_order_items"])
 
 
+def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that are unpriced or were priced before their lines last changed."""
+    tables = Tables(spark, data_dir)
+    return audits.audit_order_totals(tables["sales_orders"], tables["sales_order_items"])
+
+
 def _core_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     tables = Tables(spark, data_dir)
     return {name: tables[name] for name in CORE_TABLES}

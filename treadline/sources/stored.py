@@ -121,7 +121,9 @@ class StoredTable:
         """
         on = on or self.schema.key
         rows = self.read(with_deleted=with_deleted)
-        return with_keys_of(within_range_of(rows, wanted, on[0]), wanted, on) if self.exists() else rows
+        if not self.exists():
+            return rows
+        return with_keys_of(within_range_of(rows, wanted, on[0]), wanted.select(*on).distinct(), on)
 
     def unknown(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Those of ``rows`` whose key, or columns ``on``, the table has never held.

@@ -12,12 +12,11 @@ from treadline.functions.dates import date_of, midnight
 from treadline.functions.stats import latest_value
 from treadline.operators.keyed import not_null
 from treadline.plans.star import FACT_TELEMETRY, Star
-from treadline.sources.schemas import SENSOR_VALUE, TIRE_SET, TIRE_TELEMETRY, WHEEL, TableSchema
+from treadline.sources.schemas import READING_ORDER, SENSOR_VALUE, TIRE_SET, TIRE_TELEMETRY, WHEEL, TableSchema
 from treadline.sources.stored import Mark
 from treadline.sources.tables import Warehouse
 from treadline.streaming.batches import combined_with_stored, start_stream
-from treadline.telemetry.pressure import LOW_PRESSURE_PSI, PRESSURE
-from treadline.telemetry.wear import DEPTH
+from treadline.telemetry.sensors import DEPTH, LOW_PRESSURE_PSI, PRESSURE
 
 
 def readings_seen(name: str, measures: Sequence[str]) -> TableSchema:
@@ -88,7 +87,7 @@ def track_tread_trend(
 def track_wheel_state(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each wheel's latest depth and pressure current; a batch writes only the wheels that reported."""
     wheels = not_null(readings, *WHEEL, "reading_ts").groupBy(WHEEL)
-    latest = [latest_value(name, "reading_ts", "telemetry_id").alias(name) for name in (DEPTH, PRESSURE)]
+    latest = [latest_value(name, *READING_ORDER).alias(name) for name in (DEPTH, PRESSURE)]
     states = wheels.agg(F.max("reading_ts").alias("last_reading_ts"), *latest)
     return start_stream(states, warehouse, "wheel_state", warehouse.table(WHEEL_STATE).upsert, every, "update")
 

@@ -12,9 +12,7 @@ from treadline.operators.ordered import following, ordered, running_sum
 from treadline.operators.quantiles import cumulate, histogram, percentile
 from treadline.sources.schemas import READING_ORDER, WHEEL
 from treadline.sources.scratch import materialize
-
-PRESSURE = "tire_pressure_psi"
-LOW_PRESSURE_PSI = 28
+from treadline.telemetry.sensors import DEPTH, LOW_PRESSURE_PSI, PRESSURE
 
 
 def underinflation_episodes(telemetry: DataFrame, low_psi: int = LOW_PRESSURE_PSI) -> DataFrame:
@@ -54,18 +52,19 @@ def unusual_pressures(telemetry: DataFrame, deviations: int = 5) -> DataFrame:
         .withColumn("distance", distance)
     )
     norms = cumulate(distances, product, "distance").groupBy("product_id", "median_psi")
+    # Copies are dropped by id alone. Were the product among the keys, Spark could keep each product in one task.
     return (
         readings.join(materialize(norms.agg(percentile("distance", 50).alias("mad_psi"))), "product_id")
         .where(distance > deviations * F.col("mad_psi"))
         .select("telemetry_id", "customer_id", "product_id", PRESSURE, "median_psi", "mad_psi")
-        .distinct()
+        .dropDuplicates(["telemetry_id"])
     )
 
 
 def sensor_quantiles(
     telemetry: DataFrame,
     products: DataFrame,
-    measures: Sequence[str] = (PRESSURE, "tread_depth_32nds"),
+    measures: Sequence[str] = (PRESSURE, DEPTH),
     percents: Sequence[int] = (5, 50, 95),
 ) -> DataFrame:
     """Percentiles of each ``measure`` per model, in columns such as ``p05``.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treadline.functions.dates import REPORTING_DATE
 from treadline.sources.tables import Tables
-from treadline.telemetry import pressure, profiles, wear
+from treadline.telemetry import pressure, profiles, sensors, wear
 
 
 def seasonal_tread_wear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def wheel_wear_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.latest_depth_by_wheel(tables["tire_telemetry"], tables["service_events"])
 
 
-def low_pressure_episodes(spark: SparkSession, data_dir: str, low_psi: int = pressure.LOW_PRESSURE_PSI) -> DataFrame:
+def low_pressure_episodes(spark: SparkSession, data_dir: str, low_psi: int = sensors.LOW_PRESSURE_PSI) -> DataFrame:
     """Every stretch in which a wheel ran underinflated, and when it recovered."""
     return pressure.underinflation_episodes(Tables(spark, data_dir)["tire_telemetry"], low_psi)
 
@@ -59,6 +59,11 @@ def pressure_outliers(spark: SparkSession, data_dir: str, deviations: int = 5) -
     return pressure.unusual_pressures(Tables(spark, data_dir)["tire_telemetry"], deviations)
 
 
+def faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wheels whose sensors send impossible values, which distort the wear and pressure reports."""
+    return sensors.count_faults(Tables(spark, data_dir)["tire_telemetry"])
+
+
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5th, 50th and 95th percentile of each model's pressure and tread depth."""
     tables = Tables(spark, data_dir)

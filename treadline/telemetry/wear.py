@@ -6,7 +6,7 @@ from datetime import date
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.dates import date_of, seconds_since
@@ -14,10 +14,9 @@ from treadline.functions.stats import latest_value, ratio, sensor_sum
 from treadline.operators.keyed import not_null
 from treadline.operators.ordered import ordered, previous
 from treadline.sources.schemas import READING_ORDER, TIRE_SET, WHEEL, WHEEL_LOCATIONS
+from treadline.telemetry.sensors import DEPTH, plausible_depth
 
-DEPTH = "tread_depth_32nds"
 WORN_OUT_32NDS = 2
-DEEPEST_TREAD_32NDS = 20
 # A larger change between two readings is a new tire or a fault, not wear.
 LARGEST_STEP_32NDS = 2
 
@@ -26,11 +25,6 @@ _SLOWEST_WEAR_PER_DAY = 0.0001
 _FLOAT_NOISE = 1e-12
 
 
-def plausible_depth() -> Column:
-    """Whether a reading's depth is one that a tire in use can have; sensors report faults as other values."""
-    return (F.col(DEPTH) > 0) & (F.col(DEPTH) <= DEEPEST_TREAD_32NDS)
-
-
 def depth_by_season(telemetry: DataFrame, products: DataFrame) -> DataFrame:
     """Each model's mean depth per month of the year, against the mean of all its readings."""
     of_model = Window.partitionBy("model_name")

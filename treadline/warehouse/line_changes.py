@@ -13,6 +13,7 @@ from treadline.functions.money import STANDARD_PRICES, PriceRules
 from treadline.operators.keyed import union_all
 from treadline.plans.star import Star
 from treadline.sources.schemas import MONEY_TOTAL, TableSchema
+from treadline.sources.scratch import materialize
 from treadline.sources.stored import DELETED, Mark, StoredTable
 from treadline.warehouse.merging import newer_than_stored
 from treadline.warehouse.pricing import apply_order_totals
@@ -55,7 +56,7 @@ def reprice_changed_orders(
     done, latest = orders.progress(_REPRICING) or 0, lines.history()[-1].version
     if done == latest:
         return
-    touched = _signed_lines(lines.upserted(after=done, through=latest)).select("order_id")
+    touched = materialize(_signed_lines(lines.upserted(after=done, through=latest)).select("order_id").distinct())
     their_lines = lines.read(latest).join(touched, "order_id", "left_semi")
     repriced = apply_order_totals(unpriced.join(touched, "order_id", "left_semi"), their_lines, rules)
     orders.upsert(repriced, Mark(_REPRICING, latest))

@@ -1,20 +1,24 @@
 """What lies behind each claim: an earlier claim, a purchase, sensor readings.
 
 A claim is tied to these only by customer, product and time. Joining on customer and product would multiply a
-fleet's claims by its purchases or readings, so both sides are laid on one timeline and read in order instead.
+fleet's claims by its purchases or readings. So both sides are laid on one timeline with a single row per tire set
+and day, the timeline is read in order, and each claim picks up the row of its day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.dates import date_of
 from treadline.functions.stats import latest_value, ratio, sensor_sum
 from treadline.operators.keyed import not_null, union_all
-from treadline.operators.ordered import last_known, ordered, previous
-from treadline.sources.schemas import TIRE_SET
-from treadline.telemetry.pressure import LOW_PRESSURE_PSI
+from treadline.operators.ordered import ordered, previous
+from treadline.sources.schemas import READING_ORDER, TIRE_SET
+from treadline.sources.scratch import materialize
+from treadline.telemetry.sensors import DEPTH, LOW_PRESSURE_PSI, PRESSURE
+
+_TIRE_SET_DAY = [*TIRE_SET, "day"]
 
 
 def refiled_claims(claims: DataFrame, within_days: int = 7) -> DataFrame:
@@ -33,55 +37,63 @@ def refiled_claims(claims: DataFrame, within_days: int = 7) -> DataFrame:
 
 def trace_to_purchase(claims: DataFrame, sales: DataFrame) -> DataFrame:
     """Each claim with the customer's last order of that product up to the claim's day, if there is one."""
-    filed = claims.select(*TIRE_SET, F.col("claim_date").alias("day"), "claim_id")
-    purchases = (
-        not_null(sales, "order_date")
-        .join(filed, TIRE_SET, "left_semi")
-        .groupBy(*TIRE_SET, F.col("order_date").alias("day"))
-        .agg(F.max(F.struct("order_id", "store_id", "order_date")).alias("purchase"))
-    )
-    # Purchases have no claim id and so come first on their day. With one per day, only claims make a key large.
-    timeline = ordered(union_all([filed, purchases]), TIRE_SET, order=["day", "claim_id"], sample_from=filed)
-    traced = timeline.scan(bought=last_known(F.col("purchase"))).rows.where("claim_id IS NOT NULL")
-    age = F.datediff("day", "bought.order_date")
-    return traced.select("claim_id", "bought.*", age.alias("days_since_purchase"))
+    filed = _filed(claims)
+    claimed = materialize(not_null(filed, *_TIRE_SET_DAY).select(TIRE_SET).distinct())
+    purchases = not_null(sales, "order_date").join(claimed, TIRE_SET, "left_semi")
+    last_of_day = F.max(F.when(F.col("order_id").isNotNull(), F.struct("order_id", "store_id", "order_date")))
+    days = _timeline(purchases.withColumn("day", F.col("order_date")), filed, last_of_day.alias("purchase"))
+
+    bought = F.last("purchase", ignorenulls=True).over(Window.partitionBy(*TIRE_SET).orderBy("day"))
+    traced = filed.join(days.withColumn("bought", bought).where("has_claim"), _TIRE_SET_DAY, "left")
+    return traced.select("claim_id", "bought.*", F.datediff("day", "bought.order_date").alias("days_since_purchase"))
 
 
 def sensor_evidence(
     claims: DataFrame, telemetry: DataFrame, days: int = 90, low_psi: int = LOW_PRESSURE_PSI
 ) -> DataFrame:
     """Each claim with a summary of its tire set's readings on the ``days`` before the claim's own day."""
-    pressure, depth = "tire_pressure_psi", "tread_depth_32nds"
-    filed = claims.select("claim_id", *TIRE_SET, F.col("claim_date").alias("day"))
+
+    def period(days_back: int) -> Column:
+        return F.floor((F.unix_date("day") - days_back) / max(days // 2, 1))
+
+    # Most readings are near no claim. They are dropped by period, which also spreads out a large tire set.
+    filed = _filed(claims)
+    periods = F.explode(F.sequence(period(days), period(1))).alias("period")
+    near_claims = materialize(not_null(filed, *_TIRE_SET_DAY).select(*TIRE_SET, periods).distinct())
     readings = (
-        not_null(telemetry, "reading_ts")
-        .join(filed, TIRE_SET, "left_semi")
-        .select("telemetry_id", *TIRE_SET, "reading_ts", pressure, depth)
+        telemetry.withColumn("day", date_of("reading_ts"))
+        .withColumn("period", period(0))
+        .join(near_claims, [*TIRE_SET, "period"], "left_semi")
+        .select(*_TIRE_SET_DAY, *READING_ORDER, PRESSURE, DEPTH)
         .distinct()
-        .withColumn("day", date_of("reading_ts"))
     )
-    daily = (
-        union_all([readings, not_null(filed, *TIRE_SET, "day")])
-        .groupBy(*TIRE_SET, "day")
-        .agg(
-            F.count("claim_id").alias("claims"),
-            F.count("telemetry_id").alias("readings"),
-            F.count_if(F.col(pressure) < low_psi).alias("lows"),
-            F.count(pressure).alias("pressures"),
-            sensor_sum(pressure).alias("pressure_sum"),
-            latest_value(depth, "reading_ts", "telemetry_id").alias("depth"),
-        )
+    daily = _timeline(
+        readings,
+        filed,
+        F.count("telemetry_id").alias("readings"),
+        F.count_if(F.col(PRESSURE) < low_psi).alias("lows"),
+        F.count(PRESSURE).alias("pressures"),
+        sensor_sum(PRESSURE).alias("pressure_sum"),
+        latest_value(DEPTH, *READING_ORDER).alias("depth"),
     )
-    # A tire set has one row per day here, however many readings and claims it has.
     before = Window.partitionBy(*TIRE_SET).orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     summaries = daily.select(
-        *TIRE_SET,
-        "day",
-        "claims",
+        *_TIRE_SET_DAY,
+        "has_claim",
         F.sum("readings").over(before).alias("readings"),
         F.sum("lows").over(before).alias("low_pressure_readings"),
         ratio(F.sum("pressure_sum").over(before), F.sum("pressures").over(before)).alias("avg_pressure_psi"),
         F.last("depth", ignorenulls=True).over(before).alias("last_tread_depth_32nds"),
     )
-    evidence = filed.join(summaries.where("claims > 0"), [*TIRE_SET, "day"], "left")
-    return evidence.drop(*TIRE_SET, "day", "claims").fillna(0, ["readings", "low_pressure_readings"])
+    evidence = filed.join(summaries.where("has_claim"), _TIRE_SET_DAY, "left")
+    return evidence.drop(*_TIRE_SET_DAY, "has_claim").fillna(0, ["readings", "low_pressure_readings"])
+
+
+def _filed(claims: DataFrame) -> DataFrame:
+    return claims.select("claim_id", *TIRE_SET, F.col("claim_date").alias("day"))
+
+
+def _timeline(events: DataFrame, filed: DataFrame, *summaries: Column) -> DataFrame:
+    """One row per tire set and day with an event or a claim, however many of either it has."""
+    days = union_all([events, not_null(filed, *_TIRE_SET_DAY)]).groupBy(_TIRE_SET_DAY)
+    return days.agg((F.count("claim_id") > 0).alias("has_claim"), *summaries)

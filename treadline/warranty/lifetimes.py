@@ -11,10 +11,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from treadline.functions.money import money_sum_or_zero
 from treadline.functions.stats import ratio, share
 from treadline.operators.keyed import not_null
 from treadline.plans.star import Star
 from treadline.sources.schemas import TIRE_SET
+from treadline.sources.scratch import materialize
 
 # The logarithm of a Weibull shape is searched within this distance from 0, down to double precision.
 _LOG_SHAPE_RANGE = 32.0
@@ -117,6 +119,39 @@ def fit_weibull(lives: DataFrame) -> DataFrame:
     )
 
 
+def expected_claims(star: Star, as_of: date, days: int = 365) -> DataFrame:
+    """Per category, the first claims to expect in the next ``days`` from tire sets without one, and their cost.
+
+    Each tire set's chance follows from its age and its category's Weibull fit; it is null without a fit. A
+    claim is taken to cost what the category's claims have cost on average, the unpaid ones included.
+    """
+    lives = materialize(life_table(star, as_of))
+    payouts = (
+        star["warranty_claims"]
+        .where(F.col("claim_date") <= as_of)
+        .join(star["products"], "product_id")
+        .groupBy(F.col("category").alias("paid_for"))
+        .agg(ratio(money_sum_or_zero("reimbursed_amount"), F.count("*")).alias("avg_payout"))
+    )
+
+    def hazard(days_ahead: int) -> Column:
+        return F.pow((F.col("age_days") + 1 + days_ahead) / F.col("scale_days"), "shape")
+
+    category, claim_free = F.col("category"), F.col("ended") - F.col("failures")
+    fits = fit_weibull(lives).select(category.alias("fitted_for"), "shape", "scale_days")
+    return (
+        lives.join(fits, category.eqNullSafe(F.col("fitted_for")))
+        .groupBy("category")
+        .agg(
+            F.sum(claim_free).alias("claim_free"),
+            F.sum(claim_free * -F.expm1(hazard(0) - hazard(days))).alias("expected_claims"),
+        )
+        .join(payouts, category.eqNullSafe(F.col("paid_for")), "left")
+        .drop("paid_for")
+        .withColumn("expected_cost", F.col("expected_claims") * F.col("avg_payout"))
+    )
+
+
 def _first_purchases(star: Star, through: date) -> DataFrame:
     sales = not_null(star["fact_sales"], *TIRE_SET).where(F.col("order_date") <= through)
     return sales.groupBy(*TIRE_SET).agg(F.min("order_date").alias("start"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from treadline.functions.dates import REPORTING_DATE
 from treadline.functions.stats import sensor_mean
 from treadline.plans.star import Star
+from treadline.sources.schemas import TIRE_SET
 from treadline.warranty import adjusted_rates, correlation, costs, evidence, lifetimes, risk
 
 
@@ -44,18 +46,19 @@ def readings_before_claim(spark: SparkSession, data_dir: str, days: int = 90) ->
     return evidence.sensor_evidence(star["warranty_claims"], star["tire_telemetry"], days)
 
 
-def pressure_claim_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def pressure_claim_correlation(spark: SparkSession, data_dir: str, grain: Sequence[str] = TIRE_SET) -> DataFrame:
     """Whether tire sets that run at lower pressure have more claims."""
     star = Star.at(spark, data_dir)
     factors = {"pressure": sensor_mean("tire_pressure_psi")}
-    return correlation.correlate_with_claims(star["tire_telemetry"], star["warranty_claims"], factors).drop("factor")
+    found = correlation.correlate_with_claims(star["tire_telemetry"], star["warranty_claims"], factors, grain)
+    return found.drop("factor")
 
 
-def claim_factor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_factor_correlation(spark: SparkSession, data_dir: str, grain: Sequence[str] = TIRE_SET) -> DataFrame:
     """Ten driving conditions, ranked by how closely they go with claims."""
     star = Star.at(spark, data_dir)
     factors = correlation.driving_factors()
-    found = correlation.correlate_with_claims(star["tire_telemetry"], star["warranty_claims"], factors)
+    found = correlation.correlate_with_claims(star["tire_telemetry"], star["warranty_claims"], factors, grain)
     return correlation.strongest_first(found)
 
 
@@ -74,6 +77,11 @@ def claim_age_weibull_fit(spark: SparkSession, data_dir: str, as_of: date = REPO
     return lifetimes.fit_weibull(lifetimes.life_table(Star.at(spark, data_dir), as_of))
 
 
+def warranty_reserve(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, days: int = 365) -> DataFrame:
+    """What to set aside for the claims that each category's tires already sold will bring in the coming year."""
+    return lifetimes.expected_claims(Star.at(spark, data_dir), as_of, days)
+
+
 def adjusted_claim_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's claim rate as it would be with average customers."""
     star = Star.at(spark, data_dir)

@@ -16,11 +16,8 @@ from treadline.operators.keyed import not_null
 from treadline.plans.star import Star
 from treadline.sources.schemas import TIRE_SET
 from treadline.sources.scratch import materialize
-from treadline.telemetry.pressure import LOW_PRESSURE_PSI
-from treadline.telemetry.wear import plausible_depth
+from treadline.telemetry.sensors import DEPTH, LOW_PRESSURE_PSI, PRESSURE, plausible_depth, plausible_pressure
 
-# Sensors report faults as pressures outside this range.
-_PLAUSIBLE_PSI = (5, 80)
 _PRODUCT_ATTRIBUTES = ["category", "model_name"]
 _ATTRIBUTE_SLOTS = 256
 _RIDGE_PENALTY = 0.02
@@ -58,11 +55,11 @@ def score_claim_risk(star: Star, cutoff: date) -> DataFrame:
 
 
 def _sensor_features() -> dict[str, Column]:
-    pressure = F.when(F.col("tire_pressure_psi").between(*_PLAUSIBLE_PSI), F.col("tire_pressure_psi"))
+    pressure = F.when(plausible_pressure(), F.col(PRESSURE))
     return {
         "pressure": sensor_mean(pressure),
         "underinflated": ratio(F.count_if(pressure < LOW_PRESSURE_PSI), F.count(pressure)),
-        "depth": sensor_mean(F.when(plausible_depth(), F.col("tread_depth_32nds"))),
+        "depth": sensor_mean(F.when(plausible_depth(), F.col(DEPTH))),
         "speed": sensor_mean("avg_speed_mph"),
         "temperature": sensor_mean("ambient_temp_f"),
         "off_road": share(F.col("road_condition") == "Off-road"),
