@@ -66,10 +66,11 @@ def write_tables(folder: Path, **tables: Rows) -> str:
 
 
 def deliver(folder: Path, name: str, rows: Rows) -> None:
-    """Add one more file to a table that arrives in parts."""
+    """Add one more file to a table that arrives in parts. A running stream sees it only once it is complete."""
     parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), parts / f"part-{len(list(parts.iterdir())):03d}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_incoming")
+    (folder / "_incoming").rename(parts / f"part-{len(list(parts.iterdir())):03d}.parquet")
 
 
 class Stops:

@@ -92,9 +92,9 @@ def test_line_ids_have_no_gaps(demo):
     assert tuples(ids) == [("ITM-0000206075", 206_075)]
 
 
-def test_lines_do_not_depend_on_how_the_orders_are_partitioned(calendar):
-    orders = DemoData(calendar, Volumes(sales_orders=2_000)).build_orders()
-    assert_same_rows(build_order_items(orders.repartition(13)), build_order_items(orders))
+def test_the_lines_equal_those_built_from_the_orders_in_any_order(calendar):
+    data = DemoData(calendar, Volumes(sales_orders=11_000))
+    assert_same_rows(data.build_order_items(), build_order_items(data.build_orders().repartition(13)))
 
 
 def test_ids_widen_with_the_volume(calendar):

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, records, tuples, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, records, tuples, write_tables
 from treadline.sales.queries import category_revenue_for_year
 from treadline.sources.schemas import CALENDAR, CORE_TABLES, STORES
 from treadline.sources.tables import Warehouse
@@ -44,6 +44,14 @@ def test_bad_keys_are_named(spark, rows, problem):
         once_per_key(conform_table(stores, STORES), STORES).collect()
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
+def test_copies_are_folded_with_or_without_a_broadcast(spark, max_broadcast_bytes):
+    stores = frame(spark, "stores", records("store_id region", *[("", None), ("S1", "West")] * 3, ("S2", "West")))
+    folded = once_per_key(stores, STORES, max_broadcast_bytes)
+    assert ("Broadcast" in physical_plan(folded)) == (max_broadcast_bytes > 0)
+    assert_same_rows(folded, stores.distinct())
+
+
 def test_one_bad_table_keeps_all_tables_from_being_replaced(spark, tmp_path):
     data = write_tables(tmp_path / "data", stores=records("store_id region", ("S1", "West"), ("S1", "South")))
     with pytest.raises(Exception, match="differing rows"):

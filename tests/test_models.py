@@ -216,6 +216,17 @@ def test_the_forecast_covers_every_product_and_never_sees_the_future(spark, awkw
     assert_same_rows(unaware.drop("actual_units"), forecast.drop("actual_units"))
 
 
+def test_neither_a_short_history_nor_a_one_off_deal_distorts_the_forecast(spark):
+    units = {"2024-02-15": 10, "2024-03-15": 10, "2024-04-15": 5000, "2024-05-15": 10, "2024-06-15": 10}
+    star = star_of(
+        spark,
+        products=[{"product_id": "P"}],
+        sales_orders=[{"order_id": day, "order_date": day} for day in units],
+        sales_order_items=[{"order_id": day, "product_id": "P", "quantity": sold} for day, sold in units.items()],
+    )
+    assert_same_rows(forecast_demand(star, CUTOFF).select("forecast_units"), [(10.0,)] * 6)
+
+
 def test_recommendations_beat_the_best_sellers(spark, large_dir):
     earlier, later, suggested = defaultdict(set), defaultdict(set), defaultdict(set)
     for customer, product, day in select(

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treadline.functions.text import digits, folded
 from treadline.operators.components import connected_components
 from treadline.sources.scratch import materialize
 
@@ -43,8 +42,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
 
 def _contact_details(customers: DataFrame) -> DataFrame:
     """Email and phone in a comparable form, tagged so that they never equal each other; null if unusable."""
-    email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
-    phone = F.regexp_replace("phone", "[^0-9]", "")
+    email, phone = folded("email"), digits("phone")
     return customers.select(
         "customer_id",
         F.when(email != "", F.concat(F.lit("@"), email)).alias("email"),

@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from treadline.functions.text import digits
 from treadline.operators.keyed import not_null
 from treadline.plans.star import Star
 from treadline.sources.scratch import materialize
@@ -61,7 +62,7 @@ def _popularity_lists(products: DataFrame, owned: DataFrame) -> DataFrame:
     """Every product's ``place`` in two lists: that of its size and that of the whole catalog."""
     buyers = F.col("buyers")
     # "225/50 R17" and "LT225/50R17" fit the same wheel.
-    fitment = F.coalesce(F.regexp_replace("size", "[^0-9]", ""), F.lit(""))
+    fitment = F.coalesce(digits("size"), F.lit(""))
     return (
         products.join(owned.groupBy("product_id").count(), "product_id", "left")
         .select("product_id", fitment.alias("fitment"), (F.zeroifnull("count") + 1).alias("buyers"))

@@ -1 +1 @@
-"""Column expressions for money, dates, identifiers, statistics and strict parsing. None runs Python."""
+"""Column expressions for money, dates, identifiers, text, statistics and strict parsing. None runs Python."""

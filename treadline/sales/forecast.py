@@ -7,16 +7,20 @@ category and the growth from all sales. The sales are read once; the model is fi
 from __future__ import annotations
 
 from datetime import date
+from statistics import median
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treadline.functions.dates import month_number
 from treadline.functions.stats import ratio
+from treadline.functions.text import folded
 from treadline.plans.star import Star
 from treadline.sources.scratch import materialize
 
 _HISTORY_MONTHS = 24
+# A month that sells this many times the usual holds a one-off deal, and nothing is learned from it.
+_ONE_OFF_FACTOR = 4
 # Seasons and growth are drawn toward 1 as if this many more units had been sold without either.
 _NEUTRAL_UNITS = 100
 _LOWEST_GROWTH, _HIGHEST_GROWTH = 0.7, 1.3
@@ -28,9 +32,7 @@ def forecast_demand(star: Star, first_month: date, months: int = 6) -> DataFrame
     Only sales before ``first_month`` are learned from. A product is not expected to sell before its launch,
     and one that is yet to be launched gets the median level of its category.
     """
-    origin = F.lit(first_month.replace(day=1))
-    offset, units = F.col("offset"), F.col("units")
-    is_past = offset < 0
+    origin, offset = F.lit(first_month.replace(day=1)), F.col("offset")
     sold = materialize(
         star["fact_sales"]
         .where(F.col("order_date") >= F.add_months(origin, -_HISTORY_MONTHS))
@@ -38,44 +40,59 @@ def forecast_demand(star: Star, first_month: date, months: int = 6) -> DataFrame
         .groupBy("product_id", (month_number("order_date") - month_number(origin)).alias("offset"))
         .agg(F.zeroifnull(F.sum("quantity")).alias("units"))
     )
-    totals = dict(sold.where(is_past).groupBy("offset").agg(F.sum(units)).collect())
-
-    # The windows below hold the catalog's products, times a fixed number of months.
-    of_product, of_family = Window.partitionBy("family", "product_id"), Window.partitionBy("family")
-    of_season = Window.partitionBy("family", F.pmod(offset, F.lit(12)))
-    month_start = F.add_months(origin, offset)
-    days_launched = F.datediff(F.add_months(month_start, 1), "launch_date")
-    has_sold = offset > F.min(F.when(is_past & (units != 0), offset)).over(of_product)
-    launched = F.greatest(F.least(days_launched / F.dayofmonth(F.last_day(month_start)), F.lit(1.0)), F.lit(0.0))
+    totals = dict(sold.where(offset < 0).groupBy("offset").agg(F.sum("units")).collect())
+    usual = {month: units for month, units in totals.items() if units <= _ONE_OFF_FACTOR * median(totals.values())}
     grid = (
         star["products"]
-        .withColumn("family", F.lower(F.trim("category")))
         .withColumn("offset", F.explode(F.sequence(F.lit(min(totals, default=0)), F.lit(months - 1))))
         .join(sold, ["product_id", "offset"], "left")
-        .fillna({"units": 0})
-        .withColumn("trend", F.pow(_yearly_growth(totals), offset / 12))
-        .withColumn("on_sale", F.when(has_sold, 1.0).otherwise(launched))
+        .withColumns(
+            {
+                "family": folded("category"),
+                "month_start": F.add_months(origin, offset),
+                "units": F.zeroifnull("units"),
+                "is_learned": (offset < 0) & ~offset.isin(list(totals.keys() - usual.keys())),
+                "trend": F.pow(_yearly_growth(usual), offset / 12),
+            }
+        )
     )
 
-    steady = F.when(is_past, units / F.col("trend"))
-    without_season = F.avg(steady).over(of_family) * F.count(steady).over(of_season)
-    season = ratio(F.sum(steady).over(of_season) + _NEUTRAL_UNITS, without_season + _NEUTRAL_UNITS)
-    exposure = F.col("exposure")
-    level = ratio(F.sum(F.when(is_past, units)).over(of_product), F.sum(F.when(is_past, exposure)).over(of_product))
-    forecast = F.coalesce("level", F.median("level").over(of_family)) * exposure
+    # All windows here hold products of the catalog, times a fixed number of months.
+    of_product, of_family = Window.partitionBy("family", "product_id"), Window.partitionBy("family")
+    level = ratio(F.sum(_learned("units")).over(of_product), F.sum(_learned("exposure")).over(of_product))
+    forecast = F.coalesce("level", F.median("level").over(of_family)) * F.col("exposure")
     return (
-        grid.withColumn("exposure", F.col("on_sale") * F.col("trend") * season)
+        grid.withColumn("exposure", _season() * F.col("trend") * _share_on_sale())
         .withColumn("level", level)
-        .where(~is_past)
+        .where(offset >= 0)
         .select(
             "product_id",
-            month_start.alias("month_start"),
-            units.alias("actual_units"),
+            "month_start",
+            F.col("units").alias("actual_units"),
             F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
         )
     )
 
 
+def _learned(column: str) -> Column:
+    return F.when(F.col("is_learned"), F.col(column))
+
+
+def _season() -> Column:
+    """How the family sells in this month of the year, against its average month."""
+    of_family, of_season = Window.partitionBy("family"), Window.partitionBy("family", F.month("month_start"))
+    steady = _learned("units") / F.col("trend")
+    without_season = F.avg(steady).over(of_family) * F.count(steady).over(of_season)
+    return ratio(F.zeroifnull(F.sum(steady).over(of_season)) + _NEUTRAL_UNITS, without_season + _NEUTRAL_UNITS)
+
+
+def _share_on_sale() -> Column:
+    """The part of the month that lies after the product's launch; all of it once the product has sold."""
+    first_sale = F.min(F.when(_learned("units") != 0, F.col("offset"))).over(Window.partitionBy("family", "product_id"))
+    launched = F.datediff(F.add_months("month_start", 1), "launch_date") / F.dayofmonth(F.last_day("month_start"))
+    return F.when(F.col("offset") > first_sale, 1.0).otherwise(F.greatest(F.least(launched, F.lit(1.0)), F.lit(0.0)))
+
+
 def _yearly_growth(totals: dict[int, int]) -> float:
     """Units against those of a year before, over the months that have both. The first may be partial."""
     compared = [offset for offset in totals if offset - 12 in totals and offset - 12 > min(totals)]

@@ -1,7 +1,7 @@
 """A made-up dataset of any size, for demonstrations and load tests.
 
 Every value is a function of its row's number, so the rows are the same on every run and under any
-partitioning, and all foreign keys resolve.
+partitioning, no table needs a shuffle, and all foreign keys resolve.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from treadline.functions.dates import midnight
 from treadline.functions.ids import cycle, padded
 from treadline.functions.money import ORDER_AMOUNTS
+from treadline.functions.text import folded
 from treadline.sources.schemas import CORE_TABLES, FOREIGN_KEYS, ROAD_CONDITIONS, WHEEL_LOCATIONS
 from treadline.warehouse.load import conform_table
-from treadline.warehouse.order_lines import build_order_items
+from treadline.warehouse.order_lines import MOST_LINES, draw_lines
 
 # The labels that generated rows cycle through.
 CATEGORIES = ("All-Season", "Performance", "Winter", "Off-Road")
@@ -36,6 +38,9 @@ RESOLUTIONS = ("Approved", "Denied", "Approved", "Partial credit", "Denied")
 # Dollars added to the list price by category.
 CATEGORY_PREMIUMS = {"Performance": 60, "Off-Road": 40, "Winter": 30}
 
+# Orders whose number is a multiple of the first are refunded; of the others, multiples of the second are cancelled.
+REFUND_EVERY, CANCEL_EVERY = 97, 53
+
 # Each table's id prefix and its least number of digits.
 ID_FORMATS = {
     "products": ("PRD-", 4),
@@ -47,7 +52,7 @@ ID_FORMATS = {
     "warranty_claims": ("CLM-", 8),
 }
 
-_SMALLEST_TASK, _LARGEST_TASK = 50_000, 5_000_000
+_SMALLEST_TASK, _LARGEST_TASK = 25_000, 5_000_000
 
 
 @dataclass(frozen=True)
@@ -82,14 +87,13 @@ class DemoData:
 
     def tables(self) -> dict[str, DataFrame]:
         """All nine core tables, with the orders not yet priced."""
-        orders = self.build_orders()
         return {
             "calendar": self._calendar,
             "products": self.build_products(),
             "customers": self.build_customers(),
             "stores": self.build_stores(),
-            "sales_orders": orders,
-            "sales_order_items": build_order_items(orders, max(self._volumes.products, 1)),
+            "sales_orders": self.build_orders(),
+            "sales_order_items": self.build_order_items(),
             "tire_telemetry": self.build_telemetry(),
             "warranty_claims": self.build_warranty_claims(),
             "service_events": self.build_service_events(),
@@ -115,7 +119,7 @@ class DemoData:
             "customers",
             first_name=padded("First", n, 1),
             last_name=padded("Last", n, 1),
-            email=F.concat(F.lower(self._id("customers", n)), F.lit("@example.com")),
+            email=F.concat(folded(self._id("customers", n)), F.lit("@example.com")),
             phone=padded("555-", _ramp(1000, 9000), 4),
             loyalty_tier=_by_divisor({5: "Gold", 3: "Silver"}, otherwise="Bronze"),
             segment=cycle(n, SEGMENTS),
@@ -141,8 +145,17 @@ class DemoData:
             order_date=_day_ramp(self._first_day, self._days),
             **dict.fromkeys(ORDER_AMOUNTS, F.lit(0)),
             payment_method=cycle(F.col("n"), PAYMENT_METHODS),
-            status=_by_divisor({97: "Refunded", 53: "Cancelled"}, otherwise="Completed"),
+            status=_by_divisor({REFUND_EVERY: "Refunded", CANCEL_EVERY: "Cancelled"}, otherwise="Completed"),
+        )
+
+    def build_order_items(self) -> DataFrame:
+        n = F.col("n")
+        orders = row_series(self._calendar.sparkSession, self._volumes.sales_orders).select(
+            self._id("sales_orders", n).alias("order_id"),
+            _lines_of_first(n - 1).alias("lines_before"),
+            _lines_of_first(n).alias("lines_through"),
         )
+        return draw_lines(orders, max(self._volumes.products, 1))
 
     def build_telemetry(self) -> DataFrame:
         n, age = F.col("n"), _ramp(0, 10)
@@ -193,6 +206,17 @@ class DemoData:
         return padded(prefix, number, max(digits, len(str(getattr(self._volumes, table)))))
 
 
+def _lines_of_first(orders: Column) -> Column:
+    """How many lines the first ``orders`` orders have. Line counts repeat, so this needs no running sum."""
+
+    def lines_of_every(step: int) -> Column:
+        *partial_sums, full_cycle = accumulate((1 + k * step % MOST_LINES for k in range(1, MOST_LINES + 1)), initial=0)
+        full_cycles = F.call_function("div", orders, F.lit(step * MOST_LINES))
+        return full_cycles * full_cycle + cycle(F.call_function("div", orders, F.lit(step)), partial_sums)
+
+    return lines_of_every(1) - lines_of_every(CANCEL_EVERY) + lines_of_every(CANCEL_EVERY * REFUND_EVERY)
+
+
 def _ramp(lowest: int, length: int) -> Column:
     """Rises by one per row from ``lowest`` and starts again after ``length`` values."""
     return (lowest + F.col("n") % length).cast("int")

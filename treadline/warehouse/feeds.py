@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from treadline.operators.keyed import union_all
 from treadline.sources.customer_feed import parse_customer_records
 from treadline.sources.schemas import CUSTOMER_FEED, CUSTOMERS, TELEMETRY_LINES, TIRE_TELEMETRY, TableSchema
-from treadline.sources.scratch import cached
+from treadline.sources.scratch import cached, staged
 from treadline.sources.sensor_lines import parse_sensor_lines
 from treadline.sources.tables import Warehouse
 from treadline.warehouse.merging import newer_than_stored
@@ -25,7 +25,7 @@ REJECTED_SENSOR_LINES = TableSchema("rejected_sensor_lines", {**TELEMETRY_LINES.
 
 def load_customer_records(warehouse: Warehouse, feed: DataFrame) -> None:
     """Store each record of the feed once, typed or quarantined."""
-    with cached(parse_customer_records(feed.distinct())) as records:
+    with staged(parse_customer_records(feed.distinct()), warehouse.spark) as records:
         warehouse.table(REJECTED_CUSTOMER_RECORDS).insert_missing(records.where("reason IS NOT NULL"))
         warehouse.table(CUSTOMER_RECORDS).insert_missing(records.where("reason IS NULL"))
 

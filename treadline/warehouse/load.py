@@ -11,10 +11,14 @@ from treadline.functions.money import STANDARD_PRICES, PriceRules, money_sum
 from treadline.operators.keyed import union_all
 from treadline.session import concurrently
 from treadline.sources.schemas import CORE_TABLES, SALES_ORDER_ITEMS, SALES_ORDERS, TableSchema
+from treadline.sources.scratch import materialize
 from treadline.sources.stored import Commit
 from treadline.sources.tables import Tables, Warehouse
 from treadline.warehouse.pricing import apply_order_totals
 
+# What a row takes in a broadcast besides its values.
+_BYTES_PER_ROW = 32
+
 # The amount by which each money table is reconciled with its source.
 _CONTROL_AMOUNTS = {
     "sales_orders": "total",
@@ -44,11 +48,24 @@ def conform_table(rows: DataFrame, schema: TableSchema, by_position: bool = Fals
     return rows.select(columns)
 
 
-def once_per_key(rows: DataFrame, schema: TableSchema) -> DataFrame:
+def once_per_key(rows: DataFrame, schema: TableSchema, max_broadcast_bytes: int = 32 * 1024 * 1024) -> DataFrame:
     """Identical rows once. Computing the result fails if rows with one key differ.
 
-    A key's rows are all alike exactly if the least equals the greatest, so one shuffle both folds and checks.
+    At first only the keys are shuffled. If the repeated ones are few enough to broadcast, all other rows pass
+    without a shuffle and so keep their order, by which later scans skip files.
     """
+    repeated = materialize(rows.groupBy(schema.key).count().where("count > 1").select(schema.key))
+    size = repeated.agg(F.sum(F.octet_length(F.concat_ws("", *schema.key)) + _BYTES_PER_ROW)).first()[0]
+    if size is None:
+        return rows
+    if size > max_broadcast_bytes:
+        return _fold_copies(rows, schema)
+    singles, copies = (rows.join(F.broadcast(repeated), schema.key, how) for how in ("left_anti", "left_semi"))
+    return singles.unionByName(_fold_copies(copies, schema))
+
+
+def _fold_copies(rows: DataFrame, schema: TableSchema) -> DataFrame:
+    """A key's rows are all alike exactly if the least equals the greatest, so one shuffle both folds and checks."""
     values = F.struct(*schema.values)
     extremes = rows.groupBy(schema.key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
     problem = F.concat_ws(" ", F.lit(f"{schema.name} has differing rows with the key"), *schema.key)

@@ -9,6 +9,8 @@ from treadline.functions.ids import padded, stable_hash
 from treadline.operators.ordered import ordered, row_number, running_sum
 from treadline.sources.schemas import MONEY
 
+MOST_LINES = 6
+
 
 def number_order_lines(lines: DataFrame) -> DataFrame:
     """Each line's ``line_no`` in its order and ``line_serial`` in the table; lines without order come last."""
@@ -21,26 +23,30 @@ def number_order_lines(lines: DataFrame) -> DataFrame:
 def build_order_items(orders: DataFrame, products: int = 40) -> DataFrame:
     """One to six lines for each order that isn't cancelled, with consecutive ids across the whole table.
 
-    An order's place in id order decides how many lines it gets, and a hash of its id decides their product,
-    quantity and price, so the same orders always give the same lines.
+    An order's place in id order decides how many lines it gets, so the same orders always give the same lines.
     """
-    line_count = F.when(F.col("status") == "Cancelled", 0).otherwise(1 + F.col("place") % 6).cast("int")
+    line_count = F.when(F.col("status") == "Cancelled", 0).otherwise(1 + F.col("place") % MOST_LINES)
     numbered = (
         ordered(orders.select("order_id", "status"), key=[], order=["order_id"])
         .scan(place=row_number())
-        .scan(last_serial=running_sum(line_count))
-    )
-    slots = numbered.rows.select(
-        "order_id",
-        (F.col("last_serial") - line_count + 1).alias("first_serial"),
-        F.posexplode(F.array_repeat(F.lit(0), line_count)).alias("slot", "filler"),
+        .scan(lines_through=running_sum(line_count))
     )
+    return draw_lines(numbered.rows.withColumn("lines_before", F.col("lines_through") - line_count), products)
+
+
+def draw_lines(orders: DataFrame, products: int) -> DataFrame:
+    """Each order's lines, numbered from ``lines_before`` + 1 to ``lines_through``.
+
+    Hashes of the order's id and the line's slot in it decide the product, the quantity and the price.
+    """
+    line_count = (F.col("lines_through") - F.col("lines_before")).cast("int")
+    slots = orders.select("*", F.posexplode(F.array_repeat(F.lit(0), line_count)).alias("slot", "filler"))
 
     def draw(separator: str, lowest: int, choices: int) -> Column:
         return lowest + stable_hash(F.concat_ws(separator, "order_id", F.col("slot").cast("string"))) % choices
 
     lines = slots.select(
-        padded("ITM-", F.col("first_serial") + F.col("slot"), 10).alias("order_item_id"),
+        padded("ITM-", F.col("lines_before") + F.col("slot") + 1, 10).alias("order_item_id"),
         "order_id",
         padded("PRD-", draw("-", 1, products), max(4, len(str(products)))).alias("product_id"),
         draw("-q-", 1, 4).cast("int").alias("quantity"),

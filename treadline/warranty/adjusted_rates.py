@@ -52,7 +52,7 @@ def _solve_with_vector(tire_sets: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.sum("claim_count").alias("claims"), F.collect_list(F.struct("slot", "expected")).alias("bought"))
     )
-    with cached(customers.drop("customer_id")) as customers:
+    with cached(materialize(customers.drop("customer_id"))) as customers:
 
         def improve(log_factors: np.ndarray) -> np.ndarray:
             factors = _as_array(np.exp(log_factors))
