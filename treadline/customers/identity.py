@@ -16,24 +16,22 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     The graph's nodes are the contact details that several accounts use, and an account that uses two of them
     is an edge. So accounts are never paired, and an address shared by millions is still a single node.
     """
-    accounts = _contact_details(customers)
-    uses = accounts.select(F.explode(F.array_compact(F.array("email", "phone"))).alias("node"))
+    accounts = materialize(_contact_details(customers))
+    uses = accounts.select(F.explode(F.array("email", "phone")).alias("node")).where("node IS NOT NULL")
     shared = materialize(uses.groupBy("node").count().where("count > 1").select("node"))
-    linked = (
+    linked = materialize(
         accounts.join(shared.toDF("a"), F.col("email") == F.col("a"), "left")
         .join(shared.toDF("b"), F.col("phone") == F.col("b"), "left")
         .where("a IS NOT NULL OR b IS NOT NULL")
+        .select("customer_id", "a", "b")
     )
-    linked = materialize(linked.select("customer_id", "a", "b"))
     members = (
         linked.select("customer_id", F.coalesce("a", "b").alias("node"))
         .join(connected_components(linked.select("a", "b")), "node", "left")
         .select("customer_id", F.coalesce("component", "node").alias("component"))
     )
-    groups = members.groupBy("component").agg(
-        F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return customers.join(members.join(materialize(groups), "component"), "customer_id", "left").select(
+    groups = members.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))
+    return accounts.join(members.join(materialize(groups), "component"), "customer_id", "left").select(
         "customer_id",
         F.coalesce("group_id", "customer_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

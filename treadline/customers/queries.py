@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treadline.customers import identity, recommendations, value
 from treadline.plans.star import Star
+from treadline.sources.tables import Tables
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accounts are the same buyer, going by shared emails and phones."""
-    return identity.identity_groups(Star.at(spark, data_dir)["customers"])
+    return identity.identity_groups(Tables(spark, data_dir).spread("customers"))
 
 
 def product_recommendations(

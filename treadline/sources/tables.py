@@ -52,6 +52,12 @@ class Tables(Mapping[str, DataFrame]):
             rows = self._stored(name).read()
         return rows.where(F.col(schema.day).between(first, last)).select(schema.columns)
 
+    def spread(self, name: str) -> DataFrame:
+        """A table whose rows are costly to parse, dealt out over the cluster if it has fewer files than cores."""
+        rows = self[name]
+        has_few_files = len(rows.inputFiles()) < self.spark.sparkContext.defaultParallelism
+        return rows.hint("rebalance") if has_few_files else rows
+
     def as_delivered(self, name: str) -> DataFrame:
         """A table with the columns and types that its files really have, for checking before a load."""
         return self.spark.read.parquet(self._plain_path(name)) if self._is_plain(name) else self[name]

@@ -1,6 +1,7 @@
 """Loading the raw feeds: sound records go to typed tables, the others to a quarantine with their reason.
 
-Every write skips what its table already holds, so a load can be repeated or restarted at any point.
+A feed is parsed once, into a staging table. Every write skips what its table already holds, so a load can be
+repeated or restarted at any point.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from treadline.operators.keyed import union_all
 from treadline.sources.customer_feed import parse_customer_records
 from treadline.sources.schemas import CUSTOMER_FEED, CUSTOMERS, TELEMETRY_LINES, TIRE_TELEMETRY, TableSchema
-from treadline.sources.scratch import cached, staged
+from treadline.sources.scratch import staged
 from treadline.sources.sensor_lines import parse_sensor_lines
 from treadline.sources.tables import Warehouse
 from treadline.warehouse.merging import newer_than_stored
@@ -36,7 +37,7 @@ def merge_customer_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     A changed row's ``action`` says whether it was ``inserted`` or ``updated`` since the last full load.
     """
     customers = warehouse.table(CUSTOMERS)
-    with cached(parse_customer_records(feed)) as records:
+    with staged(parse_customer_records(feed), warehouse.spark) as records:
         rejected = records.where("reason IS NOT NULL").select(REJECTED_CUSTOMER_RECORDS.columns)
         warehouse.table(REJECTED_CUSTOMER_RECORDS).insert_missing(rejected.distinct())
         sound = records.where("reason IS NULL").select(CUSTOMER_RECORDS.columns)
@@ -48,7 +49,7 @@ def merge_customer_feed(warehouse: Warehouse, feed: DataFrame) -> None:
 def load_sensor_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Add the first sound line of each new reading to the stored readings, and quarantine all other lines."""
     readings = warehouse.table(TIRE_TELEMETRY)
-    with cached(parse_sensor_lines(lines)) as parsed:
+    with staged(parse_sensor_lines(lines), warehouse.spark) as parsed:
         first_line = F.min(F.struct("line_id", *TIRE_TELEMETRY.values)).alias("first_line")
         firsts = parsed.where("reason IS NULL").groupBy("telemetry_id").agg(first_line)
         readings.insert_missing(firsts.select("telemetry_id", "first_line.*"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from treadline.functions.money import ORDER_AMOUNTS
 from treadline.plans.sales_model import METRIC_TYPES, SALES_MODEL
 from treadline.plans.star import Star, publish_views
+from treadline.session import concurrently
 from treadline.sources.schemas import (
     CALENDAR,
     CUSTOMERS,
@@ -115,7 +117,7 @@ def order_items_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 def order_totals_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the line changes, reprice only the orders they touch, and return those orders."""
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    lines, orders = warehouse.seeded(SALES_ORDER_ITEMS, source), warehouse.seeded(SALES_ORDERS, source)
+    lines, orders = concurrently(spark, partial(warehouse.seeded, source=source), [SALES_ORDER_ITEMS, SALES_ORDERS])
     line_changes.merge_line_changes(lines, source["order_item_changes"])
     line_changes.reprice_changed_orders(orders, lines, unpriced=source["sales_orders"])
     return orders.read().where("line_count IS NOT NULL").select("order_id", "line_count", *ORDER_AMOUNTS)
@@ -144,14 +146,14 @@ def customers_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """Merge the customer feed into the stored customers; each was inserted, updated or kept."""
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     customers = warehouse.seeded(CUSTOMERS, source)
-    feeds.merge_customer_feed(warehouse, source["customer_feed"])
+    feeds.merge_customer_feed(warehouse, source.spread("customer_feed"))
     return customers.read().select(*CUSTOMERS.columns, "action").fillna({"action": "kept"})
 
 
 def telemetry_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load uploaded sensor lines into the stored readings, once per reading, and list each line's outcome."""
     warehouse = Warehouse(spark, output_dir)
-    feeds.load_sensor_lines(warehouse, Tables(spark, data_dir)["telemetry_lines"])
+    feeds.load_sensor_lines(warehouse, Tables(spark, data_dir).spread("telemetry_lines"))
     accepted = warehouse.table(TIRE_TELEMETRY).read()
     rejected = warehouse.table(feeds.REJECTED_SENSOR_LINES).read()
     return feeds.outcomes(accepted, rejected, "line_id", TIRE_TELEMETRY)
