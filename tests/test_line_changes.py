@@ -7,10 +7,18 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_tables import calendar
-from tests.support import assert_same_rows, deliver, records
+from tests.support import assert_same_rows, deliver, physical_plan, records
+from treadline.plans.star import Star
+from treadline.sales.queries import category_revenue_for_year
 from treadline.sources.schemas import SALES_ORDER_ITEMS, SALES_ORDERS
 from treadline.sources.tables import Warehouse
-from treadline.warehouse.queries import monthly_sales_incremental, order_totals_incremental, warehouse_full_refresh
+from treadline.warehouse.queries import (
+    fact_sales_store,
+    monthly_sales_incremental,
+    order_items_merge,
+    order_totals_incremental,
+    warehouse_full_refresh,
+)
 
 CHANGE = "change_id changed_ts change_type order_item_id order_id product_id line_total"
 FIRST_DELIVERY = records(
@@ -80,3 +88,18 @@ def test_monthly_sales_start_over_after_a_full_load(spark, tmp_path, data):
     deliver(data, "sales_order_items", late)
     warehouse_full_refresh(spark, str(data), output)
     assert_same_rows(restated(), [(1, 25, 0), (2, 50, 80), (3, 75, 75)])
+
+
+def test_reports_read_the_stored_sales_fact_only_while_it_is_current(spark, tmp_path, data):
+    output = str(tmp_path / "output")
+    warehouse_full_refresh(spark, str(data), output)
+    fact_sales_store(spark, str(data), output, by_day=True)
+    report = category_revenue_for_year(spark, output).select("month", "sales_revenue")
+    assert "order_id" not in physical_plan(report)
+    assert "PartitionFilters: [isnotnull(order_date" in physical_plan(report)
+    assert_same_rows(report, [(1, 25), (2, 50), (3, 70)])
+    star = Star.at(spark, output)
+    assert star.over(sales_orders=star["sales_orders"].limit(0))["fact_sales"].isEmpty()
+
+    order_items_merge(spark, str(data), output)
+    assert_same_rows(category_revenue_for_year(spark, output).select("month", "sales_revenue"), [(2, 80), (3, 70)])

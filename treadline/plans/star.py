@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from treadline.operators.keyed import union_all
 from treadline.session import concurrently
-from treadline.sources.schemas import CORE_TABLES, TIRE_TELEMETRY, TableSchema
-from treadline.sources.tables import Tables
+from treadline.sources.sales_fact import current_sales_fact
+from treadline.sources.schemas import CORE_TABLES, FACT_TELEMETRY
+from treadline.sources.tables import Tables, Warehouse
 
 # Views that give a core table its name in the star.
 _RENAMED = {
@@ -29,10 +30,6 @@ _RENAMED = {
     "fact_service": "service_events",
 }
 
-_READING_TYPES = list(TIRE_TELEMETRY.types.items())
-_READING_TYPES.insert(TIRE_TELEMETRY.columns.index("reading_ts") + 1, ("reading_date", "date"))
-FACT_TELEMETRY = TableSchema("fact_telemetry", dict(_READING_TYPES), day="reading_date")
-
 _DIMENSIONS_AND_FACTS = {
     **{view: f"SELECT * FROM {{{table}}}" for view, table in _RENAMED.items()},
     "fact_telemetry": f"""
@@ -109,19 +106,24 @@ _PARTS = {
 
 
 class Star:
-    """The star's relations and the tables below them as lazy DataFrames, by name."""
+    """The star's relations and the tables below them as lazy DataFrames, by name.
+
+    ``stored_sales`` is a copy of the sales fact of these tables, to read instead of joining them.
+    """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Mapping[str, DataFrame], stored_sales: DataFrame | None = None):
         self._tables = tables
+        self._stored_sales = stored_sales
         self._built: dict[str, DataFrame] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Star:
-        return cls(Tables(spark, data_dir))
+        return cls(Tables(spark, data_dir), current_sales_fact(Warehouse(spark, data_dir)))
 
     def over(self, **stand_ins: DataFrame) -> Star:
         """The same star with some tables or relations replaced, by a stream or by changed rows for example."""
-        return Star(ChainMap(stand_ins, self._tables))
+        same_sales = stand_ins.keys().isdisjoint(_inputs(VIEWS["fact_sales"]))
+        return Star(ChainMap(stand_ins, self._tables), self._stored_sales if same_sales else None)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._built:
@@ -131,6 +133,8 @@ class Star:
     def _build(self, name: str) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
+        if name == "fact_sales" and self._stored_sales is not None:
+            return self._stored_sales
         if name in _RENAMED:
             return self[_RENAMED[name]]
         text = VIEWS[name] if name in VIEWS else _PARTS[name]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from treadline.functions.money import money_or_zero, money_sum_or_zero
 from treadline.functions.stats import ratio
-from treadline.operators.keyed import union_all, within_range_of
+from treadline.operators.keyed import union_all
 from treadline.plans.sales_model import SALES_MODEL
 from treadline.plans.star import Star
 from treadline.sources.schemas import MONEY_TOTAL
@@ -146,10 +146,11 @@ def trailing_region_metrics(star: Star, days: int = 28) -> DataFrame:
 
 
 def _during(star: Star, condition: Column) -> Star:
-    """The star of the orders on the calendar days that meet ``condition``.
+    """The star of the sales on the calendar days that meet ``condition``.
 
-    Other orders are dropped at the scan, before they are shuffled to meet their lines.
+    The range of these days reaches the scan, so other orders are dropped before they are shuffled.
     """
     days = star["calendar"].where(condition).select(F.col("date_key").alias("order_date"))
-    orders = within_range_of(star["sales_orders"], days, "order_date").join(days, "order_date", "left_semi")
-    return star.over(sales_orders=orders)
+    in_range = F.col("order_date").between(*days.agg(F.min("order_date"), F.max("order_date")).first())
+    facts = ("fact_sales", "order_sales")
+    return star.over(**{name: star[name].where(in_range).join(days, "order_date", "left_semi") for name in facts})

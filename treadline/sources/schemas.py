@@ -226,6 +226,29 @@ CORE_TABLES = {
 FEEDS = {schema.name: schema for schema in (ORDER_ITEM_CHANGES, CUSTOMER_FEED, TELEMETRY_LINES)}
 DECLARED_TABLES = {**CORE_TABLES, **FEEDS}
 
+# The two facts of the star whose columns differ from their tables'.
+FACT_SALES = TableSchema(
+    "fact_sales",
+    {
+        "order_item_id": "string",
+        "order_id": "string",
+        "customer_id": "string",
+        "store_id": "string",
+        "order_date": "date",
+        "product_id": "string",
+        "quantity": "int",
+        "unit_price": MONEY,
+        "line_total": MONEY,
+        "order_total": MONEY,
+        "status": "string",
+        "payment_method": "string",
+    },
+    day="order_date",
+)
+_READING_TYPES = list(TIRE_TELEMETRY.types.items())
+_READING_TYPES.insert(TIRE_TELEMETRY.columns.index("reading_ts") + 1, ("reading_date", "date"))
+FACT_TELEMETRY = TableSchema("fact_telemetry", dict(_READING_TYPES), day="reading_date")
+
 # The values of a reading's road_condition and location.
 ROAD_CONDITIONS = ("Dry", "Wet", "Snow", "Ice", "Off-road")
 WHEEL_LOCATIONS = ("front_left", "front_right", "rear_left", "rear_right")

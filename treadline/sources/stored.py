@@ -92,6 +92,10 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self.history())
 
+    def version(self) -> int:
+        """The number of writes that the table has had."""
+        return max((commit.version for commit in self.history()), default=0)
+
     def progress(self, job: str) -> int | None:
         """The furthest source position that ``job`` has written into the table."""
         marks = [commit.mark for commit in self.history() if commit.mark]
@@ -156,7 +160,7 @@ class StoredTable:
         return self._write(rows, _LOAD, None)
 
     def commit(self, staged: Commit) -> None:
-        if staged.version != self._next_version():
+        if staged.version != self.version() + 1:
             raise RuntimeError(f"{self.path} was changed by another writer")
         files.create_marker(self.spark, files.join(self._markers, staged.name))
         for view, path in list(_FOLLOWERS.get(self.spark, {}).items()):
@@ -205,7 +209,7 @@ class StoredTable:
         missing = [name for name in self.schema.columns if name not in values]
         if missing:
             raise ValueError(f"rows for {self.schema.name} lack the columns {missing}")
-        commit = Commit(self._next_version(), kind, self._is_by_day(kind), uuid.uuid4().hex[:8], mark)
+        commit = Commit(self.version() + 1, kind, self._is_by_day(kind), uuid.uuid4().hex[:8], mark)
         values.update(self.schema.derived)
         if kind == _UPSERT:
             values[_VERSION] = str(commit.version)
@@ -226,9 +230,6 @@ class StoredTable:
             return self._by_day
         return bool(history) and history[0].by_day
 
-    def _next_version(self) -> int:
-        return max((commit.version for commit in self.history()), default=0) + 1
-
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of writes that all have the same layout."""
         if not commits:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treadline.functions.money import ORDER_AMOUNTS
-from treadline.plans.star import FACT_TELEMETRY, Star
-from treadline.sources.schemas import SALES_ORDERS, TIRE_SET
+from treadline.plans.star import Star
+from treadline.sources.schemas import FACT_TELEMETRY, SALES_ORDERS, TIRE_SET
 from treadline.sources.tables import Tables, Warehouse
 from treadline.streaming import orders, readings, trips
 

@@ -11,8 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from treadline.functions.dates import date_of, midnight
 from treadline.functions.stats import latest_value
 from treadline.operators.keyed import not_null
-from treadline.plans.star import FACT_TELEMETRY, Star
-from treadline.sources.schemas import READING_ORDER, SENSOR_VALUE, TIRE_SET, TIRE_TELEMETRY, WHEEL, TableSchema
+from treadline.plans.star import Star
+from treadline.sources.schemas import (
+    FACT_TELEMETRY,
+    READING_ORDER,
+    SENSOR_VALUE,
+    TIRE_SET,
+    TIRE_TELEMETRY,
+    WHEEL,
+    TableSchema,
+)
 from treadline.sources.stored import Mark
 from treadline.sources.tables import Warehouse
 from treadline.streaming.batches import combined_with_stored, start_stream

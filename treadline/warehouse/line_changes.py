@@ -53,7 +53,7 @@ def reprice_changed_orders(
 
     ``unpriced`` are the headers as they were entered; an order that lost all its lines goes back to these.
     """
-    done, latest = orders.progress(_REPRICING) or 0, lines.history()[-1].version
+    done, latest = orders.progress(_REPRICING) or 0, lines.version()
     if done == latest:
         return
     touched = materialize(_signed_lines(lines.upserted(after=done, through=latest)).select("order_id").distinct())
@@ -65,10 +65,10 @@ def reprice_changed_orders(
 def restate_monthly_sales(monthly: StoredTable, lines: StoredTable, star: Star) -> None:
     """Bring the stored monthly revenue up to date by taking out old versions of lines and adding new ones.
 
-    All lines are read only once, after each full load. ``star`` supplies orders, products and calendar.
+    All lines are read only once, after each full load. ``star`` supplies orders, products and calendar;
+    changes to those reach the figures with the next full load.
     """
-    history = lines.history()
-    loaded, latest = history[0].version, history[-1].version
+    loaded, latest = lines.history()[0].version, lines.version()
     done = monthly.progress(_RESTATING) or 0
     if done < loaded:
         totals = _monthly_totals(lines.read(loaded).withColumn("sign", F.lit(1)), star)

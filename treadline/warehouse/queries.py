@@ -18,6 +18,7 @@ from treadline.functions.money import ORDER_AMOUNTS
 from treadline.plans.sales_model import METRIC_TYPES, SALES_MODEL
 from treadline.plans.star import Star, publish_views
 from treadline.session import concurrently
+from treadline.sources.sales_fact import current_sales_fact, store_sales_fact
 from treadline.sources.schemas import (
     CALENDAR,
     CUSTOMERS,
@@ -26,6 +27,7 @@ from treadline.sources.schemas import (
     SALES_ORDERS,
     TIRE_TELEMETRY,
 )
+from treadline.sources.stored import StoredTable
 from treadline.sources.tables import Tables, Warehouse
 from treadline.warehouse import feeds, line_changes
 from treadline.warehouse.calendar_days import days_in_use
@@ -94,6 +96,16 @@ def order_totals_update(spark: SparkSession, data_dir: str, output_dir: str | No
     return orders.read_declared()
 
 
+def fact_sales_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
+) -> DataFrame:
+    """Store the lines joined to their headers; reports on the warehouse read this until either table changes."""
+    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
+    _stored_lines_and_orders(warehouse, source)
+    store_sales_fact(warehouse, Star(warehouse)["fact_sales"])
+    return current_sales_fact(warehouse)
+
+
 def order_lines_expand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored order lines by made-up, repeatable lines for the given headers."""
     lines = Warehouse(spark, output_dir).table(SALES_ORDER_ITEMS)
@@ -117,7 +129,7 @@ def order_items_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 def order_totals_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the line changes, reprice only the orders they touch, and return those orders."""
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    lines, orders = concurrently(spark, partial(warehouse.seeded, source=source), [SALES_ORDER_ITEMS, SALES_ORDERS])
+    lines, orders = _stored_lines_and_orders(warehouse, source)
     line_changes.merge_line_changes(lines, source["order_item_changes"])
     line_changes.reprice_changed_orders(orders, lines, unpriced=source["sales_orders"])
     return orders.read().where("line_count IS NOT NULL").select("order_id", "line_count", *ORDER_AMOUNTS)
@@ -157,3 +169,7 @@ def telemetry_files_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     accepted = warehouse.table(TIRE_TELEMETRY).read()
     rejected = warehouse.table(feeds.REJECTED_SENSOR_LINES).read()
     return feeds.outcomes(accepted, rejected, "line_id", TIRE_TELEMETRY)
+
+
+def _stored_lines_and_orders(warehouse: Warehouse, source: Tables) -> list[StoredTable]:
+    return concurrently(warehouse.spark, partial(warehouse.seeded, source=source), [SALES_ORDER_ITEMS, SALES_ORDERS])
