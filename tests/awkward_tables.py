@@ -1,7 +1,7 @@
 """Made-up tables that are as awkward as their keys allow.
 
 Every column but the keys has nulls; labels differ only in case, spaces or Unicode form; times tie, and some
-fall into a daylight saving gap; references dangle; and one order, one wheel and one repeated reading each hold
+fall into a daylight saving gap; foreign keys dangle; and one order, one wheel and one repeated reading each hold
 a large part of their table. All names, addresses and damaged records here are invented for the tests.
 """
 
@@ -15,7 +15,7 @@ from decimal import Decimal
 from treadline.sources.schemas import ROAD_CONDITIONS, TIRE_TELEMETRY, WHEEL_LOCATIONS
 
 # These sort differently by code point, by UTF-16 unit and by any locale.
-_ODD_IDS = ["", " ", "a", "A", "a ", "é", "é", "～", "\U0001f697"]
+_ODD_IDS = ["", " ", "a", "A", "a ", "\u00e9", "e\u0301", "\uff5e", "\U0001f697"]
 _BOUNDARY_DAYS = [date(2024, 1, 1), date(2024, 1, 2), date(2024, 2, 29), date(2024, 7, 1), date(2024, 12, 31)]
 _BURST_STARTS = [
     datetime(1969, 12, 31, 22),
@@ -86,7 +86,7 @@ class _Draw(random.Random):
         return self.sample(rows, len(rows))
 
     def key_of(self, keys: list[str]) -> str:
-        """The first key is hot, the second and third are never used, and some references dangle."""
+        """The first key is hot, the second and third are never used, and some values match no key."""
         return keys[0] if self.random() < 0.35 else self.choice([*keys[3:], "unknown", "Unknown"])
 
     def tire_set(self) -> dict:

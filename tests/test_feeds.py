@@ -54,7 +54,8 @@ def test_damaged_text_is_malformed_exactly_if_it_is_no_json_object(spark):
         text = '{"customer_id": "C1", "tags": ["a", -1.5e3, true], "more": {"x": null}, "email": "\\u00e9"}'
         for _ in range(draw.randint(1, 2)):
             at = draw.randrange(len(text) + 1)
-            text = text[:at] + draw.choice(["", "\\x", *"{}[]:,\"'\\/ \n\t\x000+.e﻿"]) + text[at + draw.randrange(3) :]
+            noise = draw.choice(["", "\\x", *"{}[]:,\"'\\/ 0+.e\n\t\x00\ufeff"])
+            text = text[:at] + noise + text[at + draw.randrange(3) :]
         damaged.add(text)
     reasons = tuples(parse(spark, damaged).select("payload", "reason"))
     assert [text for text, reason in reasons if (reason == "malformed") == is_object(text)] == []

@@ -17,6 +17,7 @@ from treadline.warehouse.queries import (
     monthly_sales_incremental,
     order_items_merge,
     order_totals_incremental,
+    order_totals_update,
     warehouse_full_refresh,
 )
 
@@ -76,6 +77,9 @@ def test_only_touched_orders_are_repriced(spark, tmp_path, data, stops):
     for schema in (SALES_ORDERS, SALES_ORDER_ITEMS):
         assert [commit.kind for commit in warehouse.table(schema).history()] == ["load", "upsert", "upsert"]
 
+    fully_repriced = order_totals_update(spark, str(data), str(output)).where("order_id != 'untouched'")
+    assert_same_rows(fully_repriced.select("order_id", "total"), touched.drop("line_count"))
+
 
 def test_monthly_sales_start_over_after_a_full_load(spark, tmp_path, data):
     output = str(tmp_path / "output")

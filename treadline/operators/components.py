@@ -2,13 +2,14 @@
 
 In each pass every task links up the edges that it happens to hold, and every node merges into the one that
 draws the lowest hash among those it was linked to. The graph shrinks by at least a constant factor per pass, so
-chains of any length take a logarithmic number of passes at most. A task holds one input split of edges; no step
-gathers a node's neighbors or a component.
+chains of any length take a logarithmic number of passes at most. A task takes a bounded number of edges at a time,
+and no step gathers a node's neighbors or a component.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from treadline.sources.scratch import materialize
 
+# A million edges, at Spark's default size of an Arrow batch.
+_BATCHES_AT_A_TIME = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the edges ``(a, b)`` link to another one.
@@ -43,26 +47,30 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_linked(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``component``: the node with the lowest draw that any one task links it to."""
+    """For each ``node``, the ``component``: the node with the lowest draw that any one task links it to.
 
-    def link_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [batch.select([end, f"{end}_draw"]) for batch in batches for end in "ab"]
-        if not ends:
-            return
-        # All a ends, then all b ends. Nodes are numbered by their draws, so a lower number is a lower draw.
-        ends = pa.Table.from_batches(end.rename_columns(["node", "draw"]) for end in ends[::2] + ends[1::2])
-        by_draw = np.argsort(ends["draw"].to_numpy())
-        numbered = ends["node"].take(by_draw).combine_chunks().dictionary_encode()
-        numbers = np.empty_like(by_draw)
-        numbers[by_draw] = numbered.indices.to_numpy()
-        (a, b), nodes = np.split(numbers, 2), numbered.dictionary
-
-        root = np.arange(len(nodes))
+    The helpers are nested so that they travel with the task, and executors need not have the library.
+    """
+
+    def lowest_numbers(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+        """Union-find on all edges at once: hook each higher root under a lower one, then flatten the trees."""
+        root = np.arange(nodes)
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
+        return root
+
+    def link_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_A_TIME)):
+            sides = [pa.Table.from_batches(held).select([end, f"{end}_draw"]) for end in "ab"]
+            ends = pa.concat_tables(side.rename_columns(["node", "draw"]) for side in sides)
+            # Nodes are numbered in the order of their draws.
+            by_draw = np.argsort(ends["draw"].to_numpy())
+            numbered = ends["node"].take(by_draw).combine_chunks().dictionary_encode()
+            a, b = np.split(numbered.indices.to_numpy()[np.argsort(by_draw)], 2)
+            nodes = numbered.dictionary
+            yield pa.record_batch({"node": nodes, "component": nodes.take(lowest_numbers(a, b, len(nodes)))})
 
     drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in "ab"})
     linked = drawn.mapInArrow(link_up, edges.toDF("node", "component").schema)

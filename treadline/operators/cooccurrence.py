@@ -2,17 +2,16 @@
 
 Expanding a basket into all its pairs is quadratic in its size. Three things keep that in check:
 
-* Each item is left out of the largest basket it is in (prefix filtering; Bayardo, Ma and Srikant, WWW 2007).
-  A pair that shares two baskets still meets in the smaller one, and a lookup restores its exact count. An
-  outsized basket is the largest of nearly all its items, so it is hardly expanded at all, and items that occur
-  only once drop out everywhere.
+* Each item is left out of the largest basket it is in, if that basket is large (prefix filtering; Bayardo, Ma and
+  Srikant, WWW 2007). A pair that shares two baskets still meets in the smaller one, and a lookup restores its
+  exact count. An outsized basket is the largest of nearly all its items, so it is hardly expanded at all.
 * What remains of a basket is cut into blocks of bounded size, and the pairs of blocks are spread over tasks.
 * Pairs are counted in the task that forms them, so only partial counts are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treadline.sources.scratch import materialize
@@ -24,60 +23,53 @@ def repeated_pairs(members: DataFrame, block_size: int = 64) -> DataFrame:
     Also returns ``baskets_both``, ``baskets_a``, ``baskets_b`` and ``baskets``, the number of all baskets.
     """
     members = materialize(members.select("basket", "item").distinct())
-    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
-    sized = members.join(sizes, "basket")
-    items = materialize(
-        sized.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
-        )
+    # One row for each large basket, and a single row without a basket for all the others.
+    sizes = materialize(
+        members.groupBy("basket")
+        .agg(F.count("*").alias("size"))
+        .groupBy(F.when(F.col("size") > block_size, F.col("basket")).alias("basket"))
+        .agg(F.max("size").alias("size"), F.count("*").alias("baskets"))
     )
-    kept = sized.where("size > 1").join(items, "item").where(F.col("basket") != F.col("largest.basket"))
-    pairs = _count_in_blocks(kept, block_size)
+    in_large = members.join(sizes, "basket")
+    largest = in_large.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
+    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")).join(largest, "item", "left"))
+    kept = members.join(items.select("largest.basket", "item"), ["basket", "item"], "left_anti")
+    pairs = _count_in_blocks(kept.join(sizes, "basket", "left"), block_size)
     for side in "ab":
         pairs = pairs.join(items.toDF(*[f"{name}_{side}" for name in items.columns]), f"item_{side}")
 
     # Of the two items' largest baskets only the smaller can hold both, so one lookup is enough.
-    a_is_smaller = F.col("largest_a") < F.col("largest_b")
+    a, b = F.col("largest_a"), F.col("largest_b")
     probes = pairs.withColumns(
-        {
-            "basket": F.least("largest_a", "largest_b")["basket"],
-            "item": F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a")),
-        }
+        {"basket": F.least(a, b)["basket"], "item": F.when(a < b, F.col("item_b")).when(a >= b, F.col("item_a"))}
     )
-    largest_baskets = items.select(F.col("largest.basket").alias("basket"))
-    left_out = members.join(largest_baskets, "basket", "left_semi").withColumn("left_out", F.lit(1))
     return (
-        probes.join(left_out, ["basket", "item"], "left")
-        .withColumn("baskets_both", F.col("met") + F.coalesce("left_out", F.lit(0)))
+        probes.join(in_large.select("basket", "item", F.lit(1).alias("left_out")), ["basket", "item"], "left")
+        .withColumn("baskets_both", F.col("met") + F.zeroifnull("left_out"))
         .where("baskets_both >= 2")
         .select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b")
-        .withColumn("baskets", sizes.agg(F.count("*")).scalar())
+        .withColumn("baskets", sizes.agg(F.sum("baskets")).scalar())
     )
 
 
 def _count_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """How often each pair ``met``. A tile is two blocks of one basket, or one block with itself."""
-    blocks = F.ceil(F.col("size") / block_size)
-    placed = members.select(
-        "basket",
-        "item",
-        F.pmod(F.xxhash64("item"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
-    )
-
-    def side(belongs: Column) -> Column:
-        return F.collect_list(F.when(belongs, F.col("item")))
+    """How often each pair ``met``. A basket without a ``size`` is one block.
 
-    tiles = placed.groupBy(
-        "basket", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    ).agg(
-        side(F.col("block") <= F.col("partner")).alias("low_items"),
-        side(F.col("block") >= F.col("partner")).alias("high_items"),
+    Items meet only within a tile, which is one block of a basket or two. So no join key has more than about
+    twice ``block_size`` rows.
+    """
+    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+    tile = ["basket", "low", "high"]
+    placed = (
+        members.withColumn("block", F.pmod(F.xxhash64("item"), blocks))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select(*tile, "item", "block")
     )
     return (
-        tiles.withColumn("x", F.explode("low_items"))
-        .withColumn("y", F.explode("high_items"))
-        .where("low < high OR x < y")
-        .groupBy(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
+        placed.toDF(*tile, "item_a", "block_a")
+        .join(placed.toDF(*tile, "item_b", "block_b").hint("merge"), tile)
+        .where("item_a < item_b AND (low = high OR block_a != block_b)")
+        .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("met"))
     )

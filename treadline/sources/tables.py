@@ -43,6 +43,10 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(DECLARED_TABLES)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has this declared table. A job needs only the tables that it reads."""
+        return self._is_plain(name) or StoredTable(self.spark, self.root, DECLARED_TABLES[name]).exists()
+
     def on_days(self, name: str, first: date, last: date) -> DataFrame:
         """A dated table's rows from ``first`` through ``last``. If it is stored by day, no other day is opened."""
         schema = DECLARED_TABLES[name]
@@ -120,6 +124,11 @@ class Warehouse(Tables):
             table.replace(source[schema.name])
         return table
 
+    def current(self, schema: TableSchema, source: Mapping[str, DataFrame]) -> DataFrame:
+        """The stored table's rows, or those in ``source`` if it was never written."""
+        table = self.table(schema)
+        return table.read_declared() if table.exists() else source[schema.name]
+
     def checkpoint_path(self, job: str) -> str:
         """Where a stream keeps its progress: beside the tables it fills, so that the two stay together."""
         return files.join(self.root, "_checkpoints", job)

@@ -65,13 +65,13 @@ def demo_dataset_load(
 ) -> DataFrame:
     """Fill a warehouse with made-up rows over the calendar in ``data_dir``, and count them.
 
-    Without ``volumes`` every table gets as many rows as it has in ``data_dir``, which gives a stand-in of
-    the real size that holds no customer's data.
+    Without ``volumes`` each table that ``data_dir`` has gets as many rows as it has there, which gives a stand-in
+    of the real size that holds no customer's data.
     """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     if volumes is None:
-        sizes = dict(count_rows(source).collect())
-        volumes = Volumes(**{table.name: sizes[table.name] for table in fields(Volumes)})
+        given = [table.name for table in fields(Volumes) if source.holds(table.name)]
+        volumes = Volumes(**dict(concurrently(spark, lambda name: (name, source[name].count()), given)))
     load_tables(warehouse, DemoData(source["calendar"], volumes).tables())
     return count_rows(warehouse)
 
@@ -89,11 +89,10 @@ def calendar_extend(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def order_totals_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price every stored order header from its lines."""
-    source = Tables(spark, data_dir)
-    orders = Warehouse(spark, output_dir).table(SALES_ORDERS)
-    headers = orders.read_declared() if orders.exists() else source["sales_orders"]
-    orders.replace(apply_order_totals(headers, source["sales_order_items"]).drop("line_count"))
-    return orders.read_declared()
+    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    priced = apply_order_totals(warehouse.current(SALES_ORDERS, source), warehouse.current(SALES_ORDER_ITEMS, source))
+    warehouse.table(SALES_ORDERS).replace(priced.drop("line_count"))
+    return warehouse["sales_orders"]
 
 
 def fact_sales_store(
