@@ -12,27 +12,43 @@ from treadline.sources.tables import Tables
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's purchases, claims, workshop visits and sensor activity."""
+    """Each account's purchases, claims, workshop visits and sensor activity.
+
+    Every account has a row, also one with no activity. Repeated visits and readings count once.
+    """
     return value.summarize_customers(Star.at(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's first-time buyers return in later months, and what they spend."""
+    """How many of each month's first-time buyers return in later months, and what they spend.
+
+    Comparing cohorts at the same age shows whether newer customers are more or less loyal.
+    """
     return value.cohort_retention(Star.at(spark, data_dir))
 
 
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All buyers ranked by revenue, with the share of the business carried up to each."""
+    """All buyers ranked by revenue, with the share of the business carried up to each.
+
+    It shows how much depends on a few fleets.
+    """
     return value.revenue_concentration(Star.at(spark, data_dir))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which accounts are the same buyer, going by shared emails and phones."""
+    """Which accounts are the same buyer, going by shared emails and phones.
+
+    People sign up again, which inflates customer counts. Links are followed through any number of accounts; blank
+    emails and phones of zeros link nobody.
+    """
     return identity.identity_groups(Tables(spark, data_dir).spread("customers"))
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, before: date = date(2024, 7, 1), count: int = 5
 ) -> DataFrame:
-    """The products that each buyer is most likely to want next, among those they haven't bought."""
+    """The products that each buyer is most likely to want next, among those they haven't bought.
+
+    Only orders dated ``before`` the given day are used, so later ones can serve to measure the suggestions.
+    """
     return recommendations.recommend_products(Star.at(spark, data_dir), before, count)

@@ -23,7 +23,11 @@ DASHBOARD_REQUESTS = (
 
 
 def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the eleven views of the star in the session and list the size of each."""
+    """Publish the eleven views of the star in the session and list the size of each.
+
+    The views are what SQL users query. They hold no rows of their own, and the tables below them are named
+    ``core_*``.
+    """
     return describe_views(spark, publish_views(Tables(spark, data_dir)))
 
 
@@ -33,12 +37,18 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact: every line of a known order, with its header's attributes."""
+    """The sales fact: every line of a known order, with its header's attributes.
+
+    ``order_total`` repeats on each line of an order; add up ``line_total`` instead.
+    """
     return Star.at(spark, data_dir)["fact_sales"]
 
 
 def fact_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The telemetry fact: every sensor reading with the day it was taken."""
+    """The telemetry fact: every sensor reading with the day it was taken.
+
+    Readings stay as delivered, with their repeats and faults.
+    """
     return Star.at(spark, data_dir)["fact_telemetry"]
 
 
@@ -53,22 +63,37 @@ def fact_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per calendar month and product category, for orders of any status."""
+    """Revenue per calendar month and product category, for orders of any status.
+
+    Sales of an unknown product, or on a day that the calendar lacks, are left out.
+    """
     return Star.at(spark, data_dir)["v_monthly_sales_by_category"]
 
 
 def claim_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's warranty claims per 100 orders, highest first."""
+    """Each product's warranty claims per 100 orders, highest first.
+
+    The rate is 0 for a product that was never ordered, and null for one that was ordered but never claimed. Claims
+    of every outcome count.
+    """
     return Star.at(spark, data_dir)["v_claim_rate_by_model"]
 
 
 def tread_wear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tread that is left on average, per tire model and month."""
+    """The tread that is left on average, per tire model and month.
+
+    This is depth remaining, not depth lost, and it includes faulty values. For a rate, see
+    ``wear_per_thousand_miles``.
+    """
     return Star.at(spark, data_dir)["v_tread_wear_trend"]
 
 
 def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale with all product, store and date attributes of the sales model."""
+    """Every sale with all product, store and date attributes of the sales model.
+
+    It is the flat table for tools that can't join. A key that matches nothing gives null attributes, so no sale is
+    lost.
+    """
     attributes = [name for link in SALES_MODEL.relationships for name in link.dimensions if name != link.key]
     keys = ["order_item_id", "order_id", "customer_id", "store_id", "product_id", "order_date"]
     sales = SALES_MODEL.star_join(Star.at(spark, data_dir), attributes)
@@ -76,22 +101,34 @@ def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_region_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per store region and calendar quarter."""
+    """Revenue per store region and calendar quarter.
+
+    Unknown stores and days are listed under null, so the rows add up to all revenue.
+    """
     return SALES_MODEL.query(Star.at(spark, data_dir), ["sales_revenue"], by=["region", "year", "quarter"])
 
 
 def units_by_size_and_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units sold per tire size and speed rating."""
+    """Units sold per tire size and speed rating.
+
+    These are the attributes that stock is planned by. Returns count as negative units.
+    """
     return SALES_MODEL.query(Star.at(spark, data_dir), ["quantity_sold"], by=["size", "speed_rating"])
 
 
 def orders_by_category_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders per product category and payment method."""
+    """Distinct orders per product category and payment method.
+
+    An order with tires of two categories counts in both.
+    """
     return SALES_MODEL.query(Star.at(spark, data_dir), ["orders_count"], by=["category", "payment_method"])
 
 
 def order_value_by_store_type_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per order, by kind of store and day of the week."""
+    """Revenue per order, by kind of store and day of the week.
+
+    The value is that of the lines, before discount, tax and shipping.
+    """
     by = ["store_type", "day_of_week", "day_name"]
     return SALES_MODEL.query(Star.at(spark, data_dir), ["avg_order_value"], by)
 
@@ -109,12 +146,18 @@ def filtered_metrics_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_requests_batch(
     spark: SparkSession, data_dir: str, requests: Sequence[Request] = DASHBOARD_REQUESTS
 ) -> DataFrame:
-    """Answer several metric requests in one long table."""
+    """Answer several metric requests in one long table.
+
+    A dashboard's tiles can so share one join of lines to headers. Requests are numbered from 1.
+    """
     return SALES_MODEL.query_batch(Star.at(spark, data_dir), requests)
 
 
 def sales_metrics_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the headline metrics for all subtotals of category, region and year."""
+    """Store the headline metrics for all subtotals of category, region and year.
+
+    A dashboard can't get a subtotal of distinct orders by adding finer ones, so each is computed here.
+    """
     cube = Warehouse(spark, output_dir).table(SALES_CUBE)
     cube.replace(sales_cube(Star.at(spark, data_dir)))
     return cube.read()

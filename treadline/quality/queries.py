@@ -10,23 +10,36 @@ from treadline.sources.tables import Tables
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and dangling values in each relationship between the core tables."""
+    """Missing and dangling values in each relationship between the core tables.
+
+    Nothing enforces these relationships, so this shows how many rows the reports drop or put under null.
+    """
     return audits.audit_foreign_keys(_core_tables(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and distinct values in every column of the core tables."""
+    """Nulls and distinct values in every column of the core tables.
+
+    Run it after a load to spot a column that came empty or a key that repeats.
+    """
     return audits.profile_columns(_core_tables(spark, data_dir))
 
 
 def order_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose header and lines don't fit together or don't add up."""
+    """Orders whose header and lines don't fit together or don't add up.
+
+    It finds live orders without lines, cancelled ones with lines, lines without a header, and line totals that are
+    missing or aren't quantity times price.
+    """
     tables = Tables(spark, data_dir)
     return audits.audit_order_lines(tables["sales_orders"], tables["sales_order_items"])
 
 
 def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders that are unpriced or were priced before their lines last changed."""
+    """Orders that are unpriced or were priced before their lines last changed.
+
+    On a warehouse that is up to date, the result is empty.
+    """
     tables = Tables(spark, data_dir)
     return audits.audit_order_totals(tables["sales_orders"], tables["sales_order_items"])
 

@@ -25,12 +25,18 @@ def category_revenue_trend(
 
 
 def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's monthly revenue against the year before, and its running total within the year."""
+    """Each category's monthly revenue against the year before, and its running total within the year.
+
+    Tire sales are seasonal, so the same month a year ago says more than the month before.
+    """
     return revenue.year_over_year(Star.at(spark, data_dir))
 
 
 def revenue_contribution(spark: SparkSession, data_dir: str, year: int = REPORTING_DATE.year) -> DataFrame:
-    """The share and rank of every store and region in one year's revenue."""
+    """The share and rank of every store and region in one year's revenue.
+
+    Equal revenues share a rank. Orders of unknown stores count, with a null region.
+    """
     return revenue.store_contribution(Star.at(spark, data_dir), year)
 
 
@@ -40,39 +46,61 @@ def top_models_per_region(spark: SparkSession, data_dir: str, count: int = 5) ->
 
 
 def rolling_region_metrics(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
-    """Each region's trailing revenue, orders and distinct buyers, for every calendar day."""
+    """Each region's trailing revenue, orders and distinct buyers, for every calendar day.
+
+    Four whole weeks smooth out the weekdays. Someone who buys twice within the window is one buyer.
+    """
     return revenue.trailing_region_metrics(Star.at(spark, data_dir), days)
 
 
 def order_discount_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line's exact part of its order's discount and tax, and its net revenue."""
+    """Every line's exact part of its order's discount and tax, and its net revenue.
+
+    Discounts are given per order; with this they can be added up by product without losing a cent.
+    """
     return prices.allocate_discounts(Star.at(spark, data_dir))
 
 
 def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the list price each kind of store gets for each model."""
+    """How much of the list price each kind of store gets for each model.
+
+    A low ``realization`` shows where a model sells only with price cuts. Returns and products without a list price
+    are left out.
+    """
     return prices.realized_prices(Star.at(spark, data_dir))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that repeatedly share an order, and how far that exceeds chance."""
+    """Products that repeatedly share an order, and how far that exceeds chance.
+
+    Pairs with a ``lift`` well above 1 are candidates for a bundle.
+    """
     return baskets.product_affinities(Star.at(spark, data_dir)["fact_sales"])
 
 
 def approx_orders_and_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store monthly sketches per category, and estimate orders and buyers for any period from them."""
+    """Store monthly sketches per category, and estimate orders and buyers for any period from them.
+
+    Years and the total need no second pass over the sales. Estimates are usually within 2 %.
+    """
     stored = Warehouse(spark, output_dir).table(sketches.MONTHLY_SKETCHES)
     stored.replace(sketches.sketch_months(Star.at(spark, data_dir)))
     return sketches.estimate_periods(stored.read())
 
 
 def approx_model_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of customers that each two tire models share."""
+    """The estimated number of customers that each two tire models share.
+
+    It shows which models reach the same buyers. The error is about 1 % of the buyers of either model.
+    """
     return sketches.estimate_buyer_overlap(Star.at(spark, data_dir))
 
 
 def product_demand_forecast(
     spark: SparkSession, data_dir: str, first_month: date = date(2024, 7, 1), months: int = 6
 ) -> DataFrame:
-    """Each product's predicted monthly units, learned from earlier sales, beside what it really sold."""
+    """Each product's predicted monthly units, learned from earlier sales, beside what it really sold.
+
+    Choose a past ``first_month`` to test the model, or the coming one to plan stock.
+    """
     return forecast.forecast_demand(Star.at(spark, data_dir), first_month, months)

@@ -9,6 +9,9 @@ from treadline.sources.tables import Tables
 
 
 def service_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days each kind of customer lets pass before getting the same service again."""
+    """How many days each kind of customer lets pass before getting the same service again.
+
+    Reminders can be timed by it. Several visits on one day count as one.
+    """
     tables = Tables(spark, data_dir)
     return visits.days_between_visits(tables["service_events"], tables["customers"])

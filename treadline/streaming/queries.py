@@ -18,7 +18,10 @@ from treadline.streaming import orders, readings, trips
 def stream_telemetry_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
 ) -> DataFrame:
-    """Store arriving sensor readings in the telemetry fact, each exactly once."""
+    """Store arriving sensor readings in the telemetry fact, each exactly once.
+
+    Sensors resend readings, sometimes much later; these are recognized by their id.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
     readings.ingest_readings(source.stream("tire_telemetry"), warehouse).awaitTermination()
     return warehouse.table(FACT_TELEMETRY).read()
@@ -32,14 +35,22 @@ def stream_tread_wear_trend(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_latest_tire_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of every wheel's latest tread depth and pressure."""
+    """Keep a table of every wheel's latest tread depth and pressure.
+
+    Latest goes by the time of the reading, not of its arrival. A reading that lacks a value leaves the earlier one
+    in place.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     readings.track_wheel_state(source.stream("tire_telemetry"), warehouse).awaitTermination()
     return warehouse.table(readings.WHEEL_STATE).read()
 
 
 def stream_low_pressure_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store an alert for each sliding week in which a tire set repeatedly reports low pressure."""
+    """Store an alert for each sliding week in which a tire set repeatedly reports low pressure.
+
+    One low reading may be a cold morning; three different ones within seven days raise an alert. A week starts at
+    every midnight.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     readings.alert_on_low_pressure(source.stream("tire_telemetry"), warehouse).awaitTermination()
     alerts = warehouse.table(readings.LOW_PRESSURE_ALERTS)
@@ -47,14 +58,20 @@ def stream_low_pressure_windows(spark: SparkSession, data_dir: str, output_dir:
 
 
 def stream_driving_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a table of each tire set's trips."""
+    """Keep a table of each tire set's trips.
+
+    A pause of more than two hours ends a trip. A late reading can lengthen a stored trip or join two.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     trips.track_trips(source.stream("tire_telemetry"), warehouse).awaitTermination()
     return warehouse.table(trips.TRIPS).read()
 
 
 def stream_daily_store_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each store's daily sales metrics up to date as headers and lines arrive apart."""
+    """Keep each store's daily sales metrics up to date as headers and lines arrive apart.
+
+    An order counts, once, as soon as its header and one of its lines are there.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     headers, lines = source.stream("sales_orders"), source.stream("sales_order_items")
     orders.track_daily_sales(headers, lines, warehouse).awaitTermination()
@@ -62,7 +79,10 @@ def stream_daily_store_sales(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price the stored order headers as their lines arrive, and return those that have lines."""
+    """Price the stored order headers as their lines arrive, and return those that have lines.
+
+    Amounts always come from the sum of all the order's lines, so they equal those of a batch repricing.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     headers = warehouse.seeded(SALES_ORDERS, source)
     orders.track_order_totals(source.stream("sales_order_items"), warehouse).awaitTermination()
@@ -70,7 +90,10 @@ def stream_order_totals(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_claim_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each claimed product's claim rate and payouts up to date."""
+    """Keep each claimed product's claim rate and payouts up to date.
+
+    Only the claims are a stream. Orders are counted when the job starts.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     orders.track_claim_rates(source.stream("warranty_claims"), Star(source), warehouse).awaitTermination()
     return warehouse.table(orders.CLAIM_RATES).read()

@@ -12,7 +12,10 @@ from treadline.telemetry import pressure, profiles, sensors, wear
 
 
 def seasonal_tread_wear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each model's tread depth varies with the month of the year."""
+    """How each model's tread depth varies with the month of the year.
+
+    All years are taken together, and each month is set against the mean of all the model's readings.
+    """
     tables = Tables(spark, data_dir)
     return wear.depth_by_season(tables["tire_telemetry"], tables["products"])
 
@@ -20,42 +23,68 @@ def seasonal_tread_wear(spark: SparkSession, data_dir: str) -> DataFrame:
 def abnormal_wear(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, days: int = 90, z_limit: float = 2.0
 ) -> DataFrame:
-    """Which models have lately been losing tread much faster than the others."""
+    """Which models have lately been losing tread much faster than the others.
+
+    A model's rate is the slope of its depths over time. It is ``abnormal`` if it lies more than ``z_limit``
+    standard deviations above the mean of the models.
+    """
     tables = Tables(spark, data_dir)
     recent = tables.on_days("tire_telemetry", as_of - timedelta(days=days - 1), as_of)
     return wear.model_wear_rates(recent, tables["products"], as_of, z_limit)
 
 
 def wear_per_thousand_miles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tread that each model loses per 1,000 miles on each kind of road."""
+    """The tread that each model loses per 1,000 miles on each kind of road.
+
+    The loss is taken between a wheel's consecutive readings. A jump of more than 2/32 inch is a new tire or a
+    fault, and is left out.
+    """
     tables = Tables(spark, data_dir)
     return wear.wear_by_distance(tables["tire_telemetry"], tables["products"])
 
 
 def wear_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What pressure, speed, heat and off-road driving each contribute to wear."""
+    """What pressure, speed, heat and off-road driving each contribute to wear.
+
+    Each coefficient is in 32nds of an inch per 1,000 miles, for one more psi, mph or degree, or for being off the
+    road.
+    """
     return wear.fit_wear_factors(Tables(spark, data_dir)["tire_telemetry"])
 
 
 def tread_life_forecast(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """The days until each wheel is worn out, going by its readings of the current year."""
+    """The days until each wheel is worn out, going by its readings of the current year.
+
+    It tells when to offer new tires. The forecast is a straight line and doesn't notice that a tire was replaced.
+    """
     recent = Tables(spark, data_dir).on_days("tire_telemetry", date(as_of.year, 1, 1), as_of)
     return wear.forecast_tread_life(recent, as_of)
 
 
 def wheel_wear_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly each tire set is worn, and when it was last rotated."""
+    """How evenly each tire set is worn, and when it was last rotated.
+
+    A large spread long after the last rotation is a reason to call the customer in.
+    """
     tables = Tables(spark, data_dir)
     return wear.latest_depth_by_wheel(tables["tire_telemetry"], tables["service_events"])
 
 
 def low_pressure_episodes(spark: SparkSession, data_dir: str, low_psi: int = sensors.LOW_PRESSURE_PSI) -> DataFrame:
-    """Every stretch in which a wheel ran underinflated, and when it recovered."""
+    """Every stretch in which a wheel ran underinflated, and when it recovered.
+
+    A stretch lasts until the wheel's next sound reading, however long that takes. Without one, ``recovered_ts`` is
+    null.
+    """
     return pressure.underinflation_episodes(Tables(spark, data_dir)["tire_telemetry"], low_psi)
 
 
 def pressure_outliers(spark: SparkSession, data_dir: str, deviations: int = 5) -> DataFrame:
-    """Pressure readings so unusual for their product that a leak or a faulty sensor is likely."""
+    """Pressure readings so unusual for their product that a leak or a faulty sensor is likely.
+
+    Normal is the product's median, and the yardstick its median absolute deviation, which the faults themselves
+    hardly move.
+    """
     return pressure.unusual_pressures(Tables(spark, data_dir)["tire_telemetry"], deviations)
 
 
@@ -65,16 +94,25 @@ def faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5th, 50th and 95th percentile of each model's pressure and tread depth."""
+    """The 5th, 50th and 95th percentile of each model's pressure and tread depth.
+
+    Unlike means, these are barely affected by faulty sensors, so they suit for setting alert limits.
+    """
     tables = Tables(spark, data_dir)
     return pressure.sensor_quantiles(tables["tire_telemetry"], tables["products"])
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """The accounts from which the largest shares of all readings come."""
+    """The accounts from which the largest shares of all readings come.
+
+    These accounts weigh the most in every mean over readings.
+    """
     return profiles.heaviest_senders(Tables(spark, data_dir)["tire_telemetry"], min_share)
 
 
 def driving_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Customers divided into groups that drive alike."""
+    """Customers divided into groups that drive alike.
+
+    Speed, distance, pressure and off-road share weigh the same. The clusters' numbers have no meaning.
+    """
     return profiles.driving_profiles(Tables(spark, data_dir)["tire_telemetry"], clusters)

@@ -42,7 +42,11 @@ _log = logging.getLogger(__name__)
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
 ) -> DataFrame:
-    """Check and reload the nine core tables with priced orders; report each one's rows and money."""
+    """Check and reload the nine core tables with priced orders; report each one's rows and money.
+
+    Repeated rows are stored once. A null key, or two different rows under one key, stops the load before anything
+    is replaced. The report is there to reconcile the load with its source.
+    """
     warehouse = Warehouse(spark, output_dir, by_day)
     load_tables(warehouse, checked_tables(Tables(spark, data_dir)))
     return summarize_tables(warehouse)
@@ -51,7 +55,11 @@ def warehouse_full_refresh(
 def warehouse_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None, view_prefix: str = ""
 ) -> DataFrame:
-    """Load, price and publish the warehouse, then give its headline metrics by year and order status."""
+    """Load, price and publish the warehouse, then give its headline metrics by year and order status.
+
+    This is the one job to schedule for a nightly rebuild. It logs the row counts and leaves the views and
+    ``sales_model`` in the session.
+    """
     warehouse = Warehouse(spark, output_dir, by_day)
     load_tables(warehouse, checked_tables(Tables(spark, data_dir)))
     _log.info("Rows loaded into %s: %s", warehouse.root, dict(count_rows(warehouse).collect()))
@@ -82,13 +90,20 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_extend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add to the stored calendar the days that the facts span but it lacks, and return just those."""
+    """Add to the stored calendar the days that the facts span but it lacks, and return just those.
+
+    Monthly reports leave out sales on days that the calendar doesn't have, so run this before them.
+    """
     source = Tables(spark, data_dir)
     return Warehouse(spark, output_dir).seeded(CALENDAR, source).insert_missing(days_in_use(source))
 
 
 def order_totals_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Price every stored order header from its lines."""
+    """Price every stored order header from its lines.
+
+    Headers are entered before their lines are known, so their amounts mean little until this has run. An order
+    without lines keeps what it has.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     priced = apply_order_totals(warehouse.current(SALES_ORDERS, source), warehouse.current(SALES_ORDER_ITEMS, source))
     warehouse.table(SALES_ORDERS).replace(priced.drop("line_count"))
@@ -106,19 +121,29 @@ def fact_sales_store(
 
 
 def order_lines_expand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the stored order lines by made-up, repeatable lines for the given headers."""
+    """Replace the stored order lines by made-up, repeatable lines for the given headers.
+
+    This fills a test system that has only headers. Cancelled orders get no lines.
+    """
     lines = Warehouse(spark, output_dir).table(SALES_ORDER_ITEMS)
     lines.replace(build_order_items(Tables(spark, data_dir)["sales_orders"]))
     return lines.read_declared()
 
 
 def order_lines_renumber(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the order lines without gaps, within each order and over the whole table."""
+    """Number the order lines without gaps, within each order and over the whole table.
+
+    Invoices and exports need consecutive numbers, which line ids don't give.
+    """
     return number_order_lines(Tables(spark, data_dir)["sales_order_items"])
 
 
 def order_items_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the change feed into the stored order lines; each line names the change it came from."""
+    """Merge the change feed into the stored order lines; each line names the change it came from.
+
+    The change that was made last wins, not the one that arrived last, so a late correction can't undo a newer one
+    or revive a deleted line.
+    """
     source = Tables(spark, data_dir)
     lines = Warehouse(spark, output_dir).seeded(SALES_ORDER_ITEMS, source)
     line_changes.merge_line_changes(lines, source["order_item_changes"])
@@ -126,7 +151,11 @@ def order_items_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def order_totals_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the line changes, reprice only the orders they touch, and return those orders."""
+    """Merge the line changes, reprice only the orders they touch, and return those orders.
+
+    A line that moves touches both its orders. An order that loses its last line goes back to the amounts it was
+    entered with.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     lines, orders = _stored_lines_and_orders(warehouse, source)
     line_changes.merge_line_changes(lines, source["order_item_changes"])
@@ -135,7 +164,10 @@ def order_totals_incremental(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def monthly_sales_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the line changes into the stored monthly revenue, and show each figure before and after."""
+    """Merge the line changes into the stored monthly revenue, and show each figure before and after.
+
+    It tells finance which reported months have moved, and after the first run it aggregates only the changed lines.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     lines, monthly = warehouse.seeded(SALES_ORDER_ITEMS, source), warehouse.table(line_changes.MONTHLY_SALES)
     line_changes.merge_line_changes(lines, source["order_item_changes"])
@@ -145,7 +177,10 @@ def monthly_sales_incremental(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def customer_feed_conform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type and store the raw customer records, quarantine the unsound ones, and list each one's outcome."""
+    """Type and store the raw customer records, quarantine the unsound ones, and list each one's outcome.
+
+    A quarantined record keeps its payload, so that it can be repaired and sent again.
+    """
     warehouse = Warehouse(spark, output_dir)
     feeds.load_customer_records(warehouse, Tables(spark, data_dir)["customer_feed"])
     accepted = warehouse.table(feeds.CUSTOMER_RECORDS).read()
@@ -154,7 +189,11 @@ def customer_feed_conform(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def customers_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the customer feed into the stored customers; each was inserted, updated or kept."""
+    """Merge the customer feed into the stored customers; each was inserted, updated or kept.
+
+    A customer's newest sound record replaces their whole row. Unsound records go to the quarantine and change
+    nothing.
+    """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     customers = warehouse.seeded(CUSTOMERS, source)
     feeds.merge_customer_feed(warehouse, source.spread("customer_feed"))
@@ -162,7 +201,11 @@ def customers_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def telemetry_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load uploaded sensor lines into the stored readings, once per reading, and list each line's outcome."""
+    """Load uploaded sensor lines into the stored readings, once per reading, and list each line's outcome.
+
+    If a reading is sent twice, its first sound line counts. Every other line is quarantined with its file name and
+    a reason.
+    """
     warehouse = Warehouse(spark, output_dir)
     feeds.load_sensor_lines(warehouse, Tables(spark, data_dir).spread("telemetry_lines"))
     accepted = warehouse.table(TIRE_TELEMETRY).read()

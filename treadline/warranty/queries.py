@@ -15,39 +15,62 @@ from treadline.warranty import adjusted_rates, correlation, costs, evidence, lif
 
 
 def top_claim_rate_models(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The products with the most warranty claims per order."""
+    """The products with the most warranty claims per order.
+
+    Both counts are shown because a rate from a handful of orders means little.
+    """
     return costs.highest_claim_rates(Star.at(spark, data_dir), count)
 
 
 def warranty_cost_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How claims ended and what they cost, per year, category and reason."""
+    """How claims ended and what they cost, per year, category and reason.
+
+    Money paid on denied claims is shown apart, since it points to mistakes in claim handling.
+    """
     return costs.cost_by_reason(Star.at(spark, data_dir))
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's sales, claims, visits and readings, and the part of its revenue that warranty takes."""
+    """Each product's sales, claims, visits and readings, and the part of its revenue that warranty takes.
+
+    Every product has a row, sold or not. Repeated visits and readings count once.
+    """
     return costs.score_products(Star.at(spark, data_dir))
 
 
 def repeated_claims(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFrame:
-    """Claims that look like an earlier one filed again under a new id."""
+    """Claims that look like an earlier one filed again under a new id.
+
+    They have the same customer, product and reason as a claim a few days before, and may have been paid twice.
+    """
     return evidence.refiled_claims(Star.at(spark, data_dir)["warranty_claims"], within_days)
 
 
 def claim_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order that each claim most likely goes back to."""
+    """The order that each claim most likely goes back to.
+
+    Claims name no order, so this takes the customer's last order of the product up to the day of the claim. It
+    gives the tire's age and the store that sold it.
+    """
     star = Star.at(spark, data_dir)
     return evidence.trace_to_purchase(star["warranty_claims"], star["fact_sales"])
 
 
 def readings_before_claim(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
-    """What the sensors reported in the weeks before each claim."""
+    """What the sensors reported in the weeks before each claim.
+
+    A claim handler can see from it whether the tires ran underinflated or were already worn down.
+    """
     star = Star.at(spark, data_dir)
     return evidence.sensor_evidence(star["warranty_claims"], star["tire_telemetry"], days)
 
 
 def pressure_claim_correlation(spark: SparkSession, data_dir: str, grain: Sequence[str] = TIRE_SET) -> DataFrame:
-    """Whether tire sets that run at lower pressure have more claims."""
+    """Whether tire sets that run at lower pressure have more claims.
+
+    The result is one Pearson correlation, negative if they do. ``grain`` can also be the customer or the product
+    alone.
+    """
     star = Star.at(spark, data_dir)
     factors = {"pressure": sensor_mean("tire_pressure_psi")}
     found = correlation.correlate_with_claims(star["tire_telemetry"], star["warranty_claims"], factors, grain)
@@ -55,7 +78,10 @@ def pressure_claim_correlation(spark: SparkSession, data_dir: str, grain: Sequen
 
 
 def claim_factor_correlation(spark: SparkSession, data_dir: str, grain: Sequence[str] = TIRE_SET) -> DataFrame:
-    """Ten driving conditions, ranked by how closely they go with claims."""
+    """Ten driving conditions, ranked by how closely they go with claims.
+
+    Each is taken by itself, so conditions that occur together share the credit.
+    """
     star = Star.at(spark, data_dir)
     factors = correlation.driving_factors()
     found = correlation.correlate_with_claims(star["tire_telemetry"], star["warranty_claims"], factors, grain)
@@ -63,31 +89,51 @@ def claim_factor_correlation(spark: SparkSession, data_dir: str, grain: Sequence
 
 
 def rotation_effect_on_claims(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Claims in the second half year, for tire sets that were and weren't rotated in the first."""
+    """Claims in the second half year, for tire sets that were and weren't rotated in the first.
+
+    Owners choose whether to rotate, so a difference is a hint and not proof of an effect.
+    """
     return lifetimes.rotation_effect(Star.at(spark, data_dir), as_of)
 
 
 def claim_free_survival(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Each category's Kaplan-Meier curve of the time from purchase to first claim."""
+    """Each category's Kaplan-Meier curve of the time from purchase to first claim.
+
+    Unlike a plain claim rate, it isn't flattered by recent purchases that have had no time to fail.
+    """
     return lifetimes.kaplan_meier(lifetimes.life_table(Star.at(spark, data_dir), as_of))
 
 
 def claim_age_weibull_fit(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
-    """Each category's Weibull fit of the time to first claim, and the share expected to claim in a year."""
+    """Each category's Weibull fit of the time to first claim, and the share expected to claim in a year.
+
+    A ``shape`` above 1 means that tires fail by wearing out; below 1, by early defects.
+    """
     return lifetimes.fit_weibull(lifetimes.life_table(Star.at(spark, data_dir), as_of))
 
 
 def warranty_reserve(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, days: int = 365) -> DataFrame:
-    """What to set aside for the claims that each category's tires already sold will bring in the coming year."""
+    """What to set aside for the claims that each category's tires already sold will bring in the coming year.
+
+    It covers only first claims, and assumes that the warranty has no time limit.
+    """
     return lifetimes.expected_claims(Star.at(spark, data_dir), as_of, days)
 
 
 def adjusted_claim_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's claim rate as it would be with average customers."""
+    """Each product's claim rate as it would be with average customers.
+
+    A product that hard-driving fleets prefer looks worse than it is. A ``product_factor`` above 1 is what remains
+    after allowing for that.
+    """
     star = Star.at(spark, data_dir)
     return adjusted_rates.adjust_claim_rates(star["fact_sales"], star["warranty_claims"])
 
 
 def claim_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
-    """The claim risk of newer tire sets, learned from the sensor history of older ones."""
+    """The claim risk of newer tire sets, learned from the sensor history of older ones.
+
+    Tire sets with a high ``risk`` are worth calling in for a check. ``claimed`` is shown to judge the model by and
+    is never learned from for these rows.
+    """
     return risk.score_claim_risk(Star.at(spark, data_dir), cutoff)
