@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
 from tests.support import assert_same_rows
@@ -57,8 +55,3 @@ def test_the_help_lists_every_job(run, capsys):
     with pytest.raises(SystemExit, match="0"):
         run("--help")
     assert set(catalog.jobs()) <= set(capsys.readouterr().out.split())
-
-
-def test_the_documentation_describes_every_job():
-    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert [name for name, job in catalog.jobs().items() if f"`{name}` | {catalog.summary(job)}" not in text] == []

@@ -328,3 +328,13 @@ def test_buyer_overlap_of_every_two_models(spark, data_dir):
     for a, b, either, both in found:
         exact = len(buyers[a] | buyers[b]), len(buyers[a] & buyers[b])
         assert (either, both) == pytest.approx(exact, abs=max(0.05 * exact[0], 2)) and 0 <= both <= either
+
+
+def test_buyer_overlap_stays_accurate_beyond_what_a_sketch_can_hold(spark):
+    def sales(product: str, first_buyer: int, last_buyer: int):
+        return spark.range(first_buyer, last_buyer + 1).selectExpr(f"'{product}' AS product_id", "id AS customer_id")
+
+    star = star_of(spark, products=records("product_id model_name", ("P1", "Frost"), ("P2", "Trail")))
+    star = star.over(fact_sales=sales("P1", 1, 300_000).union(sales("P2", 200_001, 400_000)))
+    [(*_, either, both)] = tuples(sketches.estimate_buyer_overlap(star))
+    assert (either, both) == pytest.approx((400_000, 100_000), abs=8_000)

@@ -8,9 +8,10 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import assert_same_rows, deliver, records
+from treadline.sources.schemas import TIRE_TELEMETRY
 from treadline.sources.tables import Tables, Warehouse
 from treadline.streaming.orders import DAILY_STORE_SALES, track_daily_sales
-from treadline.streaming.readings import LOW_PRESSURE_ALERTS, alert_on_low_pressure
+from treadline.streaming.readings import LOW_PRESSURE_ALERTS, alert_on_low_pressure, ingest_readings
 from treadline.streaming.trips import TRIPS, track_trips
 
 OFTEN = "100 milliseconds"
@@ -41,6 +42,14 @@ def readings(*times: str) -> list[dict]:
     return records(columns, *[(time, "C", "P", time, 20) for time in times])
 
 
+def test_ingested_readings_add_to_the_loaded_ones_and_show_in_the_view(spark, tmp_path, source, warehouse):
+    deliver(tmp_path, "tire_telemetry", readings("2024-05-01"))
+    warehouse.seeded(TIRE_TELEMETRY, source).publish("all_readings")
+    deliver(tmp_path, "tire_telemetry", readings("2024-05-01", "2024-05-02", "2024-05-02"))
+    ingest_readings(source.stream("tire_telemetry"), warehouse).awaitTermination()
+    assert_same_rows(spark.sql("SELECT telemetry_id FROM all_readings"), [("2024-05-01",), ("2024-05-02",)])
+
+
 def test_a_late_reading_joins_two_trips(tmp_path, source, warehouse):
     def trips():
         return warehouse.table(TRIPS).read().selectExpr("hour(started_ts)", "hour(ended_ts)", "readings")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from treadline.operators.keyed import union_all
 from treadline.session import concurrently
 from treadline.sources.sales_fact import current_sales_fact
-from treadline.sources.schemas import CORE_TABLES, FACT_TELEMETRY
+from treadline.sources.schemas import CORE_TABLES
 from treadline.sources.tables import Tables, Warehouse
 
 # Views that give a core table its name in the star.
@@ -32,9 +32,10 @@ _RENAMED = {
 
 _DIMENSIONS_AND_FACTS = {
     **{view: f"SELECT * FROM {{{table}}}" for view, table in _RENAMED.items()},
-    "fact_telemetry": f"""
-        SELECT {", ".join(FACT_TELEMETRY.columns)}
-        FROM (SELECT *, date(reading_ts) AS reading_date FROM {{tire_telemetry}})
+    "fact_telemetry": """
+        SELECT telemetry_id, customer_id, product_id, reading_ts, date(reading_ts) AS reading_date,
+               * EXCEPT (telemetry_id, customer_id, product_id, reading_ts)
+        FROM {tire_telemetry}
     """,
     # One row per order line. order_total repeats on each line of an order and must not be summed.
     "fact_sales": """

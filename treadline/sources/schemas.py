@@ -226,7 +226,7 @@ CORE_TABLES = {
 FEEDS = {schema.name: schema for schema in (ORDER_ITEM_CHANGES, CUSTOMER_FEED, TELEMETRY_LINES)}
 DECLARED_TABLES = {**CORE_TABLES, **FEEDS}
 
-# The two facts of the star whose columns differ from their tables'.
+# The lines joined to their headers, as they can be stored.
 FACT_SALES = TableSchema(
     "fact_sales",
     {
@@ -245,9 +245,6 @@ FACT_SALES = TableSchema(
     },
     day="order_date",
 )
-_READING_TYPES = list(TIRE_TELEMETRY.types.items())
-_READING_TYPES.insert(TIRE_TELEMETRY.columns.index("reading_ts") + 1, ("reading_date", "date"))
-FACT_TELEMETRY = TableSchema("fact_telemetry", dict(_READING_TYPES), day="reading_date")
 
 # The values of a reading's road_condition and location.
 ROAD_CONDITIONS = ("Dry", "Wet", "Snow", "Ice", "Off-road")

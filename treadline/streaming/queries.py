@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treadline.functions.money import ORDER_AMOUNTS
 from treadline.plans.star import Star
-from treadline.sources.schemas import FACT_TELEMETRY, SALES_ORDERS, TIRE_SET
+from treadline.sources.schemas import SALES_ORDERS, TIRE_SET, TIRE_TELEMETRY
 from treadline.sources.tables import Tables, Warehouse
 from treadline.streaming import orders, readings, trips
 
@@ -20,11 +20,12 @@ def stream_telemetry_ingest(
 ) -> DataFrame:
     """Store arriving sensor readings in the telemetry fact, each exactly once.
 
-    Sensors resend readings, sometimes much later; these are recognized by their id.
+    Sensors resend readings, sometimes much later; these are recognized by their id. The readings go to the
+    table that the full load fills, so the warehouse's reports see them.
     """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
     readings.ingest_readings(source.stream("tire_telemetry"), warehouse).awaitTermination()
-    return warehouse.table(FACT_TELEMETRY).read()
+    return Star({"tire_telemetry": warehouse.table(TIRE_TELEMETRY).read_declared()})["fact_telemetry"]
 
 
 def stream_tread_wear_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,15 +12,7 @@ from treadline.functions.dates import date_of, midnight
 from treadline.functions.stats import latest_value
 from treadline.operators.keyed import not_null
 from treadline.plans.star import Star
-from treadline.sources.schemas import (
-    FACT_TELEMETRY,
-    READING_ORDER,
-    SENSOR_VALUE,
-    TIRE_SET,
-    TIRE_TELEMETRY,
-    WHEEL,
-    TableSchema,
-)
+from treadline.sources.schemas import READING_ORDER, SENSOR_VALUE, TIRE_SET, TIRE_TELEMETRY, WHEEL, TableSchema
 from treadline.sources.stored import Mark
 from treadline.sources.tables import Warehouse
 from treadline.streaming.batches import combined_with_stored, start_stream
@@ -69,14 +61,13 @@ LOW_PRESSURE_ALERTS = TableSchema("low_pressure_alerts", _WINDOW_TYPES, key_widt
 
 
 def ingest_readings(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each reading to the stored telemetry fact once, however often and however late it comes."""
-    fact = warehouse.table(FACT_TELEMETRY)
+    """Append each reading to the stored readings once, however often and however late it comes."""
+    stored = warehouse.table(TIRE_TELEMETRY)
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        fact.insert_missing(batch.distinct(), mark)
+        stored.insert_missing(batch.distinct(), mark)
 
-    dated = Star({"tire_telemetry": readings})["fact_telemetry"]
-    return start_stream(dated, warehouse, "ingest_readings", write, every)
+    return start_stream(readings, warehouse, "ingest_readings", write, every)
 
 
 def track_tread_trend(
