@@ -8,12 +8,13 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_tables import calendar
-from tests.support import assert_same_rows, deliver, physical_plan, records, star_of, tuples
+from tests.support import assert_same_rows, deliver, physical_plan, records, star_of, tuples, write_tables
 from treadline.plans.metric_model import Request
 from treadline.plans.sales_model import METRIC_TYPES, SALES_MODEL
 from treadline.plans.star import VIEWS, Star, publish_views
-from treadline.sources.schemas import CORE_TABLES
-from treadline.sources.tables import Tables
+from treadline.sources.schemas import CORE_TABLES, SALES_ORDERS
+from treadline.sources.tables import Tables, Warehouse
+from treadline.warehouse.queries import warehouse_end_to_end
 
 TABLES = {
     "calendar": calendar(),
@@ -148,3 +149,17 @@ def test_published_views_and_metrics_show_the_current_rows(spark, tmp_path):
     formulas = dict(tuples(spark.table("live_sales_metrics")))
     by_sql = spark.sql(f"SELECT store_region, {', '.join(map(formulas.get, METRIC_TYPES))} FROM live_sales GROUP BY 1")
     assert_same_rows(by_sql, SALES_MODEL.query(Star.at(spark, str(tmp_path)), list(METRIC_TYPES), ["region"]))
+
+
+def test_other_sessions_see_a_database_of_views_as_last_published(spark, tmp_path):
+    def revenue_seen_elsewhere():
+        return spark.newSession().sql("SELECT sum(line_total) FROM semantics.sales_model").first()[0]
+
+    warehouse = Warehouse(spark, str(tmp_path / "output"))
+    data = write_tables(tmp_path / "data", **TABLES)
+    warehouse_end_to_end(spark, data, warehouse.root, by_day=True, view_prefix="semantics.")
+    refunded = warehouse["sales_orders"].where("status = 'Refunded'")
+    warehouse.table(SALES_ORDERS).upsert(refunded.selectExpr("*", "true AS _deleted"))
+    assert revenue_seen_elsewhere() == 180
+    publish_views(warehouse, "semantics.")
+    assert revenue_seen_elsewhere() == 156

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from treadline.operators.keyed import union_all
 from treadline.plans.star import Star
 from treadline.sources.scratch import materialize
+from treadline.sources.views import create_view
 
 
 @dataclass(frozen=True)
@@ -132,16 +133,15 @@ class MetricModel:
         columns = [f"fact.{column}" for column in (*self.fact.measures, *self.fact.dimensions)]
         source = f"{prefix}{self.fact.view} AS fact"
         for link in self.relationships:
-            view = prefix + link.view
-            columns += [f"{view}.{column}" for column in link.dimensions]
-            source += f" LEFT JOIN {view} ON {view}.{link.key} = fact.{link.column}"
+            columns += [f"{link.view}.{column}" for column in link.dimensions]
+            source += f" LEFT JOIN {prefix}{link.view} AS {link.view} ON {link.view}.{link.key} = fact.{link.column}"
         columns += [f"{column} AS {alias}" for alias, column in self.aliases.items() if column in self.dimensions]
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {prefix}{name} AS SELECT {', '.join(columns)} FROM {source}")
+        create_view(spark, prefix + name, f"SELECT {', '.join(columns)} FROM {source}")
 
         metrics = dict(self.fact.metrics)
         metrics.update({alias: metrics[metric] for alias, metric in self.aliases.items() if metric in metrics})
-        listing = spark.tvf.explode(F.map_from_arrays(F.lit(list(metrics)), F.lit(list(metrics.values()))))
-        listing.toDF("metric", "expression").createOrReplaceTempView(f"{prefix}{name}_metrics")
+        rows = ", ".join(map(repr, metrics.items()))
+        create_view(spark, f"{prefix}{name}_metrics", f"SELECT * FROM VALUES {rows} AS metrics(metric, expression)")
 
     def _answer(self, star: Star, request: Request, fact: Fact, facts: DataFrame) -> DataFrame:
         rows = self.star_join(star, request.dimensions, facts)

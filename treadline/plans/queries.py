@@ -22,13 +22,13 @@ DASHBOARD_REQUESTS = (
 )
 
 
-def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the eleven views of the star in the session and list the size of each.
+def star_schema_publish(spark: SparkSession, data_dir: str, view_prefix: str = "") -> DataFrame:
+    """Publish the eleven views of the star and list the size of each.
 
     The views are what SQL users query. They hold no rows of their own, and the tables below them are named
-    ``core_*``.
+    ``core_*``. With a ``view_prefix`` such as ``semantics.`` they go to that database, for other sessions to see.
     """
-    return describe_views(spark, publish_views(Tables(spark, data_dir)))
+    return describe_views(spark, publish_views(Tables(spark, data_dir), view_prefix))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from treadline.session import concurrently
 from treadline.sources.sales_fact import current_sales_fact
 from treadline.sources.schemas import CORE_TABLES
 from treadline.sources.tables import Tables, Warehouse
+from treadline.sources.views import create_view, database_of
 
 # Views that give a core table its name in the star.
 _RENAMED = {
@@ -144,11 +145,13 @@ class Star:
 
 
 def publish_views(tables: Tables, prefix: str = "") -> list[str]:
-    """Create or replace the eleven views in the session and return their names.
+    """Create or replace the eleven views and return their names.
 
-    The tables below them are registered as ``core_<table>``. A ``prefix`` on all names lets one session
-    publish several warehouses.
+    The tables below them are registered as ``core_<table>``. A ``prefix`` on all names lets one session publish
+    several warehouses. If it names a database, as ``semantics.`` does, the views outlast the session.
     """
+    if database_of(prefix):
+        tables.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database_of(prefix)}")
 
     def relation(name: str) -> str:
         if name in _PARTS:
@@ -159,7 +162,7 @@ def publish_views(tables: Tables, prefix: str = "") -> list[str]:
         return text.format(**{name: relation(name) for name in _inputs(text)})
 
     def create(view: str) -> None:
-        tables.spark.sql(f"CREATE OR REPLACE TEMP VIEW {relation(view)} AS {bound(VIEWS[view])}")
+        create_view(tables.spark, relation(view), bound(VIEWS[view]))
 
     concurrently(tables.spark, lambda table: tables.register(table, relation(table)), CORE_TABLES)
     concurrently(tables.spark, create, _DIMENSIONS_AND_FACTS)

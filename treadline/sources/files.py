@@ -14,6 +14,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its store, so that it means the same to other applications."""
+    store, location = _resolve(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     store, location = _resolve(spark, path)
     return store.exists(location)

@@ -14,7 +14,7 @@ No table folder is renamed or removed, so this holds on object stores too. A tab
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from treadline.operators.keyed import latest_per_key, with_keys_of, within_range_of, without_keys_of
 from treadline.sources import files
 from treadline.sources.schemas import TableSchema, ddl
+from treadline.sources.views import create_view, database_of, select_from_files
 
 DELETED = "_deleted"
 _VERSION = "_version"
@@ -147,9 +148,16 @@ class StoredTable:
         return self._scan([commit]).drop(_VERSION)
 
     def publish(self, view: str) -> None:
-        """Make the table queryable as a temporary ``view``, which follows every later write in this session."""
-        self.read_declared().createOrReplaceTempView(view)
-        _FOLLOWERS.setdefault(self.spark, {})[view] = self.path
+        """Make the table queryable as ``view``.
+
+        A view of the session follows every later write in it. A view in a database shows the present rows until
+        it is published again; for that, a table of several writes is compacted first.
+        """
+        if database_of(view):
+            create_view(self.spark, view, self._select_from_one_folder())
+        else:
+            self.read_declared().createOrReplaceTempView(view)
+            _FOLLOWERS.setdefault(self.spark, {})[view] = self.path
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
@@ -230,11 +238,20 @@ class StoredTable:
             return self._by_day
         return bool(history) and history[0].by_day
 
+    def _select_from_one_folder(self) -> str:
+        if len(_since_last(self.history(), _COMPACT)) > 1 or self.history()[-1].kind == _UPSERT:
+            self.compact()
+        commit = self.history()[-1]
+        if commit.by_day and self.rows_of(commit).isEmpty():
+            # There is then no file from which Spark could learn the columns.
+            return _select_nothing(self.schema.types)
+        query = select_from_files(self.spark, self.schema, files.join(self.path, commit.name))
+        return f"{query} WHERE NOT {DELETED}" if commit.kind == _COMPACT else query
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of writes that all have the same layout."""
         if not commits:
-            nulls = ", ".join(f"CAST(NULL AS {to}) AS `{name}`" for name, to in self._types.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
+            return self.spark.sql(_select_nothing(self._types))
         # Without this option, Spark refuses to read several folders that each hold partitions.
         reader = self.spark.read.schema(ddl(self._types)).option("ignoreInvalidPartitionPaths", True)
         rows = reader.parquet(*[files.join(self.path, commit.name) for commit in commits])
@@ -246,6 +263,11 @@ def stop_following(spark: SparkSession, view: str) -> None:
     _FOLLOWERS.get(spark, {}).pop(view, None)
 
 
+def _select_nothing(types: Mapping[str, str]) -> str:
+    nulls = ", ".join(f"CAST(NULL AS {to}) AS `{name}`" for name, to in types.items())
+    return f"SELECT {nulls} WHERE false"
+
+
 def _since_last(commits: list[Commit], kind: str) -> list[Commit]:
     start = max((index for index, commit in enumerate(commits) if commit.kind == kind), default=0)
     return commits[start:]

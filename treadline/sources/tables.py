@@ -13,6 +13,7 @@ from treadline.sources import files
 from treadline.sources.schemas import DECLARED_TABLES, TableSchema
 from treadline.sources.scratch import scratch_folder
 from treadline.sources.stored import StoredTable, stop_following
+from treadline.sources.views import create_view, select_from_files
 
 _STREAM_BYTES_PER_TASK = 128 * 1024 * 1024
 
@@ -81,12 +82,9 @@ class Tables(Mapping[str, DataFrame]):
         return reader.parquet(files.join(self.root, f"{{{name}.parquet}}"))
 
     def register(self, name: str, view: str) -> None:
-        """Make a table queryable as ``view``. Plain files are listed anew by every query."""
+        """Make a table queryable as ``view``."""
         if self._is_plain(name):
-            types = DECLARED_TABLES[name].types
-            columns = ", ".join(f"CAST(`{column}` AS {to}) AS `{column}`" for column, to in types.items())
-            path = self._plain_path(name).replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS SELECT {columns} FROM parquet.`{path}`")
+            create_view(self.spark, view, select_from_files(self.spark, DECLARED_TABLES[name], self._plain_path(name)))
             stop_following(self.spark, view)
         else:
             self._stored(name).publish(view)

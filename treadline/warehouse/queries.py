@@ -58,7 +58,7 @@ def warehouse_end_to_end(
     """Load, price and publish the warehouse, then give its headline metrics by year and order status.
 
     This is the one job to schedule for a nightly rebuild. It logs the row counts and leaves the views and
-    ``sales_model`` in the session.
+    ``sales_model`` in the session, or with a ``view_prefix`` such as ``semantics.`` in that database.
     """
     warehouse = Warehouse(spark, output_dir, by_day)
     load_tables(warehouse, checked_tables(Tables(spark, data_dir)))
