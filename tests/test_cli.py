@@ -41,6 +41,7 @@ def test_a_job_takes_its_parameters_as_options_and_saves_its_result(spark, run,
     [
         (["metrics", "{}", "profit"], "unknown metric"),
         (["fact_sales", "{}"], "holds no table"),
+        (["stream_claim_rate", "{}"], "to read as a stream"),
         (["demo", "{}", "--rows", "tires=5"], "row counts can be set for"),
         (["metrics", "{}", "total_units", "--where", "year"], "expected NAME=VALUE"),
     ],
@@ -51,6 +52,12 @@ def test_mistakes_end_with_a_message(run, capsys, tmp_path, arguments, message):
     assert message in capsys.readouterr().err
 
 
+def test_saving_never_replaces_a_folder(run, capsys, tmp_path, small_dir):
+    with pytest.raises(SystemExit, match="2"):
+        run("dim_customer", small_dir, "--save", tmp_path)
+    assert "already exists" in capsys.readouterr().err
+
+
 def test_the_help_lists_every_job(run, capsys):
     with pytest.raises(SystemExit, match="0"):
         run("--help")

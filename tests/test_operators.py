@@ -93,4 +93,5 @@ def test_null_is_a_key_like_any_other(spark):
     assert_same_rows(latest_per_key(rows, ["k"], ["at"]), [(None, 2, None), ("a", 1, "x"), ("z", 1, "y")])
     assert_same_rows(with_keys_of(rows, wanted, ["k"]), wanted)
     assert_same_rows(within_range_of(rows, wanted, "k"), wanted)
+    assert_same_rows(within_range_of(rows, rows.where("k = 'z'"), "k"), [("z", 1, "y")])
     assert_same_rows(without_keys_of(rows, wanted, ["k"]), [("z", 1, "y")])

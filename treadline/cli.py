@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException, IllegalArgumentException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from treadline import catalog
@@ -20,6 +22,9 @@ from treadline.warehouse.calendar_days import build_calendar
 from treadline.warehouse.demo_data import DemoData, Volumes
 from treadline.warehouse.load import count_rows, load_tables
 
+# Errors that come from the arguments or the data, and whose first line says enough.
+_BAD_INPUT = (ValueError, FileNotFoundError, AnalysisException, IllegalArgumentException, SparkRuntimeException)
+
 # How a parameter is given on the command line, by its annotation. Others keep their defaults.
 _ARGUMENT_FORMS = {
     "str": {},
@@ -74,12 +79,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("treadline").setLevel(logging.INFO)
     try:
         result = command(build_session(options.pop("master"), _pairs(options.pop("conf"))), **options)
-    except (ValueError, FileNotFoundError) as problem:
-        parser.exit(2, f"treadline: {problem}\n")
-    if save:
-        result.write.format(file_format).option("header", True).save(save)
-    else:
-        result.show(show, truncate=False)
+        if save:
+            result.write.format(file_format).option("header", True).save(save)
+        else:
+            result.show(show, truncate=False)
+    except _BAD_INPUT as problem:
+        parser.exit(2, f"treadline: {str(problem).partition(os.linesep)[0]}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

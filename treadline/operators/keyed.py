@@ -31,10 +31,12 @@ def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
 
 def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """Drop rows whose ``column`` lies outside the range it has in ``other``, by a filter that scans can use."""
-    low, high = other.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    value = F.col(column)
+    bounds = other.agg(F.min(value).cast("string"), F.max(value).cast("string"), F.bool_or(value.isNull()))
+    low, high, has_null = bounds.first()
     data_type = rows.schema[column].dataType
-    inside = F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
-    return rows.where(inside | F.col(column).isNull())
+    inside = value.between(F.lit(low).cast(data_type), F.lit(high).cast(data_type))
+    return rows.where(inside | value.isNull() if has_null else inside)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -70,7 +70,7 @@ class Tables(Mapping[str, DataFrame]):
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of ``<name>.parquet`` as they arrive. Batches are sized to the cluster by default."""
         if not self._is_plain(name):
-            raise FileNotFoundError(self._plain_path(name))
+            raise FileNotFoundError(f"there is no {self._plain_path(name)} to read as a stream")
         reader = self.spark.readStream.schema(DECLARED_TABLES[name].ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
