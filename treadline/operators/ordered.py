@@ -13,15 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from treadline.session import tasks_for
 
 MAX_SLICES = 8192
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 16
+# A key is large, and gets cut, if it takes this part of a task's rows.
+_LARGE_KEY_SHARE = 0.25
 _SAMPLE_PER_SLICE = 24
 _SLICE = "_slice"
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -92,7 +95,7 @@ class _Cuts:
 
     values: Column
     count: int
-    # Whether one row is repeated often enough to fill a slice.
+    # Whether one row is repeated often enough to be a large key by itself.
     has_large_copies: bool
     # Per number of leading columns, the hashes of the values that these columns have at the cuts.
     hashes: Mapping[int, list[int]]
@@ -139,7 +142,7 @@ class OrderedRows:
     def _window(self, restart_on: Sequence[str]) -> WindowSpec:
         if list(restart_on) != self._order[: len(restart_on)]:
             raise ValueError(f"{list(restart_on)} are not the leading columns of {self._order}")
-        group = [*self._key, *([_SLICE] if self._cuts else []), *restart_on]
+        group = [*([_SLICE] if self._cuts else []), *self._key, *restart_on]
         return Window.partitionBy(*group).orderBy(*self._order[len(restart_on) :])
 
     def _with_carries(self, scanned: DataFrame, group: list[str], steps: Mapping[str, Step]) -> DataFrame:
@@ -179,34 +182,35 @@ def ordered(
     population = rows if sample_from is None else sample_from
     size = population.count()
     tasks = tasks_for(rows.sparkSession, size)
-    cuts = _find_cuts(population, size, key, order, min(slices or _SLICES_PER_TASK * tasks, MAX_SLICES))
+    slices = min(slices or _SLICES_PER_TASK * tasks, MAX_SLICES)
+    sample = population.sample(min(1.0, slices * _SAMPLE_PER_SLICE / max(size, 1)), seed=0)
+    cuts = _find_cuts(sample, key, order, slices, large=max(int(_LARGE_KEY_SHARE * slices / tasks), 1))
     if cuts is None:
         return OrderedRows(key, order, None, rows, rows)
     if may_fold_copies and cuts.has_large_copies:
         rows = rows.distinct()
-    # Each key starts at a task of its own, and its slices go to the following tasks in turn.
-    first_task = F.pmod(F.hash(*key), F.lit(tasks)) if key else F.lit(0)
-    sliced = cuts.with_slice(rows, F.struct(*key, *order)).withColumn(_SLICE, first_task + F.col(_SLICE))
+    # Each key numbers its slices from a start of its own, and they go to the tasks in turn.
+    start = F.pmod(F.hash(*key), F.lit(2**30)) if key else F.lit(0)
+    sliced = cuts.with_slice(rows, F.struct(*key, *order)).withColumn(_SLICE, start + F.col(_SLICE))
     return OrderedRows(key, order, cuts, sliced.repartitionById(tasks, _SLICE), sliced)
 
 
-def _find_cuts(rows: DataFrame, size: int, key: list[str], order: list[str], slices: int) -> _Cuts | None:
-    """Take evenly spaced values from a sorted sample and keep those inside keys that span several."""
+def _find_cuts(sampled: DataFrame, key: list[str], order: list[str], slices: int, large: int) -> _Cuts | None:
+    """Take evenly spaced values from the sorted sample and keep those inside keys of ``large`` slices or more."""
     columns = [*key, *order]
-    positions = rows.select(F.struct(*columns).alias("position"))
-    array_type = ArrayType(positions.schema["position"].dataType)
-    fraction = min(1.0, slices * _SAMPLE_PER_SLICE / max(size, 1))
-    sample = positions.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("position")).alias("sample"))
+    sample = sampled.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("sample"))
+    array_type = sample.schema["sample"].dataType
     spacing = F.greatest(F.ceil(F.size("sample") / slices), F.lit(_SAMPLE_PER_SLICE)).cast("int")
 
-    def spanning_a_slice(names: Sequence[str]) -> Column:
-        """The evenly spaced values that equal the one before them in ``names``."""
+    def inside_large_groups(names: Sequence[str]) -> Column:
+        """The evenly spaced values that equal, in ``names``, the one ``large`` slices before or after."""
 
         def is_kept(position: Column, index: Column) -> Column:
-            kept = (index > 0) & (index % spacing == 0)
-            for name in names:
-                kept &= position[name].eqNullSafe(F.get("sample", index - spacing)[name])
-            return kept
+            def reaches(other: Column) -> Column:
+                return reduce(and_, (position[name].eqNullSafe(other[name]) for name in names), other.isNotNull())
+
+            earlier, later = (F.get("sample", index + side * large * spacing) for side in (-1, 1))
+            return (index > 0) & (index % spacing == 0) & (reaches(earlier) | reaches(later))
 
         return F.filter("sample", is_kept)
 
@@ -219,9 +223,9 @@ def _find_cuts(rows: DataFrame, size: int, key: list[str], order: list[str], sli
     # The cuts return to the plan as one JSON text, which Spark folds into a constant.
     widths = range(max(len(key), 1), len(columns))
     text, count, has_large_copies, *leading = (
-        sample.withColumn("text", F.to_json(spanning_a_slice(key), _FULL_PRECISION))
+        sample.withColumn("text", F.to_json(inside_large_groups(key), _FULL_PRECISION))
         .withColumn("cuts", parse(F.col("text")))
-        .select("text", F.size("cuts"), F.size(spanning_a_slice(columns)) > 0, *map(hashes, widths))
+        .select("text", F.size("cuts"), F.size(inside_large_groups(columns)) > 0, *map(hashes, widths))
         .first()
     )
     return _Cuts(parse(F.lit(text)), count, has_large_copies, dict(zip(widths, leading))) if count else None
