@@ -227,14 +227,34 @@ def test_neither_a_short_history_nor_a_one_off_deal_distorts_the_forecast(spark)
     assert_same_rows(forecast_demand(star, CUTOFF).select("forecast_units"), [(10.0,)] * 6)
 
 
-def test_recommendations_beat_the_best_sellers(spark, large_dir):
-    earlier, later, suggested = defaultdict(set), defaultdict(set), defaultdict(set)
+def first_purchases(data_dir: str) -> tuple[dict[str, set], dict[str, set]]:
+    """Per customer, the products that they first bought before the cutoff, and those from then on."""
+    earlier, later = defaultdict(set), defaultdict(set)
     for customer, product, day in select(
-        large_dir,
+        data_dir,
         f"""SELECT customer_id, product_id, min(order_date) FROM {SALES} JOIN products USING (product_id)
             WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL""",
     ):
         (earlier if day < CUTOFF else later)[customer].add(product)
+    return earlier, later
+
+
+def test_every_buyer_is_offered_five_products_new_to_them_or_all_that_remain(spark, awkward_dir, awkward_rows):
+    earlier, _ = first_purchases(awkward_dir)
+    offers = defaultdict(list)
+    for customer, position, product in tuples(product_recommendations(spark, awkward_dir)):
+        offers[customer].append((position, product))
+    assert offers.keys() == earlier.keys()
+    for customer, owned in earlier.items():
+        remaining = {product["product_id"] for product in awkward_rows["products"]} - owned
+        positions, products = zip(*sorted(offers[customer]))
+        assert positions == (1, 2, 3, 4, 5)[: len(remaining)]
+        assert len(remaining.intersection(products)) == len(positions)
+
+
+def test_recommendations_beat_the_best_sellers(spark, large_dir):
+    earlier, later = first_purchases(large_dir)
+    suggested = defaultdict(set)
     for customer, _, product in tuples(product_recommendations(spark, large_dir)):
         suggested[customer].add(product)
     assert suggested.keys() == earlier.keys()
@@ -266,10 +286,10 @@ def test_recommendations_prefer_the_size_that_fits_and_may_run_out(spark):
     assert_same_rows(offers, [("one", 1, "fits"), ("one", 2, "popular"), ("one", 3, "sizeless")])
 
 
-def test_driving_profiles_are_as_tight_as_the_best_of_ten_plain_runs(spark, large_dir):
-    found = driving_profile_clusters(spark, large_dir)
+def test_driving_profiles_are_as_tight_as_the_best_of_ten_plain_runs(spark, data_dir):
+    found = driving_profile_clusters(spark, data_dir)
     habits = select(
-        large_dir,
+        data_dir,
         """SELECT customer_id, avg(avg_speed_mph), avg(miles), avg(tire_pressure_psi),
                   avg((road_condition IS NOT DISTINCT FROM 'Off-road')::INT)
            FROM tire_telemetry GROUP BY ALL""",
