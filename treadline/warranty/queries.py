@@ -133,7 +133,7 @@ def adjusted_claim_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """The claim risk of newer tire sets, learned from the sensor history of older ones.
 
-    Tire sets with a high ``risk`` are worth calling in for a check. ``claimed`` is shown to judge the model by and
+    Tire sets with a high ``risk`` are worth calling in for a check. ``claimed`` is shown to check the model by and
     is never learned from for these rows.
     """
     return risk.score_claim_risk(Star.at(spark, data_dir), cutoff)
