@@ -48,6 +48,14 @@ def split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(_ALWAYS_SPLIT_SKEWED_JOINS, "true")
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Give a session those of the ``defaults`` that its owner has not set, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle of this session is spread over, at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +38,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if there is one already."""
+    store, location = _resolve(spark, path)
+    with closing(store.create(location, False)) as stream:
+        stream.write(bytearray(content))
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name inside ``parent``. It is removed when the application ends."""
     folder = join(parent, f"treadline-{uuid.uuid4().hex}")
