@@ -11,14 +11,15 @@ capacity and not on the number of pieces.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-# The linear program stops this close to its lower bound: a share of the sequences, or half of one.
+# The linear program stops this close to its lower bound, or with the best that so many searches have found.
 _TOLERANCE = 1e-4
+_MAX_SEARCHES = 500
 _EPSILON = 1e-7
 
 
@@ -51,7 +52,8 @@ def plan_packing(histogram: Mapping[int, int], capacity: int, groups: int, small
     if len(large):
         sizes, demand = round_up_in_groups(large, np.array([histogram[length] for length in large]), groups)
         members = [lengths.tolist() for lengths in np.split(large, np.searchsorted(large, sizes[:-1]) + 1)]
-        for configuration, uses in optimal_configurations(sizes, demand, capacity):
+        small_tokens = sum(length * count for length, count in histogram.items() if length <= small)
+        for configuration, uses in optimal_configurations(sizes, demand, capacity, small_tokens):
             plan.substitute([members[group] for group in np.repeat(np.arange(len(sizes)), configuration)], uses)
     for length in sorted(histogram, reverse=True):
         plan.best_fit(length)
@@ -65,20 +67,23 @@ def round_up_in_groups(lengths: np.ndarray, counts: np.ndarray, groups: int) ->
     return lengths[last], np.diff(reached[last], prepend=0)
 
 
-def optimal_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+def optimal_configurations(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, small_tokens: int = 0
+) -> list[tuple[np.ndarray, int]]:
     """Configurations, as slots per size, and their uses, rounded down, that meet the demand with fewest sequences.
 
     This is the simplex method with column generation (Gilmore and Gomory, 1961). A configuration enters if its
-    slots are worth more than one sequence at the current prices.
+    slots are worth more than one sequence at the current prices. The search ends once there are no more sequences
+    than would be needed anyway, together with the ``small_tokens`` that are still to come.
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / basis.diagonal())
-    uses, prices = inverse @ demand, inverse.sum(axis=0)
-    lower_bound = sizes @ demand / capacity
-    for _ in range(capacity):
+    basis = _greedy_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
+    uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
+    lower_bound = (sizes @ demand + small_tokens) / capacity
+    for _ in range(_MAX_SEARCHES):
         candidates = sorted(_best_with_each_size(sizes, prices, capacity), key=lambda slots: -prices[slots].sum())
         lower_bound = max(lower_bound, uses.sum() / prices[candidates[0]].sum())
-        if uses.sum() - lower_bound <= max(_TOLERANCE * lower_bound, 0.5):
+        if uses.sum() <= (1 + _TOLERANCE) * lower_bound:
             break
         for slots in candidates:
             if (gain := prices[slots].sum() - 1) > _EPSILON:
@@ -92,6 +97,20 @@ def optimal_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int)
     return [(configuration, int(count)) for configuration, count in zip(basis, uses + _EPSILON) if count >= 1]
 
 
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """One configuration per size that together meet the demand: each takes the longest sizes that are left."""
+    basis, left = np.zeros((len(sizes), len(sizes)), np.int64), demand.astype(float)
+    available = list(range(len(sizes)))
+    for configuration in basis:
+        free = capacity
+        while fitting := bisect_right(available, free, key=sizes.item):
+            configuration[available[fitting - 1]], free = divmod(free, sizes[available[fitting - 1]])
+        exhausted = min(np.flatnonzero(configuration), key=lambda size: left[size] / configuration[size])
+        left -= configuration * left[exhausted] / configuration[exhausted]
+        available.remove(exhausted)
+    return basis
+
+
 def _best_with_each_size(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[list[int]]:
     """For each size, the slots of the most valuable configuration that has it: a knapsack problem."""
     worth, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)

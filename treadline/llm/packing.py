@@ -56,8 +56,8 @@ def pack_pieces(
     capacity: int = 2048,
     length_column: str = "length",
     order_by: Sequence[str] = ("doc_id", "piece"),
-    groups: int = 256,
-    small_share: float = 1 / 8,
+    groups: int = 512,
+    small_share: float = 1 / 4,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns so named; both run from 0 gaplessly.
 
