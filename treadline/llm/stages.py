@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treadline.llm.corpus import corpus_job, is_held_out, read_table, spread
-from treadline.llm.documents import boxed
 from treadline.llm.exact_dedup import drop_exact_copies
 from treadline.llm.packing import cut_pieces, pack_pieces
 from treadline.llm.quality import QualityClassifier
 from treadline.llm.simhash import drop_near_copies
-from treadline.llm.substring_dedup import remove_repeated_passages
+from treadline.llm.substring_dedup import keep_unrepeated_text
 
 
 def train_quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityClassifier:
@@ -50,14 +49,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Where a text is cut, ``n_chars`` follows. Repeated rows are one document and are cut alike.
     """
-    cleaned = remove_repeated_passages(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")).transform(_without_text))
-    is_cut = F.col("removed_words") > 0
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.when(is_cut, length).otherwise(F.col("row.n_chars")))
-    # As a generator the filter stays above the step that cuts, which the optimizer would otherwise run twice.
-    return cleaned.select(F.inline(F.when(~is_cut | F.col("text").rlike(r"\S"), F.array(row))))
+    return keep_unrepeated_text(docs)
 
 
 @corpus_job
@@ -68,7 +60,3 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """
     pieces = cut_pieces(spread(docs))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
-def _without_text(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("row", F.col("row").withField("text", F.lit("")))

@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from treadline.sources import files
 from treadline.sources.scratch import scratch_folder
@@ -21,7 +21,9 @@ _shipping = threading.Lock()
 _supplied_contexts = weakref.WeakSet()
 
 
-def arrow_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def arrow_function(
+    spark: SparkSession, function: Callable[..., pa.Array], returns: DataType | str
+) -> Callable[..., Column]:
     """A function of Arrow arrays as a function of columns."""
     _ship_package(spark)
 
