@@ -19,10 +19,18 @@ def document_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("text_hash"))
 
 
+def join_to_texts(texts: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join narrow ``notes`` to wide rows by their :func:`document_key`, without sorting the wide ones.
+
+    The notes grow with the corpus, so they are never broadcast, and the plan is the same at every size.
+    """
+    return texts.join(notes.hint("shuffle_hash"), "key", how)
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """One row of ``docs``, with all its columns, for each :func:`document_key` in the column ``key`` of ``kept``."""
     rows = boxed(docs, key=document_key(F.col(id_column), F.col(text_column)))
-    return unboxed(rows.join(kept, "key", "left_semi").dropDuplicates(["key"]))
+    return unboxed(join_to_texts(rows, kept, "left_semi").dropDuplicates(["key"]))
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treadline.llm.documents import document_key, keep_documents, whole_text
+from treadline.llm.documents import document_key, join_to_texts, keep_documents, whole_text
 from treadline.sources.scratch import materialize
 
 # Every run of white space but a lone space, which is already what it should become.
@@ -58,7 +58,8 @@ def drop_exact_copies(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group that :func:`find_exact_copies` finds."""
     marked = _marked(docs, id_column, text_column, fan_in, compare_texts)
-    return keep_documents(docs, marked.where(F.col("key") == F.col("first")).select("key"), id_column, text_column)
+    firsts = materialize(marked.select(F.col("first").alias("key")).distinct())
+    return keep_documents(docs, firsts, id_column, text_column)
 
 
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
@@ -104,7 +105,7 @@ def _digests(text: Column) -> tuple[Column, Column]:
 
 
 def _compare_copies(texts: DataFrame, copies: DataFrame) -> None:
-    variants = texts.join(materialize(copies.drop("holder").distinct()), "key")
+    variants = join_to_texts(texts, materialize(copies.drop("holder").distinct()))
     variants = variants.select("digest", "witness", normalize_whitespace("text")).distinct()
     clash = variants.groupBy("digest", "witness").count().agg(F.max(F.when(F.col("count") > 1, F.hex("digest"))))
     if digest := clash.first()[0]:
