@@ -1,15 +1,18 @@
-"""Monthly demand per product, as its own level times its category's season times the overall growth.
+"""Monthly demand per product, as the company's demand times its category's season times its own share.
 
-Most products sell too little for their own seasons to show through the noise, so the season is learned per
-category and the growth from all sales. The sales are read once; the model is fitted on product-months.
+Most products sell too little for their own seasons to show through the noise. So growth and the common season are
+learned from the monthly totals, and how a category departs from that season is learned per category. All earlier
+months count, but less the older they are and the more they differ from the same month of other years. The sales
+are read once; the model is fitted on product-months.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from statistics import median
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from treadline.functions.dates import month_number
@@ -18,52 +21,46 @@ from treadline.functions.text import folded
 from treadline.plans.star import Star
 from treadline.sources.scratch import materialize
 
-_HISTORY_MONTHS = 24
-# A month that sells this many times the usual holds a one-off deal, and nothing is learned from it.
-_ONE_OFF_FACTOR = 4
+_HALF_LIFE_MONTHS = 18
+# A month that is off by this factor, as through a one-off deal, counts half.
+_DOUBTFUL_FACTOR = 1.5
 # Seasons and growth are drawn toward 1 as if this many more units had been sold without either.
 _NEUTRAL_UNITS = 100
-_LOWEST_GROWTH, _HIGHEST_GROWTH = 0.7, 1.3
+# Growth is also drawn toward 1 as if this many more months had shown none.
+_NEUTRAL_MONTHS = 3
 
 
 def forecast_demand(star: Star, first_month: date, months: int = 6) -> DataFrame:
     """Each product's ``forecast_units`` for ``months`` from ``first_month``, beside its ``actual_units``.
 
-    Only sales before ``first_month`` are learned from. A product is not expected to sell before its launch,
-    and one that is yet to be launched gets the median level of its category.
+    All sales before ``first_month`` are learned from, and no others. A product is not expected to sell before its
+    launch, and one that is yet to be launched gets the median share in its category.
     """
     origin, offset = F.lit(first_month.replace(day=1)), F.col("offset")
     sold = materialize(
         star["fact_sales"]
-        .where(F.col("order_date") >= F.add_months(origin, -_HISTORY_MONTHS))
         .where(F.col("order_date") < F.add_months(origin, months))
         .groupBy("product_id", (month_number("order_date") - month_number(origin)).alias("offset"))
         .agg(F.zeroifnull(F.sum("quantity")).alias("units"))
+        .join(star["products"], "product_id", "left_semi")
     )
     totals = dict(sold.where(offset < 0).groupBy("offset").agg(F.sum("units")).collect())
-    usual = {month: units for month, units in totals.items() if units <= _ONE_OFF_FACTOR * median(totals.values())}
     grid = (
         star["products"]
-        .withColumn("offset", F.explode(F.sequence(F.lit(min(totals, default=0)), F.lit(months - 1))))
+        .withColumn("offset", F.explode(F.lit([*totals, *range(months)])))
+        .join(sold.sparkSession.createDataFrame(company_demand(totals, months)), "offset")
         .join(sold, ["product_id", "offset"], "left")
         .withColumns(
-            {
-                "family": folded("category"),
-                "month_start": F.add_months(origin, offset),
-                "units": F.zeroifnull("units"),
-                "is_learned": (offset < 0) & ~offset.isin(list(totals.keys() - usual.keys())),
-                "trend": F.pow(_yearly_growth(usual), offset / 12),
-            }
+            {"family": folded("category"), "month_start": F.add_months(origin, offset), "units": F.zeroifnull("units")}
         )
     )
 
-    # All windows here hold products of the catalog, times a fixed number of months.
+    # All windows here hold products of the catalog, times the months with sales.
     of_product, of_family = Window.partitionBy("family", "product_id"), Window.partitionBy("family")
-    level = ratio(F.sum(_learned("units")).over(of_product), F.sum(_learned("exposure")).over(of_product))
-    forecast = F.coalesce("level", F.median("level").over(of_family)) * F.col("exposure")
+    forecast = F.coalesce("share", F.median("share").over(of_family)) * F.col("exposure")
     return (
-        grid.withColumn("exposure", _season() * F.col("trend") * _share_on_sale())
-        .withColumn("level", level)
+        grid.withColumn("exposure", F.col("demand") * _season() * _share_on_sale())
+        .withColumn("share", ratio(_weighted_sum("units", of_product), _weighted_sum("exposure", of_product)))
         .where(offset >= 0)
         .select(
             "product_id",
@@ -74,28 +71,55 @@ def forecast_demand(star: Star, first_month: date, months: int = 6) -> DataFrame
     )
 
 
-def _learned(column: str) -> Column:
-    return F.when(F.col("is_learned"), F.col(column))
+def company_demand(totals: dict[int, int], months: int) -> pa.Table:
+    """Per month ``offset``, the total ``demand`` as it was or is expected, and the ``weight`` of a past month."""
+    past, coming = np.arange(min(totals, default=-1), 0), np.arange(months)
+    units = np.array([max(totals.get(offset, 0), 0) for offset in past], float)
+    recency = 0.5 ** (-past / _HALF_LIFE_MONTHS)
+    growth = _yearly_growth(units, recency)
+    # Logarithms, with the growth taken out.
+    steady = np.log1p(units) - growth * past / 12
+    expected, weights = np.full(12, _weighted_median(steady, recency)), np.zeros(len(past))
+    for month in np.unique(past % 12):
+        alike = past % 12 == month
+        # A month that no other year has can only be compared with the other months.
+        usual = _weighted_median(steady[alike], recency[alike]) if alike.sum() > 1 else expected[month]
+        weights[alike] = recency[alike] / (1 + ((steady[alike] - usual) / np.log(_DOUBTFUL_FACTOR)) ** 4)
+        expected[month] = np.average(steady[alike], weights=weights[alike])
+    ahead = np.maximum(np.expm1(expected[coming % 12] + growth * coming / 12), 0)
+    offsets = np.append(past, coming).astype(np.int32)
+    return pa.table({"offset": offsets, "demand": np.append(units, ahead), "weight": np.pad(weights, (0, months))})
+
+
+def _yearly_growth(units: np.ndarray, recency: np.ndarray) -> float:
+    """The typical logarithm of a month's units over those of a year before."""
+    sizes = np.log(units + _NEUTRAL_UNITS)
+    both_sold = (units[12:] > 0) & (units[:-12] > 0)
+    if not both_sold.any():
+        return 0.0
+    typical = _weighted_median((sizes[12:] - sizes[:-12])[both_sold], recency[12:][both_sold])
+    return typical * both_sold.sum() / (both_sold.sum() + _NEUTRAL_MONTHS)
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
+
+
+def _weighted_sum(column: str, window: WindowSpec) -> Column:
+    return F.sum(F.col("weight") * F.col(column)).over(window)
 
 
 def _season() -> Column:
-    """How the family sells in this month of the year, against its average month."""
+    """The family's share of the company's demand in this month of the year, against its share in all months."""
     of_family, of_season = Window.partitionBy("family"), Window.partitionBy("family", F.month("month_start"))
-    steady = _learned("units") / F.col("trend")
-    without_season = F.avg(steady).over(of_family) * F.count(steady).over(of_season)
-    return ratio(F.zeroifnull(F.sum(steady).over(of_season)) + _NEUTRAL_UNITS, without_season + _NEUTRAL_UNITS)
+    share = ratio(_weighted_sum("units", of_family), _weighted_sum("demand", of_family))
+    without_season = share * _weighted_sum("demand", of_season)
+    return ratio(_weighted_sum("units", of_season) + _NEUTRAL_UNITS, without_season + _NEUTRAL_UNITS)
 
 
 def _share_on_sale() -> Column:
     """The part of the month that lies after the product's launch; all of it once the product has sold."""
-    first_sale = F.min(F.when(_learned("units") != 0, F.col("offset"))).over(Window.partitionBy("family", "product_id"))
+    has_sold = (F.col("offset") < 0) & (F.col("units") != 0)
+    first_sale = F.min(F.when(has_sold, F.col("offset"))).over(Window.partitionBy("family", "product_id"))
     launched = F.datediff(F.add_months("month_start", 1), "launch_date") / F.dayofmonth(F.last_day("month_start"))
     return F.when(F.col("offset") > first_sale, 1.0).otherwise(F.greatest(F.least(launched, F.lit(1.0)), F.lit(0.0)))
-
-
-def _yearly_growth(totals: dict[int, int]) -> float:
-    """Units against those of a year before, over the months that have both. The first may be partial."""
-    compared = [offset for offset in totals if offset - 12 in totals and offset - 12 > min(totals)]
-    now, before = sum(totals[offset] for offset in compared), sum(totals[offset - 12] for offset in compared)
-    growth = (max(now, 0) + _NEUTRAL_UNITS) / (max(before, 0) + _NEUTRAL_UNITS)
-    return min(max(growth, _LOWEST_GROWTH), _HIGHEST_GROWTH)
