@@ -1,98 +1,114 @@
-"""K-means for points with few dimensions, at the quality of many restarts and the cost of about one.
+"""K-means with many restarts at the cost of a few.
 
-One pass summarizes the points as the weighted centers of grid cells. Restarts are tried on that small summary,
-and only the best is then refined over all points. Unlike a sample, the grid keeps rare distant points, which
-often deserve a cluster of their own.
+All restarts are seeded, advanced and scored together, in the same passes over all points. Every few passes the
+worse half is given up, and the last one runs until it has settled. Only centers and sums leave the executors.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_CELLS = 2048
-_CELLS_PER_DEVIATION = 3
-_RESTARTS = 24
-_MAX_PASSES = 300
-# Refinement stops once no center moves further than this, in standard deviations.
+_RESTARTS = 16
+_PASSES_PER_HALVING = 2
+# A run has settled once no center moves further than this, in standard deviations.
 _SETTLED = 0.003
 
+Centers = list[list[float]]
 
-def cluster_rows(rows: DataFrame, features: Sequence[str], clusters: int, seed: int = 0) -> DataFrame:
+
+class _Run(NamedTuple):
+    """One restart after a pass: the squared ``error`` of its ``centers``, and where these move next."""
+
+    error: float
+    centers: Centers
+    moved: Centers
+
+    @property
+    def is_settled(self) -> bool:
+        same_count = len(self.moved) == len(self.centers)
+        return same_count and np.linalg.norm(np.subtract(self.moved, self.centers), axis=1).max() < _SETTLED
+
+
+def cluster_rows(
+    rows: DataFrame, features: Sequence[str], clusters: int, seed: int = 0, max_passes: int = 300
+) -> DataFrame:
     """Add a ``cluster`` from 0, by Euclidean distance between the standardized, non-null ``features``.
 
-    No cluster stays empty if there are enough distinct points. ``rows`` is read once per pass.
+    No cluster stays empty if there are enough distinct points. ``rows`` is read once per pass, and it is an error
+    if the centers still move after ``max_passes``.
     """
-    axes = _standardized(rows, features)
-    points = rows.withColumns(axes)
-    names = list(axes)
-    centers = _best_start(_grid_summary(points, names), clusters, np.random.default_rng(seed))
-    if not len(centers):
+    points = rows.withColumn("_point", _standardized(rows, features))
+    starts = _seeds(points, clusters, seed)
+    if not starts:
         return rows.withColumn("cluster", F.lit(0))
-    for _ in range(_MAX_PASSES):
-        assigned = _assign(points, names, centers)
-        means = sorted(assigned.groupBy("cluster").agg(*map(F.avg, names)).collect())
-        moved = np.array([mean[1:] for mean in means])
-        if len(moved) < clusters:
-            farthest = assigned.where("_distance > 1e-24").orderBy(F.desc("_distance"), *names).select(names)
-            moved = np.array([*moved, *farthest.take(1)])
-        if len(means) == len(moved) == len(centers) and np.linalg.norm(moved - centers, axis=1).max() < _SETTLED:
-            break
-        centers = moved
-    return assigned.select(*rows.columns, "cluster")
-
-
-def _standardized(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:
-    moments = rows.agg(*[F.struct(F.avg(f), F.stddev_pop(f), F.min(f) < F.max(f)) for f in features]).first()
-    return {
-        f"_{name}": (F.col(name) - mean) / deviation if varies else F.lit(0.0)
-        for name, (mean, deviation, varies) in zip(features, moments)
-    }
+    for number in range(1, max_passes + 1):
+        runs = sorted(_advance(points, starts))
+        if all(run.is_settled for run in runs):
+            return _assign(points, [runs[0].centers]).select(*rows.columns, "cluster")
+        going_on = len(runs) if number % _PASSES_PER_HALVING else (len(runs) + 1) // 2
+        starts = [run.moved for run in runs[:going_on]]
+    raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
 
 
-def _assign(points: DataFrame, axes: Sequence[str], centers: np.ndarray) -> DataFrame:
+def _standardized(rows: DataFrame, features: Sequence[str]) -> Column:
+    moments = rows.agg(*[F.struct(F.avg(f), F.stddev_pop(f), F.min(f) < F.max(f)) for f in features]).first()
+    axes = [
+        (F.col(name) - mean) / deviation if varies else F.lit(0.0)
+        for name, (mean, deviation, varies) in zip(features, moments)
+    ]
+    return F.array(*axes)
+
+
+def _seeds(points: DataFrame, clusters: int, seed: int) -> list[Centers]:
+    """K-means++: each further center is a point drawn in proportion to its squared distance from the earlier ones."""
+    starts: dict[int, Centers] = {}
+    assigned = points.withColumn("_run", F.explode(F.lit(list(range(_RESTARTS))))).withColumn("_distance", F.lit(1.0))
+    for number in range(clusters):
+        # Of exponential waiting times, the shortest falls to each point in proportion to its rate.
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit([seed, number]), "_run", *points.columns), 11) + 1) / 2**53
+        drawn = F.min_by("_point", -F.log(uniform) / F.col("_distance"))
+        for run, point in assigned.where("_distance > 0").groupBy("_run").agg(drawn).collect():
+            starts.setdefault(run, []).append(point)
+        if starts:
+            assigned = _assign(points, [starts[run] for run in sorted(starts)])
+    return [starts[run] for run in sorted(starts)]
+
+
+def _advance(points: DataFrame, starts: list[Centers]) -> list[_Run]:
+    """One of Lloyd's steps for every restart. A center that has lost all its points moves to the farthest one."""
+    assigned = _assign(points, starts)
+    mean = F.array(*[F.avg(F.col("_point")[axis]) for axis in range(len(starts[0][0]))])
+    errors, moved = [0.0] * len(starts), [[] for _ in starts]
+    for run, _, center, error in sorted(assigned.groupBy("_run", "cluster").agg(mean, F.sum("_distance")).collect()):
+        errors[run] += error
+        moved[run].append(center)
+    for run, centers in enumerate(starts):
+        if lost := len(centers) - len(moved[run]):
+            others = assigned.where(F.col("_run") == run).select("_distance", "_point").distinct()
+            moved[run] += [point for _, point in others.orderBy(F.desc("_distance"), "_point").take(lost)]
+    return list(map(_Run, errors, starts, moved))
+
+
+def _assign(points: DataFrame, starts: list[Centers]) -> DataFrame:
+    """Each point once per ``_run``, with its nearest ``cluster`` there and the squared ``_distance`` to it."""
     squares = [
-        " + ".join(f"power(`{axis}` - {value!r}D, 2)" for axis, value in zip(axes, center))
-        for center in centers.tolist()
+        " + ".join(f"power(_point[{axis}] - _centers[{cluster}][{axis}], 2)" for axis in range(len(center)))
+        for cluster, center in enumerate(starts[0])
     ]
-    return points.selectExpr("*", f"array({', '.join(squares)}) AS _distances").selectExpr(
-        "*",
-        "array_min(_distances) AS _distance",
-        "int(array_position(_distances, array_min(_distances)) - 1) AS cluster",
+    # As one constant, new centers need no new code to be compiled.
+    constant = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+    return (
+        points.select("*", F.posexplode(constant).alias("_run", "_centers"))
+        .selectExpr("*", f"array({', '.join(squares)}) AS _distances")
+        .selectExpr(
+            "*",
+            "array_min(_distances) AS _distance",
+            "int(array_position(_distances, array_min(_distances)) - 1) AS cluster",
+        )
     )
-
-
-def _grid_summary(points: DataFrame, axes: Sequence[str]) -> np.ndarray:
-    """Rows of weight and center for the cells that matter most to the error; cells widen toward the tails."""
-    cell = [F.floor(F.asinh(axis) * _CELLS_PER_DEVIATION) for axis in axes]
-    cells = points.groupBy(*cell).agg(F.count("*").alias("_weight"), *[F.avg(axis).alias(axis) for axis in axes])
-    importance = F.col("_weight") * sum((F.col(axis) ** 2 for axis in axes), F.lit(1.0))
-    return np.array(cells.orderBy(importance.desc(), *axes).select("_weight", *axes).take(_SUMMARY_CELLS))
-
-
-def _best_start(summary: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """The best centers that weighted k-means++ and Lloyd's steps find on the summary."""
-    if len(summary) <= clusters:
-        return summary[..., 1:]
-    weights, cells = summary[:, 0], summary[:, 1:]
-
-    def distances(centers: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centers, chances = cells[:0], weights
-        for _ in range(clusters):
-            centers = np.vstack([centers, random.choice(cells, p=chances / chances.sum())])
-            chances = weights * distances(centers).min(axis=1)
-        for _ in range(_MAX_PASSES):
-            members = (distances(centers).argmin(axis=1) == np.arange(clusters)[:, None]) * weights
-            totals = members.sum(axis=1, keepdims=True)
-            before, centers = centers, np.where(totals > 0, members @ cells / np.maximum(totals, 1), centers)
-            if np.array_equal(before, centers):
-                break
-        return centers
-
-    return min((attempt() for _ in range(_RESTARTS)), key=lambda found: weights @ distances(found).min(axis=1))
