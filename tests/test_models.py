@@ -8,16 +8,19 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duck, frame, records, star_of, tuples
 from treadline.customers.queries import product_recommendations
 from treadline.customers.recommendations import recommend_products
+from treadline.operators.kmeans import cluster_rows
 from treadline.plans.star import Star
 from treadline.sales import sketches
 from treadline.sales.forecast import forecast_demand
 from treadline.sales.queries import approx_model_buyer_overlap, approx_orders_and_buyers, product_demand_forecast
+from treadline.sources.scratch import materialize
 from treadline.telemetry.queries import driving_profile_clusters, wear_factor_regression
 from treadline.telemetry.wear import fit_wear_factors
 from treadline.warranty.adjusted_rates import adjust_claim_rates
@@ -155,11 +158,12 @@ def test_adjusted_rates_solve_their_equations(spark, data_dir):
     np.testing.assert_array_equal(found[["orders", "claim_count"]], pairs.groupby("product_id")[["n", "k"]].sum())
 
 
-def test_adjusted_rates_are_the_same_when_the_products_are_too_many_to_ship(spark):
-    sales = spark.sql("VALUES (1, 'c', 'p'), (2, 'c', 'q'), (3, 'd', 'p'), (4, 'e', 'r'), (5, 'f', 's'), (6, 'g', 't')")
-    sales = sales.toDF("order_id", "customer_id", "product_id")
-    claims = sales.where("order_id = 1")
-    assert_same_rows(adjust_claim_rates(sales, claims, max_shipped_products=0), adjust_claim_rates(sales, claims))
+def test_adjusted_rates_by_hand_and_without_claims(spark):
+    sales = spark.sql("VALUES (1, 'c', 'p'), (2, 'd', 'q')").toDF("order_id", "customer_id", "product_id")
+    # With a rate of 1/2, the factors solve x (1 + x / 2) = 1 + claims.
+    rated = adjust_claim_rates(sales, sales.where("order_id = 1"))
+    assert_same_rows(rated.select("product_id", "product_factor"), [("p", 5**0.5 - 1), ("q", 3**0.5 - 1)])
+    assert_same_rows(adjust_claim_rates(sales, sales.limit(0)), [("p", 1, 0, 1.0, 0.0), ("q", 1, 0, 1.0, 0.0)])
 
 
 def test_claim_risk_ranks_newer_tire_sets_well(spark, large_dir):
@@ -216,15 +220,33 @@ def test_the_forecast_covers_every_product_and_never_sees_the_future(spark, awkw
     assert_same_rows(unaware.drop("actual_units"), forecast.drop("actual_units"))
 
 
-def test_neither_a_short_history_nor_a_one_off_deal_distorts_the_forecast(spark):
-    units = {"2024-02-15": 10, "2024-03-15": 10, "2024-04-15": 5000, "2024-05-15": 10, "2024-06-15": 10}
+def forecast_from(spark, units: dict[str, int]) -> list[float]:
+    """The six forecasts for a single product that sold these units on these days."""
     star = star_of(
         spark,
         products=[{"product_id": "P"}],
         sales_orders=[{"order_id": day, "order_date": day} for day in units],
         sales_order_items=[{"order_id": day, "product_id": "P", "quantity": sold} for day, sold in units.items()],
     )
-    assert_same_rows(forecast_demand(star, CUTOFF).select("forecast_units"), [(10.0,)] * 6)
+    return [row[-1] for row in sorted(tuples(forecast_demand(star, CUTOFF)))]
+
+
+def test_neither_a_short_history_nor_a_one_off_deal_distorts_the_forecast(spark):
+    units = {"2024-02-15": 10, "2024-03-15": 10, "2024-04-15": 5000, "2024-05-15": 10, "2024-06-15": 10}
+    assert forecast_from(spark, units) == pytest.approx([10.0] * 6, rel=1e-9)
+
+
+def test_a_yearly_peak_is_forecast_and_the_oldest_months_still_count(spark):
+    years = (2021, 2022, 2023, 2024)
+    units = {f"{year}-{month:02d}-15": 25_000 if month >= 10 else 5000 for year in years for month in range(1, 13)}
+    assert forecast_from(spark, units) == pytest.approx([5000] * 3 + [25_000] * 3)
+    july, august, *_ = forecast_from(spark, units | {"2021-07-15": 6000, "2023-08-15": 500_000})
+    assert 5050 < july < 5500 and august == pytest.approx(5000, rel=0.01)
+
+
+def test_fast_growth_is_carried_forward(spark):
+    units = {f"{2021 + n // 12}-{n % 12 + 1:02d}-15": round(10_000 * 2 ** (n / 12)) for n in range(48)}
+    assert forecast_from(spark, units) == pytest.approx(list(units.values())[-6:], rel=0.12)
 
 
 def first_purchases(data_dir: str) -> tuple[dict[str, set], dict[str, set]]:
@@ -295,7 +317,22 @@ def test_driving_profiles_are_as_tight_as_the_best_of_ten_plain_runs(spark, data
            FROM tire_telemetry GROUP BY ALL""",
     )
     assert_same_rows(found.drop("cluster"), [row for row in habits if None not in row])
-    table = np.array(tuples(found.drop("customer_id")))
+    assert_tight_clusters(np.array(tuples(found.drop("customer_id"))))
+
+
+def test_widely_scattered_points_are_clustered_as_tightly_and_never_left_unsettled(spark):
+    draw = np.random.default_rng(0)
+    scattered = draw.standard_t(3, (20_000, 4)) + 4 * np.eye(4)[draw.integers(4, size=20_000)]
+    standardized = (scattered - scattered.mean(axis=0)) / scattered.std(axis=0)
+    assert len(np.unique(np.floor(3 * np.arcsinh(standardized)), axis=0)) > 2048
+    points = materialize(spark.createDataFrame(pa.table(dict(zip("abcd", scattered.T)))))
+    assert_tight_clusters(np.array(tuples(cluster_rows(points, "abcd", 4))))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_rows(points, "abcd", 4, max_passes=1)
+
+
+def assert_tight_clusters(table: np.ndarray) -> None:
+    """Rows of four features and a cluster are about as tight as the best of ten plain k-means runs makes them."""
     points, clusters = (table[:, :4] - table[:, :4].mean(axis=0)) / table[:, :4].std(axis=0), table[:, 4].astype(int)
 
     def squared_distances(centers) -> np.ndarray:

@@ -3,110 +3,91 @@
 A tire set's claims are taken to be Poisson with mean orders x overall rate x product factor x customer factor.
 Each factor is (1 + claims) / (1 + the claims expected from the other side's factors), which draws those with
 little history toward 1. The two sets of factors define each other and are found by iteration.
+
+Every pass reads all tire sets, so the iteration uses Anderson acceleration: the next guess is the mix of the recent
+results whose residuals cancel best. Factors, results and residuals stay in a table with one row per product; only
+the residuals' inner products are collected.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from contextlib import ExitStack
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treadline.operators.keyed import not_null
+from treadline.session import tasks_for
 from treadline.sources.schemas import TIRE_SET
-from treadline.sources.scratch import cached, materialize
+from treadline.sources.scratch import cached, materialize, staged
 
 _TOLERANCE = 1e-10
 _MAX_PASSES = 2000
 _REMEMBERED_PASSES = 8
 
 
-def adjust_claim_rates(sales: DataFrame, claims: DataFrame, max_shipped_products: int = 50_000) -> DataFrame:
-    """Each sold product's ``orders``, ``claim_count``, ``product_factor`` and ``adjusted_rate_pct``.
-
-    Up to ``max_shipped_products``, the product factors travel to the tasks as one vector and a pass shuffles
-    only their partial sums. With more products they stay a table and each pass joins.
-    """
+def adjust_claim_rates(sales: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each sold product's ``orders``, ``claim_count``, ``product_factor`` and ``adjusted_rate_pct``."""
     orders = not_null(sales, *TIRE_SET).groupBy(TIRE_SET).agg(F.count_distinct("order_id").alias("orders"))
     claim_counts = claims.groupBy(TIRE_SET).agg(F.count("*").alias("claim_count"))
     tire_sets = materialize(orders.join(claim_counts, TIRE_SET, "left").fillna({"claim_count": 0}))
     products = tire_sets.groupBy("product_id").agg(
         F.sum("orders").alias("orders"), F.sum("claim_count").alias("claim_count")
     )
-    product_count, rate = products.agg(F.count("*"), F.zeroifnull(F.sum("claim_count") / F.sum("orders"))).first()
-
-    tire_sets = tire_sets.withColumn("expected", rate * F.col("orders"))
-    solve = _solve_with_vector if product_count <= max_shipped_products else _solve_with_joins
-    rated = solve(tire_sets, products) if rate else products.withColumn("product_factor", F.lit(1.0))
-    return rated.withColumn("adjusted_rate_pct", 100 * rate * F.col("product_factor"))
-
-
-def _solve_with_vector(tire_sets: DataFrame, products: DataFrame) -> DataFrame:
-    products = materialize(products.withColumn("slot", F.expr("row_number() OVER (ORDER BY product_id) - 1")))
-    observed = _as_vector(products.select("slot", "claim_count"))
-    # A customer's list has one entry per product at most, so its length is within the checked bound.
-    customers = (
-        tire_sets.join(products.select("product_id", "slot"), "product_id")
-        .groupBy("customer_id")
-        .agg(F.sum("claim_count").alias("claims"), F.collect_list(F.struct("slot", "expected")).alias("bought"))
-    )
-    with cached(materialize(customers.drop("customer_id"))) as customers:
-
-        def improve(log_factors: np.ndarray) -> np.ndarray:
-            factors = _as_array(np.exp(log_factors))
-            due = F.aggregate("bought", F.lit(0.0), lambda total, x: total + x.expected * F.get(factors, x.slot))
-            weighed = customers.withColumn("customer_factor", (1 + F.col("claims")) / (1 + due))
-            by_product = weighed.select("customer_factor", F.inline("bought")).groupBy("slot")
-            expected = _as_vector(by_product.agg(F.sum(F.col("customer_factor") * F.col("expected"))))
-            return np.log1p(observed) - np.log1p(expected)
-
-        solution = np.exp(_fixed_point(improve, np.zeros(len(observed))))
-    return products.withColumn("product_factor", F.get(_as_array(solution), "slot")).drop("slot")
-
-
-def _solve_with_joins(tire_sets: DataFrame, products: DataFrame) -> DataFrame:
-    def factors_of(side: str, others: DataFrame, other_side: str) -> DataFrame:
-        factor = (1 + F.sum("claim_count")) / (1 + F.sum(F.col("expected") * F.col("factor")))
-        return materialize(tire_sets.join(others, other_side).groupBy(side).agg(factor.alias("factor")))
-
-    factors = materialize(products.select("product_id", F.lit(1.0).alias("factor")))
-    for _ in range(_MAX_PASSES):
-        earlier = factors.toDF("product_id", "earlier")
-        factors = factors_of("product_id", factors_of("customer_id", factors, "product_id"), "customer_id")
-        moved = factors.join(earlier, "product_id").where(F.abs(F.log("factor") - F.log("earlier")) > _TOLERANCE)
-        if moved.isEmpty():
-            return products.join(factors.toDF("product_id", "product_factor"), "product_id")
-    raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")
-
-
-def _fixed_point(improve: Callable[[np.ndarray], np.ndarray], guess: np.ndarray) -> np.ndarray:
-    """Solve ``x = improve(x)`` with Anderson acceleration, since every call is a pass over the data.
-
-    The next guess is the mix of recent results whose residuals cancel best. A mix that makes things worse is
-    given up for the last plain result.
-    """
-    results, residuals = [], []
-    for _ in range(_MAX_PASSES):
-        result = improve(guess)
-        residual = result - guess
-        error = np.abs(residual).max()
-        if error <= _TOLERANCE:
-            return result
-        if len(results) > 1 and not error < 2 * np.abs(residuals[-1]).max():
-            guess, results, residuals = results[-1], [], []
-            continue
-        results = [*results, result][-_REMEMBERED_PASSES:]
-        residuals = [*residuals, residual][-_REMEMBERED_PASSES:]
-        weights = np.linalg.lstsq(np.diff(residuals, axis=0).T, residual, rcond=None)[0]
-        guess = result - np.clip(weights @ np.diff(results, axis=0), -1.0, 1.0)
+    count, rate = tire_sets.agg(F.count("*"), F.zeroifnull(F.sum("claim_count") / F.sum("orders"))).first()
+
+    # Partitioned once for all passes. A customer has at most one tire set per product.
+    by_customer = tire_sets.repartition(tasks_for(sales.sparkSession, count), "customer_id")
+    with cached(by_customer.withColumn("expected", rate * F.col("orders"))) as by_customer:
+        factors = _solve(by_customer, products.select("product_id", "claim_count"))
+    return products.join(factors, "product_id").withColumn("adjusted_rate_pct", 100 * rate * F.col("product_factor"))
+
+
+def _solve(tire_sets: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``product_factor`` of each product. Guesses and results are logarithms, and listed newest first."""
+    nothing = F.array().cast("array<double>")
+    state = products.withColumns({"guess": F.lit(0.0), "results": nothing, "residuals": nothing})
+    inner, last_error = np.zeros((0, 0)), np.inf
+    with ExitStack() as scratch:
+        for _ in range(_MAX_PASSES):
+            remembered = min(len(inner) + 1, _REMEMBERED_PASSES)
+            # The table of the pass before is removed once this one is written.
+            with scratch.pop_all():
+                state = scratch.enter_context(staged(_improved(tire_sets, state, remembered), tire_sets.sparkSession))
+            newest = F.col("residuals")[0]
+            sums = [F.sum(newest * F.get("residuals", age)) for age in range(_REMEMBERED_PASSES)]
+            error, *with_newest = state.agg(F.zeroifnull(F.max(F.abs(newest))), *sums).first()
+            if error <= _TOLERANCE:
+                return materialize(state.select("product_id", F.exp(F.col("results")[0]).alias("product_factor")))
+            if len(inner) > 1 and not error < 2 * last_error:
+                # A mix that makes things worse is given up for the plain result before it.
+                state, inner = state.withColumn("guess", F.col("results")[1]), np.zeros((0, 0))
+                continue
+            inner, last_error = np.pad(inner, (1, 0))[:remembered, :remembered], error
+            inner[0] = inner[:, 0] = with_newest[:remembered]
+            state = state.withColumn("guess", _best_mix(inner))
     raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes")
 
 
-def _as_vector(values_by_slot: DataFrame) -> np.ndarray:
-    return np.array([value for _, value in sorted(values_by_slot.collect())], dtype=float)
-
-
-def _as_array(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+def _improved(tire_sets: DataFrame, state: DataFrame, remembered: int) -> DataFrame:
+    """One pass: the customers' factors under the guess, and the products' factors under those."""
+    guessed = tire_sets.join(state.select("product_id", F.exp("guess").alias("factor")), "product_id")
+    weighed = F.sum(F.col("expected") * F.col("factor"))
+    customers = guessed.groupBy("customer_id").agg(((1 + F.sum("claim_count")) / (1 + weighed)).alias("factor"))
+    due = tire_sets.join(customers.hint("shuffle_hash"), "customer_id").groupBy("product_id").agg(weighed.alias("due"))
+    result = F.log1p("claim_count") - F.log1p("due")
+    newest = {"results": result, "residuals": result - F.col("guess")}
+    lists = [F.slice(F.array_prepend(name, value), 1, remembered).alias(name) for name, value in newest.items()]
+    return state.join(due, "product_id").select("product_id", "claim_count", *lists)
+
+
+def _best_mix(inner: np.ndarray) -> Column:
+    """The results weighted, with weights that add up to 1, so that the weighted residuals are shortest."""
+    scale = 1 / np.sqrt(inner.diagonal())
+    weights = scale * np.linalg.solve(inner * np.outer(scale, scale) + 1e-12 * np.eye(len(inner)), scale)
+    shares = F.from_json(F.lit(json.dumps((weights / weights.sum()).tolist())), "array<double>")
+    mix = F.aggregate(F.zip_with("results", shares, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    plain = F.col("results")[0]
+    return F.greatest(plain - 1, F.least(mix, plain + 1))
