@@ -90,11 +90,17 @@ def test_small_keys_get_a_plain_window(spark):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
-def test_a_much_repeated_row_is_folded_only_on_request(spark):
-    rows = spark.range(6000).select(F.lit("a").alias("key"), F.greatest("id", F.lit(2999)).alias("id"))
-    for may_fold, expected in ((True, 3001), (False, 6000)):
-        numbered = ordered(rows, ["key"], ["id"], may_fold_copies=may_fold).scan(place=row_number()).rows
-        assert tuples(numbered.agg(F.max("place"), F.count_distinct("place"))) == [(expected, expected)]
+@pytest.mark.parametrize(
+    ("key", "value", "different"),
+    [("0", "greatest(id, 2999)", 3001), ("0", "id DIV 2", 3000), ("id DIV 4", "id DIV 2", 3000)],
+    ids=["one row very often", "a large key", "small keys"],
+)
+def test_copies_are_folded_on_request_whatever_the_shape_of_the_rows(spark, key, value, different):
+    rows = spark.range(6000).selectExpr(f"string({key}) AS key", f"{value} AS id")
+    for distinct, expected in ((True, different), (False, 6000)):
+        numbered = ordered(rows, ["key"], ["id"], distinct=distinct).scan(place=row_number()).rows
+        per_key = numbered.groupBy("key").agg(F.max("place"), F.count_distinct("place"), F.count("*"))
+        assert tuples(per_key.groupBy().sum()) == [(expected, expected, expected)]
 
 
 def test_steps_restart_only_on_leading_columns(spark):

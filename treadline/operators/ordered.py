@@ -166,14 +166,14 @@ def ordered(
     key: Sequence[str],
     order: Sequence[str],
     *,
-    may_fold_copies: bool = False,
+    distinct: bool = False,
     sample_from: DataFrame | None = None,
     slices: int | None = None,
 ) -> OrderedRows:
     """Prepare ``rows`` for scans per ``key``, which may be empty, in ascending ``order`` with nulls first.
 
-    The order must not tie within a key, except between identical rows. No cut can separate those, so with
-    ``may_fold_copies`` they are reduced to one if any of them is repeated very often.
+    The order must not tie within a key, except between identical rows. No cut can separate those; with
+    ``distinct``, each of them is scanned and returned once.
 
     The rows are counted, sampled and summarized in passes of their own. So an expensive input should be
     materialized first, or ``sample_from`` should name cheaper rows with the same large keys.
@@ -186,13 +186,16 @@ def ordered(
     sample = population.sample(min(1.0, slices * _SAMPLE_PER_SLICE / max(size, 1)), seed=0)
     cuts = _find_cuts(sample, key, order, slices, large=max(int(_LARGE_KEY_SHARE * slices / tasks), 1))
     if cuts is None:
+        rows = (rows.repartition(*key) if key else rows).distinct() if distinct else rows
         return OrderedRows(key, order, None, rows, rows)
-    if may_fold_copies and cuts.has_large_copies:
-        rows = rows.distinct()
     # Each key numbers its slices from a start of its own, and they go to the tasks in turn.
     start = F.pmod(F.hash(*key), F.lit(2**30)) if key else F.lit(0)
     sliced = cuts.with_slice(rows, F.struct(*key, *order)).withColumn(_SLICE, start + F.col(_SLICE))
-    return OrderedRows(key, order, cuts, sliced.repartitionById(tasks, _SLICE), sliced)
+    if not distinct:
+        return OrderedRows(key, order, cuts, sliced.repartitionById(tasks, _SLICE), sliced)
+    # Copies meet in the shuffle that the scan needs anyway. Only those that would fill a task are folded before it.
+    shuffled = (sliced.distinct() if cuts.has_large_copies else sliced).repartitionById(tasks, _SLICE)
+    return OrderedRows(key, order, cuts, shuffled.distinct(), sliced.distinct())
 
 
 def _find_cuts(sampled: DataFrame, key: list[str], order: list[str], slices: int, large: int) -> _Cuts | None:

@@ -20,12 +20,11 @@ def underinflation_episodes(telemetry: DataFrame, low_psi: int = LOW_PRESSURE_PS
     needed = [*WHEEL, *READING_ORDER, PRESSURE]
     readings = not_null(telemetry, *needed).select(needed)
     is_low, position = F.col(PRESSURE) < low_psi, F.struct(*READING_ORDER)
-    in_order = ordered(readings, WHEEL, READING_ORDER, may_fold_copies=True, sample_from=telemetry)
+    in_order = ordered(readings, WHEEL, READING_ORDER, distinct=True, sample_from=telemetry)
     # The number of sound readings so far stands still during an episode, and so identifies it.
     marked = in_order.scan(episode=running_sum((~is_low).cast("int")), after=following(position)).rows
-    is_last_copy = ~F.col("after.telemetry_id").eqNullSafe(F.col("telemetry_id"))
     return (
-        marked.where(is_low & is_last_copy)
+        marked.where(is_low)
         .groupBy(*WHEEL, "episode")
         .agg(
             F.min_by("telemetry_id", position).alias("first_telemetry_id"),

@@ -65,11 +65,9 @@ def depth_changes(telemetry: DataFrame, *columns: str) -> DataFrame:
     """A wheel's distinct readings but its first, with ``columns`` and the ``loss`` of depth since the one before."""
     needed = [*WHEEL, *READING_ORDER, DEPTH]
     readings = not_null(telemetry, *needed).select(*needed, *columns)
-    in_order = ordered(readings, WHEEL, READING_ORDER, may_fold_copies=True, sample_from=telemetry)
-    changes = in_order.scan(before=previous(F.struct("telemetry_id", DEPTH))).rows
-    # Copies of a reading follow each other, so only the first of them has another reading before it.
-    firsts = changes.where(F.col("before.telemetry_id") != F.col("telemetry_id"))
-    return firsts.withColumn("loss", F.col("before")[DEPTH] - F.col(DEPTH)).drop("before")
+    in_order = ordered(readings, WHEEL, READING_ORDER, distinct=True, sample_from=telemetry)
+    changes = not_null(in_order.scan(before=previous(F.col(DEPTH))).rows, "before")
+    return changes.withColumn("loss", F.col("before") - F.col(DEPTH)).drop("before")
 
 
 def wear_steps(telemetry: DataFrame, *columns: str) -> DataFrame:
