@@ -6,11 +6,13 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, settings
+from tests.support import frame, physical_plan, records, settings
 from treadline.catalog import jobs
 from treadline.plans.sales_model import SALES_MODEL
 from treadline.plans.star import Star
+from treadline.sales import revenue
 from treadline.sources.schemas import SALES_ORDER_ITEMS, SALES_ORDERS, TableSchema
+from treadline.warranty.evidence import sensor_evidence
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_SKEW = {
@@ -51,7 +53,6 @@ def test_a_table_is_read_once_and_only_as_wide_as_needed(plan_of, job, table, co
     ("job", "table", "condition"),
     [
         ("category_revenue_for_year", "sales_orders", "GreaterThanOrEqual(order_date,2024-01-01)"),
-        ("revenue_contribution", "sales_orders", "LessThanOrEqual(order_date,2024-12-31)"),
         ("filtered_metrics_by_alias", "sales_orders", "EqualTo(status,Completed)"),
         ("wheel_wear_imbalance", "service_events", "EqualTo(service_type,Rotation)"),
     ],
@@ -60,6 +61,13 @@ def test_filters_reach_the_files(plan_of, job, table, condition):
     assert condition in scan_of(plan_of(job), table)
 
 
+def test_the_year_reaches_the_files_before_store_revenues_are_staged(plan_of, monkeypatch):
+    staged = []
+    monkeypatch.setattr(revenue, "materialize", lambda rows: staged.append(physical_plan(rows)) or rows)
+    plan_of("revenue_contribution")
+    assert "LessThanOrEqual(order_date,2024-12-31)" in scan_of(staged[0], "sales_orders")
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [("fact_telemetry", 0), ("fact_sales", 2), ("order_line_audit", 2), ("wheel_wear_imbalance", 2)],
@@ -75,6 +83,31 @@ def test_tables_are_broadcast_only_if_spark_finds_them_small(spark, plan_of, job
         assert "Broadcast" not in plan_of(job)
 
 
+def test_stores_are_ranked_and_models_paired_in_many_tasks(spark, sample_dir, plan_of):
+    assert not re.search("Window|SinglePartition|collect_list", plan_of("approx_model_buyer_overlap"))
+    # The windows without a partition see one summary per slice of the stores, or the few regions.
+    plan = physical_plan(jobs()["revenue_contribution"](spark, sample_dir).select("store_rank"))
+    windows = [line for line in plan.splitlines() if "Window [sum(count" in line]
+    assert windows and all("windowspecdefinition(_slice" in line for line in windows)
+
+
+def test_a_reading_that_is_a_third_of_the_table_is_folded_before_any_shuffle(spark):
+    readings = spark.range(30_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS telemetry_id",
+        "'C' AS customer_id",
+        "string(id % 1) AS product_id",
+        "TIMESTAMP_NTZ '2024-05-01' AS reading_ts",
+        "30.0 AS tire_pressure_psi",
+        "8.0 AS tread_depth_32nds",
+    )
+    claims = records("claim_id customer_id product_id claim_date", (1, "C", 0, "2024-06-01"))
+    with settings(spark, NO_BROADCASTS):
+        evidence = sensor_evidence(frame(spark, "warranty_claims", claims), readings)
+        first_stage = physical_plan(evidence).partition("Range (0, 30000")[0].rpartition("Exchange")[2]
+        assert "HashAggregate" in first_stage and "telemetry_id" in first_stage.splitlines()[0]
+        assert evidence.first().readings == 20_001
+
+
 def test_an_outsized_order_is_split_although_its_partitioning_could_be_reused(spark):
     def table(schema: TableSchema, rows: int, **columns: str):
         values = [f"CAST({columns.get(name, 'NULL')} AS {to}) AS {name}" for name, to in schema.types.items()]

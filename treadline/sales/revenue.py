@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from treadline.functions.money import money_or_zero, money_sum_or_zero
 from treadline.functions.stats import ratio
 from treadline.operators.keyed import union_all
+from treadline.operators.ordered import ordered, running_sum
 from treadline.plans.sales_model import SALES_MODEL
 from treadline.plans.star import Star
 from treadline.sources.schemas import MONEY_TOTAL
+from treadline.sources.scratch import materialize
 
 
 def monthly_revenue_in_year(star: Star, year: int) -> DataFrame:
@@ -63,20 +65,54 @@ def year_over_year(star: Star) -> DataFrame:
 
 def store_contribution(star: Star, year: int) -> DataFrame:
     """Each store's and its region's revenue in a year, with their shares of the whole and their ranks."""
-    stores = SALES_MODEL.query(_during(star, F.col("year") == year), ["sales_revenue"], ["store_id", "region"])
-    store, region = F.col("store_revenue"), F.col("region_revenue")
-    # Some of these windows span all rows, but by now there is one row per store.
-    of_region, whole = Window.partitionBy("region"), F.sum(store).over(Window.partitionBy())
-    regions_so_far = F.dense_rank().over(Window.orderBy(region.desc(), "region"))
-    return (
-        stores.withColumn("store_revenue", money_or_zero("sales_revenue"))
-        .withColumn("store_share", ratio(store, whole))
-        .withColumn("store_rank", F.rank().over(Window.orderBy(store.desc())))
-        .withColumn("region_revenue", F.sum(store).over(of_region).cast(MONEY_TOTAL))
-        .withColumn("region_share", ratio(region, whole))
-        .withColumn("region_rank", regions_so_far)
-        .withColumn("region_rank", F.min("region_rank").over(Window.partitionBy(region)))
-        .drop("sales_revenue")
+    sold = SALES_MODEL.query(_during(star, F.col("year") == year), ["sales_revenue"], ["store_id", "region"])
+    # Every unknown store id has a row here, so the rows can grow with the sales.
+    stores = materialize(sold.select("store_id", "region", money_or_zero("sales_revenue").alias("revenue")))
+    regions = stores.groupBy(F.col("region").alias("region_name")).agg(money_sum_or_zero("revenue").alias("revenue"))
+    whole = F.lit(stores.agg(F.sum("revenue")).first()[0])
+    same_region = F.col("region").eqNullSafe(F.col("region_name"))
+    return _standing(stores, "store", whole).join(_standing(regions, "region", whole), same_region).drop("region_name")
+
+
+def _standing(rows: DataFrame, level: str, whole: Column) -> DataFrame:
+    """Replace ``revenue`` by the level's revenue, share and rank. Equal revenues share a rank."""
+    values = rows.groupBy("revenue", (-F.col("revenue")).alias("descending")).count()
+    counted = ordered(values, [], ["descending"]).scan(through=running_sum(F.col("count"))).rows
+    return rows.join(counted, "revenue").select(
+        *rows.drop("revenue").columns,
+        F.col("revenue").alias(f"{level}_revenue"),
+        ratio("revenue", whole).alias(f"{level}_share"),
+        (F.col("through") - F.col("count") + 1).cast("int").alias(f"{level}_rank"),
+    )
+
+
+def change_drivers(star: Star, year: int) -> DataFrame:
+    """Each category's revenue in ``year`` and the one before, and the four effects that make up the change."""
+    is_after = F.year("order_date") == year
+    sums = [
+        F.zeroifnull(F.sum(F.when(is_in_year, F.col(measure)))).alias(f"{name}_{period}")
+        for name, measure in (("revenue", "line_total"), ("units", "quantity"))
+        for period, is_in_year in (("before", ~is_after), ("after", is_after))
+    ]
+    sales = star["fact_sales"].where(F.col("order_date").between(date(year - 1, 1, 1), date(year, 12, 31)))
+    products = sales.groupBy("product_id").agg(*sums).join(star["products"], "product_id")
+
+    before, after = F.col("revenue_before"), F.col("revenue_after")
+    units_before, units_after = F.col("units_before"), F.col("units_after")
+    continues = (units_before > 0) & (units_after > 0)
+
+    def continuing(value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(continues, value)))
+
+    price = continuing(after - units_after * ratio(before, units_before))
+    volume = F.zeroifnull(continuing(before) * (ratio(continuing(units_after), continuing(units_before)) - 1))
+    return products.groupBy("category").agg(
+        money_sum_or_zero(before).alias("revenue_before"),
+        money_sum_or_zero(after).alias("revenue_after"),
+        price.alias("price_effect"),
+        volume.alias("volume_effect"),
+        (continuing(after - before) - price - volume).alias("mix_effect"),
+        money_sum_or_zero(F.when(~continues, after - before)).alias("range_effect"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treadline.operators.keyed import not_null
@@ -13,6 +13,7 @@ from treadline.sources.scratch import materialize
 
 # Sketches with 2**14 slots have a standard error of about 0.8 % at any number of values.
 SKETCH_PRECISION = 14
+_MODELS_PER_BLOCK = 8
 
 MONTHLY_SKETCHES = TableSchema(
     "monthly_sketches",
@@ -53,15 +54,15 @@ def estimate_buyer_overlap(star: Star) -> DataFrame:
     buyers = F.theta_sketch_agg(_hashed("customer_id"), SKETCH_PRECISION)
     sketches = materialize(sales.groupBy("model_name").agg(buyers.alias("buyers")))
 
-    # The catalog's model names alone are enough to list the rows of the result.
-    later = Window.orderBy("model_name").rowsBetween(1, Window.unboundedFollowing)
-    pairs = (
-        sketches.select(F.col("model_name").alias("model_a"), F.collect_list("model_name").over(later).alias("rest"))
-        .repartition("model_a")
-        .select("model_a", F.explode("rest").alias("model_b"))
-        .join(sketches.toDF("model_a", "buyers_a"), "model_a")
-        .join(sketches.toDF("model_b", "buyers_b"), "model_b")
-    )
+    # Models are hashed into small blocks and every two blocks meet under a key of their own.
+    blocks = sketches.count() // _MODELS_PER_BLOCK + 1
+    own = F.pmod(F.hash("model_name"), F.lit(blocks)).alias("own")
+    copies = sketches.select("*", own, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    sides = [
+        copies.toDF(f"model_{side}", f"buyers_{side}", f"block_{side}", f"block_{other}").hint("merge")
+        for side, other in ("ab", "ba")
+    ]
+    pairs = sides[0].join(sides[1], ["block_a", "block_b"]).where(F.col("model_a") < F.col("model_b"))
     either = F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", SKETCH_PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b"))
     estimates = pairs.select("model_a", "model_b", either.alias("either_estimate"), both.alias("both_estimate"))

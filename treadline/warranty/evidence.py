@@ -60,12 +60,13 @@ def sensor_evidence(
     filed = _filed(claims)
     periods = F.explode(F.sequence(period(days), period(1))).alias("period")
     near_claims = materialize(not_null(filed, *_TIRE_SET_DAY).select(*TIRE_SET, periods).distinct())
+    # Copies are folded before the join, on the map side, because no period could spread those of one reading.
     readings = (
-        telemetry.withColumn("day", date_of("reading_ts"))
+        telemetry.select(*TIRE_SET, *READING_ORDER, PRESSURE, DEPTH)
+        .distinct()
+        .withColumn("day", date_of("reading_ts"))
         .withColumn("period", period(0))
         .join(near_claims, [*TIRE_SET, "period"], "left_semi")
-        .select(*_TIRE_SET_DAY, *READING_ORDER, PRESSURE, DEPTH)
-        .distinct()
     )
     daily = _timeline(
         readings,
