@@ -76,14 +76,14 @@ def deliver(folder: Path, name: str, rows: Rows) -> None:
 class Stops:
     """Stops jobs at the worst moment: after the files of a write are complete and before they count."""
 
-    def __init__(self, create_marker: Callable[[SparkSession, str], None]):
+    def __init__(self, create_marker: Callable[[SparkSession, str, str], None]):
         self._create_marker = create_marker
         self._tables: set[Path] = set()
 
-    def create_marker(self, spark: SparkSession, path: str) -> None:
+    def create_marker(self, spark: SparkSession, path: str, text: str) -> None:
         if Path(path).parents[1] in self._tables:
             raise OSError("stopped by the test")
-        self._create_marker(spark, path)
+        self._create_marker(spark, path, text)
 
     @contextmanager
     def at(self, table_folder: Path) -> Iterator[None]:

@@ -94,6 +94,31 @@ def test_monthly_sales_start_over_after_a_full_load(spark, tmp_path, data):
     assert_same_rows(restated(), [(1, 25, 0), (2, 50, 80), (3, 75, 75)])
 
 
+def test_a_line_counts_once_its_late_header_is_there(spark, tmp_path, data):
+    output = str(tmp_path / "output")
+
+    def march_revenue_and_late_total():
+        months = monthly_sales_incremental(spark, str(data), output).where("month = 3")
+        orders = order_totals_incremental(spark, str(data), output).where("order_id = 'late'")
+        return months.first().revenue_after, [row.total for row in orders.collect()]
+
+    deliver(data, "order_item_changes", records(CHANGE, (7, "2024-06-03", "upsert", "new", "late", "P1", 100)))
+    assert march_revenue_and_late_total() == (70, [])
+    deliver(data, "sales_orders", records("order_id order_date", ("late", "2024-03-20")))
+    assert march_revenue_and_late_total() == (170, [Decimal("111.64")])
+
+
+def test_a_line_that_never_counted_is_not_subtracted(spark, tmp_path, data):
+    output = str(tmp_path / "output")
+    old_line = records("order_item_id order_id product_id line_total", ("old", "empties", "P1", 20))
+    deliver(data, "sales_order_items", old_line)
+    deliver(data, "order_item_changes", records(CHANGE, (7, "2024-06-03", "upsert", "new", "late", "P1", 100)))
+    assert monthly_sales_incremental(spark, str(data), output).where("month = 1").first().revenue_after == 20
+    deliver(data, "sales_orders", records("order_id order_date", ("late", "2024-01-20")))
+    deliver(data, "order_item_changes", records(CHANGE, (8, "2024-06-04", "upsert", "new", "late", "P1", 10)))
+    assert monthly_sales_incremental(spark, str(data), output).where("month = 1").first().revenue_after == 30
+
+
 def test_reports_read_the_stored_sales_fact_only_while_it_is_current(spark, tmp_path, data):
     output = str(tmp_path / "output")
     warehouse_full_refresh(spark, str(data), output)

@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, records, tuples, write_tables
 from treadline.sales.queries import category_revenue_for_year
 from treadline.sources.schemas import CALENDAR, CORE_TABLES, STORES
-from treadline.sources.tables import Warehouse
+from treadline.sources.tables import Tables, Warehouse
 from treadline.telemetry.queries import tread_life_forecast
+from treadline.warehouse import load
 from treadline.warehouse.calendar_days import build_calendar
-from treadline.warehouse.load import conform_table, once_per_key
+from treadline.warehouse.load import conform_table, conformed_tables, load_tables
 from treadline.warehouse.queries import calendar_extend, warehouse_end_to_end, warehouse_full_refresh
 
 
@@ -40,16 +41,30 @@ def test_conforming_by_position(spark):
 )
 def test_bad_keys_are_named(spark, rows, problem):
     stores = frame(spark, "stores", records("store_id region", *rows))
-    with pytest.raises(PySparkException, match=problem):
-        once_per_key(conform_table(stores, STORES), STORES).collect()
+    with pytest.raises((PySparkException, ValueError), match=problem):
+        load_tables(Warehouse(spark), {"stores": conform_table(stores, STORES).distinct()})
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
-def test_copies_are_folded_with_or_without_a_broadcast(spark, max_broadcast_bytes):
-    stores = frame(spark, "stores", records("store_id region", *[("", None), ("S1", "West")] * 3, ("S2", "West")))
-    folded = once_per_key(stores, STORES, max_broadcast_bytes)
-    assert ("Broadcast" in physical_plan(folded)) == (max_broadcast_bytes > 0)
-    assert_same_rows(folded, stores.distinct())
+def test_copies_are_folded_by_one_hash_aggregation(spark, tmp_path):
+    rows = records("telemetry_id location", *[("", None), ("T1", "front_left")] * 3, ("T2", "front_left"))
+    folded = conformed_tables(Tables(spark, write_tables(tmp_path, tire_telemetry=rows)))["tire_telemetry"]
+    plan = physical_plan(folded)
+    assert plan.count("Exchange") == 1 and "Sort" not in plan
+    assert_same_rows(folded, frame(spark, "tire_telemetry", rows).distinct())
+
+
+def test_a_load_that_another_job_overtook_commits_no_table(spark, tmp_path, empty_dir, monkeypatch):
+    warehouse, check = Warehouse(spark, str(tmp_path)), load.check_unique_keys
+
+    def check_and_overtake(rows, schema):
+        check(rows, schema)
+        if schema.name == "service_events":
+            warehouse.table(schema).insert_missing(frame(spark, schema.name, [{"service_id": "V1"}]))
+
+    monkeypatch.setattr(load, "check_unique_keys", check_and_overtake)
+    with pytest.raises(RuntimeError, match="another writer"):
+        warehouse_full_refresh(spark, empty_dir, warehouse.root)
+    assert [name for name in CORE_TABLES if warehouse.holds(name)] == ["service_events"]
 
 
 def test_one_bad_table_keeps_all_tables_from_being_replaced(spark, tmp_path):
@@ -67,6 +82,8 @@ def test_a_load_that_stopped_between_tables_is_replaced_by_the_next(spark, tmp_p
     assert_matches_sql(result, warehouse_end_to_end, small_dir)
     through_views = spark.sql("SELECT year, status, sum(line_total) FROM restarted_sales_model GROUP BY ALL")
     assert_same_rows(through_views, result.select("year", "status", "sales_revenue"))
+    counts = [(name, Tables(spark, small_dir)[name].distinct().count()) for name in CORE_TABLES]
+    assert_same_rows(spark.table("restarted_core_row_counts"), counts)
 
 
 def test_reports_read_a_warehouse_that_is_partitioned_by_day(spark, tmp_path, awkward_rows):

@@ -10,17 +10,18 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_same_rows, frame, physical_plan, records
+from treadline.plans.queries import dim_customer
 from treadline.sources import scratch
 from treadline.sources.schemas import TIRE_TELEMETRY, TableSchema
 from treadline.sources.stored import Mark, StoredTable
 from treadline.sources.tables import Tables, Warehouse
 
-STOCK = TableSchema("stock", {"item": "string", "units": "int"})
+STOCK = TableSchema("stock", {"item": "string", "units": "int"}, partitioned_by="item")
 
 
 @pytest.fixture
 def stock(spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path), STOCK, max_upserts=2)
+    return StoredTable(spark, str(tmp_path), STOCK, max_folders=2)
 
 
 @pytest.fixture
@@ -39,10 +40,10 @@ def test_a_new_table_is_empty(stock):
     assert stock.read().columns == STOCK.columns and stock.read().isEmpty()
 
 
-def test_random_writes_equal_a_dictionary_through_compactions(stock, rows):
+def test_random_writes_equal_a_dictionary(stock, rows):
     draw, expected = random.Random(0), {}
     for step in range(8):
-        units = {item: step for item in draw.sample([None, *"abcdefghi"], 4)}
+        units = {item: step for item in draw.sample([None, *[f"{n % 3}-item{n}" for n in range(9)]], 4)}
         if step % 4 == 1:
             stock.insert_missing(rows(units))
             expected = {**units, **expected}
@@ -51,7 +52,20 @@ def test_random_writes_equal_a_dictionary_through_compactions(stock, rows):
             stock.upsert(rows(units))
             expected.update(units)
         assert_same_rows(stock.read(), [row for row in expected.items() if row[1] is not None])
-    assert [commit.kind for commit in stock.history()].count("compact") == 2
+    assert "Join" not in physical_plan(stock.read())
+
+
+def test_a_write_rewrites_only_its_partitions_and_appends_do_not_pile_up(stock, rows):
+    stock.replace(rows({"a-item1": 1, "b-item1": 1}))
+    loaded = set(stock.read().inputFiles())
+    for number in range(2, 8):
+        stock.insert_missing(rows({f"b-item{number}": number}))
+        assert len(stock.read().inputFiles()) <= 3
+    stock.upsert(rows({"b-item1": None}))
+    files = set(stock.read().inputFiles())
+    assert len(files) == 2 and len(files & loaded) == 1 and stock.read().count() == 7
+    unused = stock.unused_folders()
+    assert len(unused) == 7 and not any(folder in file for folder in unused for file in files)
 
 
 def test_a_table_can_be_replaced_from_itself_while_it_is_read(stock, rows):
@@ -70,20 +84,32 @@ def test_a_replayed_write_is_skipped(spark, tmp_path, stock, rows):
     assert (restarted.progress("stock-feed"), restarted.progress("other"), len(restarted.history())) == (7, None, 1)
 
 
+@pytest.mark.parametrize("mark", [Mark("feed", 6, "stream"), Mark("feed", 7, "other"), Mark("feed", 8, "other")])
+def test_a_mark_from_a_lost_or_older_checkpoint_is_refused(stock, rows, mark):
+    stock.upsert(rows({"a": 1}), Mark("feed", 7, "stream"))
+    with pytest.raises(RuntimeError, match="was reset"):
+        stock.upsert(rows({"b": 2}), mark)
+
+
 def test_a_stopped_write_leaves_no_trace(stock, rows, stops):
     stock.replace(rows({"a": 1}))
     with stops.at(Path(stock.path)):
         stock.replace(rows({"b": 2}))
     stock.upsert(rows({"c": 3}))
     assert_same_rows(stock.read(), [("a", 1), ("c", 3)])
-    assert_same_rows(stock.read(version=1), [("a", 1)])
+    assert_same_rows(stock.rows_of(stock.history()[0]), [("a", 1, False)])
 
 
-def test_a_write_that_was_overtaken_is_refused(spark, tmp_path, stock, rows):
+def test_a_write_that_was_overtaken_is_refused(spark, tmp_path, stock, rows, monkeypatch):
     staged = stock.stage(rows({"a": 1}))
     StoredTable(spark, str(tmp_path), STOCK).replace(rows({"b": 2}))
     with pytest.raises(RuntimeError, match="another writer"):
         stock.commit(staged)
+    # Even a writer that is overtaken just after it has checked cannot take the same version.
+    monkeypatch.setattr(stock, "check_is_next", lambda commit: None)
+    with pytest.raises(FileExistsError, match="another writer"):
+        stock.commit(staged)
+    assert_same_rows(stock.read(), [("b", 2)])
 
 
 def test_rows_must_have_the_declared_columns(stock, rows):
@@ -114,7 +140,20 @@ def test_later_writes_keep_day_partitions_and_reads_prune_them(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(reading_date" in physical_plan(second_of_march)
     assert_same_rows(second_of_march, readings(("d", "2024-03-02 12:00:00")))
     assert_same_rows(table.read().select("telemetry_id"), [("a",), ("b",), ("c",), ("d",)])
-    assert len(list(tmp_path.glob("tire_telemetry/*/reading_date=2024-03-02/*.parquet"))) == 2
+    rewritten = {file.parent.name for file in tmp_path.glob("tire_telemetry/*upsert*/*/*.parquet")}
+    assert rewritten == {"reading_date=2024-03-02", "reading_date=2024-03-05"}
+
+
+def test_only_jobs_tune_a_session_and_never_against_its_owner(spark, small_dir):
+    name, session = "spark.sql.adaptive.forceOptimizeSkewedJoin", spark.newSession()
+    session.conf.unset(name)
+    Tables(session, small_dir)["products"]
+    assert session.conf.get(name, None) is None
+    dim_customer(session, small_dir)
+    assert session.conf.get(name) == "true"
+    session.conf.set(name, "false")
+    dim_customer(session, small_dir)
+    assert session.conf.get(name) == "false"
 
 
 def test_a_missing_table_is_named(spark, tmp_path):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -62,6 +62,24 @@ def test_a_late_reading_joins_two_trips(tmp_path, source, warehouse):
         assert_same_rows(trips(), [(0, 4, 3), (6, 6, 1)])
 
 
+def test_a_trip_of_several_days_is_lengthened_at_either_end(tmp_path, source, warehouse):
+    times = [str(datetime(2024, 3, 30) + timedelta(hours=2 * step)) for step in range(50)]
+    for some in (times[1:10], times[10:48], times[48:], times[:1]):
+        deliver(tmp_path, "tire_telemetry", readings(*some))
+    track_trips(source.stream("tire_telemetry", files_per_batch=1), warehouse).awaitTermination()
+    trips = warehouse.table(TRIPS).read().selectExpr("string(started_ts)", "string(ended_ts)", "readings")
+    assert_same_rows(trips, [(times[0], times[-1], 50)])
+
+
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_rows(tmp_path, source, warehouse, monkeypatch):
+    deliver(tmp_path, "tire_telemetry", readings("2024-05-01"))
+    ingest_readings(source.stream("tire_telemetry"), warehouse).awaitTermination()
+    deliver(tmp_path, "tire_telemetry", readings("2024-05-02"))
+    monkeypatch.setattr(warehouse, "checkpoint_path", lambda job: str(tmp_path / "empty-checkpoint"))
+    with pytest.raises(Exception, match="checkpoint of ingest_readings was reset"):
+        ingest_readings(source.stream("tire_telemetry"), warehouse).awaitTermination()
+
+
 def test_lines_wait_for_their_header_and_the_order_counts_once(tmp_path, source, warehouse):
     def deliver_line(number: int) -> None:
         line = records("order_item_id order_id quantity line_total", (number, "O", 1, 10))
@@ -87,4 +105,4 @@ def test_an_alert_needs_three_different_readings_within_one_week(tmp_path, sourc
     alert_on_low_pressure(source.stream("tire_telemetry", files_per_batch=1), warehouse).awaitTermination()
     alerts = warehouse.table(LOW_PRESSURE_ALERTS)
     assert len(alerts.history()) == 4
-    assert_same_rows(alerts.read(), [(datetime(2024, 5, 1), "C", "P", 3, 20)])
+    assert_same_rows(alerts.read_declared(), [(datetime(2024, 5, 1), "C", "P", 3, 20)])

@@ -19,7 +19,7 @@ from treadline.session import concurrently
 from treadline.sources.sales_fact import current_sales_fact
 from treadline.sources.schemas import CORE_TABLES
 from treadline.sources.tables import Tables, Warehouse
-from treadline.sources.views import create_view, database_of
+from treadline.sources.views import create_database_of, create_view
 
 # Views that give a core table its name in the star.
 _RENAMED = {
@@ -144,19 +144,21 @@ class Star:
         return next(iter(inputs.values())).sparkSession.sql(text, **inputs)
 
 
-def publish_views(tables: Tables, prefix: str = "") -> list[str]:
+def publish_views(tables: Tables, prefix: str = "", table_prefix: str | None = None) -> list[str]:
     """Create or replace the eleven views and return their names.
 
-    The tables below them are registered as ``core_<table>``. A ``prefix`` on all names lets one session publish
-    several warehouses. If it names a database, as ``semantics.`` does, the views outlast the session.
+    A ``prefix`` on their names lets one session publish several warehouses. If it names a database, as
+    ``semantics.`` does, the views outlast the session. The tables below them get the ``table_prefix``, by default
+    the views' followed by ``core_``, and the view ``row_counts`` beside those says how large each is.
     """
-    if database_of(prefix):
-        tables.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database_of(prefix)}")
+    table_prefix = f"{prefix}core_" if table_prefix is None else table_prefix
+    create_database_of(tables.spark, prefix)
+    create_database_of(tables.spark, table_prefix)
 
     def relation(name: str) -> str:
         if name in _PARTS:
             return f"({bound(_PARTS[name])})"
-        return f"{prefix}core_{name}" if name in CORE_TABLES else prefix + name
+        return (table_prefix if name in CORE_TABLES else prefix) + name
 
     def bound(text: str) -> str:
         return text.format(**{name: relation(name) for name in _inputs(text)})
@@ -167,6 +169,8 @@ def publish_views(tables: Tables, prefix: str = "") -> list[str]:
     concurrently(tables.spark, lambda table: tables.register(table, relation(table)), CORE_TABLES)
     concurrently(tables.spark, create, _DIMENSIONS_AND_FACTS)
     concurrently(tables.spark, create, _AGGREGATES)
+    counts = [f"SELECT '{table}' AS table_name, count(*) AS rows FROM {relation(table)}" for table in CORE_TABLES]
+    create_view(tables.spark, f"{table_prefix}row_counts", " UNION ALL ".join(counts))
     return [relation(view) for view in VIEWS]
 
 

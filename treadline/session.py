@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,16 +15,20 @@ Result = TypeVar("Result")
 
 _ROWS_PER_TASK = 500_000
 
-# Without this, Spark leaves a skewed join unsplit whenever a later step reuses the join's partitioning,
-# as counting distinct orders after joining lines to their headers does.
-_ALWAYS_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_JOB_DEFAULTS = {
+    # Without this, Spark leaves a skewed join unsplit whenever a later step reuses the join's partitioning,
+    # as counting distinct orders after joining lines to their headers does.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few years of monthly partitions are listed faster than a job for listing them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    _ALWAYS_SPLIT_SKEWED_JOINS: "true",
+    **_JOB_DEFAULTS,
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load generates more classes than the default cache holds, and later stages would compile them again.
@@ -42,10 +47,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have a session that was built elsewhere split skewed joins, unless its owner chose otherwise."""
-    if spark.conf.get(_ALWAYS_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_ALWAYS_SPLIT_SKEWED_JOINS, "true")
+def job(function: Callable[..., Result]) -> Callable[..., Result]:
+    """Mark an entry point. It tunes a session that was built elsewhere, except where its owner chose otherwise."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options) -> Result:
+        apply_defaults(spark, _JOB_DEFAULTS)
+        return function(spark, *arguments, **options)
+
+    return run
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

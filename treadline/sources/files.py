@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_renaming = threading.Lock()
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -25,17 +28,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, skip: int = 0) -> list[str]:
-    """The sorted names of a folder's entries after the first ``skip``; none if the folder is missing."""
-    store, pattern = _resolve(spark, join(folder, "*"))
-    entries = store.globStatus(pattern) or []
-    return [entries[index].getPath().getName() for index in range(skip, len(entries))]
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's entries that match a glob; none if the folder is missing."""
+    store, location = _resolve(spark, join(folder, pattern))
+    return [entry.getPath().getName() for entry in store.globStatus(location) or []]
+
+
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all; fails if there is one already."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, text.encode())
+    store, location = _resolve(spark, path)
+    # HDFS and the cloud stores refuse to rename onto a file, but a local disk does not.
+    with _renaming:
+        if store.exists(location) or not store.rename(_resolve(spark, draft)[1], location):
+            raise FileExistsError(f"{path} was created by another writer")
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if there is one already."""
+def read_text(spark: SparkSession, path: str) -> str:
     store, location = _resolve(spark, path)
-    store.create(location, False).close()
+    with closing(store.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -17,7 +17,8 @@ class TableSchema:
 
     ``bookkeeping`` names further columns that jobs keep beside the stored rows, such as the change that a
     row came from. Readers of the declared table don't see them. Those in ``derived`` are computed on every
-    write, by the SQL given there. ``day`` is the date column by which the table can be partitioned.
+    write, by the SQL given there. A stored table is partitioned by the time or id in ``partitioned_by``, or on
+    request by the date column ``day``.
     """
 
     name: str
@@ -27,6 +28,7 @@ class TableSchema:
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
     day: str | None = None
+    partitioned_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -96,6 +98,7 @@ CUSTOMERS = TableSchema(
     },
     defaults={"home_country": "US"},
     bookkeeping={"changed_ts": "timestamp_ntz", "feed_id": "bigint", "action": "string"},
+    partitioned_by="customer_id",
 )
 
 STORES = TableSchema(
@@ -127,8 +130,9 @@ SALES_ORDERS = TableSchema(
         "payment_method": "string",
         "status": "string",
     },
-    bookkeeping={"line_count": "bigint"},
+    bookkeeping={"line_count": "bigint", "touched": "boolean"},
     day="order_date",
+    partitioned_by="order_id",
 )
 
 SALES_ORDER_ITEMS = TableSchema(
@@ -144,8 +148,9 @@ SALES_ORDER_ITEMS = TableSchema(
     bookkeeping={
         "changed_ts": "timestamp_ntz",
         "change_id": "bigint",
-        "previous": f"struct<order_id: string, product_id: string, line_total: {MONEY}>",
+        "original": f"struct<order_id: string, product_id: string, line_total: {MONEY}>",
     },
+    partitioned_by="order_item_id",
 )
 
 TIRE_TELEMETRY = TableSchema(
@@ -166,6 +171,7 @@ TIRE_TELEMETRY = TableSchema(
     bookkeeping={"line_id": "bigint", "reading_date": "date"},
     derived={"reading_date": "date(reading_ts)"},
     day="reading_date",
+    partitioned_by="reading_ts",
 )
 
 WARRANTY_CLAIMS = TableSchema(

@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="treadline-"))
+    context.setCheckpointDir(files.create_temporary_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 

@@ -1,119 +1,113 @@
-"""Parquet tables that jobs can replace and update safely.
+"""Partitioned Parquet tables that jobs can replace and update safely.
 
-Spark cannot overwrite a folder that it is reading, and an overwrite that stops halfway loses the table.
-So every write goes to a new numbered folder and counts only once an empty marker of the same name exists::
+Spark cannot overwrite a folder that it is reading, and an overwrite that stops halfway loses rows. So a write puts
+the partitions that it touches into a new folder, and counts only once a small numbered file says which folder now
+holds each partition::
 
-    sales_orders/00000001.load.3f2a91c0/part-*.parquet
-    sales_orders/00000002.upsert.77b0e1d4.repricing-2/part-*.parquet
-    sales_orders/_commits/00000001.load.3f2a91c0
-    sales_orders/_commits/00000002.upsert.77b0e1d4.repricing-2
+    tire_telemetry/write=00000001.load.3f2a91c0/part=2024-11-01/part-*.parquet
+    tire_telemetry/write=00000001.load.3f2a91c0/part=2024-12-01/part-*.parquet
+    tire_telemetry/write=00000002.upsert.77b0e1d4/part=2024-12-01/part-*.parquet
+    tire_telemetry/_commits/00000002
 
-No table folder is renamed or removed, so this holds on object stores too. A table has one writer at a time.
+Reading is a plain scan of those folders. No Parquet file is renamed or removed, and of two writers that race for
+one number, the second fails.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treadline.operators.keyed import latest_per_key, with_keys_of, within_range_of, without_keys_of
-from treadline.sources import files
+from treadline.operators.keyed import union_all, with_keys_of, within_range_of, without_keys_of
+from treadline.sources import files, views
+from treadline.sources.partitions import Layout
 from treadline.sources.schemas import TableSchema, ddl
-from treadline.sources.views import create_view, database_of, select_from_files
+from treadline.sources.scratch import staged
 
 DELETED = "_deleted"
 _VERSION = "_version"
 
-_LOAD, _APPEND, _UPSERT, _COMPACT = "load", "append", "upsert", "compact"
-_BY_DAY = "-by-day"
-
-# Per session, the temporary views that follow a stored table, and that table's folder.
-_FOLLOWERS: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+_LOAD, _APPEND, _UPSERT = "load", "append", "upsert"
 
 
 class Mark(NamedTuple):
-    """How far a job had read its source when it wrote, such as a stream's batch number."""
+    """How far a job had read when it wrote, such as a batch number, and of which ``source``, such as a stream."""
 
     job: str
     position: int
+    source: str | None = None
 
 
-class Commit(NamedTuple):
-    """One write to a table."""
-
-    version: int
-    kind: str
-    by_day: bool
-    attempt: str
-    mark: Mark | None
-
-    @property
-    def name(self) -> str:
-        name = f"{self.version:08d}.{self.kind}{_BY_DAY if self.by_day else ''}.{self.attempt}"
-        return f"{name}.{self.mark.job}-{self.mark.position}" if self.mark else name
+@dataclass(frozen=True)
+class Commit:
+    """A table as one write leaves it."""
 
-    @classmethod
-    def named(cls, name: str) -> Commit:
-        version, kind, attempt, *rest = name.split(".", 3)
-        job, _, position = "".join(rest).rpartition("-")
-        mark = Mark(job, int(position)) if rest else None
-        return cls(int(version), kind.removesuffix(_BY_DAY), kind.endswith(_BY_DAY), attempt, mark)
+    version: int = 0
+    kind: str = _LOAD
+    folder: str = ""
+    by_day: bool = False
+    # The version of the last full load.
+    loaded: int = 0
+    # The folders that hold each partition.
+    partitions: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    # For each job that has written since that load: the position and source of its last mark, and the version.
+    marks: Mapping[str, Sequence] = field(default_factory=dict)
 
 
 class StoredTable:
     """The table ``schema`` describes, in the folder of its name below ``root``.
 
     With ``by_day``, a load of a dated table gets one partition per day; by default it keeps the layout of the
-    load before. Reading has to overlay the upserts on the older rows, so after ``max_upserts`` of them the
-    table is written out whole again.
+    load before. An append only adds files to a partition, unless that is spread over ``max_folders`` already.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: TableSchema, by_day: bool | None = None, max_upserts: int = 32
+        self, spark: SparkSession, root: str, schema: TableSchema, by_day: bool | None = None, max_folders: int = 16
     ):
         self.spark = spark
         self.schema = schema
         self.path = files.join(root, schema.name)
         self._by_day = by_day
-        self._max_upserts = max_upserts
-        self._markers = files.join(self.path, "_commits")
-        self._commits: list[Commit] = []
+        self._max_folders = max_folders
+        self._latest = Commit()
         self._types = {**schema.types, **schema.bookkeeping, DELETED: "boolean", _VERSION: "bigint"}
 
+    def latest(self) -> Commit:
+        """The newest commit. It is found by doubling and halving, since a listing would grow with the history."""
+        version, step = self._latest.version, 1
+        while step:
+            is_there = files.exists(self.spark, self._commit_path(version + step))
+            version, step = (version + step, step * 2) if is_there else (version, step // 2)
+        if version != self._latest.version:
+            self._latest = self._commit_at(version)
+        return self._latest
+
     def history(self) -> list[Commit]:
-        """The writes that make up the table, oldest first: its last full load and everything after it."""
-        self._commits += map(Commit.named, files.list_names(self.spark, self._markers, len(self._commits)))
-        return _since_last(self._commits, _LOAD)
+        """The last full load and every write after it, oldest first."""
+        latest = self.latest()
+        return [self._commit_at(version) for version in range(max(latest.loaded, 1), latest.version + 1)]
 
     def exists(self) -> bool:
-        return bool(self.history())
+        return self.version() > 0
 
     def version(self) -> int:
         """The number of writes that the table has had."""
-        return max((commit.version for commit in self.history()), default=0)
+        return self.latest().version
 
     def progress(self, job: str) -> int | None:
-        """The furthest source position that ``job`` has written into the table."""
-        marks = [commit.mark for commit in self.history() if commit.mark]
-        return max((mark.position for mark in marks if mark.job == job), default=None)
-
-    def read(self, version: int | None = None, with_deleted: bool = False) -> DataFrame:
-        """The rows now or at an earlier ``version``, with bookkeeping columns. A new table is empty."""
-        commits = [commit for commit in self.history() if version is None or commit.version <= version]
-        commits = _since_last(commits, _COMPACT)
-        upserts = [commit for commit in commits if commit.kind == _UPSERT]
-        rows = self._scan([commit for commit in commits if commit.kind != _UPSERT])
-        if upserts:
-            newer = self._scan(upserts)
-            latest = latest_per_key(newer, self.schema.key, [_VERSION]) if len(upserts) > 1 else newer
-            rows = without_keys_of(rows, newer, self.schema.key).unionByName(latest)
-        rows = rows.drop(_VERSION)
-        return rows if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED)
+        """The source position that ``job`` has last written, unless a full load came after that."""
+        return self.latest().marks.get(job, [None])[0]
+
+    def read(self, with_deleted: bool = False) -> DataFrame:
+        """The current rows, with bookkeeping columns. A new table is empty."""
+        latest = self.latest()
+        return _visible(self._scan(latest, latest.partitions), with_deleted)
 
     def read_declared(self) -> DataFrame:
         """The current rows with just the declared columns."""
@@ -122,13 +116,15 @@ class StoredTable:
     def lookup(self, wanted: DataFrame, on: Sequence[str] = (), with_deleted: bool = False) -> DataFrame:
         """The stored rows that share their key, or the columns ``on``, with a row of ``wanted``.
 
-        The range of the first column is pushed into the scan, which skips the files that lie outside it.
+        If those columns decide a row's partition, no other partition is opened. The range of the first column
+        is pushed into the scan as well.
         """
-        on = on or self.schema.key
-        rows = self.read(with_deleted=with_deleted)
-        if not self.exists():
-            return rows
-        return with_keys_of(within_range_of(rows, wanted, on[0]), wanted.select(*on).distinct(), on)
+        on, latest = on or self.schema.key, self.latest()
+        layout = Layout.of(self.schema, latest.by_day)
+        can_prune = latest.partitions and layout.source in on
+        opened = latest.partitions.keys() & (layout.partitions_of(wanted) if can_prune else latest.partitions.keys())
+        rows = _visible(self._scan(latest, opened), with_deleted)
+        return with_keys_of(within_range_of(rows, wanted, on[0]), wanted.select(*on).distinct(), on) if opened else rows
 
     def unknown(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """Those of ``rows`` whose key, or columns ``on``, the table has never held.
@@ -136,28 +132,16 @@ class StoredTable:
         The known keys are looked up first, so a small batch never makes a large table shuffle.
         """
         on = on or self.schema.key
-        return without_keys_of(rows, self.lookup(rows, on, with_deleted=True), on) if self.exists() else rows
-
-    def upserted(self, after: int, through: int) -> DataFrame:
-        """Every row that the upserts between two versions wrote, deletions included."""
-        upserts = [commit for commit in self.history() if commit.kind == _UPSERT]
-        return self._scan([commit for commit in upserts if after < commit.version <= through]).drop(_VERSION)
+        return without_keys_of(rows, self.lookup(rows, on, with_deleted=True), on) if self.latest().partitions else rows
 
     def rows_of(self, commit: Commit) -> DataFrame:
-        """The rows of one write, whether it is committed or only staged."""
-        return self._scan([commit]).drop(_VERSION)
+        """The rows that one write brought, deletions included, whether it is committed or only staged."""
+        own = {value: [commit.folder] for value, folders in commit.partitions.items() if commit.folder in folders}
+        return self._scan(replace(commit, partitions=own), own).where(F.col(_VERSION) == commit.version).drop(_VERSION)
 
     def publish(self, view: str) -> None:
-        """Make the table queryable as ``view``.
-
-        A view of the session follows every later write in it. A view in a database shows the present rows until
-        it is published again; for that, a table of several writes is compacted first.
-        """
-        if database_of(view):
-            create_view(self.spark, view, self._select_from_one_folder())
-        else:
-            self.read_declared().createOrReplaceTempView(view)
-            _FOLLOWERS.setdefault(self.spark, {})[view] = self.path
+        """Make the table queryable as ``view``, which every later write keeps current."""
+        views.follow(self.spark, view, self.path, self._select())
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
@@ -167,107 +151,133 @@ class StoredTable:
         """Write new whole contents that stay invisible until they are passed to :meth:`commit`."""
         return self._write(rows, _LOAD, None)
 
-    def commit(self, staged: Commit) -> None:
-        if staged.version != self.version() + 1:
+    def check_is_next(self, commit: Commit) -> None:
+        if commit.version != self.version() + 1:
             raise RuntimeError(f"{self.path} was changed by another writer")
-        files.create_marker(self.spark, files.join(self._markers, staged.name))
-        for view, path in list(_FOLLOWERS.get(self.spark, {}).items()):
-            if path == self.path:
-                self.publish(view)
 
-    def insert_missing(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
-        """Append those of ``rows``, unique by key, whose key the table has never held, and return them.
+    def commit(self, commit: Commit) -> None:
+        self.check_is_next(commit)
+        files.create_marker(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
+        views.repoint(self.spark, self.path, self._select)
 
-        If a write with this ``mark`` is already there, nothing is written and its rows are returned.
+    def insert_missing(self, rows: DataFrame, mark: Mark | None = None, on: Sequence[str] = ()) -> DataFrame:
+        """Append those of ``rows``, unique by key, whose key or columns ``on`` are :meth:`unknown`, and return them.
+
+        If the job's last write has this ``mark``, nothing is written and its rows are returned.
         """
-        return self._write_once(self.unknown(rows), _APPEND, mark).drop(DELETED)
+        commit = self._replayed(mark) or self._change(self.unknown(rows, on), _APPEND, mark)
+        return self.rows_of(commit).drop(DELETED)
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
         """Replace or add ``rows``, unique by key, and return them. A true ``_deleted`` removes the key.
 
-        If a write with this ``mark`` is already there, nothing is written and its rows are returned.
+        Deletions are remembered, so that late changes can lose to them. If the job's last write has this ``mark``,
+        nothing is written and its rows are returned.
         """
-        written = self._write_once(rows, _UPSERT, mark)
-        if sum(commit.kind == _UPSERT for commit in _since_last(self.history(), _COMPACT)) > self._max_upserts:
-            self.compact()
-        return written
-
-    def compact(self) -> None:
-        """Write the table out whole. Deletions are remembered, so that late changes still lose to them."""
-        self.commit(self._write(self.read(with_deleted=True), _COMPACT, None))
+        return self.rows_of(self._replayed(mark) or self._change(rows, _UPSERT, mark))
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier loads and abandoned writes, which an operator may remove between jobs."""
-        used = {commit.name for commit in self.history()} | {"_commits"}
-        return [files.join(self.path, name) for name in files.list_names(self.spark, self.path) if name not in used]
-
-    def _write_once(self, rows: DataFrame, kind: str, mark: Mark | None) -> DataFrame:
-        history = self.history()
-        commit = next((commit for commit in history if mark and commit.mark == mark), None)
-        if commit is None:
-            commit = self._write(rows, kind, mark)
-            # A job that runs again and finds nothing to do leaves the history as it is.
-            is_rerun = mark is None and any(earlier.kind == kind for earlier in history)
-            if not (is_rerun and self.rows_of(commit).isEmpty()):
-                self.commit(commit)
-        return self.rows_of(commit)
-
-    def _write(self, rows: DataFrame, kind: str, mark: Mark | None) -> Commit:
-        values = {name: f"`{name}`" for name in rows.columns}
-        missing = [name for name in self.schema.columns if name not in values]
-        if missing:
-            raise ValueError(f"rows for {self.schema.name} lack the columns {missing}")
-        commit = Commit(self.version() + 1, kind, self._is_by_day(kind), uuid.uuid4().hex[:8], mark)
-        values.update(self.schema.derived)
-        if kind == _UPSERT:
-            values[_VERSION] = str(commit.version)
-        typed = rows.selectExpr(
-            *[f"CAST({values[name]} AS {to}) AS `{name}`" for name, to in self._types.items() if name in values]
-        )
-        # Rebalancing gives a day as few files as its size allows, and still splits a very large day.
-        writer = typed.hint("rebalance", self.schema.day).write if commit.by_day else typed.write
-        writer.parquet(files.join(self.path, commit.name), partitionBy=self.schema.day if commit.by_day else None)
+        """Replaced partitions and abandoned writes, which an operator may remove between jobs."""
+        latest = self.latest()
+        used = set(self._paths(latest, latest.partitions))
+        # A job that was stopped reads its last write again.
+        kept = {self._commit_at(version).folder for *_, version in latest.marks.values()}
+        live = {folder for folders in latest.partitions.values() for folder in folders}
+        unused = []
+        for folder in sorted(set(files.list_names(self.spark, self.path, "write=*")) - kept):
+            path = files.join(self.path, folder)
+            parts = [files.join(path, name) for name in files.list_names(self.spark, path, "*=*")]
+            unused += [part for part in parts if part not in used] if folder in live else [path]
+        return unused
+
+    def _replayed(self, mark: Mark | None) -> Commit | None:
+        if mark is None or mark.job not in self.latest().marks:
+            return None
+        position, source, version = self._latest.marks[mark.job]
+        if source != mark.source or position > mark.position:
+            raise RuntimeError(f"the checkpoint of {mark.job} was reset or replaced since it wrote to {self.path}")
+        if position < mark.position:
+            return None
+        views.repoint(self.spark, self.path, self._select)
+        return self._commit_at(version)
+
+    def _change(self, rows: DataFrame, kind: str, mark: Mark | None) -> Commit:
+        before = self.latest()
+        if before.partitions:
+            with staged(rows, self.spark) as changes:
+                # A job that runs again and finds nothing to do leaves the table as it is.
+                if mark is None and changes.isEmpty():
+                    views.repoint(self.spark, self.path, self._select)
+                    return Commit()
+                commit = self._write(changes, kind, mark, before)
+        else:
+            commit = self._write(rows, kind, mark, before)
+        self.commit(commit)
         return commit
 
-    def _is_by_day(self, kind: str) -> bool:
-        """Only a load or a table's first write sets the layout. Upserts are small and never partitioned."""
-        if self.schema.day is None or kind == _UPSERT:
-            return False
-        history = self.history()
-        if self._by_day is not None and (kind == _LOAD or not history):
-            return self._by_day
-        return bool(history) and history[0].by_day
-
-    def _select_from_one_folder(self) -> str:
-        if len(_since_last(self.history(), _COMPACT)) > 1 or self.history()[-1].kind == _UPSERT:
-            self.compact()
-        commit = self.history()[-1]
-        if commit.by_day and self.rows_of(commit).isEmpty():
-            # There is then no file from which Spark could learn the columns.
-            return _select_nothing(self.schema.types)
-        query = select_from_files(self.spark, self.schema, files.join(self.path, commit.name))
-        return f"{query} WHERE NOT {DELETED}" if commit.kind == _COMPACT else query
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of writes that all have the same layout."""
-        if not commits:
-            return self.spark.sql(_select_nothing(self._types))
-        # Without this option, Spark refuses to read several folders that each hold partitions.
-        reader = self.spark.read.schema(ddl(self._types)).option("ignoreInvalidPartitionPaths", True)
-        rows = reader.parquet(*[files.join(self.path, commit.name) for commit in commits])
-        return rows.selectExpr(*[f"{DELETED} <=> true AS {name}" if name == DELETED else name for name in self._types])
-
-
-def stop_following(spark: SparkSession, view: str) -> None:
-    """Release a view's name from the stored table that it followed, if any."""
-    _FOLLOWERS.get(spark, {}).pop(view, None)
-
-
-def _select_nothing(types: Mapping[str, str]) -> str:
-    nulls = ", ".join(f"CAST(NULL AS {to}) AS `{name}`" for name, to in types.items())
-    return f"SELECT {nulls} WHERE false"
-
-
-def _since_last(commits: list[Commit], kind: str) -> list[Commit]:
-    start = max((index for index, commit in enumerate(commits) if commit.kind == kind), default=0)
-    return commits[start:]
+    def _write(self, rows: DataFrame, kind: str, mark: Mark | None, before: Commit = Commit()) -> Commit:
+        """Write ``rows`` into a new folder, along with the other rows of those partitions that have to be rewritten."""
+        latest = self.latest() if kind == _LOAD else before
+        version = latest.version + 1
+        sets_layout = self._by_day is not None and not before.partitions
+        by_day = self._by_day if sets_layout else latest.by_day
+        layout, folder = Layout.of(self.schema, by_day), f"write={version:08d}.{kind}.{uuid.uuid4().hex[:8]}"
+
+        contents = self._typed(rows, version)
+        if rewritten := self._to_rewrite(rows, kind, before):
+            older = self._scan(before, rewritten)
+            contents = contents.unionByName(without_keys_of(older, rows, self.schema.key) if kind == _UPSERT else older)
+        partitions = {value: folders for value, folders in before.partitions.items() if value not in rewritten}
+        for value in layout.write(contents, files.join(self.path, folder)):
+            partitions[value] = [*partitions.get(value, []), folder]
+        marks = {**before.marks, mark.job: [mark.position, mark.source, version]} if mark else before.marks
+        return Commit(version, kind, folder, by_day, version if kind == _LOAD else before.loaded, partitions, marks)
+
+    def _to_rewrite(self, rows: DataFrame, kind: str, before: Commit) -> set[str]:
+        layout, least = Layout.of(self.schema, before.by_day), 1 if kind == _UPSERT else self._max_folders
+        eligible = {value for value, folders in before.partitions.items() if len(folders) >= least}
+        if eligible and kind == _UPSERT and layout.source not in (None, *self.schema.key):
+            # A row may then move to another partition.
+            rows = union_all(some.select(layout.source) for some in (rows, self.lookup(rows, with_deleted=True)))
+        return eligible and eligible & layout.partitions_of(rows)
+
+    def _typed(self, rows: DataFrame, version: int) -> DataFrame:
+        missing = [name for name in self.schema.columns if name not in rows.columns]
+        if missing:
+            raise ValueError(f"rows for {self.schema.name} lack the columns {missing}")
+        values = {name: f"`{name}`" for name in rows.columns}
+        values |= {**self.schema.derived, DELETED: f"{values.get(DELETED, 'false')} <=> true", _VERSION: version}
+        casts = [f"CAST({values.get(name, 'NULL')} AS {to}) AS `{name}`" for name, to in self._types.items()]
+        return rows.selectExpr(*casts)
+
+    def _scan(self, commit: Commit, partitions: Iterable[str]) -> DataFrame:
+        paths = self._paths(commit, partitions)
+        if not paths:
+            return self.spark.sql(views.select_nothing(self._types))
+        reader = self.spark.read.schema(ddl(self._types)).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self._types)
+
+    def _select(self) -> str:
+        latest = self.latest()
+        folders = [path.removeprefix(f"{self.path}/") for path in self._paths(latest, latest.partitions)]
+        if not folders:
+            return views.select_nothing(self.schema.types)
+        return f"{views.select_from_files(self.spark, self.schema, self.path, folders)} WHERE NOT {DELETED}"
+
+    def _paths(self, commit: Commit, partitions: Iterable[str]) -> list[str]:
+        layout = Layout.of(self.schema, commit.by_day)
+        return [
+            layout.path(files.join(self.path, folder), value)
+            for value in partitions
+            for folder in commit.partitions[value]
+        ]
+
+    def _commit_at(self, version: int) -> Commit:
+        return Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
+
+    def _commit_path(self, version: int) -> str:
+        return files.join(self.path, "_commits", f"{version:08d}")
+
+
+def _visible(rows: DataFrame, with_deleted: bool) -> DataFrame:
+    return rows.drop(_VERSION) if with_deleted else rows.where(~F.col(DELETED)).drop(DELETED, _VERSION)

@@ -8,11 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treadline.session import parallelism, split_skewed_joins
+from treadline.session import parallelism
 from treadline.sources import files
 from treadline.sources.schemas import DECLARED_TABLES, TableSchema
 from treadline.sources.scratch import scratch_folder
-from treadline.sources.stored import StoredTable, stop_following
+from treadline.sources.stored import StoredTable
 from treadline.sources.views import create_view, select_from_files
 
 _STREAM_BYTES_PER_TASK = 128 * 1024 * 1024
@@ -25,7 +25,6 @@ class Tables(Mapping[str, DataFrame]):
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        split_skewed_joins(spark)
         self.spark = spark
         self.root = str(root)
 
@@ -49,7 +48,7 @@ class Tables(Mapping[str, DataFrame]):
         return self._is_plain(name) or StoredTable(self.spark, self.root, DECLARED_TABLES[name]).exists()
 
     def on_days(self, name: str, first: date, last: date) -> DataFrame:
-        """A dated table's rows from ``first`` through ``last``. If it is stored by day, no other day is opened."""
+        """A dated table's rows from ``first`` through ``last``. Of a stored table, other periods are not read."""
         schema = DECLARED_TABLES[name]
         if self._is_plain(name):
             rows = self[name].withColumns({column: F.expr(sql) for column, sql in schema.derived.items()})
@@ -85,7 +84,6 @@ class Tables(Mapping[str, DataFrame]):
         """Make a table queryable as ``view``."""
         if self._is_plain(name):
             create_view(self.spark, view, select_from_files(self.spark, DECLARED_TABLES[name], self._plain_path(name)))
-            stop_following(self.spark, view)
         else:
             self._stored(name).publish(view)
 
@@ -105,7 +103,8 @@ class Tables(Mapping[str, DataFrame]):
 class Warehouse(Tables):
     """A folder of stored tables. Without a ``root`` it is a scratch folder that ends with the application.
 
-    ``by_day`` partitions the dated tables that are loaded from now on, which pays once a day fills a file.
+    ``by_day`` gives dated tables that are loaded or begun from now on a partition per day, which pays once a day
+    fills a file.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, by_day: bool | None = None):

@@ -2,23 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import SparkSession
 
 from treadline.sources import files
 from treadline.sources.schemas import TableSchema
 
+# Per session, the temporary views that follow a stored table, and that table's folder.
+_FOLLOWERS: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 def database_of(view: str) -> str:
     """The database in a view's name or prefix, empty if there is none."""
     return view.rpartition(".")[0]
 
 
-def create_view(spark: SparkSession, view: str, query: str) -> None:
+def create_database_of(spark: SparkSession, view: str) -> None:
+    """Create the database in a view's name or prefix, if there is one and the catalog lacks it."""
+    if database_of(view):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database_of(view)}")
+
+
+def create_view(spark: SparkSession, view: str, query: str, comment: str = "") -> None:
     """Create a view, or replace an earlier one of that name."""
-    spark.sql(f"CREATE OR REPLACE {'VIEW' if database_of(view) else 'TEMP VIEW'} {view} AS {query}")
+    _FOLLOWERS.get(spark, {}).pop(view, None)
+    kind = "VIEW" if database_of(view) else "TEMP VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {view} COMMENT {sql_text(comment)} AS {query}")
+
+
+def follow(spark: SparkSession, view: str, folder: str, query: str) -> None:
+    """Create a view of the table in ``folder`` that :func:`repoint` will keep current.
+
+    A view in a database is noted in that folder, where the writers of other applications find it too.
+    """
+    table, note = files.absolute(spark, folder), files.join(folder, "_views", view)
+    create_view(spark, view, query, table)
+    if not database_of(view):
+        _FOLLOWERS.setdefault(spark, {})[view] = table
+    elif not files.exists(spark, note):
+        files.write_bytes(spark, note, b"")
+
 
+def repoint(spark: SparkSession, folder: str, query: Callable[[], str]) -> None:
+    """Give a new query to the views that follow the table in ``folder`` and have not been replaced since."""
+    table = files.absolute(spark, folder)
+    for view in files.list_names(spark, files.join(folder, "_views")):
+        if spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == table:
+            spark.sql(f"ALTER VIEW {view} AS {query()}")
+    for session, followers in list(_FOLLOWERS.items()):
+        for view in [view for view, followed in list(followers.items()) if followed == table]:
+            follow(session, view, folder, query())
 
-def select_from_files(spark: SparkSession, schema: TableSchema, path: str) -> str:
-    """SQL for the declared columns of the Parquet files at ``path``, which lists these anew whenever it runs."""
+
+def select_from_files(spark: SparkSession, schema: TableSchema, path: str, folders: Sequence[str] = ()) -> str:
+    """SQL for the declared columns of the Parquet files at ``path``, or in some ``folders`` below it.
+
+    The files are listed anew whenever the statement runs.
+    """
     columns = ", ".join(f"CAST(`{column}` AS {to}) AS `{column}`" for column, to in schema.types.items())
-    return f"SELECT {columns} FROM parquet.`{files.absolute(spark, path).replace('`', '``')}`"
+    base = files.absolute(spark, path)
+    pattern = files.join(base, f"{{{','.join(folders)}}}") if folders else base
+    options = f" WITH (basePath = {sql_text(base)})" if folders else ""
+    return f"SELECT {columns} FROM parquet.`{pattern.replace('`', '``')}`{options}"
+
+
+def select_nothing(types: Mapping[str, str]) -> str:
+    """SQL for columns of these types without any rows."""
+    nulls = ", ".join(f"CAST(NULL AS {to}) AS `{name}`" for name, to in types.items())
+    return f"SELECT {nulls} WHERE false"
+
+
+def select_texts(columns: Sequence[str], rows: Sequence[Sequence[str | None]]) -> str:
+    """SQL for a few rows of constant text."""
+    values = ", ".join(f"({', '.join(map(sql_text, row))})" for row in rows)
+    return f"SELECT * FROM VALUES {values} AS listed({', '.join(columns)})"
+
+
+def sql_text(text: str | None) -> str:
+    return "string(NULL)" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -23,17 +23,19 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``write`` for each micro-batch, ``every`` so often, or else until the input at hand is used up.
 
-    A batch that is replayed after a stop gets the same mark, by which stored tables skip what they have.
+    A batch that is replayed after a stop gets the same mark, by which stored tables skip what they have. The mark
+    holds the stream's id, so that they refuse a stream that has lost its checkpoint and counts from 0 again.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
+        mark = Mark(job, number, warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
         if output_mode == "append":
-            write(batch, Mark(job, number))
+            write(batch, mark)
         else:
             # An aggregation saves its state only if the whole batch is computed, which a write may skip.
             # It also runs without adaptive execution, so the write reads the batch in the usual session.
             with staged(batch, warehouse.spark) as rows:
-                write(rows, Mark(job, number))
+                write(rows, mark)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from treadline.functions.money import STANDARD_PRICES, PriceRules
 from treadline.functions.stats import ratio
-from treadline.operators.keyed import not_null, union_all, within_range_of
+from treadline.operators.keyed import not_null, union_all
 from treadline.plans.sales_model import METRIC_TYPES
 from treadline.plans.star import Star
 from treadline.sources.schemas import MONEY_TOTAL, SALES_ORDERS, TableSchema
@@ -19,7 +19,11 @@ from treadline.streaming.batches import combined_with_stored, start_stream
 from treadline.warehouse.pricing import sum_order_lines
 
 DAILY_STORE_SALES = TableSchema(
-    "daily_store_sales", {"order_date": "date", "store_id": "string", **METRIC_TYPES}, key_width=2
+    "daily_store_sales",
+    {"order_date": "date", "store_id": "string", **METRIC_TYPES},
+    key_width=2,
+    day="order_date",
+    partitioned_by="order_date",
 )
 
 # What has arrived of each order. The bookkeeping columns are what its last write added to the daily sales.
@@ -35,6 +39,7 @@ ORDERS_SEEN = TableSchema(
         "quantity": "bigint",
     },
     bookkeeping={"sales_revenue": MONEY_TOTAL, "quantity_sold": "bigint", "orders_count": "bigint"},
+    partitioned_by="order_id",
 )
 
 CLAIM_RATES = TableSchema(
@@ -92,7 +97,7 @@ def track_order_totals(
     orders = warehouse.table(SALES_ORDERS)
 
     def write(sums: DataFrame, mark: Mark) -> None:
-        touched = within_range_of(orders.read_declared(), sums, "order_id").join(sums, "order_id")
+        touched = orders.lookup(sums).drop("line_count").join(sums, "order_id")
         orders.upsert(touched.withColumns(rules.amounts(F.col("line_sum"))), mark)
 
     return start_stream(sum_order_lines(lines), warehouse, "order_totals", write, every, "update")

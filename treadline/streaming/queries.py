@@ -1,7 +1,8 @@
 """The streams as scheduled jobs: each takes in the files that are new in ``data_dir`` and returns its table.
 
 Given the same ``output_dir``, the next call resumes where the last one ended or was stopped. To keep a stream
-running instead, call the function behind the job with a trigger interval.
+running instead, call the function behind the job with a trigger interval. A batch opens and rewrites only the
+months that it touches, or only the days if the tables were begun ``by_day``.
 """
 
 from __future__ import annotations
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from treadline.functions.money import ORDER_AMOUNTS
 from treadline.plans.star import Star
+from treadline.session import job
 from treadline.sources.schemas import SALES_ORDERS, TIRE_SET, TIRE_TELEMETRY
 from treadline.sources.tables import Tables, Warehouse
 from treadline.streaming import orders, readings, trips
 
 
+@job
 def stream_telemetry_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
 ) -> DataFrame:
@@ -28,6 +31,7 @@ def stream_telemetry_ingest(
     return Star({"tire_telemetry": warehouse.table(TIRE_TELEMETRY).read_declared()})["fact_telemetry"]
 
 
+@job
 def stream_tread_wear_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each model's monthly mean tread depth up to date, old months included."""
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
@@ -35,6 +39,7 @@ def stream_tread_wear_trend(spark: SparkSession, data_dir: str, output_dir: str
     return warehouse.table(readings.TREAD_TREND).read()
 
 
+@job
 def stream_latest_tire_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of every wheel's latest tread depth and pressure.
 
@@ -46,39 +51,49 @@ def stream_latest_tire_state(spark: SparkSession, data_dir: str, output_dir: str
     return warehouse.table(readings.WHEEL_STATE).read()
 
 
-def stream_low_pressure_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def stream_low_pressure_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
+) -> DataFrame:
     """Store an alert for each sliding week in which a tire set repeatedly reports low pressure.
 
     One low reading may be a cold morning; three different ones within seven days raise an alert. A week starts at
     every midnight.
     """
-    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
     readings.alert_on_low_pressure(source.stream("tire_telemetry"), warehouse).awaitTermination()
     alerts = warehouse.table(readings.LOW_PRESSURE_ALERTS)
     return alerts.read().select(*TIRE_SET, "window_start", *alerts.schema.values)
 
 
-def stream_driving_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def stream_driving_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
+) -> DataFrame:
     """Keep a table of each tire set's trips.
 
     A pause of more than two hours ends a trip. A late reading can lengthen a stored trip or join two.
     """
-    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
     trips.track_trips(source.stream("tire_telemetry"), warehouse).awaitTermination()
-    return warehouse.table(trips.TRIPS).read()
+    return warehouse.table(trips.TRIPS).read().drop("filed_on")
 
 
-def stream_daily_store_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@job
+def stream_daily_store_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
+) -> DataFrame:
     """Keep each store's daily sales metrics up to date as headers and lines arrive apart.
 
     An order counts, once, as soon as its header and one of its lines are there.
     """
-    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
+    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
     headers, lines = source.stream("sales_orders"), source.stream("sales_order_items")
     orders.track_daily_sales(headers, lines, warehouse).awaitTermination()
     return warehouse.table(orders.DAILY_STORE_SALES).read()
 
 
+@job
 def stream_order_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price the stored order headers as their lines arrive, and return those that have lines.
 
@@ -90,6 +105,7 @@ def stream_order_totals(spark: SparkSession, data_dir: str, output_dir: str | No
     return headers.read().where("line_count > 0").select("order_id", "line_count", *ORDER_AMOUNTS)
 
 
+@job
 def stream_claim_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each claimed product's claim rate and payouts up to date.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,25 @@ from treadline.functions.stats import latest_value
 from treadline.operators.keyed import not_null
 from treadline.plans.star import Star
 from treadline.sources.schemas import READING_ORDER, SENSOR_VALUE, TIRE_SET, TIRE_TELEMETRY, WHEEL, TableSchema
-from treadline.sources.stored import Mark
+from treadline.sources.stored import Mark, StoredTable
 from treadline.sources.tables import Warehouse
 from treadline.streaming.batches import combined_with_stored, start_stream
 from treadline.telemetry.sensors import DEPTH, LOW_PRESSURE_PSI, PRESSURE
 
+# Copies of a reading share its time, so they need only be looked for in the partitions of that time.
+_SAME_READING = ["telemetry_id", "reading_ts"]
 
-def readings_seen(name: str, measures: Sequence[str]) -> TableSchema:
-    """A table of the readings that a stream has taken in, by which it recognizes those that come again."""
-    columns = ["telemetry_id", *TIRE_SET, "reading_ts", *measures]
-    return TableSchema(name, {column: TIRE_TELEMETRY.types[column] for column in columns})
+
+def readings_seen(name: str) -> TableSchema:
+    """A table of the ids that a stream has taken in, by which it recognizes the readings that come again."""
+    types = {column: TIRE_TELEMETRY.types[column] for column in _SAME_READING}
+    return replace(TIRE_TELEMETRY, name=name, types=types, key_width=2, bookkeeping={TIRE_TELEMETRY.day: "date"})
+
+
+def first_deliveries(seen: StoredTable, batch: DataFrame, mark: Mark) -> DataFrame:
+    """Once each, the readings of a batch that no earlier batch had. They are noted as ``seen``."""
+    new = seen.insert_missing(batch.select(_SAME_READING).distinct(), mark)
+    return batch.distinct().join(new, "telemetry_id", "left_semi")
 
 
 TREAD_TREND = TableSchema(
@@ -46,28 +55,40 @@ WHEEL_STATE = TableSchema(
         PRESSURE: SENSOR_VALUE,
     },
     key_width=3,
+    partitioned_by="customer_id",
 )
 
-# The time leads the key, so that a batch looks up only the stored windows of its own period.
-_WINDOW_TYPES = {
-    "window_start": "timestamp_ntz",
-    **dict.fromkeys(TIRE_SET, "string"),
-    "low_readings": "bigint",
-    "min_pressure_psi": SENSOR_VALUE,
-}
-LOW_READINGS = readings_seen("low_pressure_readings", [PRESSURE])
-LOW_PRESSURE_WINDOWS = TableSchema("low_pressure_windows", _WINDOW_TYPES, key_width=3)
-LOW_PRESSURE_ALERTS = TableSchema("low_pressure_alerts", _WINDOW_TYPES, key_width=3)
+LOW_READINGS = readings_seen("low_pressure_readings")
+LOW_PRESSURE_WINDOWS = TableSchema(
+    "low_pressure_windows",
+    {
+        "window_start": "timestamp_ntz",
+        **dict.fromkeys(TIRE_SET, "string"),
+        "low_readings": "bigint",
+        "min_pressure_psi": SENSOR_VALUE,
+    },
+    key_width=3,
+    bookkeeping={"first_day": "date"},
+    derived={"first_day": "date(window_start)"},
+    day="first_day",
+    partitioned_by="window_start",
+)
+LOW_PRESSURE_ALERTS = replace(LOW_PRESSURE_WINDOWS, name="low_pressure_alerts")
 
 
-def ingest_readings(readings: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each reading to the stored readings once, however often and however late it comes."""
+def ingest_readings(
+    readings: DataFrame, warehouse: Warehouse, every: str | None = None, job: str = "ingest_readings"
+) -> StreamingQuery:
+    """Append each reading to the stored readings once, however often and however late it comes.
+
+    A stream resumes where the last one with the same ``job`` name ended.
+    """
     stored = warehouse.table(TIRE_TELEMETRY)
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        stored.insert_missing(batch.distinct(), mark)
+        stored.insert_missing(batch.distinct(), mark, on=_SAME_READING)
 
-    return start_stream(readings, warehouse, "ingest_readings", write, every)
+    return start_stream(readings, warehouse, job, write, every)
 
 
 def track_tread_trend(
@@ -106,7 +127,7 @@ def alert_on_low_pressure(
     def write(batch: DataFrame, mark: Mark) -> None:
         # Readings are counted per day first, and only those counts are copied into the overlapping windows.
         arrived = (
-            seen.insert_missing(batch.distinct(), mark)
+            first_deliveries(seen, batch, mark)
             .groupBy(*TIRE_SET, date_of("reading_ts").alias("day"))
             .agg(F.count("*").alias("low_readings"), F.min(PRESSURE).alias("min_pressure_psi"))
             .withColumn("first_day", F.explode(F.sequence(F.date_sub("day", days - 1), "day")))
@@ -116,4 +137,4 @@ def alert_on_low_pressure(
         alerts.upsert(windows.upsert(counts, mark).where(F.col("low_readings") >= min_readings), mark)
 
     low = not_null(readings, *TIRE_SET, "reading_ts").where(F.col(PRESSURE) < low_psi)
-    return start_stream(low.select(LOW_READINGS.columns), warehouse, "low_pressure", write, every)
+    return start_stream(low.select(*_SAME_READING, *TIRE_SET, PRESSURE), warehouse, "low_pressure", write, every)

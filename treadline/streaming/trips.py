@@ -2,7 +2,10 @@
 
 Spark's session windows need a watermark to update a table, which would lose late readings, and they sort all
 readings of a key in one task. Here a batch is reduced to stretches of time and merged with the stored trips that
-these touch, so a late reading can lengthen a trip or join two.
+these can touch, so a late reading can lengthen a trip or join two.
+
+A trip is filed under the day on which it started, so a batch fetches only the days around its own. The rare trip
+that lasts longer than a day is filed under no day, where every batch looks.
 """
 
 from __future__ import annotations
@@ -13,27 +16,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from treadline.functions.dates import date_of
 from treadline.operators.keyed import not_null, union_all
 from treadline.sources.schemas import SENSOR_VALUE, TIRE_SET, TableSchema
+from treadline.sources.scratch import staged
 from treadline.sources.stored import DELETED, Mark
 from treadline.sources.tables import Warehouse
 from treadline.streaming.batches import start_stream
-from treadline.streaming.readings import readings_seen
+from treadline.streaming.readings import first_deliveries, readings_seen
 
-TRIP_READINGS = readings_seen("trip_readings", ["avg_speed_mph", "tire_pressure_psi"])
+TRIP_READINGS = readings_seen("trip_readings")
 TRIPS = TableSchema(
     "trips",
     {
         **dict.fromkeys(TIRE_SET, "string"),
+        "filed_on": "date",
         "started_ts": "timestamp_ntz",
         "ended_ts": "timestamp_ntz",
         "readings": "bigint",
         "max_speed_mph": SENSOR_VALUE,
         "min_pressure_psi": SENSOR_VALUE,
     },
-    key_width=3,
+    key_width=4,
+    day="filed_on",
+    partitioned_by="filed_on",
 )
 
+_LONGEST_FILED = timedelta(days=1)
+
 
 def track_trips(
     readings: DataFrame, warehouse: Warehouse, every: str | None = None, pause: timedelta = timedelta(hours=2)
@@ -42,11 +52,13 @@ def track_trips(
     seen, trips = warehouse.table(TRIP_READINGS), warehouse.table(TRIPS)
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        arrived = seen.insert_missing(batch.distinct(), mark)
-        trips.upsert(_changed_trips(_stretches(arrived, pause), trips.lookup(arrived, TIRE_SET), pause), mark)
+        with staged(_stretches(first_deliveries(seen, batch, mark), pause), warehouse.spark) as stretches:
+            nearby = trips.lookup(_days_within_reach(stretches, pause), [*TIRE_SET, "filed_on"])
+            trips.upsert(_changed_trips(stretches, nearby, pause), mark)
 
-    timed = not_null(readings, *TIRE_SET, "reading_ts").select(TRIP_READINGS.columns)
-    return start_stream(timed, warehouse, "trips", write, every)
+    timed = not_null(readings, *TIRE_SET, "reading_ts")
+    needed = [*TRIP_READINGS.columns, *TIRE_SET, "avg_speed_mph", "tire_pressure_psi"]
+    return start_stream(timed.select(needed), warehouse, "trips", write, every)
 
 
 def _stretches(readings: DataFrame, pause: timedelta) -> DataFrame:
@@ -61,29 +73,37 @@ def _stretches(readings: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
+def _days_within_reach(stretches: DataFrame, pause: timedelta) -> DataFrame:
+    """Per tire set, the days under which a trip that touches one of its stretches can be filed."""
+    earliest, latest = F.col("started_ts") - F.lit(pause + _LONGEST_FILED), F.col("ended_ts") + F.lit(pause)
+    days = F.array_append(F.sequence(earliest.cast("date"), latest.cast("date")), F.lit(None).cast("date"))
+    return stretches.select(*TIRE_SET, F.explode(days).alias("filed_on"))
+
+
 def _changed_trips(stretches: DataFrame, stored: DataFrame, pause: timedelta) -> DataFrame:
-    """The trips that hold a new stretch, and deletions for the stored trips that these swallowed."""
-    pieces = union_all(
-        rows.select(*TRIPS.columns, F.lit(rows is stretches).alias("is_new")) for rows in (stretches, stored)
-    )
+    """The trips that hold a new stretch, and deletions for the stored trips that these replace under another key."""
+    key = F.struct("filed_on", "started_ts")
+    pieces = union_all([stretches, stored.withColumn("stored_key", key)])
     # A tire set has at most two pieces per slot, so this window is bounded by time and not by its readings.
-    in_time = Window.partitionBy(*TIRE_SET).orderBy("started_ts", "is_new")
+    in_time = Window.partitionBy(*TIRE_SET).orderBy("started_ts", "slot")
     reached = F.max("ended_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens_trip = reached.isNull() | (F.col("started_ts") > reached + F.lit(pause))
     placed = pieces.withColumn("opening", F.when(opens_trip, F.col("started_ts"))).withColumn(
         "trip", F.max("opening").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     )
-    swallowed = F.when(~F.col("is_new") & (F.col("started_ts") != F.col("trip")), F.col("started_ts"))
-    return (
-        placed.withColumn("key_ts", F.explode(F.array("trip", swallowed)))
-        .where("key_ts IS NOT NULL")
-        .groupBy(*TIRE_SET, F.col("key_ts").alias("started_ts"), (F.col("key_ts") != F.col("trip")).alias(DELETED))
+    is_short = F.col("ended_ts") <= F.col("started_ts") + F.lit(_LONGEST_FILED)
+    trips = (
+        placed.groupBy(*TIRE_SET, F.col("trip").alias("started_ts"))
         .agg(
             F.max("ended_ts").alias("ended_ts"),
             F.sum("readings").alias("readings"),
             F.max("max_speed_mph").alias("max_speed_mph"),
             F.min("min_pressure_psi").alias("min_pressure_psi"),
-            F.bool_or("is_new").alias("is_new"),
+            F.count("slot").alias("new_stretches"),
+            F.collect_list("stored_key").alias("stored_keys"),
         )
-        .where(F.col("is_new") | F.col(DELETED))
+        .where("new_stretches > 0")
+        .withColumn("filed_on", F.when(is_short, date_of("started_ts")))
     )
+    written = trips.withColumn("written", F.explode(F.array_union(F.array(key), "stored_keys")))
+    return written.select(*TIRE_SET, "written.*", *TRIPS.values, (F.col("written") != key).alias(DELETED))

@@ -1,7 +1,8 @@
 """Late, corrected and deleted order lines, and the totals that depend on them.
 
-A merge writes each changed line together with what it was before. Repricing and restating read only those
-writes, and record in their own write how far they have read, so no stop or rerun can apply a change twice.
+A merge keeps with each changed line what it was at the last full load. Repricing and restating work out the effect
+of all those differences on every run, and never add to what an earlier run wrote. So no stop or rerun can apply
+a change twice, and a line whose header comes late is counted as soon as the header is there.
 """
 
 from __future__ import annotations
@@ -9,91 +10,95 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from treadline.functions.money import STANDARD_PRICES, PriceRules
-from treadline.operators.keyed import union_all
+from treadline.functions.money import STANDARD_PRICES, PriceRules, money_sum_or_zero
+from treadline.operators.keyed import not_null, union_all
 from treadline.plans.star import Star
 from treadline.sources.schemas import MONEY_TOTAL, TableSchema
-from treadline.sources.scratch import materialize
+from treadline.sources.scratch import staged
 from treadline.sources.stored import DELETED, Mark, StoredTable
+from treadline.sources.tables import Warehouse
 from treadline.warehouse.merging import newer_than_stored
 from treadline.warehouse.pricing import apply_order_totals
 
 # "Before" is the state of the last full load of the lines; "after" includes every change since.
 MONTHLY_SALES = TableSchema(
     "monthly_sales",
-    {
-        "year": "int",
-        "month": "int",
-        "category": "string",
-        "revenue_before": MONEY_TOTAL,
-        "revenue_after": MONEY_TOTAL,
-        "lines_before": "bigint",
-        "lines_after": "bigint",
-    },
+    {"year": "int", "month": "int", "category": "string", "revenue_before": MONEY_TOTAL, "revenue_after": MONEY_TOTAL},
+    key_width=3,
+)
+# The day under which each order is counted, so that a line is always taken out of the month that it went into.
+_ORDER_DAYS = TableSchema("counted_order_days", {"order_id": "string", "order_date": "date"}, partitioned_by="order_id")
+# The loaded lines, summed per product and day. Those that had no header yet are summed per order instead.
+_LOADED_SALES = TableSchema(
+    "loaded_sales",
+    {"product_id": "string", "order_date": "date", "order_id": "string", "line_total": MONEY_TOTAL},
     key_width=3,
 )
 
-_REPRICING, _RESTATING = "repricing", "restating"
+_RESTATING = "restating"
+_AMOUNT = ["order_id", "product_id", "line_total"]
 
 
 def merge_line_changes(lines: StoredTable, changes: DataFrame) -> None:
     """Insert, replace and delete stored lines. The latest change to a line wins, whenever it arrives."""
-    before = F.struct("stored.order_id", "stored.product_id", "stored.line_total")
-    lines.upsert(
-        newer_than_stored(lines, changes, order=["changed_ts", "change_id"]).withColumns(
-            {"previous": F.when(~F.col("stored")[DELETED], before), DELETED: F.col("change_type") == "delete"}
-        )
-    )
+    as_loaded = F.when(F.col("stored").isNotNull(), F.struct(*[f"stored.{name}" for name in _AMOUNT]))
+    original = F.when(F.col("stored.change_id").isNull(), as_loaded).otherwise(F.col("stored.original"))
+    newer = newer_than_stored(lines, changes, order=["changed_ts", "change_id"])
+    lines.upsert(newer.withColumns({"original": original, DELETED: F.col("change_type") == "delete"}).drop("stored"))
 
 
 def reprice_changed_orders(
     orders: StoredTable, lines: StoredTable, unpriced: DataFrame, rules: PriceRules = STANDARD_PRICES
 ) -> None:
-    """Reprice the stored orders that lines have joined, left or changed in since the last call.
+    """Reprice the orders that changed lines belonged to or belong to, and mark them as ``touched``.
 
-    ``unpriced`` are the headers as they were entered; an order that lost all its lines goes back to these.
+    ``unpriced`` are the headers as they were entered; an order that lost all its lines goes back to these. Only
+    orders that come out differently from what is stored are written.
     """
-    done, latest = orders.progress(_REPRICING) or 0, lines.version()
-    if done == latest:
-        return
-    touched = materialize(_signed_lines(lines.upserted(after=done, through=latest)).select("order_id").distinct())
-    their_lines = lines.read(latest).join(touched, "order_id", "left_semi")
-    repriced = apply_order_totals(unpriced.join(touched, "order_id", "left_semi"), their_lines, rules)
-    orders.upsert(repriced, Mark(_REPRICING, latest))
+    marked = orders.read().where("touched")
+    # An order that a line has only passed through is repriced once more and loses its mark.
+    candidates = union_all([_differences(lines).select("order_id", "sign"), marked.select("order_id")])
+    with staged(candidates.groupBy("order_id").agg((F.count("sign") > 0).alias("touched")), orders.spark) as touched:
+        their_lines = lines.read().join(touched, "order_id", "left_semi")
+        repriced = apply_order_totals(unpriced.join(touched, "order_id"), their_lines, rules)
+        orders.upsert(repriced.subtract(marked.select(repriced.columns)))
 
 
-def restate_monthly_sales(monthly: StoredTable, lines: StoredTable, star: Star) -> None:
-    """Bring the stored monthly revenue up to date by taking out old versions of lines and adding new ones.
+def restate_monthly_sales(warehouse: Warehouse, lines: StoredTable, star: Star) -> None:
+    """Bring the stored monthly revenue up to date by taking out the loaded versions of lines and adding the new ones.
 
-    All lines are read only once, after each full load. ``star`` supplies orders, products and calendar;
-    changes to those reach the figures with the next full load.
+    All lines are summed only once, after each full load. ``star`` supplies orders, products and calendar. New
+    orders count at once, whereas a new date on a known order counts from the next full load.
     """
-    loaded, latest = lines.history()[0].version, lines.version()
-    done = monthly.progress(_RESTATING) or 0
-    if done < loaded:
-        totals = _monthly_totals(lines.read(loaded).withColumn("sign", F.lit(1)), star)
-        unchanged = {"revenue_before": F.col("revenue_after"), "lines_before": F.col("lines_after")}
-        monthly.replace(totals.withColumns(unchanged), Mark(_RESTATING, loaded))
-        done = loaded
-    if done < latest:
-        differences = _monthly_totals(_signed_lines(lines.upserted(after=done, through=latest)), star)
-        restated = (
-            union_all([monthly.read(), differences])
-            .groupBy(MONTHLY_SALES.key)
-            .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in MONTHLY_SALES.values])
+    days, loaded = warehouse.table(_ORDER_DAYS), warehouse.table(_LOADED_SALES)
+    headers, load = star["sales_orders"].select(_ORDER_DAYS.columns), Mark(_RESTATING, lines.latest().loaded)
+    differences = _differences(lines)
+    if loaded.progress(_RESTATING) == load.position:
+        days.insert_missing(headers)
+    else:
+        days.replace(headers)
+        originals = union_all([lines.read().where("change_id IS NULL"), differences.where("sign < 0")])
+        known = days.read().withColumn("is_known", F.lit(True))
+        dated = not_null(originals, "order_id").join(known, "order_id", "left")
+        waiting = F.when(F.col("is_known").isNull(), F.col("order_id")).alias("order_id")
+        sums = dated.groupBy("product_id", "order_date", waiting).agg(F.sum("line_total").alias("line_total"))
+        loaded.replace(sums, load)
+
+    before = loaded.read().withColumn("loaded_total", F.col("line_total"))
+    changes = differences.withColumn("line_total", F.col("sign") * F.col("line_total"))
+    undated = union_all([not_null(before, "order_id").drop("order_date"), changes])
+    sales = union_all([before.where("order_id IS NULL"), undated.join(days.read(), "order_id")])
+    months = star.over(fact_sales=sales)["categorized_sales"].groupBy(MONTHLY_SALES.key)
+    warehouse.table(MONTHLY_SALES).replace(
+        months.agg(
+            money_sum_or_zero("loaded_total").alias("revenue_before"),
+            money_sum_or_zero("line_total").alias("revenue_after"),
         )
-        monthly.replace(restated.where("lines_before > 0 OR lines_after > 0"), Mark(_RESTATING, latest))
-
-
-def _signed_lines(upserted: DataFrame) -> DataFrame:
-    """The versions of lines that the upserts removed, with ``sign`` -1, and those they added, with +1."""
-    removed = upserted.where(F.col("previous").isNotNull()).select("previous.*", F.lit(-1).alias("sign"))
-    added = upserted.where(~F.col(DELETED)).withColumn("sign", F.lit(1))
-    return removed.unionByName(added.select(removed.columns))
+    )
 
 
-def _monthly_totals(signed_lines: DataFrame, star: Star) -> DataFrame:
-    sales = star.over(fact_sales=signed_lines.join(star["sales_orders"], "order_id"))["categorized_sales"]
-    revenue = F.zeroifnull(F.sum(F.col("sign") * F.col("line_total")))
-    months = sales.groupBy(MONTHLY_SALES.key)
-    return months.agg(revenue.alias("revenue_after"), F.sum("sign").alias("lines_after"))
+def _differences(lines: StoredTable) -> DataFrame:
+    """The changed lines as they were loaded, with ``sign`` -1, and as they are now, with +1."""
+    changed = not_null(lines.read(with_deleted=True), "change_id")
+    removed = not_null(changed, "original").select("original.*", F.lit(-1).alias("sign"))
+    return removed.unionByName(changed.where(~F.col(DELETED)).select(*_AMOUNT, F.lit(1).alias("sign")))

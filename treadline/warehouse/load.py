@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,10 @@ from treadline.functions.money import STANDARD_PRICES, PriceRules, money_sum
 from treadline.operators.keyed import union_all
 from treadline.session import concurrently
 from treadline.sources.schemas import CORE_TABLES, SALES_ORDER_ITEMS, SALES_ORDERS, TableSchema
-from treadline.sources.scratch import materialize
-from treadline.sources.stored import Commit
+from treadline.sources.stored import Commit, StoredTable
 from treadline.sources.tables import Tables, Warehouse
 from treadline.warehouse.pricing import apply_order_totals
 
-# What a row takes in a broadcast besides its values.
-_BYTES_PER_ROW = 32
-
 # The amount by which each money table is reconciled with its source.
 _CONTROL_AMOUNTS = {
     "sales_orders": "total",
@@ -48,63 +44,55 @@ def conform_table(rows: DataFrame, schema: TableSchema, by_position: bool = Fals
     return rows.select(columns)
 
 
-def once_per_key(rows: DataFrame, schema: TableSchema, max_broadcast_bytes: int = 32 * 1024 * 1024) -> DataFrame:
-    """Identical rows once. Computing the result fails if rows with one key differ.
-
-    At first only the keys are shuffled. If the repeated ones are few enough to broadcast, all other rows pass
-    without a shuffle and so keep their order, by which later scans skip files.
-    """
-    repeated = materialize(rows.groupBy(schema.key).count().where("count > 1").select(schema.key))
-    size = repeated.agg(F.sum(F.octet_length(F.concat_ws("", *schema.key)) + _BYTES_PER_ROW)).first()[0]
-    if size is None:
-        return rows
-    if size > max_broadcast_bytes:
-        return _fold_copies(rows, schema)
-    singles, copies = (rows.join(F.broadcast(repeated), schema.key, how) for how in ("left_anti", "left_semi"))
-    return singles.unionByName(_fold_copies(copies, schema))
-
-
-def _fold_copies(rows: DataFrame, schema: TableSchema) -> DataFrame:
-    """A key's rows are all alike exactly if the least equals the greatest, so one shuffle both folds and checks."""
-    values = F.struct(*schema.values)
-    extremes = rows.groupBy(schema.key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
-    problem = F.concat_ws(" ", F.lit(f"{schema.name} has differing rows with the key"), *schema.key)
-    alike = F.when(F.col("least") == F.col("greatest"), True).otherwise(F.raise_error(problem))
-    return extremes.where(alike).select(*schema.key, "least.*")
+def check_unique_keys(rows: DataFrame, schema: TableSchema) -> None:
+    """Raise ``ValueError`` if a key occurs twice. Only the keys are read and shuffled."""
+    repeated = rows.groupBy(schema.key).count().where("count > 1")
+    key = repeated.agg(F.min(F.concat_ws(" ", *schema.key))).first()[0]
+    if key is not None:
+        raise ValueError(f"{schema.name} has differing rows with the key {key}")
 
 
-def checked_tables(source: Tables) -> dict[str, DataFrame]:
-    """The nine core tables of ``source``, conformed and with each key once."""
+def conformed_tables(source: Tables, names: Iterable[str] = CORE_TABLES) -> dict[str, DataFrame]:
+    """Core tables of ``source``, by default all nine, conformed and with identical rows once."""
 
-    def checked(schema: TableSchema) -> DataFrame:
-        return once_per_key(conform_table(source.as_delivered(schema.name), schema), schema)
+    def conformed(name: str) -> tuple[str, DataFrame]:
+        return name, conform_table(source.as_delivered(name), CORE_TABLES[name]).distinct()
 
-    return dict(zip(CORE_TABLES, concurrently(source.spark, checked, CORE_TABLES.values())))
+    return dict(concurrently(source.spark, conformed, names))
 
 
 def load_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: PriceRules = STANDARD_PRICES) -> None:
-    """Replace the nine stored core tables by ``tables``, with the order headers priced.
+    """Replace stored core tables by ``tables``, with the order headers priced.
 
-    The tables are written side by side, and none takes effect before all are written, so bad input or a
-    stop during the writes leaves the warehouse as it was.
+    The tables are written side by side and their keys checked in the new files. None takes effect before that, so
+    bad input, a stop during the writes or another job's write to any of them leaves the warehouse as it was.
     """
-    stored = {name: warehouse.table(schema) for name, schema in CORE_TABLES.items()}
+    stored = {name: warehouse.table(CORE_TABLES[name]) for name in tables}
     lines, orders = SALES_ORDER_ITEMS.name, SALES_ORDERS.name
-
-    def stage(name: str) -> dict[str, Commit]:
-        staged = {name: stored[name].stage(tables[name])}
-        if name == lines:
-            # The headers are priced from the lines as written, so the lines are checked only once.
-            priced = apply_order_totals(tables[orders], stored[lines].rows_of(staged[lines]), rules)
-            staged[orders] = stored[orders].stage(priced.drop("line_count"))
-        return staged
-
-    for staged in concurrently(warehouse.spark, stage, [name for name in stored if name != orders]):
-        for name, commit in staged.items():
-            stored[name].commit(commit)
-
-
-def summarize_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    commits: dict[StoredTable, Commit] = {}
+
+    def stage(name: str, rows: DataFrame) -> DataFrame:
+        table = stored[name]
+        commits[table] = table.stage(rows)
+        written = table.rows_of(commits[table])
+        check_unique_keys(written, table.schema)
+        return written
+
+    def load(name: str) -> None:
+        rows = tables[name]
+        if name == orders:
+            # The headers are priced from the lines as written, so copies of lines are folded only once.
+            rows = apply_order_totals(rows, stage(lines, tables[lines]) if lines in tables else warehouse[lines], rules)
+        stage(name, rows)
+
+    concurrently(warehouse.spark, load, [name for name in tables if name != lines or orders not in tables])
+    for table, commit in commits.items():
+        table.check_is_next(commit)
+    for table, commit in commits.items():
+        table.commit(commit)
+
+
+def summarize_tables(tables: Mapping[str, DataFrame], names: Iterable[str] = CORE_TABLES) -> DataFrame:
     """Each core table's ``rows`` and, where it holds money, its total ``amount``, sorted by name."""
     summaries = (
         tables[name].select(
@@ -112,7 +100,7 @@ def summarize_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.count("*").alias("rows"),
             money_sum(_CONTROL_AMOUNTS.get(name, F.lit(None))).alias("amount"),
         )
-        for name in CORE_TABLES
+        for name in names
     )
     return union_all(summaries).orderBy("table_name")
 

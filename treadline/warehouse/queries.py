@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treadline.functions.money import ORDER_AMOUNTS
+from treadline.operators.keyed import union_all
 from treadline.plans.sales_model import METRIC_TYPES, SALES_MODEL
 from treadline.plans.star import Star, publish_views
-from treadline.session import concurrently
+from treadline.session import concurrently, job
 from treadline.sources.sales_fact import current_sales_fact, store_sales_fact
 from treadline.sources.schemas import (
     CALENDAR,
+    CORE_TABLES,
     CUSTOMERS,
     MONEY_TOTAL,
     SALES_ORDER_ITEMS,
@@ -29,16 +31,19 @@ from treadline.sources.schemas import (
 )
 from treadline.sources.stored import StoredTable
 from treadline.sources.tables import Tables, Warehouse
+from treadline.streaming.readings import ingest_readings
 from treadline.warehouse import feeds, line_changes
 from treadline.warehouse.calendar_days import days_in_use
 from treadline.warehouse.demo_data import DemoData, Volumes
-from treadline.warehouse.load import checked_tables, count_rows, load_tables, summarize_tables
+from treadline.warehouse.load import conformed_tables, count_rows, load_tables, summarize_tables
 from treadline.warehouse.order_lines import build_order_items, number_order_lines
 from treadline.warehouse.pricing import apply_order_totals
+from treadline.warehouse.shared_catalog import SharedCatalog
 
 _log = logging.getLogger(__name__)
 
 
+@job
 def warehouse_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
 ) -> DataFrame:
@@ -48,26 +53,81 @@ def warehouse_full_refresh(
     is replaced. The report is there to reconcile the load with its source.
     """
     warehouse = Warehouse(spark, output_dir, by_day)
-    load_tables(warehouse, checked_tables(Tables(spark, data_dir)))
+    load_tables(warehouse, conformed_tables(Tables(spark, data_dir)))
     return summarize_tables(warehouse)
 
 
+@job
 def warehouse_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None, view_prefix: str = ""
 ) -> DataFrame:
     """Load, price and publish the warehouse, then give its headline metrics by year and order status.
 
-    This is the one job to schedule for a nightly rebuild. It logs the row counts and leaves the views and
-    ``sales_model`` in the session, or with a ``view_prefix`` such as ``semantics.`` in that database.
+    This is the one job to schedule for a nightly rebuild. It logs the row counts, and leaves them as
+    ``core_row_counts`` with the views and ``sales_model`` in the session, or with a ``view_prefix`` such as
+    ``semantics.`` in that database.
     """
     warehouse = Warehouse(spark, output_dir, by_day)
-    load_tables(warehouse, checked_tables(Tables(spark, data_dir)))
+    load_tables(warehouse, conformed_tables(Tables(spark, data_dir)))
     _log.info("Rows loaded into %s: %s", warehouse.root, dict(count_rows(warehouse).collect()))
     publish_views(warehouse, view_prefix)
     SALES_MODEL.publish(spark, "sales_model", view_prefix)
     return SALES_MODEL.query(Star(warehouse), [*METRIC_TYPES, "billed_total"], by=["year", "status"])
 
 
+@job
+def warehouse_daily_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
+) -> DataFrame:
+    """Apply the customer, order line and sensor feeds to the warehouse, and report the four tables they change.
+
+    This is the one job to schedule between full loads. It first loads those of the four that the warehouse lacks,
+    reprices the orders whose lines have changed, and quarantines what it cannot load.
+    """
+    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
+    names = [schema.name for schema in (CUSTOMERS, SALES_ORDERS, SALES_ORDER_ITEMS, TIRE_TELEMETRY)]
+    load_tables(warehouse, conformed_tables(source, [name for name in names if not warehouse.holds(name)]))
+
+    def update_orders() -> None:
+        lines = warehouse.table(SALES_ORDER_ITEMS)
+        line_changes.merge_line_changes(lines, source["order_item_changes"])
+        line_changes.reprice_changed_orders(warehouse.table(SALES_ORDERS), lines, unpriced=source["sales_orders"])
+
+    update_customers = partial(feeds.merge_customer_feed, warehouse, source.spread("customer_feed"))
+    update_readings = partial(feeds.load_sensor_lines, warehouse, source.spread("telemetry_lines"))
+    concurrently(spark, lambda update: update(), [update_orders, update_customers, update_readings])
+    return summarize_tables(warehouse, names)
+
+
+@job
+def warehouse_shared_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    by_day: bool | None = None,
+    table_database: str = "tire_core",
+    view_database: str = "tire_semantics",
+) -> DataFrame:
+    """Set up a warehouse under lasting names and fill it, reporting what another session sees after each stage.
+
+    The tables are declared empty and published once. Then they are loaded, the readings are streamed in and the
+    line changes merged. The report proves that SQL users find every write without anything being published again.
+    """
+    source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
+    catalog = SharedCatalog(warehouse, table_database, view_database)
+    catalog.declare()
+    figures = [catalog.seen_elsewhere("declared")]
+    load_tables(warehouse, conformed_tables(source, CORE_TABLES.keys() - {TIRE_TELEMETRY.name}))
+    figures.append(catalog.seen_elsewhere("loaded"))
+    # The table was just emptied, so the stream must not resume an earlier one.
+    refill = f"refill_readings_{warehouse.table(TIRE_TELEMETRY).version()}"
+    ingest_readings(source.stream(TIRE_TELEMETRY.name), warehouse, job=refill).awaitTermination()
+    figures.append(catalog.seen_elsewhere("streamed"))
+    line_changes.merge_line_changes(warehouse.table(SALES_ORDER_ITEMS), source["order_item_changes"])
+    return union_all([*figures, catalog.seen_elsewhere("merged")])
+
+
+@job
 def demo_dataset_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, volumes: Volumes | None = None
 ) -> DataFrame:
@@ -84,11 +144,13 @@ def demo_dataset_load(
     return count_rows(warehouse)
 
 
+@job
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each core table."""
     return count_rows(Tables(spark, data_dir))
 
 
+@job
 def calendar_extend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add to the stored calendar the days that the facts span but it lacks, and return just those.
 
@@ -98,6 +160,7 @@ def calendar_extend(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Warehouse(spark, output_dir).seeded(CALENDAR, source).insert_missing(days_in_use(source))
 
 
+@job
 def order_totals_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Price every stored order header from its lines.
 
@@ -106,10 +169,11 @@ def order_totals_update(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     priced = apply_order_totals(warehouse.current(SALES_ORDERS, source), warehouse.current(SALES_ORDER_ITEMS, source))
-    warehouse.table(SALES_ORDERS).replace(priced.drop("line_count"))
+    warehouse.table(SALES_ORDERS).replace(priced)
     return warehouse["sales_orders"]
 
 
+@job
 def fact_sales_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, by_day: bool | None = None
 ) -> DataFrame:
@@ -120,6 +184,7 @@ def fact_sales_store(
     return current_sales_fact(warehouse)
 
 
+@job
 def order_lines_expand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored order lines by made-up, repeatable lines for the given headers.
 
@@ -130,6 +195,7 @@ def order_lines_expand(spark: SparkSession, data_dir: str, output_dir: str | Non
     return lines.read_declared()
 
 
+@job
 def order_lines_renumber(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the order lines without gaps, within each order and over the whole table.
 
@@ -138,6 +204,7 @@ def order_lines_renumber(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_order_lines(Tables(spark, data_dir)["sales_order_items"])
 
 
+@job
 def order_items_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the change feed into the stored order lines; each line names the change it came from.
 
@@ -150,6 +217,7 @@ def order_items_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     return lines.read().select(*SALES_ORDER_ITEMS.columns, "change_id")
 
 
+@job
 def order_totals_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the line changes, reprice only the orders they touch, and return those orders.
 
@@ -160,22 +228,24 @@ def order_totals_incremental(spark: SparkSession, data_dir: str, output_dir: str
     lines, orders = _stored_lines_and_orders(warehouse, source)
     line_changes.merge_line_changes(lines, source["order_item_changes"])
     line_changes.reprice_changed_orders(orders, lines, unpriced=source["sales_orders"])
-    return orders.read().where("line_count IS NOT NULL").select("order_id", "line_count", *ORDER_AMOUNTS)
+    return orders.read().where("touched").select("order_id", "line_count", *ORDER_AMOUNTS)
 
 
+@job
 def monthly_sales_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the line changes into the stored monthly revenue, and show each figure before and after.
 
     It tells finance which reported months have moved, and after the first run it aggregates only the changed lines.
     """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
-    lines, monthly = warehouse.seeded(SALES_ORDER_ITEMS, source), warehouse.table(line_changes.MONTHLY_SALES)
+    lines = warehouse.seeded(SALES_ORDER_ITEMS, source)
     line_changes.merge_line_changes(lines, source["order_item_changes"])
-    line_changes.restate_monthly_sales(monthly, lines, Star(source))
+    line_changes.restate_monthly_sales(warehouse, lines, Star(source))
     change = (F.col("revenue_after") - F.col("revenue_before")).cast(MONEY_TOTAL)
-    return monthly.read().drop("lines_before", "lines_after").withColumn("revenue_change", change)
+    return warehouse.table(line_changes.MONTHLY_SALES).read().withColumn("revenue_change", change)
 
 
+@job
 def customer_feed_conform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type and store the raw customer records, quarantine the unsound ones, and list each one's outcome.
 
@@ -188,6 +258,7 @@ def customer_feed_conform(spark: SparkSession, data_dir: str, output_dir: str |
     return feeds.outcomes(accepted, rejected, "feed_id", CUSTOMERS)
 
 
+@job
 def customers_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the customer feed into the stored customers; each was inserted, updated or kept.
 
@@ -200,6 +271,7 @@ def customers_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     return customers.read().select(*CUSTOMERS.columns, "action").fillna({"action": "kept"})
 
 
+@job
 def telemetry_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load uploaded sensor lines into the stored readings, once per reading, and list each line's outcome.
 
