@@ -10,11 +10,13 @@ import pytest
 from tests.awkward_tables import calendar
 from tests.support import assert_same_rows, deliver, physical_plan, records, star_of, tuples, write_tables
 from treadline.plans.metric_model import Request
+from treadline.plans.queries import metric_model_catalog, metric_model_relationships, metric_requests_batch
 from treadline.plans.sales_model import METRIC_TYPES, SALES_MODEL
 from treadline.plans.star import VIEWS, Star, publish_views
 from treadline.sources.schemas import CORE_TABLES, SALES_ORDERS
 from treadline.sources.tables import Tables, Warehouse
-from treadline.warehouse.queries import warehouse_end_to_end
+from treadline.streaming.queries import stream_telemetry_ingest
+from treadline.warehouse.queries import warehouse_end_to_end, warehouse_full_refresh
 
 TABLES = {
     "calendar": calendar(),
@@ -151,15 +153,61 @@ def test_published_views_and_metrics_show_the_current_rows(spark, tmp_path):
     assert_same_rows(by_sql, SALES_MODEL.query(Star.at(spark, str(tmp_path)), list(METRIC_TYPES), ["region"]))
 
 
-def test_other_sessions_see_a_database_of_views_as_last_published(spark, tmp_path):
-    def revenue_seen_elsewhere():
-        return spark.newSession().sql("SELECT sum(line_total) FROM semantics.sales_model").first()[0]
+def test_other_sessions_see_every_write_without_publishing_again(spark, tmp_path):
+    elsewhere = spark.newSession()
+
+    def seen_elsewhere():
+        query = "SELECT sum(line_total), (SELECT count(*) FROM semantics.fact_telemetry) FROM semantics.sales_model"
+        return tuple(elsewhere.sql(query).first())
 
     warehouse = Warehouse(spark, str(tmp_path / "output"))
     data = write_tables(tmp_path / "data", **TABLES)
     warehouse_end_to_end(spark, data, warehouse.root, by_day=True, view_prefix="semantics.")
+    assert seen_elsewhere() == (180, 0)
     refunded = warehouse["sales_orders"].where("status = 'Refunded'")
     warehouse.table(SALES_ORDERS).upsert(refunded.selectExpr("*", "true AS _deleted"))
-    assert revenue_seen_elsewhere() == 180
+    assert seen_elsewhere() == (156, 0)
+    readings = records("telemetry_id reading_ts", ("T1", "2024-01-05"), ("T2", None))
+    deliver(tmp_path / "uploads", "tire_telemetry", readings)
+    stream_telemetry_ingest(spark.newSession(), str(tmp_path / "uploads"), warehouse.root)
+    assert seen_elsewhere() == (156, 2)
+
+    written = set((tmp_path / "output").rglob("*.parquet"))
     publish_views(warehouse, "semantics.")
-    assert revenue_seen_elsewhere() == 156
+    assert set((tmp_path / "output").rglob("*.parquet")) == written
+    warehouse_full_refresh(spark, data, warehouse.root)
+    assert seen_elsewhere() == (180, 0)
+
+    # Once the names belong to other tables, the warehouse leaves them alone.
+    publish_views(Tables(spark, data), "semantics.")
+    warehouse.table(SALES_ORDERS).replace(refunded)
+    assert seen_elsewhere() == (180, 0)
+
+
+def test_sql_users_can_list_the_model(spark, tmp_path):
+    data = write_tables(tmp_path, **TABLES)
+    entries = metric_model_catalog(spark, data, "about.").collect()
+    values = {(row.table_name, row.name): row.value for row in entries}
+    assert len(values) == len(entries) == 36 and all(row.description for row in entries)
+    metrics = ["total_revenue", "quantity_sold", "distinct_orders", "avg_order_value"]
+    assert [values["fact_sales", name] for name in metrics] == [180, 6, 3, 60]
+    dimensions = ["product_id", "store_id", "order_date", "customer_id"]
+    assert [values["fact_sales", name] for name in dimensions] == [3, 2, 3, 0]
+    matched = [("dim_product", "product_id"), ("dim_store", "store_id"), ("dim_date", "date_key")]
+    assert [values[entry] for entry in matched] == [2, 1, 2] and values["dim_date", "order_year"] == 1
+
+    constraints = metric_model_relationships(spark, data, "about.")
+    links = constraints.where("kind = 'many_to_one'").select("name", "rows", "resolved_rows")
+    assert_same_rows(links, [("fact_to_date", 5, 4), ("fact_to_product", 5, 4), ("fact_to_store", 5, 3)])
+    elsewhere = spark.newSession()
+    assert_same_rows(elsewhere.table("about.sales_model_relationships"), constraints.drop("rows", "resolved_rows"))
+    listed = elsewhere.table("about.sales_model_catalog")
+    assert_same_rows(listed.drop("formula"), [row[:-1] for row in entries])
+    alias = listed.where("name = 'total_units'").first()
+    assert (alias.alias_of, alias.formula) == ("quantity_sold", "sum(quantity)")
+
+
+def test_a_batch_of_requests_reads_each_fact_once_and_writes_nothing(spark, small_dir):
+    answers = metric_requests_batch(spark, small_dir)
+    assert all(small_dir in file for file in answers.inputFiles())
+    assert physical_plan(answers).count("/sales_order_items.parquet") == 2

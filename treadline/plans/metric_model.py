@@ -5,21 +5,27 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treadline.operators.keyed import union_all
 from treadline.plans.star import Star
-from treadline.sources.scratch import materialize
-from treadline.sources.views import create_view
+from treadline.sources.views import create_database_of, create_view, select_texts
 
 
 @dataclass(frozen=True)
 class Fact:
-    """A relation of the star, the dimensions it holds itself, and its metrics as SQL over ``measures``."""
+    """A relation of the star with its primary ``key``, its own dimensions, and its metrics as SQL over ``measures``.
+
+    The metrics must ignore a row whose measures are all null.
+    """
 
     view: str
+    key: str
     dimensions: tuple[str, ...]
     measures: tuple[str, ...]
     metrics: Mapping[str, str]
@@ -27,8 +33,9 @@ class Fact:
 
 @dataclass(frozen=True)
 class Relationship:
-    """A many-to-one link from a fact's ``column`` to the ``key`` of a dimension view."""
+    """A named many-to-one link from a fact's ``column`` to the primary ``key`` of a dimension view."""
 
+    name: str
     column: str
     view: str
     key: str
@@ -59,9 +66,31 @@ class Request:
         return [*self.by, *(name for names, _ in self.conditions for name in names)]
 
 
+class Entry(NamedTuple):
+    """A metric or a dimension under one of its names. Only a metric has a ``formula``."""
+
+    kind: str
+    table_name: str
+    name: str
+    alias_of: str | None
+    description: str
+    formula: str | None
+
+
+class Constraint(NamedTuple):
+    """A primary key, or a relationship to the key of a parent table."""
+
+    name: str
+    kind: str
+    table_name: str
+    column_name: str
+    parent_table: str | None = None
+    parent_column: str | None = None
+
+
 @dataclass(frozen=True)
 class MetricModel:
-    """A fact, its relationships, and other names for its metrics and dimensions.
+    """A fact, its relationships, and the ``descriptions`` and other names of its metrics and dimensions.
 
     ``rollups`` hold the same facts at a coarser grain. One is read instead of the fact whenever it has all
     that a request names.
@@ -69,6 +98,7 @@ class MetricModel:
 
     fact: Fact
     relationships: tuple[Relationship, ...]
+    descriptions: Mapping[str, str]
     aliases: Mapping[str, str] = field(default_factory=dict)
     rollups: tuple[Fact, ...] = ()
 
@@ -80,6 +110,24 @@ class MetricModel:
     def dimensions(self) -> list[str]:
         return [*self.fact.dimensions, *(name for link in self.relationships for name in link.dimensions)]
 
+    @property
+    def entries(self) -> list[Entry]:
+        """The fact's metrics, the dimensions of every table with its key among them, and all aliases."""
+        fact, about = self.fact, self.descriptions
+        tables = {fact.view: fact.dimensions} | {link.view: (link.key, *link.dimensions) for link in self.relationships}
+        plain = [Entry("metric", fact.view, name, None, about[name], formula) for name, formula in fact.metrics.items()]
+        for table, names in tables.items():
+            plain += [Entry("dimension", table, name, None, about[name], None) for name in dict.fromkeys(names)]
+        by_name = {entry.name: entry for entry in plain}
+        return plain + [by_name[name]._replace(name=alias, alias_of=name) for alias, name in self.aliases.items()]
+
+    @property
+    def constraints(self) -> list[Constraint]:
+        """The primary key of each table, and the fact's relationships."""
+        fact, links = self.fact, self.relationships
+        keys = [Constraint(f"{table.view}_key", "primary_key", table.view, table.key) for table in (fact, *links)]
+        return keys + [Constraint(to.name, "many_to_one", fact.view, to.column, to.view, to.key) for to in links]
+
     def star_join(self, star: Star, dimensions: Iterable[str], facts: DataFrame | None = None) -> DataFrame:
         """The fact rows with ``dimensions`` attached, joining only the views that these come from.
 
@@ -104,31 +152,27 @@ class MetricModel:
         """Answer one :class:`Request`. Columns are named as requested; unknown names raise ``ValueError``."""
         request = Request(metrics, by, where or {})
         fact = self._fact_for(request)
-        return self._answer(star, request, fact, star[fact.view])
+        rows = self.star_join(star, request.dimensions, star[fact.view]).where(self._filter(request))
+        groups = rows.groupBy(*[F.col(self._dimension(name)).alias(name) for name in by])
+        return groups.agg(*[F.expr(fact.metrics[self._metric(name)]).alias(name) for name in metrics])
 
     def query_batch(self, star: Star, requests: Sequence[Request]) -> DataFrame:
         """Answer requests together, as rows of ``request_no``, ``dimension_value``, ``metric`` and ``value``.
 
-        A fact that several requests read is built once. With more than one dimension, ``dimension_value``
+        A fact that several requests need is read once. With more than one dimension, ``dimension_value``
         is a JSON object.
         """
-        facts = [self._fact_for(request) for request in requests]
-        inputs = {}
-        for fact in {fact.view: fact for fact in facts}.values():
-            readers = [request for request, chosen in zip(requests, facts) if chosen is fact]
-            needed = sorted({column for request in readers for column in self._fact_columns(request)})
-            rows = star[fact.view].select(*needed, *fact.measures)
-            inputs[fact.view] = materialize(rows) if len(readers) > 1 else rows
-        return union_all(
-            _one_row_per_metric(self._answer(star, request, fact, inputs[fact.view]), request, number)
-            for number, (request, fact) in enumerate(zip(requests, facts), start=1)
-        )
+        by_view: dict[str, dict[int, Request]] = {}
+        for number, request in enumerate(requests, start=1):
+            by_view.setdefault(self._fact_for(request).view, {})[number] = request
+        facts = {fact.view: fact for fact in (self.fact, *self.rollups)}
+        return union_all(self._answer_together(star, facts[view], numbered) for view, numbered in by_view.items())
 
     def publish(self, spark: SparkSession, name: str, prefix: str = "") -> None:
         """Offer the model to SQL users, on top of the views that were published with ``prefix``.
 
-        The view ``name`` has the fact's measures with every dimension and dimension alias. The view
-        ``<name>_metrics`` lists the aggregate ``expression`` over it for each metric and metric alias.
+        The view ``name`` has the fact's measures with every dimension and dimension alias. Beside it come the
+        lists of :meth:`publish_lists`.
         """
         columns = [f"fact.{column}" for column in (*self.fact.measures, *self.fact.dimensions)]
         source = f"{prefix}{self.fact.view} AS fact"
@@ -137,18 +181,54 @@ class MetricModel:
             source += f" LEFT JOIN {prefix}{link.view} AS {link.view} ON {link.view}.{link.key} = fact.{link.column}"
         columns += [f"{column} AS {alias}" for alias, column in self.aliases.items() if column in self.dimensions]
         create_view(spark, prefix + name, f"SELECT {', '.join(columns)} FROM {source}")
+        self.publish_lists(spark, prefix + name)
+
+    def publish_lists(self, spark: SparkSession, name: str) -> None:
+        """Create or replace the views that describe the model.
+
+        ``<name>_catalog`` has its :attr:`entries` and ``<name>_relationships`` its :attr:`constraints`.
+        ``<name>_metrics`` has just the aggregate ``expression`` of each metric and metric alias.
+        """
+        create_database_of(spark, name)
+        formulas = [(entry.name, entry.formula) for entry in self.entries if entry.formula]
+        create_view(spark, f"{name}_catalog", select_texts(Entry._fields, self.entries))
+        create_view(spark, f"{name}_relationships", select_texts(Constraint._fields, self.constraints))
+        create_view(spark, f"{name}_metrics", select_texts(["metric", "expression"], formulas))
+
+    def _answer_together(self, star: Star, fact: Fact, requests: Mapping[int, Request]) -> DataFrame:
+        """One pass over the fact, in which a row counts toward its group in every request whose filter it meets."""
+        number, label = "request_no", "dimension_value"
+        dimensions = [name for request in requests.values() for name in request.dimensions]
+        rows = self.star_join(star, dimensions, star[fact.view])
+        groups = [
+            F.struct(F.lit(n).alias(number), self._label(request).alias(label), self._filter(request).alias("met"))
+            for n, request in requests.items()
+        ]
+        counted = rows.select(*fact.measures, F.inline(F.array(*groups))).where("met")
+        # A request without dimensions has an answer even if no row meets its filter.
+        ungrouped = F.lit([n for n, request in requests.items() if not request.by]).cast("array<int>")
+        blanks = rows.sparkSession.range(1, numPartitions=1).select(F.explode(ungrouped).alias(number))
+
+        wanted = dict.fromkeys(self._metric(name) for request in requests.values() for name in request.metrics)
+        totals = union_all([counted, blanks]).groupBy(number, label)
+        totals = totals.agg(*[F.expr(fact.metrics[name]).cast("double").alias(name) for name in wanted])
+        values = [
+            F.struct(F.lit(n).alias("asked_by"), F.lit(name).alias("metric"), F.col(self._metric(name)).alias("value"))
+            for n, request in requests.items()
+            for name in request.metrics
+        ]
+        answers = totals.select(number, label, F.inline(F.array(*values)))
+        return answers.where(F.col(number) == F.col("asked_by")).drop("asked_by")
 
-        metrics = dict(self.fact.metrics)
-        metrics.update({alias: metrics[metric] for alias, metric in self.aliases.items() if metric in metrics})
-        rows = ", ".join(map(repr, metrics.items()))
-        create_view(spark, f"{prefix}{name}_metrics", f"SELECT * FROM VALUES {rows} AS metrics(metric, expression)")
+    def _filter(self, request: Request) -> Column:
+        met = [condition(*[F.col(self._dimension(name)) for name in names]) for names, condition in request.conditions]
+        return reduce(and_, met, F.lit(True))
 
-    def _answer(self, star: Star, request: Request, fact: Fact, facts: DataFrame) -> DataFrame:
-        rows = self.star_join(star, request.dimensions, facts)
-        for names, condition in request.conditions:
-            rows = rows.where(condition(*[F.col(self._dimension(name)) for name in names]))
-        groups = rows.groupBy(*[F.col(self._dimension(name)).alias(name) for name in request.by])
-        return groups.agg(*[F.expr(fact.metrics[self._metric(name)]).alias(name) for name in request.metrics])
+    def _label(self, request: Request) -> Column:
+        values = [F.col(self._dimension(name)).alias(name) for name in request.by]
+        if len(values) > 1:
+            return F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+        return (values[0] if values else F.lit(None)).cast("string")
 
     def _fact_for(self, request: Request) -> Fact:
         if not request.metrics:
@@ -186,16 +266,3 @@ def _as_condition(wanted: object) -> Callable[..., Column]:
     if len(present) < len(values):
         return lambda column: column.isin(present) | column.isNull()
     return lambda column: column.isin(present)
-
-
-def _one_row_per_metric(answer: DataFrame, request: Request, number: int) -> DataFrame:
-    if len(request.by) > 1:
-        label = F.to_json(F.struct(*request.by), {"ignoreNullFields": "false"})
-    else:
-        label = (F.col(request.by[0]) if request.by else F.lit(None)).cast("string")
-    wide = answer.select(
-        F.lit(number).alias("request_no"),
-        label.alias("dimension_value"),
-        *[F.col(name).cast("double") for name in request.metrics],
-    )
-    return wide.unpivot(["request_no", "dimension_value"], list(request.metrics), "metric", "value")

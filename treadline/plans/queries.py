@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from treadline.plans.metric_model import Request
+from treadline.plans.model_profile import check_constraints, measure_entries
 from treadline.plans.sales_model import METRIC_TYPES, SALES_CUBE, SALES_MODEL, sales_cube
 from treadline.plans.star import Star, describe_views, publish_views
+from treadline.session import job
 from treadline.sources.tables import Tables, Warehouse
 
 _METRIC_ALIASES = ["total_revenue", "total_units", "distinct_orders", "average_order_value"]
@@ -22,6 +24,7 @@ DASHBOARD_REQUESTS = (
 )
 
 
+@job
 def star_schema_publish(spark: SparkSession, data_dir: str, view_prefix: str = "") -> DataFrame:
     """Publish the eleven views of the star and list the size of each.
 
@@ -31,11 +34,13 @@ def star_schema_publish(spark: SparkSession, data_dir: str, view_prefix: str = "
     return describe_views(spark, publish_views(Tables(spark, data_dir), view_prefix))
 
 
+@job
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: one row per account."""
     return Star.at(spark, data_dir)["dim_customer"]
 
 
+@job
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact: every line of a known order, with its header's attributes.
 
@@ -44,6 +49,7 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.at(spark, data_dir)["fact_sales"]
 
 
+@job
 def fact_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry fact: every sensor reading with the day it was taken.
 
@@ -52,16 +58,19 @@ def fact_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.at(spark, data_dir)["fact_telemetry"]
 
 
+@job
 def fact_warranty_claim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warranty fact: one row per claim."""
     return Star.at(spark, data_dir)["fact_warranty_claim"]
 
 
+@job
 def fact_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service fact: one row per recorded workshop visit."""
     return Star.at(spark, data_dir)["fact_service"]
 
 
+@job
 def monthly_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per calendar month and product category, for orders of any status.
 
@@ -70,6 +79,7 @@ def monthly_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.at(spark, data_dir)["v_monthly_sales_by_category"]
 
 
+@job
 def claim_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's warranty claims per 100 orders, highest first.
 
@@ -79,6 +89,7 @@ def claim_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.at(spark, data_dir)["v_claim_rate_by_model"]
 
 
+@job
 def tread_wear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tread that is left on average, per tire model and month.
 
@@ -88,6 +99,7 @@ def tread_wear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return Star.at(spark, data_dir)["v_tread_wear_trend"]
 
 
+@job
 def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with all product, store and date attributes of the sales model.
 
@@ -100,6 +112,7 @@ def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.select(*keys, "payment_method", "status", "quantity", "line_total", *attributes)
 
 
+@job
 def revenue_by_region_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per store region and calendar quarter.
 
@@ -108,6 +121,7 @@ def revenue_by_region_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return SALES_MODEL.query(Star.at(spark, data_dir), ["sales_revenue"], by=["region", "year", "quarter"])
 
 
+@job
 def units_by_size_and_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per tire size and speed rating.
 
@@ -116,6 +130,7 @@ def units_by_size_and_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return SALES_MODEL.query(Star.at(spark, data_dir), ["quantity_sold"], by=["size", "speed_rating"])
 
 
+@job
 def orders_by_category_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders per product category and payment method.
 
@@ -124,6 +139,7 @@ def orders_by_category_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return SALES_MODEL.query(Star.at(spark, data_dir), ["orders_count"], by=["category", "payment_method"])
 
 
+@job
 def order_value_by_store_type_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per order, by kind of store and day of the week.
 
@@ -133,6 +149,7 @@ def order_value_by_store_type_weekday(spark: SparkSession, data_dir: str) -> Dat
     return SALES_MODEL.query(Star.at(spark, data_dir), ["avg_order_value"], by)
 
 
+@job
 def filtered_metrics_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline metrics of completed orders in physical stores, under their business names."""
     return SALES_MODEL.query(
@@ -143,6 +160,7 @@ def filtered_metrics_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def metric_requests_batch(
     spark: SparkSession, data_dir: str, requests: Sequence[Request] = DASHBOARD_REQUESTS
 ) -> DataFrame:
@@ -153,6 +171,29 @@ def metric_requests_batch(
     return SALES_MODEL.query_batch(Star.at(spark, data_dir), requests)
 
 
+@job
+def metric_model_catalog(spark: SparkSession, data_dir: str, view_prefix: str = "") -> DataFrame:
+    """List the sales model's metrics, dimensions and aliases, each with a description and its current value.
+
+    A metric's value is over all sales, and a dimension's is how many different values it has among them. SQL users
+    find the list, with the metrics' formulas, as ``sales_model_catalog``.
+    """
+    SALES_MODEL.publish_lists(spark, f"{view_prefix}sales_model")
+    return measure_entries(SALES_MODEL, Star.at(spark, data_dir))
+
+
+@job
+def metric_model_relationships(spark: SparkSession, data_dir: str, view_prefix: str = "") -> DataFrame:
+    """List the sales model's primary keys and relationships, and for how many rows each of them holds.
+
+    Where ``resolved_rows`` falls short of ``rows``, slices by that dimension have a null group. SQL users find the
+    list as ``sales_model_relationships``.
+    """
+    SALES_MODEL.publish_lists(spark, f"{view_prefix}sales_model")
+    return check_constraints(SALES_MODEL, Star.at(spark, data_dir))
+
+
+@job
 def sales_metrics_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the headline metrics for all subtotals of category, region and year.
 

@@ -35,6 +35,7 @@ def _headline_metrics(orders: str) -> dict[str, str]:
 SALES_MODEL = MetricModel(
     fact=Fact(
         "fact_sales",
+        key="order_item_id",
         dimensions=(*_ORDER_DIMENSIONS, "product_id"),
         measures=("order_id", "quantity", "line_total"),
         metrics=_headline_metrics(orders="count(DISTINCT order_id)"),
@@ -42,24 +43,56 @@ SALES_MODEL = MetricModel(
     rollups=(
         Fact(
             "order_sales",
+            key="order_id",
             dimensions=_ORDER_DIMENSIONS,
-            measures=("quantity", "line_total", "order_total"),
+            measures=("order_id", "quantity", "line_total", "order_total"),
             # What was billed belongs to whole orders, so it cannot be sliced by product.
-            metrics={**_headline_metrics(orders="count(*)"), "billed_total": "sum(order_total)"},
+            metrics={**_headline_metrics(orders="count(order_id)"), "billed_total": "sum(order_total)"},
         ),
     ),
     relationships=(
         Relationship(
-            "product_id", "dim_product", "product_id", ("model_name", "category", "size", "speed_rating")
+            "fact_to_product",
+            "product_id",
+            "dim_product",
+            "product_id",
+            ("model_name", "category", "size", "speed_rating"),
         ),
-        Relationship("store_id", "dim_store", "store_id", ("region", "state", "store_type")),
+        Relationship("fact_to_store", "store_id", "dim_store", "store_id", ("region", "state", "store_type")),
         Relationship(
+            "fact_to_date",
             "order_date",
             "dim_date",
             "date_key",
             ("date_key", "year", "quarter", "month", "month_name", "day_of_week", "day_name"),
         ),
     ),
+    descriptions={
+        "sales_revenue": "What the order lines add up to, in dollars, before discount, tax and shipping",
+        "quantity_sold": "The number of tires sold; returns count as negative",
+        "orders_count": "The number of different orders; it does not add up across products",
+        "avg_order_value": "Revenue per order, in dollars",
+        "order_date": "The day on which the order was placed",
+        "payment_method": "How the order was paid",
+        "status": "Whether the order was completed, refunded or cancelled",
+        "product_id": "The id of a tire model in one size",
+        "store_id": "The id of the store that took the order",
+        "customer_id": "The id of the account that placed the order",
+        "model_name": "The tire model, which comes in several sizes",
+        "category": "The use that the tire is made for, such as Winter",
+        "size": "Width, profile and rim of the tire, such as 225/50R17",
+        "speed_rating": "The letter for the highest speed that the tire is approved for",
+        "region": "The sales region of the store",
+        "state": "The state in which the store lies",
+        "store_type": "Whether the store is the company's own, a dealer or online",
+        "date_key": "The order's day, if the calendar has it",
+        "year": "The calendar year of the order",
+        "quarter": "The quarter of the order, from 1 to 4",
+        "month": "The month of the order, from 1 to 12",
+        "month_name": "The month of the order as a short name, such as Jan",
+        "day_of_week": "The weekday of the order, from Monday 1 to Sunday 7",
+        "day_name": "The weekday of the order as a short name, such as Mon",
+    },
     # Business names for the metrics and dimensions.
     aliases={
         "total_revenue": "sales_revenue",
