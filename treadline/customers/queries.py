@@ -6,11 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from treadline.customers import identity, recommendations, value
+from treadline.customers import history, identity, recommendations, value
 from treadline.plans.star import Star
-from treadline.sources.tables import Tables
+from treadline.session import job
+from treadline.sources.tables import Tables, Warehouse
 
 
+@job
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's purchases, claims, workshop visits and sensor activity.
 
@@ -19,6 +21,19 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.summarize_customers(Star.at(spark, data_dir))
 
 
+@job
+def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the dated versions of each customer's tier, segment and state, and credit each with its sales.
+
+    The customers table knows only the present, so it would credit last year's sales to this year's tier. A sale
+    counts for the version that was in force when its day began.
+    """
+    source, stored = Tables(spark, data_dir), Warehouse(spark, output_dir).table(history.CUSTOMER_HISTORY)
+    stored.replace(history.customer_versions(source["customers"], source.spread("customer_feed")))
+    return history.credit_sales(stored.read(), Star.at(spark, data_dir)["order_sales"])
+
+
+@job
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers return in later months, and what they spend.
 
@@ -27,6 +42,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.cohort_retention(Star.at(spark, data_dir))
 
 
+@job
 def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All buyers ranked by revenue, with the share of the business carried up to each.
 
@@ -35,6 +51,7 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
     return value.revenue_concentration(Star.at(spark, data_dir))
 
 
+@job
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accounts are the same buyer, going by shared emails and phones.
 
@@ -44,6 +61,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(Tables(spark, data_dir).spread("customers"))
 
 
+@job
 def product_recommendations(
     spark: SparkSession, data_dir: str, before: date = date(2024, 7, 1), count: int = 5
 ) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treadline.quality import audits
+from treadline.session import job
 from treadline.sources.schemas import CORE_TABLES
 from treadline.sources.tables import Tables
 
 
+@job
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and dangling values in each relationship between the core tables.
 
@@ -17,6 +19,7 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_foreign_keys(_core_tables(spark, data_dir))
 
 
+@job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values in every column of the core tables.
 
@@ -25,6 +28,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.profile_columns(_core_tables(spark, data_dir))
 
 
+@job
 def order_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose header and lines don't fit together or don't add up.
 
@@ -35,6 +39,7 @@ def order_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_order_lines(tables["sales_orders"], tables["sales_order_items"])
 
 
+@job
 def order_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that are unpriced or were priced before their lines last changed.
 

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from treadline.functions.dates import REPORTING_DATE
 from treadline.plans.star import Star
 from treadline.sales import baskets, forecast, prices, revenue, sketches
+from treadline.session import job
 from treadline.sources.tables import Warehouse
 
 
+@job
 def category_revenue_for_year(spark: SparkSession, data_dir: str, year: int = REPORTING_DATE.year) -> DataFrame:
     """One year's revenue per month and product category."""
     return revenue.monthly_revenue_in_year(Star.at(spark, data_dir), year)
 
 
+@job
 def category_revenue_trend(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, months: int = 12
 ) -> DataFrame:
@@ -24,6 +27,7 @@ def category_revenue_trend(
     return revenue.monthly_revenue_trend(Star.at(spark, data_dir), as_of, months)
 
 
+@job
 def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue against the year before, and its running total within the year.
 
@@ -32,6 +36,7 @@ def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.year_over_year(Star.at(spark, data_dir))
 
 
+@job
 def revenue_contribution(spark: SparkSession, data_dir: str, year: int = REPORTING_DATE.year) -> DataFrame:
     """The share and rank of every store and region in one year's revenue.
 
@@ -40,11 +45,23 @@ def revenue_contribution(spark: SparkSession, data_dir: str, year: int = REPORTI
     return revenue.store_contribution(Star.at(spark, data_dir), year)
 
 
+@job
+def revenue_change_drivers(spark: SparkSession, data_dir: str, year: int = REPORTING_DATE.year) -> DataFrame:
+    """Why each category's revenue changed since the year before: prices, volume, product mix or the range on sale.
+
+    The first three effects come from the products that sold units in both years, and the last from all others.
+    Together they add up to the change.
+    """
+    return revenue.change_drivers(Star.at(spark, data_dir), year)
+
+
+@job
 def top_models_per_region(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The tire models that earn the most in each region and year."""
     return revenue.best_selling_models(Star.at(spark, data_dir), count)
 
 
+@job
 def rolling_region_metrics(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Each region's trailing revenue, orders and distinct buyers, for every calendar day.
 
@@ -53,6 +70,7 @@ def rolling_region_metrics(spark: SparkSession, data_dir: str, days: int = 28) -
     return revenue.trailing_region_metrics(Star.at(spark, data_dir), days)
 
 
+@job
 def order_discount_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's exact part of its order's discount and tax, and its net revenue.
 
@@ -61,6 +79,7 @@ def order_discount_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.allocate_discounts(Star.at(spark, data_dir))
 
 
+@job
 def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the list price each kind of store gets for each model.
 
@@ -70,6 +89,7 @@ def price_realization(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.realized_prices(Star.at(spark, data_dir))
 
 
+@job
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that repeatedly share an order, and how far that exceeds chance.
 
@@ -78,6 +98,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_affinities(Star.at(spark, data_dir)["fact_sales"])
 
 
+@job
 def approx_orders_and_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store monthly sketches per category, and estimate orders and buyers for any period from them.
 
@@ -88,6 +109,7 @@ def approx_orders_and_buyers(spark: SparkSession, data_dir: str, output_dir: str
     return sketches.estimate_periods(stored.read())
 
 
+@job
 def approx_model_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of customers that each two tire models share.
 
@@ -96,6 +118,7 @@ def approx_model_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.estimate_buyer_overlap(Star.at(spark, data_dir))
 
 
+@job
 def product_demand_forecast(
     spark: SparkSession, data_dir: str, first_month: date = date(2024, 7, 1), months: int = 6
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from treadline.service import visits
+from treadline.session import job
 from treadline.sources.tables import Tables
 
 
+@job
 def service_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each kind of customer lets pass before getting the same service again.
 

@@ -7,10 +7,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from treadline.functions.dates import REPORTING_DATE
-from treadline.sources.tables import Tables
-from treadline.telemetry import pressure, profiles, sensors, wear
+from treadline.session import job
+from treadline.sources.tables import Tables, Warehouse
+from treadline.telemetry import pressure, profiles, sensors, snapshots, wear
 
 
+@job
 def seasonal_tread_wear(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's tread depth varies with the month of the year.
 
@@ -20,6 +22,7 @@ def seasonal_tread_wear(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.depth_by_season(tables["tire_telemetry"], tables["products"])
 
 
+@job
 def abnormal_wear(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, days: int = 90, z_limit: float = 2.0
 ) -> DataFrame:
@@ -33,6 +36,7 @@ def abnormal_wear(
     return wear.model_wear_rates(recent, tables["products"], as_of, z_limit)
 
 
+@job
 def wear_per_thousand_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tread that each model loses per 1,000 miles on each kind of road.
 
@@ -43,6 +47,7 @@ def wear_per_thousand_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.wear_by_distance(tables["tire_telemetry"], tables["products"])
 
 
+@job
 def wear_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """What pressure, speed, heat and off-road driving each contribute to wear.
 
@@ -52,6 +57,7 @@ def wear_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.fit_wear_factors(Tables(spark, data_dir)["tire_telemetry"])
 
 
+@job
 def tread_life_forecast(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """The days until each wheel is worn out, going by its readings of the current year.
 
@@ -61,6 +67,19 @@ def tread_life_forecast(spark: SparkSession, data_dir: str, as_of: date = REPORT
     return wear.forecast_tread_life(recent, as_of)
 
 
+@job
+def wheel_monthly_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every wheel's tread depth at the start of each month, interpolated between its readings.
+
+    Sensors report in bursts, so a mean over readings favors the wheels that report most. In this series every wheel
+    weighs the same. Faulty depths and days outside the calendar are left out.
+    """
+    tables, stored = Tables(spark, data_dir), Warehouse(spark, output_dir).table(snapshots.MONTHLY_DEPTHS)
+    stored.replace(snapshots.monthly_depths(tables["tire_telemetry"], tables["calendar"]))
+    return stored.read()
+
+
+@job
 def wheel_wear_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each tire set is worn, and when it was last rotated.
 
@@ -70,6 +89,7 @@ def wheel_wear_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return wear.latest_depth_by_wheel(tables["tire_telemetry"], tables["service_events"])
 
 
+@job
 def low_pressure_episodes(spark: SparkSession, data_dir: str, low_psi: int = sensors.LOW_PRESSURE_PSI) -> DataFrame:
     """Every stretch in which a wheel ran underinflated, and when it recovered.
 
@@ -79,6 +99,7 @@ def low_pressure_episodes(spark: SparkSession, data_dir: str, low_psi: int = sen
     return pressure.underinflation_episodes(Tables(spark, data_dir)["tire_telemetry"], low_psi)
 
 
+@job
 def pressure_outliers(spark: SparkSession, data_dir: str, deviations: int = 5) -> DataFrame:
     """Pressure readings so unusual for their product that a leak or a faulty sensor is likely.
 
@@ -88,11 +109,13 @@ def pressure_outliers(spark: SparkSession, data_dir: str, deviations: int = 5) -
     return pressure.unusual_pressures(Tables(spark, data_dir)["tire_telemetry"], deviations)
 
 
+@job
 def faulty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wheels whose sensors send impossible values, which distort the wear and pressure reports."""
     return sensors.count_faults(Tables(spark, data_dir)["tire_telemetry"])
 
 
+@job
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5th, 50th and 95th percentile of each model's pressure and tread depth.
 
@@ -102,6 +125,7 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pressure.sensor_quantiles(tables["tire_telemetry"], tables["products"])
 
 
+@job
 def approx_heavy_customers(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """The accounts from which the largest shares of all readings come.
 
@@ -110,6 +134,7 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str, min_share: float
     return profiles.heaviest_senders(Tables(spark, data_dir)["tire_telemetry"], min_share)
 
 
+@job
 def driving_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Customers divided into groups that drive alike.
 

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from treadline.functions.dates import REPORTING_DATE
 from treadline.functions.stats import sensor_mean
 from treadline.plans.star import Star
+from treadline.session import job
 from treadline.sources.schemas import TIRE_SET
 from treadline.warranty import adjusted_rates, correlation, costs, evidence, lifetimes, risk
 
 
+@job
 def top_claim_rate_models(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The products with the most warranty claims per order.
 
@@ -22,6 +24,7 @@ def top_claim_rate_models(spark: SparkSession, data_dir: str, count: int = 10) -
     return costs.highest_claim_rates(Star.at(spark, data_dir), count)
 
 
+@job
 def warranty_cost_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """How claims ended and what they cost, per year, category and reason.
 
@@ -30,6 +33,7 @@ def warranty_cost_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.cost_by_reason(Star.at(spark, data_dir))
 
 
+@job
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's sales, claims, visits and readings, and the part of its revenue that warranty takes.
 
@@ -38,6 +42,7 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.score_products(Star.at(spark, data_dir))
 
 
+@job
 def repeated_claims(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFrame:
     """Claims that look like an earlier one filed again under a new id.
 
@@ -46,6 +51,7 @@ def repeated_claims(spark: SparkSession, data_dir: str, within_days: int = 7) ->
     return evidence.refiled_claims(Star.at(spark, data_dir)["warranty_claims"], within_days)
 
 
+@job
 def claim_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order that each claim most likely goes back to.
 
@@ -56,6 +62,7 @@ def claim_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.trace_to_purchase(star["warranty_claims"], star["fact_sales"])
 
 
+@job
 def readings_before_claim(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """What the sensors reported in the weeks before each claim.
 
@@ -65,6 +72,7 @@ def readings_before_claim(spark: SparkSession, data_dir: str, days: int = 90) ->
     return evidence.sensor_evidence(star["warranty_claims"], star["tire_telemetry"], days)
 
 
+@job
 def pressure_claim_correlation(spark: SparkSession, data_dir: str, grain: Sequence[str] = TIRE_SET) -> DataFrame:
     """Whether tire sets that run at lower pressure have more claims.
 
@@ -77,6 +85,7 @@ def pressure_claim_correlation(spark: SparkSession, data_dir: str, grain: Sequen
     return found.drop("factor")
 
 
+@job
 def claim_factor_correlation(spark: SparkSession, data_dir: str, grain: Sequence[str] = TIRE_SET) -> DataFrame:
     """Ten driving conditions, ranked by how closely they go with claims.
 
@@ -88,6 +97,7 @@ def claim_factor_correlation(spark: SparkSession, data_dir: str, grain: Sequence
     return correlation.strongest_first(found)
 
 
+@job
 def rotation_effect_on_claims(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Claims in the second half year, for tire sets that were and weren't rotated in the first.
 
@@ -96,6 +106,7 @@ def rotation_effect_on_claims(spark: SparkSession, data_dir: str, as_of: date =
     return lifetimes.rotation_effect(Star.at(spark, data_dir), as_of)
 
 
+@job
 def claim_free_survival(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each category's Kaplan-Meier curve of the time from purchase to first claim.
 
@@ -104,6 +115,7 @@ def claim_free_survival(spark: SparkSession, data_dir: str, as_of: date = REPORT
     return lifetimes.kaplan_meier(lifetimes.life_table(Star.at(spark, data_dir), as_of))
 
 
+@job
 def claim_age_weibull_fit(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Each category's Weibull fit of the time to first claim, and the share expected to claim in a year.
 
@@ -112,6 +124,7 @@ def claim_age_weibull_fit(spark: SparkSession, data_dir: str, as_of: date = REPO
     return lifetimes.fit_weibull(lifetimes.life_table(Star.at(spark, data_dir), as_of))
 
 
+@job
 def warranty_reserve(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, days: int = 365) -> DataFrame:
     """What to set aside for the claims that each category's tires already sold will bring in the coming year.
 
@@ -120,6 +133,7 @@ def warranty_reserve(spark: SparkSession, data_dir: str, as_of: date = REPORTING
     return lifetimes.expected_claims(Star.at(spark, data_dir), as_of, days)
 
 
+@job
 def adjusted_claim_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's claim rate as it would be with average customers.
 
@@ -130,6 +144,7 @@ def adjusted_claim_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted_rates.adjust_claim_rates(star["fact_sales"], star["warranty_claims"])
 
 
+@job
 def claim_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """The claim risk of newer tire sets, learned from the sensor history of older ones.
 
