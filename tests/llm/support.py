@@ -79,6 +79,6 @@ def library_tokenizer(name: str = DEFAULT_TOKENIZER) -> Tokenizer:
 def tricky_texts(count: int) -> list[str]:
     """Random strings of the things that tokenizers treat specially."""
     parts = ["'", "s", "t", "re", "ll", "a", "the", "1", "23", "½", "!", "é", "é", "日本", "да", "😀", "\0", "▁"]
-    parts += [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "<|endoftext|>", "<|"]
+    parts += [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "\u3000", "<|endoftext|>", "<|"]
     draw = random.Random(0)
     return ["".join(draw.choices([*parts, "=" * 70, "ab" * 50], k=draw.randrange(10))) for _ in range(count)]

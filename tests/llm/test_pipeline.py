@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, tuples
 
 def write_corpus(folder, rows, quality: dict[int, int]) -> str:
     docs = arrow_documents(rows)
-    pq.write_table(docs.append_column("n_chars", pc.utf8_length(docs["text"]).cast(pa.int64())), folder / "documents.parquet")
+    lengths = pc.utf8_length(docs["text"]).cast(pa.int64())
+    pq.write_table(docs.append_column("n_chars", lengths), folder / "documents.parquet")
     labels = {"doc_id": pa.array(list(quality), pa.int64()), "quality": pa.array(list(quality.values()), pa.int32())}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     return str(folder)

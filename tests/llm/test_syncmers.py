@@ -50,7 +50,8 @@ def test_a_shared_passage_matches_at_its_offset_whatever_surrounds_it(spark):
     first, second = [*words(10, 1), *passage, *words(30, 2)], [*words(35, 3), *passage]
     near, matches = compare(spark, " ".join(first), "\n".join(second))
     assert [tuple(match) for match in matches] == [(10 + at, 35 + at) for at in closed_syncmers(passage, 5, 2)]
-    assert near == len(matches) / (len(closed_syncmers(first, 5, 2)) + len(closed_syncmers(second, 5, 2)) - len(matches))
+    in_either = len(closed_syncmers(first, 5, 2)) + len(closed_syncmers(second, 5, 2)) - len(matches)
+    assert near == len(matches) / in_either
 
 
 def test_a_single_moved_anchor_is_chance(spark):

@@ -15,7 +15,8 @@ ALLOWED, BLOCKED = ["com/", "www.example.com/en/"], ["example.com/en/", "net/es/
 
 
 def judged(spark, urls, allow=ALLOWED, block=BLOCKED, **options) -> list[tuple]:
-    result = judge_urls(documents(spark, [(1, url) for url in urls]), rule_table(spark, allow, block), "text", **options)
+    pages = documents(spark, [(1, url) for url in urls])
+    result = judge_urls(pages, rule_table(spark, allow, block), "text", **options)
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", physical_plan(result))
     return collect(result, "text", "host", "path", "rule", "verdict")
 
@@ -51,7 +52,8 @@ def test_random_rules_match_brute_force_even_if_hash_prefixes_collide(spark, pre
     for host, path in (address() for _ in range(1500)):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
         best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[0]), rule[2] == "block"), default=None)
-        expected.append((f"http://{host}{path}", host, path, *((best[0] + best[1], best[2]) if best else (None, "block"))))
+        decision = (best[0] + best[1], best[2]) if best else (None, "block")
+        expected.append((f"http://{host}{path}", host, path, *decision))
     allow, block = ([host + path for host, path, verdict in rules if verdict == kind] for kind in ("allow", "block"))
     urls = [row[0] for row in expected]
     assert_same_rows(judged(spark, urls, allow, block, default="block", prefix_bytes=prefix_bytes), expected)
@@ -64,8 +66,8 @@ def test_no_pages_and_no_rules(spark):
 
 def test_result_columns_replace_those_of_the_same_name(spark):
     pages = spark.sql("SELECT 'old' AS Verdict, 'http://x.net/es/' AS url")
-    result = judge_urls(pages, rule_table(spark, block=BLOCKED)).first()
-    assert result.asDict() == {"url": result.url, "host": "x.net", "path": "/es/", "rule": "net/es/", "verdict": "block"}
+    result = judge_urls(pages, rule_table(spark, block=BLOCKED))
+    assert result.columns == ["url", "host", "path", "rule", "verdict"] and result.first().verdict == "block"
 
 
 def test_an_unknown_verdict_is_refused(spark):

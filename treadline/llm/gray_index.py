@@ -111,7 +111,7 @@ def _spanning_edges(members: np.ndarray, probes: np.ndarray, max_distance: int)
 
 
 def _factored_levels(members: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """From the top down, the masks and patterns of each node's children. A bit is masked in where it is first shared."""
+    """From the top down, the masks and patterns of each node's children. A bit counts where it is first shared."""
     leaves = _LOWER_FANOUT
     while leaves < len(members):
         leaves *= _LOWER_FANOUT

@@ -38,8 +38,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the quality labels of two thirds of the ids, and score every document."""
     docs = read_table(spark, data_dir, "documents")
     scored = train_quality_classifier(spark, docs, data_dir).score(spread(docs))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+    held_out, predicted = is_held_out(F.col("doc_id")), (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 @corpus_job

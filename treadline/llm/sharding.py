@@ -156,15 +156,16 @@ def _spans(extent: Row) -> np.ndarray:
 
 def _histograms(nodes: DataFrame, searching: dict[int, _Median]) -> dict[int, list[tuple[float, float, int]]]:
     searches = [vars(searching[node]) if node in searching else None for node in range(max(searching) + 1)]
-    search = F.get(_constant(searches, "array<struct<dimension:int,low:double,high:double,fixed:array<double>>>"), "node")
-    keyed = nodes.withColumn("search", search).withColumn("key", _key(F.col("search.dimension")))
+    by_node = _constant(searches, "array<struct<dimension:int,low:double,high:double,fixed:array<double>>>")
+    keyed = nodes.withColumn("search", F.get(by_node, "node")).withColumn("key", _key(F.col("search.dimension")))
     low, high, fixed = (F.col(f"search.{name}") for name in ("low", "high", "fixed"))
     part = F.get("key", F.size(fixed))
     share = F.coalesce(F.try_divide(part - low, high - low), F.lit(0.0))
     is_in_range = (F.slice("key", 1, F.greatest(F.size(fixed), F.lit(0))) == fixed) & part.between(low, high)
     bucket = F.when(is_in_range, F.floor(share * max(_BUCKETS // len(searching), _MIN_BUCKETS))).alias("bucket")
+    buckets = keyed.groupBy("node", bucket).agg(F.min(part), F.max(part), F.sum("weight"))
     histograms = defaultdict(list)
-    for node, number, *summary in keyed.groupBy("node", bucket).agg(F.min(part), F.max(part), F.sum("weight")).collect():
+    for node, number, *summary in buckets.collect():
         if number is not None:
             histograms[node].append(tuple(summary))
     return histograms

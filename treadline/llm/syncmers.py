@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from treadline.llm.documents import whole_text
 
 # Kana and Han are written without spaces, so each of their characters counts as a word.
-WORDS = r"[^\s぀-鿿]+|\S"
+WORDS = r"[^\s\u3040-\u9fff]+|\S"
 CHARACTERS = r"(?s)."
 
 _POSITION_MASK = 2**32 - 1
