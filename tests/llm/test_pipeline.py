@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -55,3 +58,10 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {})).collect() == []
+
+
+def test_the_example_in_the_readme_runs(spark, small_dir, tmp_path):
+    readme = resources.files("treadline.llm").joinpath("README.md").read_text(encoding="utf-8")
+    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example.replace("/data/corpus", small_dir).replace("/data/shards", str(tmp_path / "out")), {"spark": spark})
+    assert pc.max(pq.read_table(tmp_path / "out")["size"]).as_py() == 4 * 2048

@@ -8,15 +8,11 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treadline.session import apply_defaults
+from treadline.session import apply_defaults, job
 from treadline.sources import files
 
-# The result of a job is computed after it returns, so these stay set.
-_LASTING_DEFAULTS = {
-    # A Python worker needs many times the bytes of its batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# A Python worker needs many times the bytes of its batch. A job's result is computed later, so this stays set.
+_LASTING_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Each step of a job ends in a table on shared storage, after which its shuffle files only fill the disks.
 _DEFAULTS_WHILE_RUNNING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -34,7 +30,7 @@ def corpus_job(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             for name in applied:
                 spark.conf.unset(name)
 
-    return run
+    return job(run)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
