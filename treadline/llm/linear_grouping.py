@@ -76,8 +76,7 @@ def optimal_configurations(
     slots are worth more than one sequence at the current prices. The search ends once there are no more sequences
     than would be needed anyway, together with the ``small_tokens`` that are still to come.
     """
-    basis = _greedy_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(basis.T)
+    basis, inverse = _greedy_basis(sizes, demand, capacity)
     uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
     lower_bound = (sizes @ demand + small_tokens) / capacity
     for _ in range(_MAX_SEARCHES):
@@ -97,18 +96,23 @@ def optimal_configurations(
     return [(configuration, int(count)) for configuration, count in zip(basis, uses + _EPSILON) if count >= 1]
 
 
-def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """One configuration per size that together meet the demand: each takes the longest sizes that are left."""
-    basis, left = np.zeros((len(sizes), len(sizes)), np.int64), demand.astype(float)
-    available = list(range(len(sizes)))
-    for configuration in basis:
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """One configuration per size, each of the longest sizes that are left, and the matrix from demand to their uses.
+
+    Every configuration uses up one size, so the matrix follows by elimination along the way.
+    """
+    basis, inverse = np.zeros((len(sizes), len(sizes)), np.int64), np.zeros((len(sizes), len(sizes)))
+    left, available = np.eye(len(sizes)), list(range(len(sizes)))
+    for configuration, uses in zip(basis, inverse):
         free = capacity
         while fitting := bisect_right(available, free, key=sizes.item):
             configuration[available[fitting - 1]], free = divmod(free, sizes[available[fitting - 1]])
-        exhausted = min(np.flatnonzero(configuration), key=lambda size: left[size] / configuration[size])
-        left -= configuration * left[exhausted] / configuration[exhausted]
+        taken = np.flatnonzero(configuration)
+        exhausted = taken[np.argmin(left[taken] @ demand / configuration[taken])]
+        uses += left[exhausted] / configuration[exhausted]
+        left[taken] -= np.outer(configuration[taken], uses)
         available.remove(exhausted)
-    return basis
+    return basis, inverse
 
 
 def _best_with_each_size(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[list[int]]:
