@@ -113,7 +113,10 @@ def track_claim_rates(
         product_orders=materialize(star["product_orders"]),
     )
 
-    def write(claimed: DataFrame, mark: Mark) -> None:
+    def write(claimed: DataFrame, mark: Mark | None = None) -> None:
         rates.replace(star.over(product_claims=claimed)["product_claim_rates"].where("claim_count > 0"), mark)
 
+    # Orders may have been added since the last run even if no claim was.
+    if rates.exists():
+        write(rates.read().select("product_id", "claim_count", "reimbursed"))
     return start_stream(star["product_claims"], warehouse, "claim_rates", write, every, "complete")
