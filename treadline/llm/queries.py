@@ -11,9 +11,10 @@ from treadline.llm.bpe import BYTES_PER_ID, decode_ids, encode_texts
 from treadline.llm.corpus import corpus_job, is_held_out, read_table, spread
 from treadline.llm.documents import whole_text
 from treadline.llm.exact_dedup import find_exact_copies
+from treadline.llm.packing import cut_pieces, pack_pieces
 from treadline.llm.sharding import assign_shards
 from treadline.llm.simhash import find_near_copies
-from treadline.llm.stages import pack_documents, train_quality_classifier
+from treadline.llm.stages import train_quality_classifier
 from treadline.llm.substring_dedup import remove_repeated_passages
 from treadline.llm.token_counts import count_tokens
 from treadline.llm.url_filter import judge_urls, rule_table
@@ -67,8 +68,12 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = DEFAULT_TO
 
 @corpus_job
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into as few sequences of 2,048 tokens as can be found, cutting only the longer ones."""
-    return pack_documents(spark, read_table(spark, data_dir, "documents"), data_dir)
+    """Pack all documents into as few sequences of 2,048 tokens as can be found, cutting only the longer ones.
+
+    The result is the layout alone: each piece has a checksum in place of its ids.
+    """
+    pieces = cut_pieces(spread(read_table(spark, data_dir, "documents")))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 @corpus_job

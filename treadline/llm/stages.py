@@ -54,9 +54,11 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 @corpus_job
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document, or its pieces, in sequences of 2,048 tokens. A row is a piece with a checksum of its ids.
+    """Place every document, or its pieces, in sequences of 2,048 tokens.
 
-    Every row of ``docs`` is placed, also a repeated or empty one.
+    A row is a piece with its place, its packed ``ids`` and their checksum, ready for ``assemble_sequences``. Every
+    row of ``docs`` is placed, also a repeated or empty one.
     """
-    pieces = cut_pieces(spread(docs))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(cut_pieces(spread(docs))).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids"
+    )
