@@ -27,8 +27,8 @@ def test_words_in_the_same_contexts_get_the_same_vector_under_any_partitioning(s
     docs = documents(spark, enumerate(sentences * 20))
     vectors = WordVectors.learn(docs.repartition(5))
     assert np.array_equal(vectors.table, WordVectors.learn(docs.coalesce(1)).table)
-    cat, dog, storm, unseen = vectors.pool(pa.array(["cat", "dog", "storm", "unseen"]))[:, :-3]
-    assert cat @ dog == pytest.approx(1, abs=0.02) and cat @ storm < 0.5 and not unseen.any()
+    cat, dog, storm, unseen = vectors.pool(pa.array(["cat", "dog", "storm", "unseen"]))[:, : vectors.table.shape[1]]
+    assert np.array_equal(cat, dog) and cat @ storm < 0.5 * cat @ cat and not unseen.any()
 
 
 def test_the_network_learns_what_no_single_layer_can_and_is_calibrated():

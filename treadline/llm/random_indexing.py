@@ -27,6 +27,10 @@ _BYTE_KINDS = np.array(
 )
 _NONZEROS = 4
 _UNIT = 127
+# Vectors this far apart are compared. Punctuation is a word too, so a word may come again only two places later.
+_ECHO_DISTANCES = (1, 2)
+# Means are taken as if a text had this many more words without a vector, since a few words prove little.
+_NEUTRAL_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -63,22 +67,23 @@ class WordVectors:
 
     @property
     def pooled_width(self) -> int:
-        return self.table.shape[1] + 3
+        return self.table.shape[1] + len(_ECHO_DISTANCES) + 2
 
     def pool(self, column: pa.Array) -> np.ndarray:
-        """Per text: its mean word vector, that mean's length, how alike neighboring vectors are, and how many."""
+        """Per text: its mean word vector, that mean's length, how alike nearby vectors are, and how many."""
         texts = Texts.of(column)
         return np.concatenate([self._pool(texts[part]) for part in texts.balanced()])
 
     def _pool(self, texts: Texts) -> np.ndarray:
         words, rows = _words(texts, len(self.table))
-        sums, echoes = np.zeros((len(texts), self.table.shape[1])), np.zeros(len(texts))
+        sums, echoes = np.zeros((len(texts), self.table.shape[1])), np.zeros((len(texts), len(_ECHO_DISTANCES)))
         for number, (first, last) in enumerate(pairwise(words.offsets.tolist())):
             vectors = self.table.take(rows[first:last], axis=0)
             sums[number] = vectors.sum(axis=0, dtype=np.int64)
-            echoes[number] = np.multiply(vectors[1:], vectors[:-1], dtype=np.int16).sum(dtype=np.int64)
-        counts = np.maximum(np.diff(words.offsets), 1)
-        means = sums / (_UNIT * counts[:, None])
+            products = (np.multiply(vectors[apart:], vectors[:-apart], dtype=np.int16) for apart in _ECHO_DISTANCES)
+            echoes[number] = [product.sum(dtype=np.int64) for product in products]
+        counts = np.diff(words.offsets)[:, None] + _NEUTRAL_WORDS
+        means = sums / (_UNIT * counts)
         return np.column_stack([means, np.linalg.norm(means, axis=1), echoes / (_UNIT**2 * counts), np.log(counts)])
 
 
