@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import fields
 from datetime import date
 
@@ -71,8 +71,9 @@ def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, commands: Iterable[catalog.Job] = ()) -> None:
+    """Run one of the ``commands``, by default the warehouse's jobs."""
+    parser = _parser(commands or (demo, metrics, sql, *catalog.jobs().values()))
     options = vars(parser.parse_args(arguments))
     command, show, save, file_format = (options.pop(name) for name in ("command", "show", "save", "format"))
     logging.basicConfig(format="%(message)s")
@@ -87,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(2, f"treadline: {str(problem).partition(os.linesep)[0]}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Iterable[catalog.Job]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     shared.add_argument("--save", metavar="PATH", help="write the whole result to a new folder instead")
@@ -97,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="treadline", description="Tire sales, sensor and warranty analytics.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for command in (demo, metrics, sql, *catalog.jobs().values()):
+    for command in jobs:
         options = commands.add_parser(
             command.__name__, parents=[shared], help=catalog.summary(command), description=inspect.getdoc(command)
         )

@@ -52,8 +52,9 @@ def repoint(spark: SparkSession, folder: str, query: Callable[[], str]) -> None:
         if spark.catalog.tableExists(view) and spark.catalog.getTable(view).description == table:
             spark.sql(f"ALTER VIEW {view} AS {query()}")
     for session, followers in list(_FOLLOWERS.items()):
-        for view in [view for view, followed in list(followers.items()) if followed == table]:
-            follow(session, view, folder, query())
+        for view, followed in list(followers.items()):
+            if followed == table and session.sparkContext is spark.sparkContext:
+                follow(session, view, folder, query())
 
 
 def select_from_files(spark: SparkSession, schema: TableSchema, path: str, folders: Sequence[str] = ()) -> str:
