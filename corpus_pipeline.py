@@ -6,11 +6,14 @@ is written to shared storage and read again, so a lost executor costs at most pa
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
+from treadline.cli import main
 from treadline.llm import stages
 from treadline.llm.corpus import read_table
-from treadline.sources.scratch import materialize
+from treadline.sources.scratch import materialize, staged
 
 STAGES = [
     ("quality_classifier", stages.filter_by_quality),
@@ -24,6 +27,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a corpus folder, and return the packed pieces of what they keep."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, pack) = STAGES
+    with ExitStack() as scratch:
+        for _, stage in filters:
+            # A stage's input is removed as soon as its result is written.
+            with scratch.pop_all():
+                docs = scratch.enter_context(staged(stage(spark, docs, sf_dir), spark))
+        return materialize(pack(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    main(commands=[run])
