@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_tables import calendar
-from tests.support import assert_same_rows, deliver, physical_plan, records, star_of, tuples, write_tables
+from tests.support import assert_same_rows, deliver, duck, physical_plan, records, star_of, tuples, write_tables
 from treadline.plans.metric_model import Request
 from treadline.plans.queries import metric_model_catalog, metric_model_relationships, metric_requests_batch
 from treadline.plans.sales_model import METRIC_TYPES, SALES_MODEL
@@ -207,6 +207,17 @@ def test_sql_users_can_list_the_model(spark, tmp_path):
     assert (alias.alias_of, alias.formula) == ("quantity_sold", "sum(quantity)")
 
 
+def test_the_catalog_counts_each_dimension_as_a_flat_join_does(spark, awkward_dir):
+    flat = """(FROM sales_order_items JOIN sales_orders USING (order_id)) AS fact_sales
+              LEFT JOIN products AS dim_product ON dim_product.product_id = fact_sales.product_id
+              LEFT JOIN stores AS dim_store ON dim_store.store_id = fact_sales.store_id
+              LEFT JOIN calendar AS dim_date ON date_key = order_date"""
+    entries = metric_model_catalog(spark, awkward_dir, "counted_").where("kind = 'dimension'").collect()
+    counts = ", ".join(f"count(DISTINCT {entry.table_name}.{entry.alias_of or entry.name})" for entry in entries)
+    with duck(awkward_dir) as connection:
+        assert connection.sql(f"SELECT {counts} FROM {flat}").fetchall() == [tuple(entry.value for entry in entries)]
+
+
 def test_a_batch_of_requests_reads_each_fact_once_and_writes_nothing(spark, small_dir):
     answers = metric_requests_batch(spark, small_dir)
     assert all(small_dir in file for file in answers.inputFiles())

@@ -66,23 +66,26 @@ def year_over_year(star: Star) -> DataFrame:
 def store_contribution(star: Star, year: int) -> DataFrame:
     """Each store's and its region's revenue in a year, with their shares of the whole and their ranks."""
     sold = SALES_MODEL.query(_during(star, F.col("year") == year), ["sales_revenue"], ["store_id", "region"])
-    # Every unknown store id has a row here, so the rows can grow with the sales.
-    stores = materialize(sold.select("store_id", "region", money_or_zero("sales_revenue").alias("revenue")))
-    regions = stores.groupBy(F.col("region").alias("region_name")).agg(money_sum_or_zero("revenue").alias("revenue"))
-    whole = F.lit(stores.agg(F.sum("revenue")).first()[0])
-    same_region = F.col("region").eqNullSafe(F.col("region_name"))
-    return _standing(stores, "store", whole).join(_standing(regions, "region", whole), same_region).drop("region_name")
-
-
-def _standing(rows: DataFrame, level: str, whole: Column) -> DataFrame:
-    """Replace ``revenue`` by the level's revenue, share and rank. Equal revenues share a rank."""
-    values = rows.groupBy("revenue", (-F.col("revenue")).alias("descending")).count()
-    counted = ordered(values, [], ["descending"]).scan(through=running_sum(F.col("count"))).rows
-    return rows.join(counted, "revenue").select(
-        *rows.drop("revenue").columns,
-        F.col("revenue").alias(f"{level}_revenue"),
-        ratio("revenue", whole).alias(f"{level}_share"),
-        (F.col("through") - F.col("count") + 1).cast("int").alias(f"{level}_rank"),
+    # Every unknown store id has a row here, so these rows can grow with the sales and are ranked in slices.
+    stores = materialize(sold.select("store_id", "region", money_or_zero("sales_revenue").alias("store_revenue")))
+    revenues = stores.groupBy("store_revenue", (-F.col("store_revenue")).alias("descending")).count()
+    counted = ordered(revenues, [], ["descending"]).scan(through=running_sum(F.col("count"))).rows
+
+    # There are only as many regions as the stores table names, and null.
+    regions = (
+        stores.groupBy(F.col("region").alias("region_name"))
+        .agg(money_sum_or_zero("store_revenue").alias("region_revenue"))
+        .withColumn("region_rank", F.rank().over(Window.orderBy(F.desc("region_revenue"))))
+        .withColumn("whole", F.sum("region_revenue").over(Window.partitionBy()))
+    )
+    ranked = stores.join(counted, "store_revenue").join(regions, F.col("region").eqNullSafe(F.col("region_name")))
+    return ranked.select(
+        *stores.columns,
+        ratio("store_revenue", "whole").alias("store_share"),
+        (F.col("through") - F.col("count") + 1).cast("int").alias("store_rank"),
+        "region_revenue",
+        ratio("region_revenue", "whole").alias("region_share"),
+        "region_rank",
     )
 
 
