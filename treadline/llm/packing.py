@@ -77,15 +77,18 @@ def pack_pieces(
     placements = plan_packing(histogram, capacity, groups, int(small_share * capacity))
     columns = pa.schema([(name, pa.int64()) for name in Placement._fields])
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist([row._asdict() for row in placements], columns))
-    ranked = ordered(rows, ["length"], ["order", "copy"]).scan(rank=row_number()).rows
+    ranked = ordered(rows.drop("row"), ["length"], ["order", "copy"]).scan(rank=row_number()).rows
     nth, each = F.col("rank") - 1 - F.col("first_rank"), F.col("per_sequence")
     is_covered = (ranked["length"] == plan["length"]) & (nth >= 0) & (nth < F.col("pieces"))
     # The plan has a few rows per length, however many pieces there are.
-    return unboxed(
-        ranked.join(F.broadcast(plan), is_covered, "left"),
-        sequence_id=F.col("first_sequence") + F.call_function("div", nth, each),
-        offset=F.col("first_offset") + nth % each * plan["length"],
+    places = ranked.join(F.broadcast(plan), is_covered).select(
+        "copy",
+        (F.col("first_sequence") + F.call_function("div", nth, each)).alias("sequence_id"),
+        (F.col("first_offset") + nth % each * plan["length"]).alias("offset"),
     )
+    # The pieces themselves may be wide, so they are neither ranked nor sorted.
+    placed = rows.join(places.hint("shuffle_hash"), "copy", "left")
+    return unboxed(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
