@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from treadline.catalog import Job, equivalent_sql
 from treadline.plans.star import Star
@@ -21,6 +23,13 @@ from treadline.sources.schemas import CORE_TABLES, DECLARED_TABLES
 
 Rows = Iterable[Mapping[str, object]]
 
+# As on large data: both sides of a join are shuffled, and Spark does nothing about skew.
+PLAIN_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -135,6 +144,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def fullest_task(result: DataFrame) -> float:
+    """The largest share of the result's rows that one task computes."""
+    tasks = Counter(result.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of a data folder as views."""
     connection = duckdb.connect()

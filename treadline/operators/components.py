@@ -3,7 +3,7 @@
 In each pass every task links up the edges that it happens to hold, and every node merges into the one that
 draws the lowest hash among those it was linked to. The graph shrinks by at least a constant factor per pass, so
 chains of any length take a logarithmic number of passes at most. A task takes a bounded number of edges at a time,
-and no step gathers a node's neighbors or a component.
+and no step gathers a node's neighbors or a component: the joins on hubs and on large components are salted.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from treadline.operators.skew import salted_join
 from treadline.sources.scratch import materialize
 
 # A million edges, at Spark's default size of an Arrow batch.
@@ -34,9 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
 
     # Composed from the last pass back, each join is only as large as the graph was in that pass.
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = merges.pop().drop("uses") if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
-        components = _renamed(merge, "component", components)
+        sizes = merge.groupBy(F.col("component").alias("node")).agg(F.count("*").alias("uses"))
+        names = sizes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        components = _renamed(merge.drop("uses"), "component", materialize(names))
     return components
 
 
@@ -49,7 +52,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _lowest_linked(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``component``: the node with the lowest draw that any one task links it to.
 
-    The helpers are nested so that they travel with the task, and executors need not have the library.
+    ``uses`` counts the node's edges. The helpers are nested so that they travel with the task, and executors need
+    not have the library.
     """
 
     def lowest_numbers(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -70,16 +74,16 @@ def _lowest_linked(edges: DataFrame, seed: int) -> DataFrame:
             numbered = ends["node"].take(by_draw).combine_chunks().dictionary_encode()
             a, b = np.split(numbered.indices.to_numpy()[np.argsort(by_draw)], 2)
             nodes = numbered.dictionary
-            yield pa.record_batch({"node": nodes, "component": nodes.take(lowest_numbers(a, b, len(nodes)))})
+            lowest, uses = nodes.take(lowest_numbers(a, b, len(nodes))), np.bincount(numbered.indices.to_numpy())
+            yield pa.record_batch({"node": nodes, "component": lowest, "uses": uses})
 
     drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    linked = drawn.mapInArrow(link_up, edges.toDF("node", "component").schema)
+    linked = drawn.mapInArrow(link_up, edges.selectExpr("a AS node", "b AS component", "0L AS uses").schema)
     lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "component"), "component"))
-    return linked.groupBy("node").agg(lowest["component"].alias("component"))
+    return linked.groupBy("node").agg(lowest["component"].alias("component"), F.sum("uses").alias("uses"))
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by those they merged into."""
-    names = merges.select(F.col("node").alias("_old"), F.col("component").alias("_new"))
-    joined = rows.join(names, F.col(column) == F.col("_old"), "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+    """Replace the nodes in ``column`` by those they merged into. ``merges`` has every one, and how often it occurs."""
+    names = merges.select(F.col("node").alias(column), F.col("component").alias("_new"), "uses")
+    return salted_join(rows, names, [column], "uses").withColumn(column, F.col("_new")).select(rows.columns)
