@@ -4,7 +4,7 @@ Each input partition yields a run: its different digests in order, each with its
 every round, groups of ``fan_in`` runs are merged into one. The merged run does not move to a single holder. It
 stays spread over the holders of its parts, each taking a range of digests, so a holder only ever exchanges with
 ``fan_in`` partners and holds no more in the last round than in the first. A text with any number of copies is one
-entry per run.
+entry per run, and the join that tells the copies their group is salted.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from treadline.llm.documents import document_key, join_to_texts, keep_documents, whole_text
+from treadline.operators.skew import salted_join
 from treadline.sources.scratch import materialize
 
 # Every run of white space but a lone space, which is already what it should become.
@@ -93,10 +94,11 @@ def _marked(docs: DataFrame, id_column: str, text_column: str, fan_in: int, comp
     normalized = texts.withColumn("text", normalize_whitespace("text"))
     entries = materialize(normalized.select("key", *_digests(F.col("text")), F.spark_partition_id().alias("holder")))
     groups = materialize(merge_runs(entries, fan_in).where(F.col("copies") > 1))
+    grouped = salted_join(entries.drop("holder"), groups, ["digest", "witness"], "copies", "left")
     if compare_texts:
-        _compare_copies(texts, entries.join(groups, ["digest", "witness"], "left_semi"))
+        _compare_copies(texts, grouped.where(F.col("copies") > 1).select("key", "digest", "witness"))
     alone = {"first": F.coalesce("first", "key"), "copies": F.coalesce("copies", F.lit(1))}
-    return entries.join(groups, ["digest", "witness"], "left").withColumns(alone)
+    return grouped.withColumns(alone)
 
 
 def _digests(text: Column) -> tuple[Column, Column]:
@@ -105,7 +107,7 @@ def _digests(text: Column) -> tuple[Column, Column]:
 
 
 def _compare_copies(texts: DataFrame, copies: DataFrame) -> None:
-    variants = join_to_texts(texts, materialize(copies.drop("holder").distinct()))
+    variants = join_to_texts(texts, materialize(copies.distinct()))
     variants = variants.select("digest", "witness", normalize_whitespace("text")).distinct()
     clash = variants.groupBy("digest", "witness").count().agg(F.max(F.when(F.col("count") > 1, F.hex("digest"))))
     if digest := clash.first()[0]:

@@ -14,6 +14,7 @@ from treadline.llm.documents import document_key, keep_documents, whole_text
 from treadline.llm.gray_index import link_fingerprints
 from treadline.llm.workers import arrow_function
 from treadline.operators.components import connected_components
+from treadline.operators.skew import salted_join
 from treadline.sources.scratch import materialize
 
 _SEED = 42
@@ -32,7 +33,7 @@ def find_near_copies(
     no rows.
     """
     prints, firsts = _components(docs, id_column, text_column, shingle_words, max_distance)
-    return prints.join(firsts.drop("key"), "fingerprint").select(
+    return salted_join(prints, firsts.drop("key"), ["fingerprint"], "copies").select(
         F.col("key.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
     )
 
@@ -64,7 +65,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def _components(
     docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and fingerprint; and per fingerprint its least ``key`` and the ``first`` of its component."""
+    """Each row's key and fingerprint; per fingerprint its ``copies``, least ``key`` and component's ``first``."""
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("a shingle has at least one word, and a distance is not negative")
 
@@ -77,10 +78,10 @@ def _components(
             arrow_function(docs.sparkSession, fingerprint, "long")(whole_text(text_column)).alias("fingerprint"),
         )
     )
-    different = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
+    different = materialize(prints.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("copies")))
     linked = connected_components(link_fingerprints(different, max_distance)).withColumnRenamed("node", "fingerprint")
     members = materialize(linked.join(different, "fingerprint"))
-    leaders = members.groupBy("component").agg(F.min("key").alias("leader"))
-    led = members.join(materialize(leaders), "component").select("fingerprint", "leader")
+    leaders = members.groupBy("component").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
+    led = salted_join(members, materialize(leaders), ["component"], "size").select("fingerprint", "leader")
     first = F.coalesce("leader", "key").alias("first")
-    return prints, materialize(different.join(led, "fingerprint", "left").select("fingerprint", "key", first))
+    return prints, materialize(different.join(led, "fingerprint", "left").select(*different.columns, first))
