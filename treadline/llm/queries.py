@@ -30,7 +30,7 @@ def url_verdicts(
     block: Sequence[str] = ("example.com/en/", "net/es/", "net/fr/"),
 ) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL; a page that none fits is allowed."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, allow, block))
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rule_table(spark, allow, block))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from treadline.llm.documents import boxed, unboxed
-from treadline.sources.scratch import materialize
+from treadline.operators.skew import fair_share, salted_join
+from treadline.sources.scratch import materialize, staged
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -51,13 +52,13 @@ def judge_urls(
         F.substring_index("host", ".", -reach.labels).alias("host"), F.left("path", F.lit(reach.length)).alias("path")
     )
     urls = boxed(pages, host=_lower(host), path=path).withColumn("scope", scope)
-
-    expressions = _expressions(urls.select("scope").distinct(), reach).withColumns(_hashes("expression", prefix_bytes))
-    confirmed = expressions.join(listed.select("prefix"), "prefix", "left_semi").join(listed, "digest")
-    precedence = F.struct(F.length("rule"), F.length("host"), F.col("verdict") == BLOCK, "rule", "verdict")
-    decided = materialize(confirmed.groupBy("scope").agg(F.max(precedence).alias("winner")))
+    with staged(urls.groupBy("scope").agg(F.count("*").alias("pages")), pages.sparkSession) as scopes:
+        judged = scopes.join(_winners(scopes, listed, reach, prefix_bytes), "scope", "left")
+        # A scope without a rule is only of interest if it is hot, so that its pages are spread too.
+        is_hot = F.col("pages") > fair_share(scopes, "pages")
+        decided = materialize(judged.where(F.col("winner").isNotNull() | is_hot))
     return unboxed(
-        urls.join(decided, "scope", "left"),
+        salted_join(urls, decided, ["scope"], "pages", "left"),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("winner.rule"),
@@ -86,6 +87,14 @@ def _reach(rules: DataFrame) -> Row:
     return reach
 
 
+def _winners(scopes: DataFrame, rules: DataFrame, reach: Row, prefix_bytes: int) -> DataFrame:
+    """For each ``scope`` that any rule fits, the ``winner`` among them."""
+    expressions = _expressions(scopes, reach).withColumns(_hashes("expression", prefix_bytes))
+    confirmed = expressions.join(rules.select("prefix"), "prefix", "left_semi").join(rules, "digest")
+    precedence = F.struct(F.length("rule"), F.length("host"), F.col("verdict") == BLOCK, "rule", "verdict")
+    return confirmed.groupBy("scope").agg(F.max(precedence).alias("winner"))
+
+
 def _expressions(scopes: DataFrame, reach: Row) -> DataFrame:
     """A row for every host suffix with every path prefix at which some rule could end."""
     host, path = F.col("scope.host"), F.col("scope.path")
