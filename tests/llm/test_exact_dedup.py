@@ -14,6 +14,7 @@ from tests.llm.support import collect, documents, odd_documents
 from tests.support import assert_same_rows, physical_plan
 from treadline.llm import exact_dedup
 from treadline.llm.exact_dedup import DigestCollision, drop_exact_copies, find_exact_copies, merge_runs
+from treadline.sources.scratch import materialize
 
 
 def normalized(text: str | None) -> str:
@@ -58,6 +59,15 @@ def test_odd_rows(spark):
     assert_same_rows(kept, set(rows) - {(2, ""), (None, None), (None, "one")})
 
 
+@pytest.mark.parametrize(("repeated", "is_sorted"), [([], False), ([(1, "a")], True)])
+def test_kept_texts_are_shuffled_once_and_sorted_only_if_their_rows_repeat(spark, repeated, is_sorted):
+    kept = drop_exact_copies(materialize(documents(spark, [(1, "a"), (2, "a"), (3, "b"), *repeated])))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    plan = physical_plan(kept)
+    assert ("SortAggregate" in plan) == is_sorted
+    assert len(re.findall(r"FileScan parquet \[doc_id", plan)) == 1
+
+
 def test_no_rows(spark):
     assert find_exact_copies(documents(spark)).isEmpty() and drop_exact_copies(documents(spark)).isEmpty()
 

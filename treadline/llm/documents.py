@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treadline.sources.scratch import materialize
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as every operator reads it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
@@ -27,10 +29,17 @@ def join_to_texts(texts: DataFrame, notes: DataFrame, how: str = "inner") -> Dat
     return texts.join(notes.hint("shuffle_hash"), "key", how)
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each :func:`document_key` in the column ``key`` of ``kept``."""
+def keep_firsts(docs: DataFrame, marked: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each document that is the first of its group.
+
+    For every row of ``docs``, ``marked`` has its :func:`document_key` as ``key`` and its group's as ``first``.
+    Folding repeated rows takes a sort, so only the documents that have any go through it.
+    """
+    firsts = materialize(marked.where(F.col("key") == F.col("first")).groupBy("key").count())
     rows = boxed(docs, key=document_key(F.col(id_column), F.col(text_column)))
-    return unboxed(join_to_texts(rows, kept, "left_semi").dropDuplicates(["key"]))
+    single = join_to_texts(rows, firsts.where(F.col("count") == 1), "left_semi")
+    repeated = join_to_texts(rows, firsts.where(F.col("count") > 1), "left_semi")
+    return unboxed(single.unionByName(repeated.dropDuplicates(["key"])))
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:

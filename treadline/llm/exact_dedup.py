@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treadline.llm.documents import document_key, join_to_texts, keep_documents, whole_text
+from treadline.llm.documents import document_key, join_to_texts, keep_firsts, whole_text
 from treadline.operators.skew import salted_join
 from treadline.sources.scratch import materialize
 
@@ -58,9 +58,7 @@ def drop_exact_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", fan_in: int = 8, compare_texts: bool = True
 ) -> DataFrame:
     """Exactly one row, unchanged, of each group that :func:`find_exact_copies` finds."""
-    marked = _marked(docs, id_column, text_column, fan_in, compare_texts)
-    firsts = materialize(marked.select(F.col("first").alias("key")).distinct())
-    return keep_documents(docs, firsts, id_column, text_column)
+    return keep_firsts(docs, _marked(docs, id_column, text_column, fan_in, compare_texts), id_column, text_column)
 
 
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from treadline.llm.documents import document_key, keep_documents, whole_text
+from treadline.llm.documents import document_key, keep_firsts, whole_text
 from treadline.llm.gray_index import link_fingerprints
 from treadline.llm.workers import arrow_function
 from treadline.operators.components import connected_components
@@ -32,19 +32,16 @@ def find_near_copies(
     fingerprint 0 and link like any other. Repeated rows stay repeated, other columns are ignored, and no rows give
     no rows.
     """
-    prints, firsts = _components(docs, id_column, text_column, shingle_words, max_distance)
-    return salted_join(prints, firsts.drop("key"), ["fingerprint"], "copies").select(
-        F.col("key.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
-    )
+    marked = _marked(docs, id_column, text_column, shingle_words, max_distance)
+    return marked.select(F.col("key.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def drop_near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Exactly one row, unchanged, of each component that :func:`find_near_copies` finds: that with the smallest id."""
-    _, firsts = _components(docs, id_column, text_column, shingle_words, max_distance)
-    leaders = firsts.where(F.col("key") == F.col("first")).select("key")
-    return keep_documents(docs, leaders, id_column, text_column)
+    marked = _marked(docs, id_column, text_column, shingle_words, max_distance)
+    return keep_firsts(docs, marked, id_column, text_column)
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -62,10 +59,8 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(words) - width + 1), "big", signed=True)
 
 
-def _components(
-    docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and fingerprint; per fingerprint its ``copies``, least ``key`` and component's ``first``."""
+def _marked(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row's ``key`` and ``fingerprint``, and the ``first`` key of its component."""
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("a shingle has at least one word, and a distance is not negative")
 
@@ -84,4 +79,5 @@ def _components(
     leaders = members.groupBy("component").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
     led = salted_join(members, materialize(leaders), ["component"], "size").select("fingerprint", "leader")
     first = F.coalesce("leader", "key").alias("first")
-    return prints, materialize(different.join(led, "fingerprint", "left").select(*different.columns, first))
+    firsts = materialize(different.join(led, "fingerprint", "left").select("fingerprint", "copies", first))
+    return salted_join(prints, firsts, ["fingerprint"], "copies")
