@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from treadline.sources.scratch import materialize
 
@@ -53,3 +54,9 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(
         *[F.col("row")[name].alias(name) for name in names], *[value.alias(name) for name, value in results.items()]
     )
+
+
+def keyed(rows: DataFrame, columns: str, *more_keys: str) -> StructType:
+    """A schema of document keys like that of ``rows``, followed by the ``columns``."""
+    keys = rows.select(*[F.col("key").alias(name) for name in ("key", *more_keys)]).schema.toNullable()
+    return StructType([*keys, *StructType.fromDDL(columns)])
