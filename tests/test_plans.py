@@ -83,6 +83,12 @@ def test_tables_are_broadcast_only_if_spark_finds_them_small(spark, plan_of, job
         assert "Broadcast" not in plan_of(job)
 
 
+@pytest.mark.parametrize("job", ["star_schema_publish", "customer_overview", "order_discount_allocation"])
+def test_lines_meet_their_headers_without_a_broadcast_however_small_the_files(plan_of, job):
+    joins = re.findall(r"(\w+Join)\S* \[order_id#", plan_of(job))
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def test_stores_are_ranked_and_models_paired_in_many_tasks(spark, sample_dir, plan_of):
     assert not re.search("Window|SinglePartition|collect_list", plan_of("approx_model_buyer_overlap"))
     # The windows without a partition see one summary per slice of the stores, or the few regions.

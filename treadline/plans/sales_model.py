@@ -128,7 +128,7 @@ def sales_cube(star: Star) -> DataFrame:
         lines.groupBy("order_id", "category")
         .agg(F.sum("line_total").alias("line_total"), F.sum("quantity").alias("quantity"))
         .withColumn("is_first", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
-        .join(star["sales_orders"], "order_id")
+        .join(star["sales_orders"].hint("merge"), "order_id")
     )
     dimensions = ["category", "region", "year"]
     cells = (

@@ -39,10 +39,12 @@ _DIMENSIONS_AND_FACTS = {
         FROM {tire_telemetry}
     """,
     # One row per order line. order_total repeats on each line of an order and must not be summed.
+    # Spark takes a few columns of well-compressed headers for a small table, and without the hint would gather
+    # millions of them in one process to broadcast them. A merge join can spill and be split.
     "fact_sales": """
-        SELECT order_item_id, order_id, customer_id, store_id, order_date, product_id,
+        SELECT /*+ MERGE(header) */ order_item_id, order_id, customer_id, store_id, order_date, product_id,
                quantity, unit_price, line_total, total AS order_total, status, payment_method
-        FROM {sales_order_items} JOIN {sales_orders} USING (order_id)
+        FROM {sales_order_items} JOIN {sales_orders} AS header USING (order_id)
     """,
 }
 _AGGREGATES = {
@@ -62,12 +64,12 @@ _PARTS = {
     # The sales fact summed per order. Lines are reduced before they meet their header, in the shuffle that
     # the join needs anyway, so this costs less than the fact and no order is too large for it.
     "order_sales": """
-        SELECT order_id, customer_id, store_id, order_date, quantity, line_total,
+        SELECT /*+ MERGE(header) */ order_id, customer_id, store_id, order_date, quantity, line_total,
                total AS order_total, status, payment_method
         FROM (
             SELECT order_id, sum(quantity) AS quantity, sum(line_total) AS line_total
             FROM {sales_order_items} GROUP BY order_id
-        ) JOIN {sales_orders} USING (order_id)
+        ) JOIN {sales_orders} AS header USING (order_id)
     """,
     # Sales of a known product on a calendar day.
     "categorized_sales": """

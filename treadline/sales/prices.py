@@ -26,7 +26,7 @@ def allocate_discounts(star: Star, rules: PriceRules = STANDARD_PRICES) -> DataF
     )
     summed = ordered(lines, key=["order_id"], order=["order_item_id"]).scan(after=running_sum(amount))
     discount = rules.discount(after) - rules.discount(after - amount)
-    return summed.rows.join(star["sales_orders"], "order_id", "left_semi").select(
+    return summed.rows.join(star["sales_orders"].hint("merge"), "order_id", "left_semi").select(
         "order_item_id",
         "order_id",
         "product_id",
