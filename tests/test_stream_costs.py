@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_matches_sql, deliver, records, running_ahead
+from tests.support import assert_matches_sql, deliver, physical_plan, records, running_ahead, settings
 from treadline.catalog import jobs
+from treadline.session import parallelism
 from treadline.sources.schemas import DECLARED_TABLES, SALES_ORDERS
 from treadline.sources.tables import Tables, Warehouse
+from treadline.streaming.batches import start_stream
 from treadline.streaming.orders import track_daily_sales, track_order_totals
 from treadline.streaming.readings import alert_on_low_pressure, ingest_readings
 from treadline.streaming.trips import track_trips
@@ -89,3 +92,21 @@ def outcomes(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMS)
 def test_the_last_of_many_batches_leaves_other_partitions_alone(outcomes, request, name):
     outcomes[request.node.name].result()
+
+
+def test_a_large_batch_is_divided_by_its_bytes_however_few_cores_there_are(spark, tmp_path):
+    draw, batches = random.Random(0), []
+    # The locations are noise that is made up for the test, so that few readings fill a file of 40 MB.
+    readings = [(number, draw.randbytes(10_000).hex()) for number in range(2000)]
+    deliver(tmp_path, "tire_telemetry", records("telemetry_id location", *readings))
+
+    def write(batch, mark) -> None:
+        batches.append((batch.rdd.getNumPartitions(), batch.count(), physical_plan(batch.distinct())))
+
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        stream = Tables(spark, str(tmp_path)).stream("tire_telemetry")
+        start_stream(stream, Warehouse(spark), "large", write, None).awaitTermination()
+    [(tasks, rows, plan)] = batches
+    assert tasks >= 3 and rows == len(readings)
+    assert f", {8 * parallelism(spark)}), ENSURE_REQUIREMENTS" in plan
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None

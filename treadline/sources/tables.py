@@ -15,7 +15,7 @@ from treadline.sources.scratch import scratch_folder
 from treadline.sources.stored import StoredTable
 from treadline.sources.views import create_view, select_from_files
 
-_STREAM_BYTES_PER_TASK = 128 * 1024 * 1024
+STREAM_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -74,7 +74,7 @@ class Tables(Mapping[str, DataFrame]):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", _STREAM_BYTES_PER_TASK * parallelism(self.spark))
+            reader = reader.option("maxBytesPerTrigger", STREAM_BYTES_PER_PARTITION * parallelism(self.spark))
         # By default a file source ignores files that are a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         # Written as a pattern, the path may be a single file as well as a folder.

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from treadline.operators.keyed import union_all
+from treadline.session import apply_defaults, parallelism
 from treadline.sources.scratch import staged
 from treadline.sources.stored import Mark, StoredTable
-from treadline.sources.tables import Warehouse
+from treadline.sources.tables import STREAM_BYTES_PER_PARTITION, Warehouse
+
+# To fold repeated rows, a task holds all its different ones, which take about twenty times their bytes in a file.
+_FILE_BYTES_PER_TASK = 16 * 1024 * 1024
+_starting = threading.Lock()
 
 
 def start_stream(
@@ -38,13 +45,34 @@ def start_stream(
                 write(rows, mark)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.checkpoint_path(job))
-        .foreachBatch(handle)
-        .trigger(**trigger)
-        .start()
-    )
+    with _bounded_tasks(stream.sparkSession, has_state=output_mode != "append"):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", warehouse.checkpoint_path(job))
+            .foreachBatch(handle)
+            .trigger(**trigger)
+            .start()
+        )
+
+
+@contextmanager
+def _bounded_tasks(spark: SparkSession, has_state: bool) -> Iterator[None]:
+    """Settings that give a task a fixed share of a batch, except where the session's owner chose otherwise.
+
+    Files are divided by the session that reads them, batch after batch, so that setting stays. Shuffles follow the
+    copy of it that a stream takes as it starts. State keeps its partitions; other shuffles get enough for a full
+    batch, and adaptive execution merges them for a smaller one.
+    """
+    apply_defaults(spark, {"spark.sql.files.maxPartitionBytes": str(_FILE_BYTES_PER_TASK)})
+    partitions = parallelism(spark) * STREAM_BYTES_PER_PARTITION // _FILE_BYTES_PER_TASK
+    shuffles = {} if has_state else {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    with _starting:
+        applied = apply_defaults(spark, shuffles)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def combined_with_stored(
