@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from treadline.catalog import Job, equivalent_sql
@@ -144,6 +144,20 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_of_writes() -> Iterator[dict[str, str]]:
+    """The plan of every Parquet folder that is written during a block, by path and in order."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        plans[path] = physical_plan(writer._df)
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
 def fullest_task(result: DataFrame) -> float:
     """The largest share of the result's rows that one task computes."""
     tasks = Counter(result.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist())

warehouse_end_to_end: fold copies in the shuffle that writes a table

Symptom: A load of 0.08 GB wrote and read 740 MB of shuffle, and the daily update and the shared catalog load the same way.
Evidence: Whole rows were shuffled once for distinct and again to gather their partition: 254 + 242 MB for the readings, 37 + 40 MB for the lines. Headers were shuffled for distinct and again for their join.
Fix: Copies now meet in one range shuffle by partition and key and are dropped by the sort that the write needs; headers use their join's shuffle. A count of the keys sizes the ranges and finds rows with very many copies, which are still folded on the map side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1169 -> 1118 s, shuffle 8.05 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.17 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 805 -> 570 MB; at 6 GB of input CPU 6865 -> 4398 s, shuffle 47.75 -> 21.23 GB, spill 13.12 -> 9.44 GB, read 8.35 -> 12.93 GB, longest task 45 -> 12 s, peak JVM execution memory of a task 872 -> 973 MB; with hot keys, at 1 GB of input CPU 1201 -> 1001 s, shuffle 7.90 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 2.17 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 805 -> 570 MB.

@@ -71,6 +71,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """The size that adaptive execution aims at when it merges or splits the partitions of a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks to shuffle ``rows`` into: one per core, and more as far as the session allows."""
     return min(max(rows // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism), parallelism(spark))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from treadline.operators.copies import distinct_in_ranges
 from treadline.sources import files
 from treadline.sources.schemas import TableSchema
 
@@ -44,15 +46,23 @@ class Layout:
         values = rows.selectExpr(f"coalesce(string({self.sql}), '{_NULL_PARTITION}')").distinct()
         return {value for (value,) in values.collect()}
 
-    def write(self, rows: DataFrame, folder: str) -> list[str]:
-        """Write the rows into a new folder and return the partitions that it holds."""
+    def write(self, rows: DataFrame, folder: str, key: Sequence[str], fold_copies: bool = False) -> list[str]:
+        """Write the rows into a new folder and return the partitions that it holds.
+
+        With ``fold_copies``, identical rows are written once. They meet in the shuffle that gathers each partition.
+        """
         if self.column is None:
-            rows.write.parquet(folder)
+            (rows.distinct() if fold_copies else rows).write.parquet(folder)
             return [""]
         placed = rows if self.column in rows.columns else rows.selectExpr("*", f"{self.sql} AS {self.column}")
-        # Rebalancing gives a partition as few files as its size allows, and still splits a very large one.
-        clustered = placed.hint("rebalance", self.column).sortWithinPartitions(self.column, self.source)
-        clustered.write.parquet(folder, partitionBy=self.column)
+        order = list(dict.fromkeys([self.column, self.source]))
+        if fold_copies:
+            # Ranges split a large partition as well, but unlike rebalancing never part a row from its copies.
+            clustered = distinct_in_ranges(placed, order, key)
+        else:
+            # Rebalancing gives a partition as few files as its size allows, and still splits a very large one.
+            clustered = placed.hint("rebalance", self.column)
+        clustered.sortWithinPartitions(*order).write.parquet(folder, partitionBy=self.column)
         return [name.partition("=")[2] for name in files.list_names(rows.sparkSession, folder, "*=*")]
 
     def path(self, folder: str, partition: str) -> str:

@@ -147,9 +147,12 @@ class StoredTable:
         """Make ``rows`` the table's whole contents."""
         self.commit(self._write(rows, _LOAD, mark))
 
-    def stage(self, rows: DataFrame) -> Commit:
-        """Write new whole contents that stay invisible until they are passed to :meth:`commit`."""
-        return self._write(rows, _LOAD, None)
+    def stage(self, rows: DataFrame, fold_copies: bool = False) -> Commit:
+        """Write new whole contents that stay invisible until they are passed to :meth:`commit`.
+
+        With ``fold_copies``, identical rows are written once.
+        """
+        return self._write(rows, _LOAD, None, fold_copies=fold_copies)
 
     def check_is_next(self, commit: Commit) -> None:
         if commit.version != self.version() + 1:
@@ -215,7 +218,9 @@ class StoredTable:
         self.commit(commit)
         return commit
 
-    def _write(self, rows: DataFrame, kind: str, mark: Mark | None, before: Commit = Commit()) -> Commit:
+    def _write(
+        self, rows: DataFrame, kind: str, mark: Mark | None, before: Commit = Commit(), fold_copies: bool = False
+    ) -> Commit:
         """Write ``rows`` into a new folder, along with the other rows of those partitions that have to be rewritten."""
         latest = self.latest() if kind == _LOAD else before
         version = latest.version + 1
@@ -228,7 +233,7 @@ class StoredTable:
             older = self._scan(before, rewritten)
             contents = contents.unionByName(without_keys_of(older, rows, self.schema.key) if kind == _UPSERT else older)
         partitions = {value: folders for value, folders in before.partitions.items() if value not in rewritten}
-        for value in layout.write(contents, files.join(self.path, folder)):
+        for value in layout.write(contents, files.join(self.path, folder), self.schema.key, fold_copies):
             partitions[value] = [*partitions.get(value, []), folder]
         marks = {**before.marks, mark.job: [mark.position, mark.source, version]} if mark else before.marks
         return Commit(version, kind, folder, by_day, version if kind == _LOAD else before.loaded, partitions, marks)

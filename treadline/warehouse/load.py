@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from treadline.functions.money import STANDARD_PRICES, PriceRules, money_sum
+from treadline.operators.copies import distinct_for_join
 from treadline.operators.keyed import union_all
 from treadline.session import concurrently
 from treadline.sources.schemas import CORE_TABLES, SALES_ORDER_ITEMS, SALES_ORDERS, TableSchema
@@ -52,20 +53,31 @@ def check_unique_keys(rows: DataFrame, schema: TableSchema) -> None:
         raise ValueError(f"{schema.name} has differing rows with the key {key}")
 
 
-def conformed_tables(source: Tables, names: Iterable[str] = CORE_TABLES) -> dict[str, DataFrame]:
-    """Core tables of ``source``, by default all nine, conformed and with identical rows once."""
+def conformed_tables(
+    source: Tables, names: Iterable[str] = CORE_TABLES, keep_copies: bool = False
+) -> dict[str, DataFrame]:
+    """Core tables of ``source``, by default all nine, conformed and with identical rows once unless ``keep_copies``."""
 
     def conformed(name: str) -> tuple[str, DataFrame]:
-        return name, conform_table(source.as_delivered(name), CORE_TABLES[name]).distinct()
+        rows = conform_table(source.as_delivered(name), CORE_TABLES[name])
+        return name, rows if keep_copies else rows.distinct()
 
     return dict(concurrently(source.spark, conformed, names))
 
 
-def load_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: PriceRules = STANDARD_PRICES) -> None:
+def load_tables(
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    rules: PriceRules = STANDARD_PRICES,
+    fold_copies: bool = False,
+) -> None:
     """Replace stored core tables by ``tables``, with the order headers priced.
 
     The tables are written side by side and their keys checked in the new files. None takes effect before that, so
     bad input, a stop during the writes or another job's write to any of them leaves the warehouse as it was.
+
+    With ``fold_copies``, identical rows are stored once, by the shuffles that the load needs anyway. That scans
+    ``tables`` more than once, so it suits rows that come straight from files.
     """
     stored = {name: warehouse.table(CORE_TABLES[name]) for name in tables}
     lines, orders = SALES_ORDER_ITEMS.name, SALES_ORDERS.name
@@ -73,7 +85,7 @@ def load_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: Pr
 
     def stage(name: str, rows: DataFrame) -> DataFrame:
         table = stored[name]
-        commits[table] = table.stage(rows)
+        commits[table] = table.stage(rows, fold_copies and name != orders)
         written = table.rows_of(commits[table])
         check_unique_keys(written, table.schema)
         return written
@@ -81,6 +93,9 @@ def load_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: Pr
     def load(name: str) -> None:
         rows = tables[name]
         if name == orders:
+            if fold_copies:
+                # Copies of a header meet in the shuffle that brings it to its lines.
+                rows = distinct_for_join(rows, SALES_ORDERS.key)
             # The headers are priced from the lines as written, so copies of lines are folded only once.
             rows = apply_order_totals(rows, stage(lines, tables[lines]) if lines in tables else warehouse[lines], rules)
         stage(name, rows)

@@ -68,7 +68,7 @@ def warehouse_end_to_end(
     ``semantics.`` in that database.
     """
     warehouse = Warehouse(spark, output_dir, by_day)
-    load_tables(warehouse, conformed_tables(Tables(spark, data_dir)))
+    load_tables(warehouse, conformed_tables(Tables(spark, data_dir), keep_copies=True), fold_copies=True)
     _log.info("Rows loaded into %s: %s", warehouse.root, dict(count_rows(warehouse).collect()))
     publish_views(warehouse, view_prefix)
     SALES_MODEL.publish(spark, "sales_model", view_prefix)
@@ -86,7 +86,8 @@ def warehouse_daily_update(
     """
     source, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir, by_day)
     names = [schema.name for schema in (CUSTOMERS, SALES_ORDERS, SALES_ORDER_ITEMS, TIRE_TELEMETRY)]
-    load_tables(warehouse, conformed_tables(source, [name for name in names if not warehouse.holds(name)]))
+    missing = [name for name in names if not warehouse.holds(name)]
+    load_tables(warehouse, conformed_tables(source, missing, keep_copies=True), fold_copies=True)
 
     def update_orders() -> None:
         lines = warehouse.table(SALES_ORDER_ITEMS)
@@ -117,7 +118,8 @@ def warehouse_shared_catalog(
     catalog = SharedCatalog(warehouse, table_database, view_database)
     catalog.declare()
     figures = [catalog.seen_elsewhere("declared")]
-    load_tables(warehouse, conformed_tables(source, CORE_TABLES.keys() - {TIRE_TELEMETRY.name}))
+    loaded = CORE_TABLES.keys() - {TIRE_TELEMETRY.name}
+    load_tables(warehouse, conformed_tables(source, loaded, keep_copies=True), fold_copies=True)
     figures.append(catalog.seen_elsewhere("loaded"))
     # The table was just emptied, so the stream must not resume an earlier one.
     refill = f"refill_readings_{warehouse.table(TIRE_TELEMETRY).version()}"
