@@ -7,6 +7,7 @@ import pytest
 from tests.support import (
     PLAIN_SHUFFLES,
     assert_same_rows,
+    deliver,
     frame,
     fullest_task,
     physical_plan,
@@ -16,8 +17,11 @@ from tests.support import (
     write_tables,
 )
 from treadline.operators.copies import distinct_for_join, distinct_in_ranges, fold_hot_copies
+from treadline.session import parallelism
 from treadline.sources.schemas import CORE_TABLES
 from treadline.sources.tables import Tables, Warehouse
+from treadline.streaming.batches import start_stream
+from treadline.streaming.readings import ingest_readings
 from treadline.warehouse.load import conformed_tables, load_tables
 from treadline.warehouse.queries import warehouse_end_to_end
 
@@ -88,3 +92,34 @@ def test_neither_a_repeated_row_nor_a_common_time_fills_a_task(spark):
             assert "HashAggregate" in physical_plan(result).rpartition("Exchange")[2]
             assert_same_rows(result, rows.distinct())
             assert fullest_task(result) < 0.1
+
+
+def test_a_stream_fills_an_empty_table_by_one_shuffle_and_stores_each_reading_once(spark, tmp_path):
+    first = records("telemetry_id reading_ts", (None, None), ("", None), ("T1", "2024-03-10 02:30:00"))
+    later = records("telemetry_id reading_ts", ("T2", "2024-03-10 02:30:00"), ("T3", None))
+    source, warehouse = Tables(spark, str(tmp_path)), Warehouse(spark)
+
+    def ingest(rows: list[dict]) -> list[str]:
+        deliver(tmp_path, "tire_telemetry", rows * 2)
+        with plans_of_writes() as plans:
+            ingest_readings(source.stream("tire_telemetry"), warehouse).awaitTermination()
+        assert_same_rows(warehouse["tire_telemetry"], frame(spark, "tire_telemetry", rows))
+        return list(plans.values())
+
+    ingest([])
+    [plan] = ingest(first)
+    ingest(first + later)
+    assert plan.count("Exchange") == 1, plan
+
+
+def test_a_large_batch_gets_ranges_for_all_the_partitions_that_its_stream_asks_for(spark, tmp_path):
+    deliver(tmp_path, "tire_telemetry", [{"telemetry_id": number} for number in range(5000)])
+    ranges = []
+
+    def write(batch, mark) -> None:
+        ranges.append(distinct_in_ranges(batch, ["reading_ts"], ["telemetry_id"]).rdd.getNumPartitions())
+
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        stream = Tables(spark, str(tmp_path)).stream("tire_telemetry")
+        start_stream(stream, Warehouse(spark), "large", write, None).awaitTermination()
+    assert ranges[0] >= 8 * parallelism(spark)

warehouse_shared_catalog: stream readings into an empty table with one shuffle

Symptom: Filling the catalog from 0.08 GB wrote and read 827 MB of shuffle, two thirds of it in the stream of readings.
Evidence: The batch was shuffled whole for distinct (272 MB, 101 MB in a task) and again to gather each month (262 MB).
Fix: A batch for an empty table now loses its copies in the range shuffle that writes it, with as many ranges as the stream's own partition count allows. Batches for a table that has rows keep their plan, since copies must go before the join with the stored keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1479 -> 1351 s, shuffle 8.64 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 3.14 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 419 -> 218 MB; at 6 GB of input CPU 6171 -> 5569 s, shuffle 57.59 -> 28.59 GB, spill 0.00 -> 0.00 GB, read 10.29 -> 18.21 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 1468 -> 1309 s, shuffle 8.47 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 3.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 419 -> 218 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treadline.session import advised_task_bytes, parallelism
@@ -28,7 +28,7 @@ def distinct_in_ranges(rows: DataFrame, order: Sequence[str], key: Sequence[str]
     spark, columns = rows.sparkSession, list(dict.fromkeys([*order, *key]))
     rows, count = fold_hot_copies(rows, key)
     needed = count * len(rows.columns) * _VALUE_BYTES // advised_task_bytes(spark) + 1
-    return _first_copies(rows.repartitionByRange(min(needed, _RANGES * parallelism(spark)), *columns), columns)
+    return _first_copies(rows.repartitionByRange(min(needed, _RANGES * _partitions(spark)), *columns), columns)
 
 
 def distinct_for_join(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,7 +43,7 @@ def fold_hot_copies(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int
     One scan counts the keys in a few hash buckets per task. Only the rows of a bucket with over twice its share
     go through ``distinct``, which folds them on the map side.
     """
-    buckets = _BUCKETS * parallelism(rows.sparkSession)
+    buckets = _BUCKETS * _partitions(rows.sparkSession)
     bucket = F.pmod(F.hash(*key), F.lit(buckets))
     counts = dict(rows.groupBy(bucket).count().collect())
     total = sum(counts.values())
@@ -53,6 +53,12 @@ def fold_hot_copies(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int
     return rows, total
 
 
+def _partitions(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with. A stream asks for more than its session, to fit a full batch."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or 0), parallelism(spark))
+
+
 def _first_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Fold rows that are partitioned by the columns ``order``, with one sort that begins with these."""
     copies = Window.partitionBy(*dict.fromkeys([*order, *rows.columns])).orderBy(order[0])

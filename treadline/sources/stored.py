@@ -163,12 +163,18 @@ class StoredTable:
         files.create_marker(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
         views.repoint(self.spark, self.path, self._select)
 
-    def insert_missing(self, rows: DataFrame, mark: Mark | None = None, on: Sequence[str] = ()) -> DataFrame:
+    def insert_missing(
+        self, rows: DataFrame, mark: Mark | None = None, on: Sequence[str] = (), fold_copies: bool = False
+    ) -> DataFrame:
         """Append those of ``rows``, unique by key, whose key or columns ``on`` are :meth:`unknown`, and return them.
 
-        If the job's last write has this ``mark``, nothing is written and its rows are returned.
+        With ``fold_copies``, identical rows count as one. If the job's last write has this ``mark``, nothing is
+        written and its rows are returned.
         """
-        commit = self._replayed(mark) or self._change(self.unknown(rows, on), _APPEND, mark)
+        if fold_copies and self.latest().partitions:
+            # Copies must be gone before the join with the stored keys, so the write cannot fold them.
+            rows, fold_copies = rows.distinct(), False
+        commit = self._replayed(mark) or self._change(self.unknown(rows, on), _APPEND, mark, fold_copies)
         return self.rows_of(commit).drop(DELETED)
 
     def upsert(self, rows: DataFrame, mark: Mark | None = None) -> DataFrame:
@@ -204,7 +210,7 @@ class StoredTable:
         views.repoint(self.spark, self.path, self._select)
         return self._commit_at(version)
 
-    def _change(self, rows: DataFrame, kind: str, mark: Mark | None) -> Commit:
+    def _change(self, rows: DataFrame, kind: str, mark: Mark | None, fold_copies: bool = False) -> Commit:
         before = self.latest()
         if before.partitions:
             with staged(rows, self.spark) as changes:
@@ -212,9 +218,9 @@ class StoredTable:
                 if mark is None and changes.isEmpty():
                     views.repoint(self.spark, self.path, self._select)
                     return Commit()
-                commit = self._write(changes, kind, mark, before)
+                commit = self._write(changes, kind, mark, before, fold_copies)
         else:
-            commit = self._write(rows, kind, mark, before)
+            commit = self._write(rows, kind, mark, before, fold_copies)
         self.commit(commit)
         return commit
 

@@ -86,7 +86,7 @@ def ingest_readings(
     stored = warehouse.table(TIRE_TELEMETRY)
 
     def write(batch: DataFrame, mark: Mark) -> None:
-        stored.insert_missing(batch.distinct(), mark, on=_SAME_READING)
+        stored.insert_missing(batch, mark, on=_SAME_READING, fold_copies=True)
 
     return start_stream(readings, warehouse, job, write, every)
 
