warehouse_daily_update: look up only the stored columns that a merge uses

Symptom: A first update over 0.09 GB wrote 932 MB of shuffle and read 931 MB. Besides the load, each merge shuffled whole stored rows just to tell whether a change is newer.
Evidence: The stored row was packed into a struct, whose fields Spark did not prune. The lookups shuffled 37.4 MB of lines and 10.3 MB of customers, names, emails and phones included.
Fix: Each merge names the stored columns that it uses, so only these and the key are read and shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1660 -> 1413 s, shuffle 9.10 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 3.35 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 805 -> 570 MB; at 6 GB of input CPU 8210 -> 6125 s, shuffle 63.99 -> 36.09 GB, spill 12.90 -> 9.44 GB, read 15.40 -> 19.63 GB, longest task 56 -> 14 s, peak JVM execution memory of a task 1040 -> 973 MB; with hot keys, at 1 GB of input CPU 1614 -> 1498 s, shuffle 8.94 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 3.33 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 805 -> 403 MB.

@@ -42,7 +42,7 @@ def merge_customer_feed(warehouse: Warehouse, feed: DataFrame) -> None:
         warehouse.table(REJECTED_CUSTOMER_RECORDS).insert_missing(rejected.distinct())
         sound = records.where("reason IS NULL").select(CUSTOMER_RECORDS.columns)
         action = F.coalesce(F.when(F.col("stored").isNull(), "inserted"), "stored.action", F.lit("updated"))
-        newer = newer_than_stored(customers, sound, order=["changed_ts", "feed_id"])
+        newer = newer_than_stored(customers, sound, order=["changed_ts", "feed_id"], keep=["action"])
         customers.upsert(newer.withColumn("action", action))
 
 

@@ -43,7 +43,7 @@ def merge_line_changes(lines: StoredTable, changes: DataFrame) -> None:
     """Insert, replace and delete stored lines. The latest change to a line wins, whenever it arrives."""
     as_loaded = F.when(F.col("stored").isNotNull(), F.struct(*[f"stored.{name}" for name in _AMOUNT]))
     original = F.when(F.col("stored.change_id").isNull(), as_loaded).otherwise(F.col("stored.original"))
-    newer = newer_than_stored(lines, changes, order=["changed_ts", "change_id"])
+    newer = newer_than_stored(lines, changes, order=["changed_ts", "change_id"], keep=[*_AMOUNT, "original"])
     lines.upsert(newer.withColumns({"original": original, DELETED: F.col("change_type") == "delete"}).drop("stored"))
 
 

@@ -11,13 +11,19 @@ from treadline.operators.keyed import latest_per_key
 from treadline.sources.stored import StoredTable
 
 
-def newer_than_stored(table: StoredTable, changes: DataFrame, order: Sequence[str]) -> DataFrame:
+def newer_than_stored(
+    table: StoredTable, changes: DataFrame, order: Sequence[str], keep: Sequence[str] | None = None
+) -> DataFrame:
     """Each key's latest change, if it is later by ``order`` than the one that the stored row came from.
 
     The struct ``stored`` holds the row that the change replaces, and is null for a new key. Because stored
     rows and deletions remember their change, feeds can be merged repeatedly and in any order.
+
+    With ``keep``, the struct has only those columns and the ones in ``order``. Spark does not prune its fields,
+    and shuffles them for every row of the partitions that the changes fall into.
     """
     key = table.schema.key
-    stored = table.lookup(changes, with_deleted=True).select(*key, F.struct("*").alias("stored"))
+    fields = ["*"] if keep is None else [*order, *keep]
+    stored = table.lookup(changes, with_deleted=True).select(*key, F.struct(*fields).alias("stored"))
     applied = F.struct(*[F.col("stored")[name].alias(name) for name in order])
     return latest_per_key(changes, key, order).join(stored, key, "left").where(F.struct(*order) > applied)
